@@ -1,0 +1,52 @@
+"""Feeding stored tables through a streaming job, to rebuild its tables or to rehearse a change."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from tallyhouse.sources.inputs import Input
+from tallyhouse.sources.scratch import scratch_folder
+
+
+class Replay:
+    """Streams in which all rows of stored inputs arrive unchanged, in several deliveries."""
+
+    def __init__(self, spark: SparkSession, input_folder: str, deliveries: int = 3):
+        self._spark = spark
+        self._input_folder = input_folder
+        self._deliveries = deliveries
+        self._folder = scratch_folder(spark, "replay")
+        self._sources: list[Input] = []
+
+    def stream(self, source: Input, arrival: str | None = None) -> DataFrame:
+        """The stream of one input, in the order of the timestamp ``arrival``, or else shuffled."""
+        rows = source.read(self._spark, self._input_folder)
+        delivery = self._by_chance() if arrival is None else self._by_time(rows, arrival)
+        pending = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+        pending.parquet((self._folder / "pending" / source.name).path)
+        (self._folder / source.file_name).create()
+        self._sources.append(source)
+        return source.stream(self._spark, self._folder.path)
+
+    def run(self, job: DataStreamWriter) -> None:
+        """Deliver everything. The job stops after each delivery and resumes from its checkpoint."""
+        try:
+            for number in range(self._deliveries):
+                for source in self._sources:
+                    delivery = self._folder / "pending" / source.name / f"delivery={number}"
+                    if delivery.exists():
+                        delivery.move_to(self._folder / source.file_name / str(number))
+                job.trigger(availableNow=True).start().awaitTermination()
+        finally:
+            self._folder.discard()
+
+    def _by_chance(self) -> Column:
+        return F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), self._deliveries)
+
+    def _by_time(self, rows: DataFrame, arrival: str) -> Column:
+        second = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), arrival)
+        first, last = (bound or 0 for bound in rows.agg(F.min(second), F.max(second)).first())
+        bucket = F.width_bucket(second, F.lit(first), F.lit(last + 1), self._deliveries)
+        return F.coalesce(bucket - 1, F.lit(0))
