@@ -112,7 +112,8 @@ def parser() -> argparse.ArgumentParser:
     _add_options(whole, "input", "warehouse", "season", "day").set_defaults(command=_build)
 
     for name, jobs, command in (("load", LOADS, _load), ("stream", STREAMS, _stream)):
-        choices = commands.add_parser(name, help=_summary(command)).add_subparsers(required=True, metavar="JOB")
+        family = commands.add_parser(name, help=_summary(command))
+        choices = family.add_subparsers(required=True, metavar="JOB")
         for job_name, job in jobs.items():
             folders = ["input", "warehouse"] if job.inputs else ["warehouse"]
             choice = choices.add_parser(job_name, help=_summary(job.function))

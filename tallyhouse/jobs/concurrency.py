@@ -1,18 +1,17 @@
-"""Submitting independent Spark jobs together, so that each fills the cores the others leave idle."""
+"""Submitting independent Spark jobs together, so that each uses the cores others leave idle."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run the actions in threads, wait for all of them and raise the first one's failure."""
-    in_session = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        outcomes = [pool.submit(in_session(action)) for action in actions]
-    for outcome in outcomes:
-        outcome.result()
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run the actions in threads and wait for all. Return their results, or raise a failure."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [outcome.result() for outcome in outcomes]

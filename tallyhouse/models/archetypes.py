@@ -21,19 +21,17 @@ def archetypes(
     first measure.
     """
     points, seen = materialize_and_measure(
-        rows,
-        rows_seen=F.count("*"),
-        means=F.array(*map(F.avg, measures)),
-        spreads=F.array(*map(F.stddev_pop, measures)),
+        rows, means=F.array(*map(F.avg, measures)), spreads=F.array(*map(F.stddev_pop, measures))
     )
-    if not seen["rows_seen"]:
+    if not any(seen["spreads"]):
         return points.withColumn("archetype", F.lit(0))
     standardised = (
         (F.col(name) - mean) / spread if spread else F.lit(0.0)
         for name, mean, spread in zip(measures, seen["means"], seen["spreads"], strict=True)
     )
     placed = points.withColumn("features", array_to_vector(F.array(*standardised)))
-    fits = (KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(placed) for seed in range(restarts))
+    k_means = KMeans(k=clusters, maxIter=50, tol=0.01)
+    fits = (k_means.setSeed(seed).fit(placed) for seed in range(restarts))
     clustered = min(fits, key=lambda model: model.summary.trainingCost).transform(placed)
     levels = dict(clustered.groupBy("prediction").agg(F.avg(measures[0])).collect())
     ascending = F.lit(sorted(levels, key=levels.get))

@@ -44,7 +44,9 @@ def link_seasons(seasons: DataFrame, facts: DataFrame) -> DataFrame:
         F.min(merit).alias("best"), F.count("*").alias("num_candidates")
     )
     linked = rows.join(choices, ["player_name", "season"], "left").fillna(0, "num_candidates")
-    return linked.select("player_name", "season", "best.player_id", "num_candidates", "best.distance")
+    return linked.select(
+        "player_name", "season", "best.player_id", "num_candidates", "best.distance"
+    )
 
 
 def _careers(seasons: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def _latest_day(lists: DataFrame) -> Column:
 
 
 def datelist_step(previous: DataFrame, active: DataFrame, day: date) -> DataFrame:
-    """The snapshot of ``day``, from an earlier one and the :func:`daily_active` rows of that day."""
+    """The snapshot of ``day``, from the one before and that day's :func:`daily_active` rows."""
     today = active.where(F.col("active_date") == day)
     extended = F.concat(or_empty("dates_active"), F.array("active_date"))
     dates = F.when(F.isnull("active_date"), F.col("dates_active")).otherwise(extended)

@@ -94,8 +94,8 @@ def upsert(
     incoming = source.groupBy(*keys).agg(only_row.alias("_row")).select(*keys, "_row.*")
     if update_cols is not None and (kept := [name for name in values if name not in update_cols]):
         stored = F.col("_stored")
-        matched = incoming.join(target.select(*keys, F.struct(*kept).alias("_stored")), [*keys], "left")
-        incoming = matched.withColumns(
+        unchanged = target.select(*keys, F.struct(*kept).alias("_stored"))
+        incoming = incoming.join(unchanged, list(keys), "left").withColumns(
             {name: F.when(stored.isNull(), F.col(name)).otherwise(stored[name]) for name in kept}
         )
     return replace_groups(target, incoming.drop("_stored"), keys, touched=source)

@@ -3,15 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, all_present, as_column
+from tallyhouse.functions.columns import all_present
 from tallyhouse.functions.text import clock_minutes, has_marker
 from tallyhouse.operators.skew import row_numbers
 
 
+@dataclass(frozen=True)
+class FactLayout:
+    """A fact's ``dims`` to filter by and ``measures`` to add up.
+
+    Each is a source column, unless it is one of these: a flag for a marker in a text column
+    (``markers``, by text column), the minutes of an ``MM:SS`` column (``durations``), or an SQL
+    expression (``derived``).
+    """
+
+    dims: Sequence[str]
+    measures: Sequence[str]
+    markers: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    durations: Mapping[str, str] = field(default_factory=dict)
+    derived: Mapping[str, str] = field(default_factory=dict)
+
+
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_col: str | None = None) -> DataFrame:
     """The keys with more than one row, and their ``copies``.
 
@@ -58,13 +75,15 @@ def duration_minutes(
     return df.withColumn(name, clock_minutes(text, strict))
 
 
-def fact_columns(
-    df: DataFrame, dims: Mapping[str, ColumnOrName], measures: Sequence[str]
-) -> DataFrame:
-    """Keep the columns to filter by as ``dim_<name>``, and those to add up as ``m_<name>``."""
-    return df.select(
-        *(as_column(value).alias(f"dim_{name}") for name, value in dims.items()),
-        *(F.col(name).alias(f"m_{name}") for name in measures),
+def fact_columns(df: DataFrame, layout: FactLayout) -> DataFrame:
+    """Derive the layout's columns, and keep them as ``dim_<name>`` and ``m_<name>``."""
+    for text, markers in layout.markers.items():
+        df = marker_flags(df, text, markers)
+    for name, text in layout.durations.items():
+        df = duration_minutes(df, text, name, strict=False)
+    return df.selectExpr(
+        *(f"{layout.derived.get(name, name)} AS dim_{name}" for name in layout.dims),
+        *(f"{layout.derived.get(name, name)} AS m_{name}" for name in layout.measures),
     )
 
 
@@ -74,12 +93,11 @@ def build_fact(
     on: str,
     keys: Sequence[str],
     order: Sequence[Column],
-    dims: Mapping[str, ColumnOrName],
-    measures: Sequence[str],
+    layout: FactLayout,
 ) -> DataFrame:
     """A fact table with one row per key, from raw details and headers. Null keys give no fact."""
     kept = enrich_and_dedupe(detail, header, on, keys, order).where(all_present(keys))
-    return fact_columns(kept, dims, measures)
+    return fact_columns(kept, layout)
 
 
 def attach_dimension(

@@ -34,7 +34,8 @@ class Endpoint(NamedTuple):
 
     def named(self, identifier: str, type_name: str) -> tuple[Column, Column]:
         """The identifier as text and the type, under these column names."""
-        return F.col(self.column).cast("string").alias(identifier), F.lit(self.type).alias(type_name)
+        text = F.col(self.column).cast("string")
+        return text.alias(identifier), F.lit(self.type).alias(type_name)
 
 
 def vertices_from_rows(df: DataFrame, vertex: Endpoint, properties: Iterable[str]) -> DataFrame:
@@ -208,9 +209,10 @@ def neighbor_report(
     These are the subject's property ``label`` and the ``ratio`` of two of its numeric properties,
     with a divisor of 0 read as 1. ``edge_props`` are given as text.
     """
+    fields = F.json_tuple("properties", label, *ratio).alias(label, "_above", "_below")
     subjects = (
         _as_endpoint(vertices, SUBJECT)
-        .select(*SUBJECT, F.json_tuple("properties", label, *ratio).alias(label, "_above", "_below"))
+        .select(*SUBJECT, fields)
         .select(*SUBJECT, label, ratio_or_dividend("_above", "_below").alias("ratio"))
     )
     matched = edges.where(F.col("object_type") == object_type).join(subjects, list(SUBJECT))

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.networks.memberships import both_ways, degrees, links, nodes
-from tallyhouse.operators.skew import ROWS_PER_TASK
+from tallyhouse.operators.skew import ROWS_PER_TASK, task_count
 from tallyhouse.sources.scratch import LoopState, materialize, materialize_and_measure
 
 
@@ -48,7 +46,9 @@ def triangles(memberships: DataFrame) -> DataFrame:
     )
 
 
-def core_numbers(memberships: DataFrame, locality: DataFrame | None = None) -> DataFrame:
+def core_numbers(
+    memberships: DataFrame, locality: DataFrame | None = None, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Each node's ``degree`` and ``core_number``: the largest k of a k-core that contains it.
 
     Starting from the degrees, a node's estimate falls to the h-index of its neighbours' estimates
@@ -61,8 +61,7 @@ def core_numbers(memberships: DataFrame, locality: DataFrame | None = None) -> D
     does not change the result.
     """
     one_way, seen = materialize_and_measure(links(memberships), links=F.count("*"))
-    cores = memberships.sparkSession.sparkContext.defaultParallelism
-    blocks = max(cores, math.ceil(2 * seen["links"] / ROWS_PER_TASK))
+    blocks = task_count(memberships.sparkSession, 2 * seen["links"], rows_per_task)
     placed, order = degrees(one_way), ["node"]
     if locality is not None:
         placed, order = placed.join(locality, "node", "left"), ["region", "node"]

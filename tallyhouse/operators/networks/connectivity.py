@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.networks.memberships import both_ways, grouped, nodes
+from tallyhouse.operators.networks.memberships import grouped, nodes
 from tallyhouse.operators.skew import SaltedCache, join_summary
-from tallyhouse.sources.scratch import LoopState, materialize, materialize_and_measure
+from tallyhouse.sources.scratch import LoopState, materialize_and_measure
 
 # HyperLogLog with 2^11 registers has a standard error of about 2.3%.
 _REACH_REGISTER_BITS = 11
@@ -18,52 +18,49 @@ _REACH_REGISTER_BITS = 11
 def components(memberships: DataFrame) -> DataFrame:
     """Each node's ``component_id``, the smallest node that it can reach, and ``component_size``.
 
-    Each group is replaced by a star around its smallest member. The stars are then shrunk by
-    randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour
-    with the least hash, until no link is left. The links dwindle geometrically, so the number of
-    passes grows with the logarithm of a component's size and not with its diameter.
+    Each group is replaced by a star around its smallest member. Large-star and small-star steps
+    (Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, 2014) then bend the links towards
+    smaller nodes until every component is one star. The links never grow in number, and the passes
+    grow with the logarithm of a component's size, not with its diameter.
     """
     members = grouped(memberships)
     hubs = members.groupBy("group").agg(F.min("node").alias("neighbour"))
-    state = LoopState(join_summary(members, hubs, ["group"]))
-    remaining, merges = state.rows, []
-    while state.advance(_distinct_links(remaining), links=F.count("*"))["links"]:
-        merged = materialize(_merge_targets(state.rows, seed=len(merges)))
-        merges.append(merged)
-        remaining = (
-            state.rows.join(merged, "node")
-            .selectExpr("neighbour AS node", "target AS neighbour")
-            .join(merged, "node")
-            .selectExpr("target AS node", "neighbour")
-        )
-    identity = nodes(memberships).selectExpr("node", "node AS target")
-    labelled = materialize(reduce(_preceded_by, reversed([identity, *merges])))
-    summary = labelled.groupBy("target").agg(
-        F.min("node").alias("component_id"), F.count("*").alias("component_size")
+    spokes = join_summary(members, hubs, ["group"]).where("node != neighbour")
+    stars = LoopState(spokes.select("node", "neighbour").distinct())
+    # A step can only drop a link or lower its ends, so equal totals mean that nothing has moved.
+    totals = {"links": F.count("*"), "ends": F.expr("sum(node::decimal(20) + neighbour)")}
+    before, after = None, stars.advance(stars.rows, **totals)
+    while after != before:
+        before, after = after, stars.advance(_small_star(_large_star(stars.rows)), **totals)
+    labelled = (
+        nodes(memberships)
+        .join(stars.rows, "node", "left")
+        .selectExpr("node", "coalesce(neighbour, node) AS component_id")
     )
-    return join_summary(labelled, summary, ["target"]).drop("target")
+    sizes = stars.rows.groupBy(F.col("neighbour").alias("component_id")).agg(
+        (F.count("*") + 1).alias("component_size")
+    )
+    sized = join_summary(labelled, sizes, ["component_id"], "left").fillna(1, "component_size")
+    return sized.select("node", "component_id", "component_size")
 
 
-def _distinct_links(pairs: DataFrame) -> DataFrame:
-    return (
-        pairs.where("node != neighbour")
-        .selectExpr("greatest(node, neighbour) AS node", "least(node, neighbour) AS neighbour")
-        .distinct()
-    )
+def _lowest_neighbours(downward: DataFrame) -> DataFrame:
+    return downward.groupBy("node").agg(F.min("neighbour").alias("lowest"))
 
 
-def _merge_targets(one_way: DataFrame, seed: int) -> DataFrame:
-    """For each linked node, the ``target`` with the least hash among itself and its neighbours."""
-    own, theirs = F.xxhash64(F.lit(seed), "node"), F.xxhash64(F.lit(seed), "neighbour")
-    target = F.when(own < F.min(theirs), F.col("node")).otherwise(F.min_by("neighbour", theirs))
-    return both_ways(one_way).groupBy("node").agg(target.alias("target"))
+def _large_star(downward: DataFrame) -> DataFrame:
+    """Move the lower end of each link on to its own lowest neighbour."""
+    lowest = _lowest_neighbours(downward).withColumnRenamed("node", "neighbour")
+    onward = join_summary(downward, lowest, ["neighbour"], "left")
+    return onward.selectExpr("node", "coalesce(lowest, neighbour) AS neighbour")
 
 
-def _preceded_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Where the nodes of the ``earlier`` merges end up after the ``later`` ones."""
-    onward = later.selectExpr("node AS target", "target AS final")
-    return earlier.join(onward, "target", "left").selectExpr(
-        "node", "coalesce(final, target) AS target"
+def _small_star(downward: DataFrame) -> DataFrame:
+    """Link each node and all its lower neighbours to the lowest of them."""
+    return (
+        join_summary(downward, _lowest_neighbours(downward), ["node"])
+        .selectExpr("if(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour")
+        .distinct()
     )
 
 

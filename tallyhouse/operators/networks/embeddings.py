@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import ratio_or_dividend
 from tallyhouse.operators.skew import join_summary
 from tallyhouse.sources.scratch import materialize
 
@@ -48,10 +49,8 @@ def _weighted_mean(dimensions: int) -> Column:
 
 
 def _unit_length(vectors: DataFrame) -> DataFrame:
-    scaled = F.aggregate(
-        "vector",
-        F.lit(0.0),
-        lambda squares, x: squares + x * x,
-        lambda squares: F.transform("vector", lambda x: F.coalesce(F.try_divide(x, F.sqrt(squares)), x)),
-    )
-    return vectors.withColumn("vector", scaled)
+    def scaled(squares: Column) -> Column:
+        return F.transform("vector", lambda x: ratio_or_dividend(x, F.sqrt(squares)))
+
+    unit = F.aggregate("vector", F.lit(0.0), lambda squares, x: squares + x * x, scaled)
+    return vectors.withColumn("vector", unit)

@@ -31,16 +31,18 @@ def colley_ratings(
     records = meetings.groupBy("node").agg(
         F.sum("wins").alias("wins"), F.sum(F.col("matches") - F.col("wins")).alias("losses")
     )
+    # The unknown is the distance from the mean rating, which spares the solver its slowest mode.
     system = records.selectExpr(
-        "node", "2 + wins + losses AS diagonal", "1 + (wins - losses) / 2 AS target"
+        "node", "2 + wins + losses AS diagonal", "(wins - losses) / 2 AS target"
     )
-    tolerance = 2 * F.greatest(relative_error * F.abs("solution"), F.lit(absolute_error))
+    rating = F.col("solution") + 0.5
+    tolerance = 2 * F.greatest(relative_error * F.abs(rating), F.lit(absolute_error))
     with SaltedCache(meetings, "node") as schedule:
 
         def opponents_ratings(ratings: DataFrame) -> DataFrame:
             return schedule.join(ratings).selectExpr("opponent AS node", "matches * value AS value")
 
         solved = solve(system, opponents_ratings, tolerance)
-    return records.join(solved, "node").selectExpr(
-        "node AS competitor", "wins", "losses", "solution AS rating"
+    return records.join(solved, "node").select(
+        F.col("node").alias("competitor"), "wins", "losses", rating.alias("rating")
     )

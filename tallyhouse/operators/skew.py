@@ -5,16 +5,22 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize
 
 ROWS_PER_TASK = 1_000_000
-_LEAST_ROWS_PER_TASK = 50_000
+_LEAST_ROWS_PER_TASK = 40_000
 _COPIES_PER_ARRAY = 10_000
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Enough tasks that none gets more than ``rows_per_task``, and one per core if that pays."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, rows // _LEAST_ROWS_PER_TASK)
+    return max(math.ceil(rows / rows_per_task), worthwhile, 1)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -60,7 +66,8 @@ def _number_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
             {"_key": F.struct(*keys), "_slice": F.spark_partition_id()}
         )
     )
-    earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = Window.partitionBy("_key").orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy("_key", "_slice")
         .agg(F.sum("_copies").alias("_rows"))
@@ -72,7 +79,7 @@ def _number_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    # Only the first key of a slice can have begun earlier, so there is one offset per slice at most.
+    # Only the first key of a slice can have begun earlier, so offsets never outnumber slices.
     return (
         sliced.join(F.broadcast(offsets), ["_key", "_slice"], "left")
         .withColumn("_last", F.coalesce("_offset", F.lit(0)) + F.sum("_copies").over(so_far))
@@ -103,10 +110,11 @@ class SaltedCache:
             self._hot_keys = materialize(salts.where(F.col("_salts") > 1))
             self._join_keys = [key, "_salt"]
             rows = self._salted(rows, F.pmod(F.xxhash64(*rows.columns), "_salts"))
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(math.ceil(total / rows_per_task), min(cores, total // _LEAST_ROWS_PER_TASK), 1)
+        tasks = task_count(rows.sparkSession, total, rows_per_task)
         spread = rows.repartition(tasks, *self._join_keys)
         self._rows = spread.sortWithinPartitions(*self._join_keys).persist()
+        # Spark trusts a cache's partitioning only once it has been filled.
+        self._rows.count()
 
     def __enter__(self) -> SaltedCache:
         return self

@@ -77,7 +77,7 @@ def reconciliation(games: DataFrame, details: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("team_id") == F.col(side), F.col("pts")))
 
     compared = (
-        team_scores.join(games.select("game_id", "home_team_id", "visitor_team_id"), "game_id", "left")
+        team_scores.join(games, "game_id", "left")
         .groupBy("game_id")
         .agg(
             score_of("home_team_id").alias("box_home"),

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, all_present, any_of
+from tallyhouse.functions.columns import all_present, any_of
 from tallyhouse.functions.text import is_clock
 from tallyhouse.operators import facts, scd
-from tallyhouse.operators.skew import join_summary
 from tallyhouse.plans import players
 from tallyhouse.plans.box_scores import best_line_first
 from tallyhouse.sources.inputs import BOX_SCORE_MEASURES, GAME_DETAILS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import TableSpec
 
 # What a line's comment contains if the player missed the game for each reason.
@@ -59,7 +59,13 @@ GRAINS = {
     "all": (),
 }
 
-_MEASURES = ("minutes", *BOX_SCORE_MEASURES)
+LAYOUT = facts.FactLayout(
+    dims=[name.removeprefix("dim_") for name in FACTS.columns if name.startswith("dim_")],
+    measures=[name.removeprefix("m_") for name in FACTS.columns if name.startswith("m_")],
+    markers={"comment_text": ABSENCE_MARKERS},
+    durations={"minutes": "minutes_text"},
+    derived={"game_date": "game_date_est", "is_playing_at_home": "team_id = home_team_id"},
+)
 
 # The column of a line that decides each fact column, where it does not have the same name.
 _DECIDED_BY = {
@@ -69,21 +75,6 @@ _DECIDED_BY = {
 }
 
 
-def _dims() -> dict[str, ColumnOrName]:
-    copied = ("season", "team_id", "player_id", "player_name", "start_position")
-    return {
-        "game_date": "game_date_est",
-        **{name: name for name in copied},
-        "is_playing_at_home": F.col("team_id") == F.col("home_team_id"),
-        **{name: name for name in ABSENCE_MARKERS},
-    }
-
-
-def _parsed(lines: DataFrame) -> DataFrame:
-    flagged = facts.marker_flags(lines, "comment_text", ABSENCE_MARKERS)
-    return facts.duration_minutes(flagged, "minutes_text", strict=False)
-
-
 def game_facts(
     details: DataFrame, games: DataFrame, columns: Sequence[str] = tuple(FACTS.columns)
 ) -> DataFrame:
@@ -91,17 +82,10 @@ def game_facts(
     plain = (column.partition("_")[2] for column in columns)
     order = best_line_first(_DECIDED_BY.get(name, name) for name in plain)
     headers = games.select(*HEADER_COLUMNS)
-    built = facts.build_fact(
-        _parsed(details), headers, "game_id", SOURCE_KEY, order, _dims(), _MEASURES
-    )
+    built = facts.build_fact(details, headers, "game_id", SOURCE_KEY, order, LAYOUT)
     return built.selectExpr(*columns)
 
 
-def facts_of_lines(lines: DataFrame) -> DataFrame:
-    """The fact of each line that has won its key and carries its header's columns."""
-    return facts.fact_columns(_parsed(lines), _dims(), _MEASURES)
-
-
 def games_sharing_dates(games: DataFrame, others: DataFrame) -> DataFrame:
     """The games on the dates of ``others``: all whose lines can compete with theirs for a key."""
     dates = others.select(F.col("game_date_est").alias("shared_date")).distinct()
@@ -114,24 +98,28 @@ def rejected_lines(details: DataFrame, games: DataFrame) -> DataFrame:
     It is ``no_header``, ``null_key``, or ``other_game`` if the player has a better line for the
     same team in another game on that date. Further versions of a winning line are not rejects.
     """
+    team_day = ["game_date_est", "team_id"]
     headers = games.select(*HEADER_COLUMNS, F.lit(True).alias("has_header"))
-    lines = details.join(headers, "game_id", "left")
-    contested = (
-        lines.where(all_present(SOURCE_KEY))
-        .groupBy(*SOURCE_KEY)
-        .agg(
-            F.max(F.struct("pts", "game_id"))["game_id"].alias("winning_game"),
-            (F.min("game_id") != F.max("game_id")).alias("is_contested"),
-        )
-        .where("is_contested")
+    # Only a team that plays twice on a date can contest a key, so only its lines need ranking.
+    busy_days = materialize(
+        details.select("game_id", "team_id")
+        .distinct()
+        .join(headers, "game_id")
+        .groupBy(*team_day)
+        .agg((F.count("*") > 1).alias("is_busy"))
+        .where("is_busy")
     )
+    has_key = all_present(SOURCE_KEY)
+    lines = details.join(headers, "game_id", "left").join(busy_days, team_day, "left")
+    suspects = materialize(lines.where(~has_key | F.col("is_busy")))
+    winners = facts.dedupe(suspects.where(has_key), SOURCE_KEY, best_line_first(["game_id"]))
     reason = (
         F.when(F.isnull("has_header"), "no_header")
-        .when(~all_present(SOURCE_KEY), "null_key")
-        .when(F.col("game_id") != F.col("winning_game"), "other_game")
+        .when(~has_key, "null_key")
+        .otherwise("other_game")
     )
-    judged = join_summary(lines, contested, SOURCE_KEY, "left").withColumn("reason", reason)
-    return judged.where(F.isnotnull("reason")).selectExpr(*FACT_QUARANTINE.columns)
+    rejects = suspects.join(winners, [*SOURCE_KEY, "game_id"], "left_anti")
+    return rejects.withColumn("reason", reason).selectExpr(*FACT_QUARANTINE.columns)
 
 
 def unparsed_minutes(details: DataFrame, games: DataFrame) -> DataFrame:
@@ -186,7 +174,7 @@ def output_by_state(details: DataFrame, games: DataFrame, intervals: DataFrame)
 
 
 def season_averages(details: DataFrame, games: DataFrame) -> DataFrame:
-    """Each player id's games and averages per season, over the facts in which they scored a value."""
+    """Each player id's games and averages per season, over the facts whose points are known."""
     played = game_facts(details, games, ["dim_player_id", "dim_season", "m_pts", "m_reb", "m_ast"])
     return (
         played.where(all_present(["m_pts", "dim_season"]))

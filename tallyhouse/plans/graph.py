@@ -95,7 +95,8 @@ def game_vertices(games: DataFrame) -> DataFrame:
     """A vertex per game. The visitor counts as the winner unless the home team is known to be."""
     home_won = F.col("home_team_wins") == 1
     winner = F.when(home_won, F.col("home_team_id")).otherwise(F.col("visitor_team_id"))
-    return graph.vertices_from_rows(games.withColumn("winning_team", winner), _GAME, GAME_PROPERTIES)
+    decided = games.withColumn("winning_team", winner)
+    return graph.vertices_from_rows(decided, _GAME, GAME_PROPERTIES)
 
 
 def team_vertices(teams: DataFrame) -> DataFrame:
@@ -141,7 +142,9 @@ def all_vertices(games: DataFrame, teams: DataFrame, details: DataFrame) -> Data
 def plays_in_edges(details: DataFrame) -> DataFrame:
     """An edge from each player to each game that lists them."""
     order = box_scores.best_line_first(PLAYS_IN_PROPERTIES)
-    return graph.participation_edges(details, _PLAYER, _GAME, "plays_in", PLAYS_IN_PROPERTIES, order)
+    return graph.participation_edges(
+        details, _PLAYER, _GAME, "plays_in", PLAYS_IN_PROPERTIES, order
+    )
 
 
 def player_pairs(details: DataFrame) -> DataFrame:
@@ -207,16 +210,24 @@ def main_teams(appearances: DataFrame) -> DataFrame:
     return main.selectExpr("player_id AS node", "team_id AS region")
 
 
-def season_rosters(appearances: DataFrame, games: DataFrame, decay: float = 0.5) -> DataFrame:
-    """Memberships of players in a team's season, weighted by games and by ``decay`` per season ago.
+def team_seasons(
+    appearances: DataFrame, games: DataFrame, decay: float = 0.5, opponent_weight: float = 0.75
+) -> DataFrame:
+    """Weighted memberships of players in the seasons of the teams they played for or against.
 
-    Games without a season count as the earliest ones.
+    A game's weight shrinks by ``decay`` per season ago, and one without a season counts as the
+    earliest. Opponents are included because players mostly move between teams that meet.
     """
     first, last = games.agg(F.min("season"), F.max("season")).first()
     seasons_ago = F.lit(last or 0) - F.coalesce("season", F.lit(first or 0))
-    roster = F.when(F.isnotnull("team_id"), F.struct("team_id", "season"))
-    return (
-        appearances.join(games.select("game_id", "season"), "game_id", "left")
-        .groupBy(F.col("player_id").alias("node"), roster.alias("group"))
-        .agg(F.sum(F.pow(F.lit(decay), seasons_ago)).alias("weight"))
+    opponent = "CASE team_id WHEN home_team_id THEN visitor_team_id ELSE home_team_id END"
+    sides = appearances.join(games, "game_id", "left").select(
+        F.col("player_id").alias("node"),
+        "season",
+        F.stack(F.lit(2), "team_id", F.lit(1.0), F.expr(opponent), F.lit(opponent_weight)).alias(
+            "team", "share"
+        ),
     )
+    group = F.when(F.isnotnull("team"), F.struct("team", "season"))
+    weight = F.sum(F.col("share") * F.pow(F.lit(decay), seasons_ago))
+    return sides.groupBy("node", group.alias("group")).agg(weight.alias("weight"))

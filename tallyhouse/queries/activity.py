@@ -35,7 +35,8 @@ def user_activity_catch_up(spark: SparkSession, folder: str, day: date = REPORT_
     warehouse, events = Warehouse.scratch(spark), WEB_EVENTS.read(spark, folder)
     table, stopped = warehouse.table(USERS_CUMULATED), day - 3 * ONE_DAY
     jobs.bootstrap(warehouse, events, stopped - ONE_DAY)
-    table.stage(requests.next_datelists(table.snapshot(stopped - ONE_DAY), events, stopped))
+    unfinished = requests.next_datelists(table.snapshot(stopped - ONE_DAY), events, stopped)
+    table.stage(unfinished, [stopped])
     jobs.catch_up(warehouse, events, day)
     return table.read(days_between(stopped, day))
 

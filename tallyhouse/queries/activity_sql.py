@@ -54,7 +54,9 @@ FROM ({_AGES}) GROUP BY user_id"""
 
 MONTH_CALENDAR = f"""
 SELECT user_id, DATE '2023-01-31' - age::INTEGER AS calendar_date, age IN ages AS is_active
-FROM (SELECT user_id, list(age) AS ages, unnest(range(31)) AS age FROM ({_AGES}) GROUP BY user_id)"""
+FROM (
+    SELECT user_id, list(age) AS ages, unnest(range(31)) AS age FROM ({_AGES}) GROUP BY user_id
+)"""
 
 STREAKS = f"""
 WITH {ACTIVE}, islands AS (

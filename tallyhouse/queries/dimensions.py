@@ -35,7 +35,7 @@ def players_scd_season_merge(
 def player_attribute_scd(
     spark: SparkSession, folder: str, season: int = LATEST_SEASON
 ) -> DataFrame:
-    """Intervals of height, college and country: backfilled to last season, then merged with this."""
+    """Intervals of height, college and country: backfilled to last season, then merged."""
     warehouse, seasons = Warehouse.scratch(spark), PLAYER_SEASONS.read(spark, folder)
     jobs.backfill_attributes(warehouse, seasons, season - 1)
     jobs.merge_attributes(warehouse, seasons, season)

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present
-from tallyhouse.operators.networks import centrality, cohesion, communities, connectivity, embeddings
+from tallyhouse.operators.networks import (
+    centrality,
+    cohesion,
+    communities,
+    connectivity,
+    embeddings,
+)
 from tallyhouse.operators.ratings import colley_ratings
 from tallyhouse.plans import box_scores, graph
 from tallyhouse.sources.inputs import GAME_DETAILS, GAMES
@@ -73,8 +79,8 @@ def player_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 def player_graph_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """A unit vector per player. A high dot product marks similar careers and likely teammates."""
     appearances = box_scores.appearances(GAME_DETAILS.read(spark, folder))
-    rosters = materialize(graph.season_rosters(appearances, GAMES.read(spark, folder)))
-    return _by_player(embeddings.embeddings(rosters))
+    memberships = materialize(graph.team_seasons(appearances, GAMES.read(spark, folder)))
+    return _by_player(embeddings.embeddings(memberships))
 
 
 def team_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:

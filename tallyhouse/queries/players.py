@@ -54,7 +54,7 @@ def players_load_restart(
     first, stopped = season - 3, season - 1
     jobs.bootstrap(warehouse, seasons, first - 1)
     jobs.catch_up(warehouse, seasons, stopped - 1)
-    table.stage(players.next_snapshot(table.snapshot(stopped - 1), seasons, stopped))
+    table.stage(players.next_snapshot(table.snapshot(stopped - 1), seasons, stopped), [stopped])
     jobs.catch_up(warehouse, seasons, season)
     return table.read(range(first, season + 1))
 

@@ -19,6 +19,10 @@ _SINGLE_MACHINE_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Keep all cores busy on small inputs.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Short tasks would otherwise spend much of their time clearing 64 MB pages.
+    "spark.buffer.pageSize": "2m",
+    # Incremental loads and loops run the same plans again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -29,7 +33,7 @@ def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_session(
-    cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None
+    cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session on this machine, with one shuffle partition per core."""
     resources = {

@@ -20,11 +20,11 @@ from datetime import date
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation, MissingState, SchemaMismatch
-from tallyhouse.operators.constraints import conform, enum_violations, key_violations
+from tallyhouse.operators.constraints import conform, is_unlisted, key_violations
 from tallyhouse.sources.folders import Folder, FreshFolder
 from tallyhouse.sources.inputs import ddl
 from tallyhouse.sources.scratch import scratch_folder
@@ -59,6 +59,14 @@ class _Record:
     progress: dict[str, Any] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Load:
+    """A load that is written and checked, but not yet part of its table."""
+
+    base: _Record
+    folders: dict[str, list[str]]
+
+
 def _latest_record(table: Folder) -> _Record:
     records = table / _RECORDS
     names = records.names()
@@ -104,98 +112,97 @@ class Table:
 
     def replace_table(self, rows: DataFrame, **progress: Any) -> None:
         """Replace all rows and all progress, whatever the table's layout was before."""
-        number = _latest_record(self._folder).number
-        self._publish(_Record(number), self.stage(rows), progress)
+        self.publish(self.stage(rows), **progress)
 
     def write_snapshot(self, rows: DataFrame, partition: Partition, **progress: Any) -> None:
         """Make ``rows`` the content of one partition and keep the others."""
-        self.write_partitions(rows, [partition], **progress)
+        self.publish(self.stage(rows, [partition]), **progress)
 
     def write_partitions(
         self, rows: DataFrame, partitions: Iterable[Partition], **progress: Any
     ) -> None:
         """Make ``rows`` the content of these partitions, in one step, and keep the others."""
-        record = self._current()
-        emptied = {_partition_name(value): [] for value in partitions}
-        kept = {**record.folders, **emptied}
-        staged = self.stage(rows, only=set(emptied), beside=kept)
-        self._publish(record, {**kept, **staged}, progress)
+        self.publish(self.stage(rows, partitions), **progress)
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
         """Add ``rows``, none of whose keys may be stored already."""
         record = self._current()
-        folders = dict(record.folders)
-        for name, added in self.stage(rows, beside=folders).items():
-            folders[name] = folders.get(name, []) + added
-        self._publish(record, folders, progress)
+        self.publish(Load(record, self._add(rows, record.folders)), **progress)
 
     def record_progress(self, **progress: Any) -> None:
         """Record progress without changing any row."""
         record = self._current()
-        self._publish(record, record.folders, progress)
+        self.publish(Load(record, record.folders), **progress)
 
-    def stage(
-        self,
-        rows: DataFrame,
-        only: set[str] | None = None,
-        beside: Mapping[str, list[str]] | None = None,
-    ) -> dict[str, list[str]]:
-        """Write and check a load without publishing it, and return its folders by partition.
+    def stage(self, rows: DataFrame, partitions: Iterable[Partition] | None = None) -> Load:
+        """Write and check new content for some partitions, or else for the whole table."""
+        if partitions is None:
+            return Load(_Record(_latest_record(self._folder).number), self._add(rows, {}))
+        record = self._current()
+        emptied = {_partition_name(value): [] for value in partitions}
+        return Load(record, self._add(rows, {**record.folders, **emptied}, only=set(emptied)))
 
-        ``only`` names the partitions that the rows may fall into, and ``beside`` the stored
-        folders with which they will share the table.
-        """
-        load = FreshFolder(self._folder, "load=")
-        try:
-            staged = self._write(rows, load, spread=only is None or len(only) > 1)
-            if only is not None and (strays := sorted(staged.keys() - only)):
-                raise ConstraintViolation(f"{self.spec.name}: rows of other partitions: {strays}")
-            self._audit(staged, beside or {})
-        except Exception:
-            load.discard()
-            raise
-        return staged
+    def publish(self, load: Load, **progress: Any) -> None:
+        """Make a staged load visible. This fails if another one has been published meanwhile."""
+        progress = {**load.base.progress, **progress}
+        record = _Record(load.base.number + 1, asdict(self.spec), load.folders, progress)
+        text = json.dumps(asdict(record), indent=1)
+        (self._folder / _RECORDS).write_text(f"{record.number:08d}.json", text)
 
     def unused_loads(self) -> list[str]:
         """The paths of loads that are superseded or unpublished, for a retention job to expire."""
         used = {path.split("/")[0] for paths in self._current().folders.values() for path in paths}
         return [(self._folder / name).path for name in self._folder.names() if name not in used]
 
-    def _write(self, rows: DataFrame, load: FreshFolder, spread: bool) -> dict[str, list[str]]:
-        rows = conform(rows, ddl(self.spec.columns))
-        column = self.spec.partition_by
-        if column is None:
-            rows.write.parquet(load.path)
-            return {_NULL_PARTITION: [load.name]}
-        if spread:
-            # Gathers small partitions into few files and splits large ones over many tasks.
-            rows = rows.hint("rebalance", column)
-        rows.write.partitionBy(column).parquet(load.path)
-        return {unquote(name.partition("=")[2]): [f"{load.name}/{name}"] for name in load.names()}
-
-    def _audit(self, staged: Mapping[str, list[str]], beside: Mapping[str, list[str]]) -> None:
-        key, labels = self.spec.key, self.spec.labels
-        if not staged or not key:
-            return
-        rows = self._scan(path for paths in staged.values() for path in paths)
-        rivals = staged if self.spec.partition_by in key else beside
-        stored = None
-        if paths := [path for name in rivals for path in beside.get(name, [])]:
+    def _add(
+        self, rows: DataFrame, kept: Mapping[str, list[str]], only: set[str] | None = None
+    ) -> dict[str, list[str]]:
+        """The ``kept`` folders together with new ones that hold ``rows``."""
+        folder = FreshFolder(self._folder, "load=")
+        try:
+            written = self._write(rows, folder)
+            if only is not None and (strays := sorted(written.keys() - only)):
+                raise ConstraintViolation(f"{self.spec.name}: rows of other partitions: {strays}")
+            if written and self.spec.key:
+                self._check_key(written, kept)
+        except Exception:
+            folder.discard()
+            raise
+        return {**kept, **{name: [*kept.get(name, []), path] for name, path in written.items()}}
+
+    def _write(self, rows: DataFrame, folder: FreshFolder) -> dict[str, str]:
+        """Write the rows, watching their labels on the way, and return each partition's path."""
+        spec, watch = self.spec, Observation()
+        rows = conform(rows, ddl(spec.columns))
+        if spec.labels:
+            counts = [
+                F.count_if(is_unlisted(name, labels)).alias(name)
+                for name, labels in spec.labels.items()
+            ]
+            rows = rows.observe(watch, *counts)
+        rows.write.parquet(folder.path, partitionBy=spec.partition_by)
+        if spec.labels and any(watch.get.values()):
+            raise ConstraintViolation(f"{spec.name}: rows with undeclared labels: {watch.get}")
+        if spec.partition_by is None:
+            return {_NULL_PARTITION: folder.name}
+        return {unquote(name.partition("=")[2]): f"{folder.name}/{name}" for name in folder.names()}
+
+    def _check_key(self, written: Mapping[str, str], kept: Mapping[str, list[str]]) -> None:
+        key, rows, stored = self.spec.key, self._scan(written.values()), None
+        rivals = written if self.spec.partition_by in key else kept
+        if paths := [path for name in rivals for path in kept.get(name, [])]:
             # Lets Parquet skip the stored files that lie outside the load's range of keys.
             low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
             stored = self._scan(paths).where(F.col(key[0]).between(low, high))
-        found = key_violations(rows, key, stored).selectExpr("to_json(struct(*))")
-        if labels:
-            mislabelled = enum_violations(rows.select(*labels), labels)
-            found = found.union(mislabelled.selectExpr("to_json(struct(*))"))
-        if examples := [row[0] for row in found.take(_EXAMPLES_SHOWN)]:
-            raise ConstraintViolation(f"{self.spec.name} rejects {', '.join(examples)}")
+        if examples := key_violations(rows, key, stored).take(_EXAMPLES_SHOWN):
+            raise ConstraintViolation(f"{self.spec.name}: the key rejects, for example, {examples}")
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         spark, columns = self._folder.spark, self.spec.columns
         paths = sorted((self._folder / name).path for name in folders)
         if not paths:
-            return spark.createDataFrame([], ddl(columns)).limit(0)
+            nulls = (f"NULL::{sql_type} AS {name}" for name, sql_type in columns.items())
+            return spark.range(0).selectExpr(*nulls).limit(0)
         reader = spark.read.schema(ddl(columns)).option("basePath", self._folder.path)
         return reader.parquet(*paths).selectExpr(*columns)
 
@@ -205,14 +212,6 @@ class Table:
             raise SchemaMismatch(f"{self.spec.name} is stored as {ddl(record.spec['columns'])}")
         return record
 
-    def _publish(
-        self, previous: _Record, folders: dict[str, list[str]], progress: Mapping[str, Any]
-    ) -> None:
-        progress = {**previous.progress, **progress}
-        record = _Record(previous.number + 1, asdict(self.spec), folders, progress)
-        text = json.dumps(asdict(record), indent=1)
-        (self._folder / _RECORDS).write_text(f"{record.number:08d}.json", text)
-
 
 class Warehouse:
     """A folder of tables."""

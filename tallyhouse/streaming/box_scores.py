@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.columns import all_present
 from tallyhouse.operators.constraints import replace_groups, upsert
-from tallyhouse.operators.facts import dedupe
+from tallyhouse.operators.facts import dedupe, fact_columns
 from tallyhouse.plans import facts, graph
 from tallyhouse.plans.box_scores import best_line_first
 from tallyhouse.plans.facts import FACTS, HEADER_COLUMNS, SOURCE_KEY
@@ -64,7 +64,8 @@ def _compete(warehouse: Warehouse, lines: DataFrame, seasons: list[int | None])
     contenders = stored.join(lines, list(SOURCE_KEY), "left_semi").unionByName(lines)
     best = dedupe(contenders, SOURCE_KEY, best_line_first())
     winners.write_partitions(replace_groups(stored, best, SOURCE_KEY, touched=lines), seasons)
-    warehouse.table(FACTS).write_partitions(facts.facts_of_lines(winners.read(seasons)), seasons)
+    restated = fact_columns(winners.read(seasons), facts.LAYOUT)
+    warehouse.table(FACTS).write_partitions(restated, seasons)
 
 
 def player_vertices(warehouse: Warehouse, details: DataFrame) -> DataStreamWriter:

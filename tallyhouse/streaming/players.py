@@ -33,7 +33,8 @@ def restate_players(warehouse: Warehouse, batch: Batch, as_of: int) -> None:
     """
     histories, dimension = warehouse.table(PLAYER_HISTORIES), warehouse.table(PLAYERS_SCD)
     keys = list(STATISTICS.keys)
-    known = cumulative.flatten_history(histories.read().join(batch.rows, keys, "left_semi"), STATISTICS)
+    affected = histories.read().join(batch.rows.select(*keys).distinct(), keys, "left_semi")
+    known = cumulative.flatten_history(affected, STATISTICS)
     seasons = known.union(batch.rows.select(*known.columns))
     merged = cumulative.cumulate_through(seasons, STATISTICS, FIRST_SEASON, as_of)
     with temporary(merged.drop(STATISTICS.as_of)) as (changed, _):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,7 +18,7 @@ class Replay:
     def __init__(self, spark: SparkSession, input_folder: str, deliveries: int = 3):
         self._spark = spark
         self._input_folder = input_folder
-        self._deliveries = deliveries
+        self._count = deliveries
         self._folder = scratch_folder(spark, "replay")
         self._sources: list[Input] = []
 
@@ -30,23 +32,26 @@ class Replay:
         self._sources.append(source)
         return source.stream(self._spark, self._folder.path)
 
+    def deliveries(self) -> Iterator[int]:
+        """Let one delivery arrive per step. The replay's files are removed after the last step."""
+        for number in range(self._count):
+            for source in self._sources:
+                delivery = self._folder / "pending" / source.name / f"delivery={number}"
+                if delivery.exists():
+                    delivery.move_to(self._folder / source.file_name / str(number))
+            yield number
+        self._folder.discard()
+
     def run(self, job: DataStreamWriter) -> None:
         """Deliver everything. The job stops after each delivery and resumes from its checkpoint."""
-        try:
-            for number in range(self._deliveries):
-                for source in self._sources:
-                    delivery = self._folder / "pending" / source.name / f"delivery={number}"
-                    if delivery.exists():
-                        delivery.move_to(self._folder / source.file_name / str(number))
-                job.trigger(availableNow=True).start().awaitTermination()
-        finally:
-            self._folder.discard()
+        for _ in self.deliveries():
+            job.trigger(availableNow=True).start().awaitTermination()
 
     def _by_chance(self) -> Column:
-        return F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), self._deliveries)
+        return F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), self._count)
 
     def _by_time(self, rows: DataFrame, arrival: str) -> Column:
         second = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), arrival)
         first, last = (bound or 0 for bound in rows.agg(F.min(second), F.max(second)).first())
-        bucket = F.width_bucket(second, F.lit(first), F.lit(last + 1), self._deliveries)
+        bucket = F.width_bucket(second, F.lit(first), F.lit(last + 1), self._count)
         return F.coalesce(bucket - 1, F.lit(0))

@@ -75,7 +75,8 @@ def _add_counts(table: Table, counts: DataFrame, batch: Batch) -> list[date]:
     with temporary(counts, days=F.collect_set(spec.partition_by)) as (new, seen):
         if batch.is_new_to(table):
             totals = table.read(seen["days"]).unionByName(new).groupBy(*spec.key).agg(*sums)
-            table.write_partitions(totals, seen["days"], **batch.mark)
+            by_day = totals.hint("rebalance", spec.partition_by)
+            table.write_partitions(by_day, seen["days"], **batch.mark)
     return seen["days"]
 
 
@@ -161,4 +162,4 @@ def append_new_requests(warehouse: Warehouse, batch: Batch) -> None:
     with temporary(typed, days=F.collect_set("event_date")) as (arrived, seen):
         stored = table.read(seen["days"])
         same = all_of(arrived[name].eqNullSafe(stored[name]) for name in REQUESTS.columns)
-        table.append(arrived.join(stored, same, "left_anti"))
+        table.append(arrived.join(stored, same, "left_anti").hint("rebalance", "event_date"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -44,6 +46,13 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(plain, (df.select(*columns) if columns else df).collect()), key=_sort_key)
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text; the final one if the DataFrame has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def _same(found: Any, expected: Any) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-12)
