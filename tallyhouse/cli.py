@@ -59,6 +59,7 @@ LOADS = {
     "facts": Job(facts.load, [GAME_DETAILS, GAMES]),
     "facts-season": Job(facts.load_season, [GAME_DETAILS, GAMES], ["season"]),
     "graph": Job(graph.load, [GAMES, TEAMS, GAME_DETAILS]),
+    "team-edges": Job(graph.load_plays_on_edges, [GAME_DETAILS, GAMES]),
     "pair-edges": Job(graph.load_pair_edges_through, [GAME_DETAILS, GAMES], ["season"]),
     "pair-edges-season": Job(graph.merge_pair_season, [GAME_DETAILS, GAMES], ["season"]),
     "staged-edges": Job(graph.import_edges, [STAGED_EDGES], ["batch"]),
@@ -178,7 +179,7 @@ def _table(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show or export a stored table."""
     table = Warehouse(spark, options.warehouse).stored_table(options.name)
     if options.unused:
-        print(*table.unused_loads(), sep="\n")
+        print(*table.unused_folders(), sep="\n")
     else:
         _deliver(table.read(), options.output)
 

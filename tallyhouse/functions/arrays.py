@@ -42,6 +42,6 @@ def add_slots(left: ColumnOrName, right: ColumnOrName) -> Column:
     return F.zip_with(or_empty(left), or_empty(right), sum_of_known)
 
 
-def slot_total(array: ColumnOrName) -> Column:
-    """The sum of an array's non-null slots as a double; 0 if there are none."""
-    return F.aggregate(or_empty(array), F.lit(0.0), sum_of_known)
+def array_mean(array: ColumnOrName) -> Column:
+    """The mean of an array without null elements; null if it is empty."""
+    return F.try_divide(F.aggregate(array, F.lit(0.0), lambda total, x: total + x), F.size(array))

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_present
 from tallyhouse.functions.text import comparable_name
 from tallyhouse.operators.skew import join_summary
 
@@ -64,24 +63,21 @@ def _careers(seasons: DataFrame) -> DataFrame:
 
 def _profiles(facts: DataFrame) -> DataFrame:
     """One row per id and comparable ``name``, with a map of its ``averages`` by season."""
-    per_season = (
-        facts.where(all_present(["dim_player_name", "dim_season"]))
-        .groupBy(
-            F.col("dim_player_id").alias("player_id"),
-            comparable_name("dim_player_name").alias("name"),
-            "dim_season",
-        )
-        .agg(
-            F.struct(*(F.avg(f"m_{name}").alias(name) for name in _MEASURES)).alias("average"),
-            F.count("*").alias("num_facts"),
-        )
+    dated = facts.where(F.isnotnull("dim_season")).withColumnRenamed("dim_player_id", "player_id")
+    per_season = dated.groupBy("player_id", "dim_season").agg(
+        F.struct(*(F.avg(f"m_{name}").alias(name) for name in _MEASURES)).alias("average"),
+        F.count("*").alias("num_facts"),
     )
-    return per_season.groupBy("player_id", "name").agg(
+    per_id = per_season.groupBy("player_id").agg(
         F.map_from_entries(F.collect_list(F.struct("dim_season", "average"))).alias("averages"),
         F.min("dim_season").alias("first_listed"),
         F.max("dim_season").alias("last_listed"),
         F.sum("num_facts").alias("num_facts"),
     )
+    # Exact repeats go first, as comparing names by collation is slow.
+    spellings = dated.select("player_id", "dim_player_name").distinct()
+    names = spellings.select("player_id", comparable_name("dim_player_name").alias("name"))
+    return names.distinct().join(per_id, "player_id")
 
 
 def _distance(average: Column) -> Column:

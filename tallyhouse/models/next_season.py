@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arrays import slot_total
+from tallyhouse.functions.arrays import array_mean
 from tallyhouse.functions.numbers import tier
 from tallyhouse.models.regression import fit_value
 from tallyhouse.plans.players import CAREERS, LOWEST_CLASS, SCORING_THRESHOLDS
@@ -40,12 +40,11 @@ def _features() -> list[Column]:
     """The scoring level, how far it stands from earlier ones, and the stage of the career."""
     points, last = F.col(CAREERS.history)["pts"], CAREERS.latest("pts")
     before_last = F.coalesce(F.try_element_at(points, F.lit(-2)), last)
-    career_mean = slot_total(points) / F.size(points)
     experience = CAREERS.latest("season") - CAREERS.first("season")
     return [
         last,
         before_last - last,
-        career_mean - last,
+        array_mean(points) - last,
         experience,
         last * experience,
         last * F.log1p(experience),

@@ -98,21 +98,20 @@ def cooccurrence_edges(
     entity: str,
     group: str,
     measure: str,
-    distinct_on: str | None = None,
+    distinct_on: Sequence[str] = (),
 ) -> DataFrame:
     """Totals for every two entities that shared events, on the same side or on different ones.
 
     ``members`` has one row per event and entity. Each pair is listed in one direction, with the
     larger id as ``subject_id`` and the other as ``object_id``. ``same_group`` is false where the
     groups differ or one is unknown. The totals are ``num_events`` and each side's summed measure,
-    ``subject_total`` and ``object_total``. With ``distinct_on``, an event counts only if the two
-    are known to differ in that column.
+    ``subject_total`` and ``object_total``. An event counts only if the two are known to differ in
+    each column of ``distinct_on``.
     """
-    carry = [group, measure] if distinct_on is None else [group, measure, distinct_on]
-    pairs = event_pairs(members, [event], entity, carry)
+    pairs = event_pairs(members, [event], entity, [group, measure, *distinct_on])
     larger, smaller = F.col("larger"), F.col("smaller")
-    if distinct_on is not None:
-        pairs = pairs.where(larger[distinct_on] != smaller[distinct_on])
+    for name in distinct_on:
+        pairs = pairs.where(larger[name] != smaller[name])
     return pairs.groupBy(
         larger[entity].alias("subject_id"),
         smaller[entity].alias("object_id"),

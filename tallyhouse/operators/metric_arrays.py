@@ -12,12 +12,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arrays import add_slots, or_empty, set_slot, slot_total
+from tallyhouse.functions.arrays import add_slots, or_empty, set_slot
 from tallyhouse.functions.columns import all_present
 from tallyhouse.functions.numbers import ratio_or_dividend
 
 METRIC_KEY = ("user_id", "month_start", "metric_name")
 
+_LONGEST_MONTH = 31
+
 
 def daily_counts(events: DataFrame, user: str, time: str, day: date | None = None) -> DataFrame:
     """``num_hits`` per ``user_id`` and ``date_current``, over all events or one day's.
@@ -101,14 +103,23 @@ def _slots_in_month() -> Column:
     return F.slice("metric_array", 1, days_left)
 
 
+def _month_total(slots: str) -> Column:
+    """The sum of a month's non-null slots, term by term, which Spark compiles unlike a lambda."""
+    return F.expr(" + ".join(f"coalesce(get({slots}, {at}), 0d)" for at in range(_LONGEST_MONTH)))
+
+
 def unpack(arrays: DataFrame) -> DataFrame:
     """One row per non-null slot within the month, with its ``month_to_date``; no shuffle."""
     slots = arrays.select("*", F.posexplode(_slots_in_month()).alias("_offset", "metric_value"))
-    return slots.where(F.isnotnull("metric_value")).select(
-        *METRIC_KEY,
-        F.date_add("month_start", "_offset").alias("metric_date"),
-        "metric_value",
-        slot_total(F.slice("metric_array", 1, F.col("_offset") + 1)).alias("month_to_date"),
+    return (
+        slots.where(F.isnotnull("metric_value"))
+        .withColumn("_so_far", F.slice("metric_array", 1, F.col("_offset") + 1))
+        .select(
+            *METRIC_KEY,
+            F.date_add("month_start", "_offset").alias("metric_date"),
+            "metric_value",
+            _month_total("_so_far").alias("month_to_date"),
+        )
     )
 
 
@@ -130,7 +141,8 @@ def month_over_month(arrays: DataFrame) -> DataFrame:
 
     A previous total of 0 is read as 1. Without an array in the previous month both are null.
     """
-    totals = arrays.select(*METRIC_KEY, slot_total(_slots_in_month()).alias("month_total"))
+    in_month = arrays.withColumn("_slots", _slots_in_month())
+    totals = in_month.select(*METRIC_KEY, _month_total("_slots").alias("month_total"))
     month_before = (
         Window.partitionBy("user_id", "metric_name")
         .orderBy(F.year("month_start") * 12 + F.month("month_start"))

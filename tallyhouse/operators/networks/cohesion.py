@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,9 @@ from tallyhouse.operators.networks.memberships import both_ways, degrees, links,
 from tallyhouse.operators.skew import ROWS_PER_TASK, task_count
 from tallyhouse.sources.scratch import LoopState, materialize, materialize_and_measure
 
+# Send this module's task code along with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def triangles(memberships: DataFrame) -> DataFrame:
     """Each node's ``degree``, ``triangles`` and local ``clustering`` coefficient.

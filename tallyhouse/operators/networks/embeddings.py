@@ -25,14 +25,10 @@ def embeddings(
     two nodes are. No model is held in one place, and the cost is linear in the memberships.
     """
     # A node without a group is given one of its own, and thus a vector unlike any other.
-    members = memberships.withColumn(
-        "group", F.struct("group", F.when(F.isnull("group"), F.col("node")).alias("alone"))
-    )
-    signs = F.transform(
-        F.sequence(F.lit(1), F.lit(dimensions)),
-        lambda axis: F.when(F.xxhash64("group", axis) < 0, -1.0).otherwise(1.0),
-    )
-    mean = _weighted_mean(dimensions)
+    own_group = F.when(F.isnull("group"), F.col("node").cast("string"))
+    members = memberships.withColumn("group", F.xxhash64("group", own_group))
+    signs = _vector("if(xxhash64(group, {axis}) < 0, -1d, 1d)", dimensions)
+    mean = _vector("sum(vector[{axis}] * weight) / sum(weight)", dimensions).alias("vector")
     received, hops = members.withColumn("vector", signs), []
     for weight in hop_weights:
         vectors = materialize(_unit_length(received.groupBy("node").agg(mean)))
@@ -43,9 +39,9 @@ def embeddings(
     return blended.select("node", F.col("vector").cast("array<float>").alias("embedding"))
 
 
-def _weighted_mean(dimensions: int) -> Column:
-    means = ", ".join(f"sum(vector[{axis}] * weight) / sum(weight)" for axis in range(dimensions))
-    return F.expr(f"array({means}) AS vector")
+def _vector(element: str, dimensions: int) -> Column:
+    """An array of one SQL expression per ``{axis}``. Unlike a lambda, Spark compiles these."""
+    return F.expr(f"array({', '.join(element.format(axis=axis) for axis in range(dimensions))})")
 
 
 def _unit_length(vectors: DataFrame) -> DataFrame:

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import all_present
 from tallyhouse.functions.times import calendar
 
-# HyperLogLog with 2^14 registers has a standard error of about 0.8%.
-_REGISTER_BITS = 14
+# With 2^14 entries, both theta and HyperLogLog sketches have a standard error of about 0.8%.
+_SIZE_BITS = 14
 
 
 def daily_sketches(events: DataFrame, user: str, day: str) -> DataFrame:
-    """One HyperLogLog ``sketch`` of the users per ``active_date``."""
+    """One theta ``sketch`` of the users per ``active_date``.
+
+    It holds the users' smallest hashes, so neither the order of events nor repeats affect it.
+    """
     return events.groupBy(F.col(day).alias("active_date")).agg(
-        F.hll_sketch_agg(user, _REGISTER_BITS).alias("sketch")
+        F.theta_sketch_agg(user, _SIZE_BITS).alias("sketch")
     )
 
 
@@ -27,7 +30,8 @@ def estimated_active_users(sketches: DataFrame, windows: Mapping[str, int]) -> D
     ages = F.sequence(F.lit(0), F.lit(max(windows.values()) - 1))
 
     def users_within(days: int) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col("sketch"))))
+        in_window = F.when(F.col("age") < days, F.col("sketch"))
+        return F.theta_sketch_estimate(F.theta_union_agg(in_window, _SIZE_BITS))
 
     estimates = (
         sketches.withColumn("age", F.explode(ages))
@@ -83,7 +87,7 @@ def key_profile(df: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataF
 
     def profile(name: str, columns: Sequence[str]) -> Column:
         complete = all_present(columns)
-        sketch = F.hll_sketch_agg(F.when(complete, F.xxhash64(*columns)), _REGISTER_BITS)
+        sketch = F.hll_sketch_agg(F.when(complete, F.xxhash64(*columns)), _SIZE_BITS)
         return F.struct(
             F.lit(name).alias("candidate"),
             F.count_if(complete).alias("num_rows"),

@@ -36,9 +36,9 @@ def best_line_first(wanted: Iterable[str] = _RANKING) -> list[Column]:
     return greatest_first(_RANKING[: max(map(_RANKING.index, wanted)) + 1])
 
 
-def appearances(details: DataFrame) -> DataFrame:
-    """One row per player and game, with the team and points of the winning line."""
-    wanted = ("team_id", "team_abbreviation", "pts")
+def appearances(details: DataFrame, *also: str) -> DataFrame:
+    """One row per player and game, with the winning line's team, points and columns ``also``."""
+    wanted = ("team_id", "team_abbreviation", "pts", *also)
     lines = details.where(all_present(APPEARANCE_KEY)).select(*APPEARANCE_KEY, *wanted)
     return dedupe(lines, APPEARANCE_KEY, best_line_first(wanted))
 

@@ -112,14 +112,16 @@ def rejected_lines(details: DataFrame, games: DataFrame) -> DataFrame:
     has_key = all_present(SOURCE_KEY)
     lines = details.join(headers, "game_id", "left").join(busy_days, team_day, "left")
     suspects = materialize(lines.where(~has_key | F.col("is_busy")))
-    winners = facts.dedupe(suspects.where(has_key), SOURCE_KEY, best_line_first(["game_id"]))
+    rivals = suspects.where(has_key)
+    winners = facts.dedupe(rivals, SOURCE_KEY, best_line_first(["game_id"]))
+    losers = rivals.join(winners, [*SOURCE_KEY, "game_id"], "left_anti")
     reason = (
         F.when(F.isnull("has_header"), "no_header")
         .when(~has_key, "null_key")
         .otherwise("other_game")
     )
-    rejects = suspects.join(winners, [*SOURCE_KEY, "game_id"], "left_anti")
-    return rejects.withColumn("reason", reason).selectExpr(*FACT_QUARANTINE.columns)
+    rejects = suspects.where(~has_key).unionByName(losers).withColumn("reason", reason)
+    return rejects.selectExpr(*FACT_QUARANTINE.columns)
 
 
 def unparsed_minutes(details: DataFrame, games: DataFrame) -> DataFrame:

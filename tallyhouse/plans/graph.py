@@ -14,7 +14,7 @@ from tallyhouse.operators.constraints import is_unlisted, screen
 from tallyhouse.operators.facts import dedupe
 from tallyhouse.operators.graph import EDGE_KEY, VERTEX_KEY, Endpoint
 from tallyhouse.plans import box_scores
-from tallyhouse.sources.inputs import GAME_DETAILS, STAGED_EDGES
+from tallyhouse.sources.inputs import GAME_DETAILS, STAGED_EDGES, ddl
 from tallyhouse.sources.tables import TableSpec
 
 VERTEX_TYPES = ("player", "team", "game")
@@ -42,6 +42,7 @@ PLAYS_IN_PROPERTIES = {
     "team_id": "bigint",
     "team_abbreviation": "string",
 }
+PLAYS_ON_PROPERTIES = {"num_games": "bigint", "first_date": "date", "last_date": "date"}
 PAIR_PROPERTIES = {"num_games": "bigint", "subject_points": "bigint", "object_points": "bigint"}
 
 VERTICES = TableSpec(
@@ -147,15 +148,37 @@ def plays_in_edges(details: DataFrame) -> DataFrame:
     )
 
 
-def player_pairs(details: DataFrame) -> DataFrame:
-    """Games and points of every two players who met, apart for teammates and opponents."""
-    members = box_scores.appearances(details)
-    return graph.cooccurrence_edges(members, "game_id", "player_id", "team_abbreviation", "pts")
+def plays_on_edges(details: DataFrame, games: DataFrame) -> DataFrame:
+    """An edge from each player to each team that they appeared for, with the games and dates."""
+    spells = (
+        box_scores.appearances(details)
+        .where(F.isnotnull("team_id"))
+        .join(games, "game_id", "left")
+        .groupBy("player_id", "team_id")
+        .agg(
+            F.count("*").alias("num_games"),
+            F.min("game_date_est").alias("first_date"),
+            F.max("game_date_est").alias("last_date"),
+        )
+    )
+    return graph.edges_from_rows(spells, _PLAYER, _TEAM, F.lit("plays_on"), PLAYS_ON_PROPERTIES)
+
+
+def player_pairs(details: DataFrame, names_differ: bool = False) -> DataFrame:
+    """Games and points of every two players who met, apart for teammates and opponents.
+
+    With ``names_differ``, a game counts only if it lists the two under different known names.
+    """
+    distinct_on = ["player_name"] if names_differ else []
+    members = box_scores.appearances(details, *distinct_on)
+    return graph.cooccurrence_edges(
+        members, "game_id", "player_id", "team_abbreviation", "pts", distinct_on
+    )
 
 
-def pair_totals(details: DataFrame) -> DataFrame:
+def pair_totals(details: DataFrame, names_differ: bool = False) -> DataFrame:
     """The player pairs in the terms of the edge table, with the properties still as columns."""
-    return player_pairs(details).selectExpr(
+    return player_pairs(details, names_differ).selectExpr(
         "string(subject_id) AS subject_identifier",
         "string(object_id) AS object_identifier",
         "if(same_group, 'shares_team', 'play_against') AS edge_type",
@@ -174,12 +197,12 @@ def pair_edges(totals: DataFrame) -> DataFrame:
 def pair_changes(stored: DataFrame, details: DataFrame) -> DataFrame:
     """The new totals of the pairs in ``details``, and whether each edge is updated or inserted."""
     key = ["subject_identifier", "object_identifier", "edge_type"]
-    between_players = stored.where(leads("player", "player"))
-    old = graph.with_properties(between_players, PAIR_PROPERTIES).alias("old")
-    action = F.when(F.isnull("old.subject_type"), "inserted").otherwise("updated")
-    totals = (sum_of_known(f"old.{name}", f"new.{name}").alias(name) for name in PAIR_PROPERTIES)
-    joined = pair_totals(details).alias("new").join(old, key, "left")
-    return joined.select(*key, action.alias("action"), *totals)
+    old = stored.where(leads("player", "player"))
+    matched = pair_totals(details).join(old, key, "left")
+    action = F.when(F.isnull("subject_type"), "inserted").otherwise("updated")
+    totals = (sum_of_known(f"old.{name}", name).alias(name) for name in PAIR_PROPERTIES)
+    parsed = matched.withColumn("old", F.from_json("properties", ddl(PAIR_PROPERTIES)))
+    return parsed.select(*key, action.alias("action"), *totals)
 
 
 def edge_verdicts(staged: DataFrame) -> DataFrame:

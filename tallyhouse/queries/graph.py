@@ -42,6 +42,13 @@ def plays_in_edges_load(spark: SparkSession, folder: str) -> DataFrame:
     return with_properties(warehouse.table(EDGES).snapshot("plays_in"), graph.PLAYS_IN_PROPERTIES)
 
 
+def plays_on_edges_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load an edge from each player to each of their teams, and return them unpacked."""
+    warehouse = Warehouse.scratch(spark)
+    jobs.load_plays_on_edges(warehouse, GAME_DETAILS.read(spark, folder), GAMES.read(spark, folder))
+    return with_properties(warehouse.table(EDGES).snapshot("plays_on"), graph.PLAYS_ON_PROPERTIES)
+
+
 def player_pair_edges_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the teammate and opponent edges, and return them with games and points unpacked."""
     warehouse = Warehouse.scratch(spark)
@@ -50,6 +57,11 @@ def player_pair_edges_load(spark: SparkSession, folder: str) -> DataFrame:
     return with_properties(stored, graph.PAIR_PROPERTIES)
 
 
+def named_player_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair totals without namesakes and nameless lines, which may be one player under two ids."""
+    return graph.pair_totals(GAME_DETAILS.read(spark, folder), names_differ=True)
+
+
 def player_pair_edges_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the newest season into the pair edges of all other games, and return what changed."""
     warehouse = Warehouse.scratch(spark)

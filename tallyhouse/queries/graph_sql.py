@@ -50,11 +50,22 @@ SELECT player_id::VARCHAR AS subject_identifier, 'player' AS subject_type,
     {_properties("start_position, pts, team_id, team_abbreviation")}
 FROM ({APPEARANCES})"""
 
+PLAYS_ON_EDGES = f"""
+SELECT player_id::VARCHAR AS subject_identifier, 'player' AS subject_type,
+    team_id::VARCHAR AS object_identifier, 'team' AS object_type, 'plays_on' AS edge_type,
+    {_properties("num_games, first_date, last_date")}
+FROM (
+    SELECT player_id, team_id, count(*) AS num_games, min(game_date_est) AS first_date,
+        max(game_date_est) AS last_date
+    FROM ({APPEARANCES}) LEFT JOIN games USING (game_id) WHERE team_id IS NOT NULL GROUP BY ALL
+)"""
+
 # Every two players of a game, seen from both sides.
 ENCOUNTERS = f"""
 WITH appearances AS ({APPEARANCES})
 SELECT game_id, one.player_id, other.player_id AS other_id, one.pts, other.pts AS other_pts,
-    (one.team_abbreviation = other.team_abbreviation) IS TRUE AS are_teammates
+    (one.team_abbreviation = other.team_abbreviation) IS TRUE AS are_teammates,
+    one.player_name <> other.player_name AS names_differ
 FROM appearances one JOIN appearances other USING (game_id)
 WHERE one.player_id <> other.player_id"""
 
@@ -68,6 +79,10 @@ SELECT subject_identifier, 'player' AS subject_type, object_identifier, 'player'
     edge_type, {_properties("num_games, subject_points, object_points")}
 FROM (SELECT {_PAIR}, {_PAIR_TOTALS} FROM ({ENCOUNTERS}) WHERE player_id > other_id GROUP BY ALL)"""
 
+NAMED_PAIRS = f"""
+SELECT {_PAIR}, {_PAIR_TOTALS}
+FROM ({ENCOUNTERS}) WHERE player_id > other_id AND names_differ GROUP BY ALL"""
+
 NEWEST_SEASON_PAIRS = f"""
 WITH dated AS (
     SELECT *, (season = (SELECT max(season) FROM games)) IS TRUE AS is_new

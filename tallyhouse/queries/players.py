@@ -38,6 +38,7 @@ def players_table_rebuild(
     narrow = cumulative.cumulate_backfill(seasons, CAREERS, FIRST_SEASON, season, "latest")
     warehouse.table(NARROW_PLAYERS).replace_table(narrow)
     jobs.widen(warehouse)
+    warehouse.discard_superseded()
     return warehouse.table(PLAYERS).read()
 
 

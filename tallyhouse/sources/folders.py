@@ -68,12 +68,17 @@ class Folder:
         draft.move_to(self / name)
 
 
-class FreshFolder(Folder):
-    """A folder under a new random name. It holds only what this run put there."""
+class OwnFolder(Folder):
+    """A folder that this run named at random, or one within it. Only these can be removed."""
 
-    def __init__(self, parent: Folder, prefix: str):
-        self.name = f"{prefix}{uuid.uuid4()}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+    @classmethod
+    def within(cls, parent: Folder, prefix: str) -> OwnFolder:
+        """A folder under a new name."""
+        return cls(parent.spark, f"{parent.path}/{prefix}{uuid.uuid4()}")
+
+    def children(self) -> list[OwnFolder]:
+        """The visible entries of the folder."""
+        return [OwnFolder(self.spark, f"{self.path}/{name}") for name in self.names()]
 
     def discard(self) -> None:
         """Remove the folder with its content."""

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import SchemaMismatch
 
+# For a declared type, the other stored type that Spark's Parquet reader converts to it.
+_READ_WITHOUT_LOSS = {"bigint": "int", "timestamp_ntz": "timestamp"}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Column names and SQL types as a schema string."""
@@ -47,7 +50,7 @@ class Input:
         wrong = [
             f"{name} should be {sql_type} but is {found.get(name, 'missing')}"
             for name, sql_type in self.columns.items()
-            if found.get(name) != sql_type
+            if found.get(name) not in (sql_type, _READ_WITHOUT_LOSS.get(sql_type, sql_type))
         ]
         if wrong:
             raise SchemaMismatch(f"{self.name}: {'; '.join(wrong)}")

@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.errors import WarehouseError
-from tallyhouse.sources.folders import Folder, FreshFolder
+from tallyhouse.sources.folders import Folder, OwnFolder
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -34,9 +34,9 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> FreshFolder:
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder in shared storage."""
-    return FreshFolder(shared_folder(spark) / "tallyhouse", f"{purpose}-")
+    return OwnFolder.within(shared_folder(spark) / "tallyhouse", f"{purpose}-")
 
 
 def _store(rows: DataFrame, folder: Folder, metrics: dict[str, Column]) -> Measured:
@@ -72,7 +72,7 @@ class LoopState:
 
     def __init__(self, rows: DataFrame):
         self.rows = rows
-        self._folder: FreshFolder | None = None
+        self._folder: OwnFolder | None = None
 
     def advance(self, rows: DataFrame, /, **metrics: Column) -> dict[str, Any]:
         """Store ``rows`` as the new state and return the given aggregates over them."""

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation, MissingState, SchemaMismatch
 from tallyhouse.operators.constraints import conform, is_unlisted, key_violations
-from tallyhouse.sources.folders import Folder, FreshFolder
+from tallyhouse.sources.folders import Folder, OwnFolder
 from tallyhouse.sources.inputs import ddl
 from tallyhouse.sources.scratch import scratch_folder
 
@@ -58,6 +58,9 @@ class _Record:
     folders: dict[str, list[str]] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
+    def paths(self) -> set[str]:
+        return {path for paths in self.folders.values() for path in paths}
+
 
 @dataclass(frozen=True)
 class Load:
@@ -80,9 +83,10 @@ def _partition_name(value: Partition) -> str:
 class Table:
     """A stored table. Keyword arguments of the writing methods are recorded as its progress."""
 
-    def __init__(self, folder: Folder, spec: TableSpec):
+    def __init__(self, folder: Folder, spec: TableSpec, own: dict[str, OwnFolder]):
         self.spec = spec
         self._folder = folder
+        self._own = own
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows as they are now, of all or some partitions. A missing partition is empty."""
@@ -149,18 +153,22 @@ class Table:
         text = json.dumps(asdict(record), indent=1)
         (self._folder / _RECORDS).write_text(f"{record.number:08d}.json", text)
 
-    def unused_loads(self) -> list[str]:
-        """The paths of loads that are superseded or unpublished, for a retention job to expire."""
-        used = {path.split("/")[0] for paths in self._current().folders.values() for path in paths}
-        return [(self._folder / name).path for name in self._folder.names() if name not in used]
+    def unused_folders(self) -> list[str]:
+        """The paths of superseded and unpublished rows, for a retention job to expire."""
+        used, found = _latest_record(self._folder).paths(), self._folder.names()
+        if self.spec.partition_by is not None:
+            found = [f"{load}/{name}" for load in found for name in (self._folder / load).names()]
+        return [(self._folder / path).path for path in found if path not in used]
 
     def _add(
         self, rows: DataFrame, kept: Mapping[str, list[str]], only: set[str] | None = None
     ) -> dict[str, list[str]]:
         """The ``kept`` folders together with new ones that hold ``rows``."""
-        folder = FreshFolder(self._folder, "load=")
+        folder = OwnFolder.within(self._folder, "load=")
         try:
-            written = self._write(rows, folder)
+            parts = self._write(rows, folder)
+            prefix = f"{self._folder.path}/"
+            written = {name: part.path.removeprefix(prefix) for name, part in parts.items()}
             if only is not None and (strays := sorted(written.keys() - only)):
                 raise ConstraintViolation(f"{self.spec.name}: rows of other partitions: {strays}")
             if written and self.spec.key:
@@ -168,10 +176,11 @@ class Table:
         except Exception:
             folder.discard()
             raise
+        self._own.update({written[name]: part for name, part in parts.items()})
         return {**kept, **{name: [*kept.get(name, []), path] for name, path in written.items()}}
 
-    def _write(self, rows: DataFrame, folder: FreshFolder) -> dict[str, str]:
-        """Write the rows, watching their labels on the way, and return each partition's path."""
+    def _write(self, rows: DataFrame, folder: OwnFolder) -> dict[str, OwnFolder]:
+        """Write the rows, checking labels on the way, and return each partition's folder."""
         spec, watch = self.spec, Observation()
         rows = conform(rows, ddl(spec.columns))
         if spec.labels:
@@ -184,8 +193,8 @@ class Table:
         if spec.labels and any(watch.get.values()):
             raise ConstraintViolation(f"{spec.name}: rows with undeclared labels: {watch.get}")
         if spec.partition_by is None:
-            return {_NULL_PARTITION: folder.name}
-        return {unquote(name.partition("=")[2]): f"{folder.name}/{name}" for name in folder.names()}
+            return {_NULL_PARTITION: folder}
+        return {unquote(part.path.rpartition("=")[2]): part for part in folder.children()}
 
     def _check_key(self, written: Mapping[str, str], kept: Mapping[str, list[str]]) -> None:
         key, rows, stored = self.spec.key, self._scan(written.values()), None
@@ -219,6 +228,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._written: dict[str, dict[str, OwnFolder]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -227,7 +237,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table of that specification, which is empty until its first load."""
-        return Table(self.folder / spec.name, spec)
+        return Table(self.folder / spec.name, spec, self._written.setdefault(spec.name, {}))
 
     def stored_table(self, name: str) -> Table:
         """A table under the specification with which it was last loaded."""
@@ -235,3 +245,12 @@ class Warehouse:
         if not record.number:
             raise MissingState(f"{self.folder.path} has no table {name}")
         return self.table(TableSpec(**record.spec))
+
+    def discard_superseded(self) -> None:
+        """Remove the rows that were staged through this object and that no table uses now.
+
+        Call it between loads. DataFrames that were read before those rows were replaced then fail.
+        """
+        for name, written in self._written.items():
+            for path in written.keys() - _latest_record(self.folder / name).paths():
+                written.pop(path).discard()

@@ -32,9 +32,16 @@ class Batch:
 def batch_writer(
     warehouse: Warehouse, rows: DataFrame, stream: str, apply: Callable[[Warehouse, Batch], None]
 ) -> DataStreamWriter:
-    """A writer that calls ``apply`` for each batch, and keeps its progress in the warehouse."""
-    return (
-        rows.writeStream.outputMode("append")
-        .option("checkpointLocation", (warehouse.folder / "_streams" / stream).path)
-        .foreachBatch(lambda batch, number: apply(warehouse, Batch(batch, stream, number)))
-    )
+    """A writer that calls ``apply`` for each batch, and keeps its progress in the warehouse.
+
+    Files that the stream wrote and then replaced are removed when the next batch begins.
+    """
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        own_view.discard_superseded()
+        apply(own_view, Batch(batch, stream, number))
+
+    # Other jobs may be staging loads through the caller's object while a batch begins.
+    own_view = Warehouse(warehouse.spark, warehouse.folder.path)
+    checkpoint = warehouse.folder / "_streams" / stream
+    return rows.writeStream.option("checkpointLocation", checkpoint.path).foreachBatch(on_batch)

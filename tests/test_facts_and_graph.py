@@ -88,7 +88,7 @@ def test_pairs_can_be_required_to_differ_in_a_column(spark):
     names = enumerate(["Ada", "Ada", None, "Ben"])
     members = frame(spark, "id int, name string", *names).selectExpr("*", "1 AS game", "0 AS pts")
     pairs = operators.cooccurrence_edges(
-        members.withColumn("team", F.lit("A")), "game", "id", "team", "pts", distinct_on="name"
+        members.withColumn("team", F.lit("A")), "game", "id", "team", "pts", distinct_on=["name"]
     )
     assert rows_of(pairs, "subject_id", "object_id") == [(3, 0), (3, 1)]
 

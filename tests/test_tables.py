@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import ConstraintViolation, MissingState, SchemaMismatch
 from tallyhouse.sources.inputs import ddl
 from tallyhouse.sources.scratch import LoopState, shared_folder, temporary
-from tallyhouse.sources.tables import TableSpec
+from tallyhouse.sources.tables import TableSpec, Warehouse
 from tests.builders import failing_at, frame
 from tests.comparison import rows_of
 
@@ -80,7 +80,7 @@ def test_a_load_that_breaks_a_constraint_leaves_no_trace(table, things, rows, co
     with pytest.raises(ConstraintViolation, match=complaint):
         table.write_snapshot(things(*rows), 2001, stage="second")
     assert (rows_of(table.read()), table.progress("stage")) == (STORED, "first")
-    assert table.unused_loads() == []
+    assert table.unused_folders() == []
 
 
 def test_a_failed_write_leaves_the_old_rows_readable(table):
@@ -91,9 +91,20 @@ def test_a_failed_write_leaves_the_old_rows_readable(table):
 
 def test_a_staged_load_is_invisible_until_published(table, things):
     load = table.stage(things((4, 2003, "a")), [2003])
-    assert (rows_of(table.read()), len(table.unused_loads())) == (STORED, 1)
+    assert (rows_of(table.read()), len(table.unused_folders())) == (STORED, 1)
     table.publish(load)
-    assert (rows_of(table.read([2003])), table.unused_loads()) == ([(4, 2003, "a")], [])
+    assert (rows_of(table.read([2003])), table.unused_folders()) == ([(4, 2003, "a")], [])
+
+
+def test_a_run_discards_only_the_superseded_rows_that_it_wrote_itself(warehouse, table, things):
+    later_run = Warehouse(warehouse.spark, warehouse.folder.path)
+    [inherited] = {str(file.parent) for file in local_files(table.snapshot(2001))}
+    for kind in "ab":
+        later_run.table(SPEC).write_snapshot(things((2, 2001, kind)), 2001)
+    assert len(table.unused_folders()) == 2
+    later_run.discard_superseded()
+    assert table.unused_folders() == [inherited]
+    assert rows_of(table.read()) == [(1, None, "a"), (2, 2001, "b"), (3, 2002, None)]
 
 
 def test_a_load_cannot_undo_one_that_overtook_it(table, things):
