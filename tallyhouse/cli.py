@@ -132,8 +132,10 @@ def parser() -> argparse.ArgumentParser:
 
     table = _add_options(commands.add_parser("table", help=_summary(_table)), "warehouse")
     table.add_argument("name")
-    table.add_argument("--output", help="new folder for the rows, as Parquet")
-    table.add_argument("--unused", action="store_true", help="list the folders that can expire")
+    instead = table.add_mutually_exclusive_group()
+    instead.add_argument("--output", help="new folder for the rows, as Parquet")
+    instead.add_argument("--compact", action="store_true", help="merge the files of many appends")
+    instead.add_argument("--unused", action="store_true", help="list the folders that can expire")
     table.set_defaults(command=_table)
     return root
 
@@ -155,6 +157,8 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one batch load."""
+    for source in options.job.inputs:
+        source.check(spark, options.input)
     _call(spark, options, [source.read(spark, options.input) for source in options.job.inputs])
 
 
@@ -176,9 +180,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _table(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show or export a stored table."""
+    """Show, export or maintain a stored table."""
     table = Warehouse(spark, options.warehouse).stored_table(options.name)
-    if options.unused:
+    if options.compact:
+        table.compact()
+    elif options.unused:
         print(*table.unused_folders(), sep="\n")
     else:
         _deliver(table.read(), options.output)

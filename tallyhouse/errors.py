@@ -6,7 +6,7 @@ class WarehouseError(Exception):
 
 
 class SchemaMismatch(WarehouseError):
-    """Columns are missing or have other types than the declared ones."""
+    """A table or column is missing, or a column has another type than the declared one."""
 
 
 class ConstraintViolation(WarehouseError):

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import comparable_name
-from tallyhouse.operators.skew import join_summary
+from tallyhouse.operators.skew import skew_join
 
 # The same name after a longer absence than this, in seasons, is taken to be someone else.
 LONGEST_BREAK = 5
@@ -32,7 +32,7 @@ def link_seasons(seasons: DataFrame, facts: DataFrame) -> DataFrame:
     )
     rows = _careers(seasons)
     candidates = (
-        join_summary(_profiles(facts), rows, ["name"])
+        skew_join(_profiles(facts), rows, ["name"])
         .where(in_period)
         .withColumn("in_season", _distance(F.try_element_at("averages", "season")))
         .withColumn("in_career", F.avg("in_season").over(career))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.errors import SchemaMismatch
 from tallyhouse.functions.columns import all_present, any_of
-from tallyhouse.operators.skew import join_summary
+from tallyhouse.operators.skew import skew_join
 
 
 def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
@@ -69,7 +69,7 @@ def screen(
         reason = reason.when(applies, name)
     judged = df.withColumn("reason", reason)
     repeated = key_violations(judged.where(F.isnull("reason")), keys).select(*keys, "is_repeated")
-    return join_summary(judged, repeated, keys, "left").select(
+    return skew_join(judged, repeated, keys, "left").select(
         *df.columns,
         F.coalesce("reason", F.when(F.col("is_repeated"), "repeated_key")).alias("reason"),
     )

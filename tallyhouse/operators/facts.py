@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present
 from tallyhouse.functions.text import clock_minutes, has_marker
-from tallyhouse.operators.skew import row_numbers
+from tallyhouse.operators.skew import row_numbers, skew_join
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ def enrich_and_dedupe(
 
     The key may use header columns. Details without a header are dropped.
     """
-    return dedupe(detail.join(header, on), keys, order)
+    return dedupe(skew_join(detail, header, [on]), keys, order)
 
 
 def marker_flags(df: DataFrame, text: str, markers: Mapping[str, str]) -> DataFrame:

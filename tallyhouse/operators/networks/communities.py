@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.networks.connectivity import components
 from tallyhouse.operators.networks.memberships import grouped, strengths
-from tallyhouse.operators.skew import SaltedCache, join_summary
+from tallyhouse.operators.skew import SaltedCache, skew_join
 from tallyhouse.sources.scratch import materialize_and_measure
 
 
@@ -62,7 +62,7 @@ def _assess(
     volumes = grouping.groupBy(F.col("community").alias("candidate")).agg(
         F.sum("strength").alias("volume")
     )
-    options = join_summary(ties, volumes, ["candidate"]).join(grouping, "node")
+    options = skew_join(skew_join(ties, volumes, ["candidate"]), grouping, ["node"])
 
     strength, is_own = F.col("strength"), F.col("candidate") == F.col("community")
     tie = F.col("met") - F.when(is_own, F.col("groups")).otherwise(0)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.networks.memberships import grouped, nodes
-from tallyhouse.operators.skew import SaltedCache, join_summary
+from tallyhouse.operators.skew import SaltedCache, skew_join
 from tallyhouse.sources.scratch import LoopState, materialize_and_measure
 
 # HyperLogLog with 2^11 registers has a standard error of about 2.3%.
@@ -25,7 +25,7 @@ def components(memberships: DataFrame) -> DataFrame:
     """
     members = grouped(memberships)
     hubs = members.groupBy("group").agg(F.min("node").alias("neighbour"))
-    spokes = join_summary(members, hubs, ["group"]).where("node != neighbour")
+    spokes = skew_join(members, hubs, ["group"]).where("node != neighbour")
     stars = LoopState(spokes.select("node", "neighbour").distinct())
     # A step can only drop a link or lower its ends, so equal totals mean that nothing has moved.
     totals = {"links": F.count("*"), "ends": F.expr("sum(node::decimal(20) + neighbour)")}
@@ -40,7 +40,7 @@ def components(memberships: DataFrame) -> DataFrame:
     sizes = stars.rows.groupBy(F.col("neighbour").alias("component_id")).agg(
         (F.count("*") + 1).alias("component_size")
     )
-    sized = join_summary(labelled, sizes, ["component_id"], "left").fillna(1, "component_size")
+    sized = skew_join(labelled, sizes, ["component_id"], "left").fillna(1, "component_size")
     return sized.select("node", "component_id", "component_size")
 
 
@@ -51,14 +51,14 @@ def _lowest_neighbours(downward: DataFrame) -> DataFrame:
 def _large_star(downward: DataFrame) -> DataFrame:
     """Move the lower end of each link on to its own lowest neighbour."""
     lowest = _lowest_neighbours(downward).withColumnRenamed("node", "neighbour")
-    onward = join_summary(downward, lowest, ["neighbour"], "left")
+    onward = skew_join(downward, lowest, ["neighbour"], "left")
     return onward.selectExpr("node", "coalesce(lowest, neighbour) AS neighbour")
 
 
 def _small_star(downward: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
     return (
-        join_summary(downward, _lowest_neighbours(downward), ["node"])
+        skew_join(downward, _lowest_neighbours(downward), ["node"])
         .selectExpr("if(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour")
         .distinct()
     )
@@ -101,7 +101,7 @@ def estimated_reach(memberships: DataFrame, hops: int) -> DataFrame:
     members = grouped(memberships)
 
     def passed_on(sketches: DataFrame, holder: str, receiver: str) -> DataFrame:
-        received = join_summary(members, sketches, [holder])
+        received = skew_join(members, sketches, [holder])
         return received.groupBy(receiver).agg(F.hll_union_agg("sketch").alias("sketch"))
 
     rosters = members.groupBy("group").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio_or_dividend
-from tallyhouse.operators.skew import join_summary
+from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.scratch import materialize
 
 
@@ -34,7 +34,7 @@ def embeddings(
         vectors = materialize(_unit_length(received.groupBy("node").agg(mean)))
         hops.append(vectors.withColumn("weight", F.lit(weight)))
         centres = members.join(vectors, "node").groupBy("group").agg(mean)
-        received = join_summary(members, centres, ["group"])
+        received = skew_join(members, centres, ["group"])
     blended = _unit_length(reduce(DataFrame.union, hops).groupBy("node").agg(mean))
     return blended.select("node", F.col("vector").cast("array<float>").alias("embedding"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.pairs import event_pairs
-from tallyhouse.operators.skew import join_summary
+from tallyhouse.operators.skew import skew_join
 
 
 def nodes(memberships: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def strengths(memberships: DataFrame) -> DataFrame:
     """Each node's number of ``groups`` and its ``strength``: its links, once per shared group."""
     sizes = grouped(memberships).groupBy("group").agg((F.count("*") - 1).alias("others"))
     return (
-        join_summary(memberships, sizes, ["group"], "left")
+        skew_join(memberships, sizes, ["group"], "left")
         .groupBy("node")
         .agg(
             F.count("others").alias("groups"),

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import all_present
 from tallyhouse.sources.scratch import materialize
 
 ROWS_PER_TASK = 1_000_000
@@ -16,20 +17,43 @@ _COPIES_PER_ARRAY = 10_000
 
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
-    """Enough tasks that none gets more than ``rows_per_task``, and one per core if that pays."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, rows // _LEAST_ROWS_PER_TASK)
-    return max(math.ceil(rows / rows_per_task), worthwhile, 1)
+    """Enough tasks that none gets more than ``rows_per_task``, but only a few for small data.
 
+    Large data gets no fewer than a shuffle has, since a join moves the side with fewer partitions.
+    """
+    if rows > rows_per_task:
+        return max(math.ceil(rows / rows_per_task), _shuffle_width(spark))
+    return max(min(spark.sparkContext.defaultParallelism, rows // _LEAST_ROWS_PER_TASK), 2)
+
+
+def _shuffle_width(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+
+def skew_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to an aggregate over the same keys, such that Spark can split a hot key.
+    """An inner or left-sided equi-join that does not leave a hot key of ``rows`` in one task.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate already lies partitioned by its keys and would get none, so it is spread first.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
+    nothing after it relies on its partitioning. That fails when ``other`` is an aggregate over the
+    same keys, or when a grouping that includes them follows. Joining on the keys packed into a
+    struct keeps Spark from sharing the join's partitioning in either direction.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    packed, has_key = F.struct(*keys), all_present(keys)
+    if how in ("inner", "left_semi"):
+        rows = rows.where(has_key)
+    keyed = other.where(has_key).withColumn("_packed", packed).drop(*keys)
+    return rows.join(keyed, packed == F.col("_packed"), how).drop("_packed")
+
+
+def _key_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+
+
+def _total_and_largest(sizes: DataFrame) -> tuple[int, int]:
+    total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
+    return total or 0, largest or 0
 
 
 def row_numbers(
@@ -44,17 +68,20 @@ def row_numbers(
     The keys are counted first. A plain window does the work unless one of them is too large for a
     single task.
     """
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    if sizes.where(F.col("_rows") > rows_per_task).isEmpty():
+    total, largest = _total_and_largest(_key_sizes(df, keys))
+    if largest <= rows_per_task:
         return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    ranges = _number_ranges(df, keys, order)
+    tasks = task_count(df.sparkSession, total, rows_per_task)
+    ranges = _number_ranges(df, keys, order, tasks)
     starts = F.explode(F.sequence("_first", "_last", F.lit(_COPIES_PER_ARRAY)))
     numbers = F.sequence("_start", F.least(F.col("_start") + _COPIES_PER_ARRAY - 1, "_last"))
-    pieces = ranges.withColumn("_start", starts).repartition(_shuffle_width(df), "_key", "_start")
+    pieces = ranges.withColumn("_start", starts).repartition(tasks, "_key", "_start")
     return pieces.select(*df.columns, F.explode(numbers.cast("array<int>")).alias(name))
 
 
-def _number_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def _number_ranges(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], slices: int
+) -> DataFrame:
     """Each distinct row with the ``_first`` and ``_last`` number of its copies.
 
     A range shuffle cuts every large key into slices that keep the order. Rows are counted within
@@ -62,7 +89,7 @@ def _number_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     """
     variants = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
     sliced = materialize(
-        variants.repartitionByRange(_shuffle_width(df), *keys, *order).withColumns(
+        variants.repartitionByRange(slices, *keys, *order).withColumns(
             {"_key": F.struct(*keys), "_slice": F.spark_partition_id()}
         )
     )
@@ -87,10 +114,6 @@ def _number_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     )
 
 
-def _shuffle_width(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 class SaltedCache:
     """Rows that a loop joins on the same key in every iteration.
 
@@ -100,8 +123,8 @@ class SaltedCache:
     """
 
     def __init__(self, rows: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK):
-        sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"))
-        total, largest = (n or 0 for n in sizes.agg(F.sum("_rows"), F.max("_rows")).first())
+        sizes = _key_sizes(rows, [key])
+        total, largest = _total_and_largest(sizes)
         self._key = key
         self._join_keys = [key]
         self._hot_keys = None

@@ -1 +1 @@
-"""The warehouse's tables, and the lazy plans that derive their rows from the raw inputs."""
+"""The warehouse's tables, and how their rows derive from the raw inputs."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present, greatest_first
 from tallyhouse.operators.facts import dedupe
+from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.inputs import GAME_DETAILS
 
 LINE_KEY = ("game_id", "team_id", "player_id")
@@ -77,7 +78,7 @@ def reconciliation(games: DataFrame, details: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("team_id") == F.col(side), F.col("pts")))
 
     compared = (
-        team_scores.join(games, "game_id", "left")
+        skew_join(team_scores, games, ["game_id"], "left")
         .groupBy("game_id")
         .agg(
             score_of("home_team_id").alias("box_home"),

@@ -88,7 +88,8 @@ def game_facts(
 
 def games_sharing_dates(games: DataFrame, others: DataFrame) -> DataFrame:
     """The games on the dates of ``others``: all whose lines can compete with theirs for a key."""
-    dates = others.select(F.col("game_date_est").alias("shared_date")).distinct()
+    # There are no more distinct dates than the calendar has days.
+    dates = F.broadcast(others.select(F.col("game_date_est").alias("shared_date")).distinct())
     return games.join(dates, F.col("game_date_est").eqNullSafe(F.col("shared_date")), "left_semi")
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import SchemaMismatch
+from tallyhouse.sources.folders import Folder
 
 # For a declared type, the other stored type that Spark's Parquet reader converts to it.
 _READ_WITHOUT_LOSS = {"bigint": "int", "timestamp_ntz": "timestamp"}
@@ -46,7 +47,10 @@ class Input:
 
         A plain read would not notice: Parquet fills a missing column with nulls.
         """
-        found = dict(spark.read.parquet(f"{folder}/{self.file_name}").dtypes)
+        stored = Folder(spark, folder) / self.file_name
+        if not stored.exists():
+            raise SchemaMismatch(f"{self.name}: nothing lies at {stored.path}")
+        found = dict(spark.read.parquet(stored.path).dtypes)
         wrong = [
             f"{name} should be {sql_type} but is {found.get(name, 'missing')}"
             for name, sql_type in self.columns.items()

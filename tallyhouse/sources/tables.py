@@ -1,21 +1,14 @@
 """Warehouse tables on plain Parquet, loaded by write-audit-publish.
 
-A load is staged in a folder of its own and checked against the table's key and labels. It enters
-the table only when a small record is published that names the folders of every partition::
-
-    players/load=<id>/current_season=2001/part-....parquet
-    players/_published/00000006.json
-
-So a failed or stopped load is never seen, and a job can read the rows that it is replacing. The
-record also carries the job's progress, which therefore changes in the same step as the rows.
-A table takes one writer at a time.
+Rows are staged and checked against the table's key and labels before they enter the table. So a
+failed or stopped load is never seen, and a job can read the rows that it is replacing. A job's
+progress is published in the same step as its rows. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
 from urllib.parse import unquote
@@ -27,14 +20,14 @@ from tallyhouse.errors import ConstraintViolation, MissingState, SchemaMismatch
 from tallyhouse.operators.constraints import conform, is_unlisted, key_violations
 from tallyhouse.sources.folders import Folder, OwnFolder
 from tallyhouse.sources.inputs import ddl
+from tallyhouse.sources.publications import Publication, TableFolder
 from tallyhouse.sources.scratch import scratch_folder
 
 Partition = int | date | str | None
 
 # Spark's folder name for a null partition value. An unpartitioned table is filed under it too.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PARTITION_PARSERS = {"int": int, "date": date.fromisoformat, "string": str}
-_RECORDS = "_published"
+_PARTITION_PARSERS = {"int": int, "bigint": int, "date": date.fromisoformat, "string": str}
 _EXAMPLES_SHOWN = 5
 
 
@@ -49,33 +42,6 @@ class TableSpec:
     partition_by: str | None = None
 
 
-@dataclass
-class _Record:
-    """The published state of a table."""
-
-    number: int = 0
-    spec: dict[str, Any] = field(default_factory=dict)
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    progress: dict[str, Any] = field(default_factory=dict)
-
-    def paths(self) -> set[str]:
-        return {path for paths in self.folders.values() for path in paths}
-
-
-@dataclass(frozen=True)
-class Load:
-    """A load that is written and checked, but not yet part of its table."""
-
-    base: _Record
-    folders: dict[str, list[str]]
-
-
-def _latest_record(table: Folder) -> _Record:
-    records = table / _RECORDS
-    names = records.names()
-    return _Record(**json.loads(records.read_text(names[-1]))) if names else _Record()
-
-
 def _partition_name(value: Partition) -> str:
     return _NULL_PARTITION if value is None else str(value)
 
@@ -83,10 +49,9 @@ def _partition_name(value: Partition) -> str:
 class Table:
     """A stored table. Keyword arguments of the writing methods are recorded as its progress."""
 
-    def __init__(self, folder: Folder, spec: TableSpec, own: dict[str, OwnFolder]):
+    def __init__(self, folder: TableFolder, spec: TableSpec):
         self.spec = spec
         self._folder = folder
-        self._own = own
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows as they are now, of all or some partitions. A missing partition is empty."""
@@ -102,13 +67,11 @@ class Table:
 
     def is_stored(self) -> bool:
         """Whether a load has been published, and in this specification's layout."""
-        return _latest_record(self._folder).spec.get("columns") == self.spec.columns
+        return self._folder.latest().spec.get("columns") == self.spec.columns
 
     def partitions(self) -> list[Partition]:
         """The finished partitions, empty ones included."""
-        parse = _PARTITION_PARSERS[self.spec.columns[self.spec.partition_by]]
-        names = self._current().folders
-        return [None if name == _NULL_PARTITION else parse(name) for name in sorted(names)]
+        return [self._partition(name) for name in sorted(self._current().folders)]
 
     def progress(self, name: str, default: Any = None) -> Any:
         """A value that a finished load recorded."""
@@ -130,56 +93,58 @@ class Table:
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
         """Add ``rows``, none of whose keys may be stored already."""
-        record = self._current()
-        self.publish(Load(record, self._add(rows, record.folders)), **progress)
+        self.publish(self._add(rows, self._current()), **progress)
+
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have scattered over several folders."""
+        folders = self._current().folders
+        if scattered := [self._partition(name) for name in folders if len(folders[name]) > 1]:
+            by = [self.spec.partition_by] if self.spec.partition_by else []
+            self.write_partitions(self.read(scattered).hint("rebalance", *by), scattered)
 
     def record_progress(self, **progress: Any) -> None:
         """Record progress without changing any row."""
-        record = self._current()
-        self.publish(Load(record, record.folders), **progress)
+        self.publish(self._current(), **progress)
 
-    def stage(self, rows: DataFrame, partitions: Iterable[Partition] | None = None) -> Load:
-        """Write and check new content for some partitions, or else for the whole table."""
+    def stage(self, rows: DataFrame, partitions: Iterable[Partition] | None = None) -> Publication:
+        """Write and check new content for some partitions, or else for the whole table.
+
+        Nobody sees it until the returned draft is published.
+        """
         if partitions is None:
-            return Load(_Record(_latest_record(self._folder).number), self._add(rows, {}))
-        record = self._current()
+            return self._add(rows, Publication(self._folder.latest().number))
+        current = self._current()
         emptied = {_partition_name(value): [] for value in partitions}
-        return Load(record, self._add(rows, {**record.folders, **emptied}, only=set(emptied)))
+        return self._add(rows, replace(current, folders=current.folders | emptied), set(emptied))
 
-    def publish(self, load: Load, **progress: Any) -> None:
+    def publish(self, draft: Publication, **progress: Any) -> None:
         """Make a staged load visible. This fails if another one has been published meanwhile."""
-        progress = {**load.base.progress, **progress}
-        record = _Record(load.base.number + 1, asdict(self.spec), load.folders, progress)
-        text = json.dumps(asdict(record), indent=1)
-        (self._folder / _RECORDS).write_text(f"{record.number:08d}.json", text)
+        spec, progress = asdict(self.spec), draft.progress | progress
+        self._folder.publish(Publication(draft.number + 1, spec, draft.folders, progress))
 
     def unused_folders(self) -> list[str]:
         """The paths of superseded and unpublished rows, for a retention job to expire."""
-        used, found = _latest_record(self._folder).paths(), self._folder.names()
+        used, found = self._folder.latest().paths, self._folder.names()
         if self.spec.partition_by is not None:
             found = [f"{load}/{name}" for load in found for name in (self._folder / load).names()]
         return [(self._folder / path).path for path in found if path not in used]
 
-    def _add(
-        self, rows: DataFrame, kept: Mapping[str, list[str]], only: set[str] | None = None
-    ) -> dict[str, list[str]]:
-        """The ``kept`` folders together with new ones that hold ``rows``."""
-        folder = OwnFolder.within(self._folder, "load=")
+    def _add(self, rows: DataFrame, base: Publication, only: set[str] | None = None) -> Publication:
+        """``base`` with further folders that hold ``rows``, of any or ``only`` some partitions."""
+        load, kept = OwnFolder.within(self._folder, "load="), base.folders
         try:
-            parts = self._write(rows, folder)
-            prefix = f"{self._folder.path}/"
-            written = {name: part.path.removeprefix(prefix) for name, part in parts.items()}
+            written = self._write(rows, load)
             if only is not None and (strays := sorted(written.keys() - only)):
                 raise ConstraintViolation(f"{self.spec.name}: rows of other partitions: {strays}")
             if written and self.spec.key:
                 self._check_key(written, kept)
         except Exception:
-            folder.discard()
+            load.discard()
             raise
-        self._own.update({written[name]: part for name, part in parts.items()})
-        return {**kept, **{name: [*kept.get(name, []), path] for name, path in written.items()}}
+        grown = {name: [*kept.get(name, []), path] for name, path in written.items()}
+        return replace(base, folders=kept | grown)
 
-    def _write(self, rows: DataFrame, folder: OwnFolder) -> dict[str, OwnFolder]:
+    def _write(self, rows: DataFrame, load: OwnFolder) -> dict[str, str]:
         """Write the rows, checking labels on the way, and return each partition's folder."""
         spec, watch = self.spec, Observation()
         rows = conform(rows, ddl(spec.columns))
@@ -189,12 +154,13 @@ class Table:
                 for name, labels in spec.labels.items()
             ]
             rows = rows.observe(watch, *counts)
-        rows.write.parquet(folder.path, partitionBy=spec.partition_by)
+        rows.write.parquet(load.path, partitionBy=spec.partition_by)
         if spec.labels and any(watch.get.values()):
             raise ConstraintViolation(f"{spec.name}: rows with undeclared labels: {watch.get}")
         if spec.partition_by is None:
-            return {_NULL_PARTITION: folder}
-        return {unquote(part.path.rpartition("=")[2]): part for part in folder.children()}
+            return {_NULL_PARTITION: self._folder.adopt(load)}
+        paths = map(self._folder.adopt, load.children())
+        return {unquote(path.rpartition("=")[2]): path for path in paths}
 
     def _check_key(self, written: Mapping[str, str], kept: Mapping[str, list[str]]) -> None:
         key, rows, stored = self.spec.key, self._scan(written.values()), None
@@ -211,15 +177,20 @@ class Table:
         paths = sorted((self._folder / name).path for name in folders)
         if not paths:
             nulls = (f"NULL::{sql_type} AS {name}" for name, sql_type in columns.items())
-            return spark.range(0).selectExpr(*nulls).limit(0)
+            return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         reader = spark.read.schema(ddl(columns)).option("basePath", self._folder.path)
         return reader.parquet(*paths).selectExpr(*columns)
 
-    def _current(self) -> _Record:
-        record = _latest_record(self._folder)
-        if record.number and record.spec["columns"] != self.spec.columns:
-            raise SchemaMismatch(f"{self.spec.name} is stored as {ddl(record.spec['columns'])}")
-        return record
+    def _partition(self, name: str) -> Partition:
+        if name == _NULL_PARTITION:
+            return None
+        return _PARTITION_PARSERS[self.spec.columns[self.spec.partition_by]](name)
+
+    def _current(self) -> Publication:
+        latest = self._folder.latest()
+        if latest.number and latest.spec["columns"] != self.spec.columns:
+            raise SchemaMismatch(f"{self.spec.name} is stored as {ddl(latest.spec['columns'])}")
+        return latest
 
 
 class Warehouse:
@@ -228,7 +199,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._written: dict[str, dict[str, OwnFolder]] = {}
+        self._opened: dict[str, TableFolder] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -237,20 +208,22 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table of that specification, which is empty until its first load."""
-        return Table(self.folder / spec.name, spec, self._written.setdefault(spec.name, {}))
+        return Table(self._open(spec.name), spec)
 
     def stored_table(self, name: str) -> Table:
         """A table under the specification with which it was last loaded."""
-        record = _latest_record(self.folder / name)
-        if not record.number:
+        latest = self._open(name).latest()
+        if not latest.number:
             raise MissingState(f"{self.folder.path} has no table {name}")
-        return self.table(TableSpec(**record.spec))
+        return self.table(TableSpec(**latest.spec))
 
     def discard_superseded(self) -> None:
         """Remove the rows that were staged through this object and that no table uses now.
 
         Call it between loads. DataFrames that were read before those rows were replaced then fail.
         """
-        for name, written in self._written.items():
-            for path in written.keys() - _latest_record(self.folder / name).paths():
-                written.pop(path).discard()
+        for folder in self._opened.values():
+            folder.discard_superseded()
+
+    def _open(self, name: str) -> TableFolder:
+        return self._opened.setdefault(name, TableFolder(self.folder, name))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.columns import all_present
+from tallyhouse.functions.columns import all_present, greatest_first
 from tallyhouse.operators.constraints import replace_groups, upsert
 from tallyhouse.operators.facts import dedupe, fact_columns
 from tallyhouse.plans import facts, graph
@@ -38,8 +38,8 @@ def fact_table(warehouse: Warehouse, details: DataFrame, games: DataFrame) -> Da
 def upsert_facts(warehouse: Warehouse, batch: Batch) -> None:
     """Let each line whose header is known compete for its fact, and keep the others waiting.
 
-    Every step but the last is harmless to repeat. The waiting lines are released last, together
-    with the batch's mark.
+    A game's first header stands. Every step but the last is harmless to repeat, so the waiting
+    lines are released last, together with the batch's mark.
     """
     headers, waiting = warehouse.table(GAME_HEADERS), warehouse.table(WAITING_LINES)
     if not batch.is_new_to(waiting):
@@ -47,7 +47,8 @@ def upsert_facts(warehouse: Warehouse, batch: Batch) -> None:
     new_lines, new_headers = (
         batch.rows.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("line", "header")
     )
-    headers.append(new_headers.distinct().join(headers.read(), "game_id", "left_anti"))
+    new_headers = dedupe(new_headers, ["game_id"], greatest_first(HEADER_COLUMNS))
+    headers.append(new_headers.join(headers.read(), "game_id", "left_anti"))
     known = headers.read()
     lines = waiting.read().unionByName(new_lines.where(F.isnotnull("game_id")))
     matched = lines.join(known.withColumn("has_header", F.lit(True)), "game_id", "left")

@@ -81,5 +81,5 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
 
     found, expected = normalised(df.collect()), normalised(cursor.fetchall())
     for found_row, expected_row in zip(found, expected, strict=False):
-        assert _same(found_row, expected_row), f"{found_row} should be {expected_row}"
-    assert len(found) == len(expected)
+        assert _same(found_row, expected_row), f"{folder}: {found_row} should be {expected_row}"
+    assert len(found) == len(expected), folder

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.cli import Query
+from tallyhouse.jobs.concurrency import run_together
 from tallyhouse.session import local_session
 from tallyhouse.sources.tables import Warehouse
 from tests import awkward
@@ -64,6 +67,20 @@ def empty_inputs(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def on_all_inputs(
+    spark: SparkSession, sample_inputs: str, awkward_inputs: str, empty_inputs: str
+) -> Callable[[Query], list[tuple[str, DataFrame]]]:
+    """Runs a query on the sample, awkward and empty inputs at once, giving each one's result."""
+    folders = [sample_inputs, awkward_inputs, empty_inputs]
+
+    def run(query: Query) -> list[tuple[str, DataFrame]]:
+        results = run_together(spark, *(partial(query, spark, folder) for folder in folders))
+        return list(zip(folders, results, strict=True))
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse."""

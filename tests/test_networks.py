@@ -24,8 +24,6 @@ from tallyhouse.sources.inputs import GAME_DETAILS, GAMES
 from tests.builders import frame
 from tests.comparison import duckdb_over, rows_of
 
-INPUTS = ["sample_inputs", "awkward_inputs", "empty_inputs"]
-
 
 def weights_of(memberships):
     """For each node, the number of groups that it shares with each other node."""
@@ -68,6 +66,17 @@ def exact_pagerank(weights):
     return dict(zip(nodes, scores, strict=True))
 
 
+def exact_colley(games):
+    teams = sorted({(season, team) for season, *sides, _ in games for team in sides})
+    beat = np.zeros((len(teams), len(teams)))
+    for season, home, visitor, home_won in games:
+        winner, loser = (home, visitor) if home_won else (visitor, home)
+        beat[teams.index((season, winner)), teams.index((season, loser))] += 1
+    wins, losses = beat.sum(axis=1), beat.sum(axis=0)
+    ratings = np.linalg.solve(np.diag(2 + wins + losses) - beat - beat.T, 1 + (wins - losses) / 2)
+    return [(*team, *values) for team, *values in zip(teams, wins, losses, ratings, strict=True)]
+
+
 def modularity(weights, community):
     volumes, inside = Counter(), 0
     for node, others in weights.items():
@@ -139,75 +148,56 @@ def test_the_solver_reports_running_out_of_iterations(spark):
         solve(system, lambda values: values, F.lit(1e-9), max_iterations=1)
 
 
-@pytest.mark.parametrize("inputs", INPUTS)
-def test_teammate_core_numbers(spark, request, inputs):
-    folder = request.getfixturevalue(inputs)
-    expected = peeled_cores(teammate_weights(folder))
-    assert rows_of(networks.teammate_core_numbers(spark, folder)) == expected
-
-
-@pytest.mark.parametrize("inputs", INPUTS)
-def test_player_pagerank(spark, request, inputs):
-    folder = request.getfixturevalue(inputs)
-    listed = duckdb_over(folder).execute(f"SELECT player_id, game_id FROM ({APPEARANCES})")
-    expected = exact_pagerank(weights_of(listed.fetchall()))
-    found = dict(rows_of(networks.player_pagerank(spark, folder)))
-    assert found == pytest.approx(expected, rel=0.001)
-
-
-@pytest.mark.parametrize("inputs", INPUTS)
-def test_approx_teammate_reach(spark, request, inputs):
-    folder = request.getfixturevalue(inputs)
-    weights = teammate_weights(folder)
-    exact = {node: sum(hops <= 3 for hops in distances(weights, node).values()) for node in weights}
-    found = dict(rows_of(networks.approx_teammate_reach(spark, folder)))
-    assert found == pytest.approx(exact, rel=0.1)
-
-
-@pytest.mark.parametrize("inputs", INPUTS)
-def test_communities_are_connected_and_no_worse_than_main_teams(spark, request, inputs):
-    folder = request.getfixturevalue(inputs)
-    weights = teammate_weights(folder)
-    appearances = box_scores.appearances(GAME_DETAILS.read(spark, folder))
-    teams = dict(rows_of(graph.main_teams(appearances)))
-    by_team = {node: teams.get(node, f"alone {node}") for node in weights}
-    found = dict(rows_of(networks.teammate_communities(spark, folder)))
-    assert found.keys() == weights.keys()
-    assert modularity(weights, found) >= modularity(weights, by_team)
-    for label in set(found.values()):
-        members = {node for node in found if found[node] == label}
-        assert label == min(members)
-        assert members <= distances(weights, label).keys()
-
-
-@pytest.mark.parametrize("inputs", INPUTS)
-def test_team_strength_ratings(spark, request, inputs):
-    folder = request.getfixturevalue(inputs)
-    results = [
-        [(game.season, game.visitor_team_id), (game.season, game.home_team_id)][:: 1 - 2 * won]
-        for game in GAMES.read(spark, folder).collect()
-        if (won := game.home_team_wins) in (0, 1)
-        and None not in (game.season, game.home_team_id, game.visitor_team_id)
-        and game.home_team_id != game.visitor_team_id
-    ]
-    teams = sorted({team for result in results for team in result})
-    beat = np.zeros((len(teams), len(teams)))
-    for winner, loser in results:
-        beat[teams.index(winner), teams.index(loser)] += 1
-    wins, losses = beat.sum(axis=1), beat.sum(axis=0)
-    exact = np.linalg.solve(np.diag(2 + wins + losses) - beat - beat.T, 1 + (wins - losses) / 2)
-    found = rows_of(networks.team_strength_ratings(spark, folder))
-    assert [row[:2] for row in found] == teams
-    assert [row[2:4] for row in found] == list(zip(wins, losses, strict=True))
-    assert [row[4] for row in found] == pytest.approx(list(exact), rel=0.001, abs=1e-6)
-
-
-@pytest.mark.parametrize("inputs", ["awkward_inputs", "empty_inputs"])
-def test_every_player_has_a_unit_embedding(spark, request, inputs):
-    folder = request.getfixturevalue(inputs)
-    found = rows_of(networks.player_graph_embeddings(spark, folder))
-    lengths = {player: np.linalg.norm(vector) for player, vector in found}
-    assert lengths == pytest.approx(dict.fromkeys(teammate_weights(folder), 1.0))
+def test_teammate_core_numbers(on_all_inputs):
+    for folder, result in on_all_inputs(networks.teammate_core_numbers):
+        assert rows_of(result) == peeled_cores(teammate_weights(folder))
+
+
+def test_player_pagerank(on_all_inputs):
+    for folder, result in on_all_inputs(networks.player_pagerank):
+        listed = duckdb_over(folder).execute(f"SELECT player_id, game_id FROM ({APPEARANCES})")
+        expected = exact_pagerank(weights_of(listed.fetchall()))
+        assert dict(rows_of(result)) == pytest.approx(expected, rel=0.001)
+
+
+def test_approx_teammate_reach(on_all_inputs):
+    for folder, result in on_all_inputs(networks.approx_teammate_reach):
+        weights = teammate_weights(folder)
+        exact = {node: sum(n <= 3 for n in distances(weights, node).values()) for node in weights}
+        assert dict(rows_of(result)) == pytest.approx(exact, rel=0.1)
+
+
+def test_communities_are_connected_and_no_worse_than_main_teams(spark, on_all_inputs):
+    for folder, result in on_all_inputs(networks.teammate_communities):
+        weights, found = teammate_weights(folder), dict(rows_of(result))
+        appearances = box_scores.appearances(GAME_DETAILS.read(spark, folder))
+        teams = dict(rows_of(graph.main_teams(appearances)))
+        by_team = {node: teams.get(node, f"alone {node}") for node in weights}
+        assert found.keys() == weights.keys()
+        assert modularity(weights, found) >= modularity(weights, by_team)
+        for label in set(found.values()):
+            members = {node for node in found if found[node] == label}
+            assert label == min(members)
+            assert members <= distances(weights, label).keys()
+
+
+def test_team_strength_ratings(on_all_inputs):
+    for folder, result in on_all_inputs(networks.team_strength_ratings):
+        decided = duckdb_over(folder).execute(
+            """SELECT season, home_team_id, visitor_team_id, home_team_wins FROM games
+            WHERE season IS NOT NULL AND home_team_id <> visitor_team_id
+                AND home_team_wins IN (0, 1)"""
+        )
+        assert rows_of(result) == [
+            (*record, pytest.approx(rating, rel=0.001, abs=1e-6))
+            for *record, rating in exact_colley(decided.fetchall())
+        ]
+
+
+def test_every_player_has_a_unit_embedding(on_all_inputs):
+    for folder, result in on_all_inputs(networks.player_graph_embeddings):
+        lengths = {player: np.linalg.norm(vector) for player, vector in rows_of(result)}
+        assert lengths == pytest.approx(dict.fromkeys(teammate_weights(folder), 1.0))
 
 
 def test_embeddings_foresee_who_becomes_teammates_in_a_held_out_season(spark, sample_inputs):

@@ -66,6 +66,20 @@ def test_appending_refuses_stored_keys(table, things):
     assert rows_of(table.read()) == [*STORED, (4, 2001, "b")]
 
 
+def test_compaction_merges_only_what_appends_have_scattered(table, things):
+    table.append(things((4, 2001, "b")))
+    untouched = table.snapshot(2002).inputFiles()
+    table.compact()
+    assert len(table.snapshot(2001).inputFiles()) == 1
+    assert table.snapshot(2002).inputFiles() == untouched
+    assert (rows_of(table.read()), table.progress("stage")) == ([*STORED, (4, 2001, "b")], "first")
+
+
+def test_a_table_shows_what_another_run_has_published(warehouse, table, things):
+    Warehouse(warehouse.spark, warehouse.folder.path).table(SPEC).replace_table(things())
+    assert rows_of(table.read()) == []
+
+
 @pytest.mark.parametrize(
     ("rows", "complaint"),
     [
