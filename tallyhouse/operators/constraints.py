@@ -67,9 +67,9 @@ def screen(
     reason = F.when(~all_present(keys), "null_key")
     for name, applies in (faults or {}).items():
         reason = reason.when(applies, name)
-    judged = df.withColumn("reason", reason)
-    repeated = key_violations(judged.where(F.isnull("reason")), keys).select(*keys, "is_repeated")
-    return skew_join(judged, repeated, keys, "left").select(
+    vetted = df.withColumn("reason", reason)
+    repeated = key_violations(vetted.where(F.isnull("reason")), keys).select(*keys, "is_repeated")
+    return skew_join(vetted, repeated, keys, "left").select(
         *df.columns,
         F.coalesce("reason", F.when(F.col("is_repeated"), "repeated_key")).alias("reason"),
     )
@@ -102,11 +102,13 @@ def upsert(
 
 
 def replace_groups(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], touched: DataFrame
+    target: DataFrame, source: DataFrame, keys: Sequence[str], touched: DataFrame | None = None
 ) -> DataFrame:
-    """Put the source's rows in place of all target rows whose key occurs in ``touched``.
+    """Put the source's rows in place of all target rows that have one of its keys.
 
-    If those keys are few, Spark broadcasts them and the target is not shuffled.
+    If those keys are few, Spark broadcasts them and the target is not shuffled. ``touched`` may
+    supply them where the source is costly to compute twice.
     """
-    untouched = target.join(touched.select(*keys), list(keys), "left_anti")
-    return untouched.unionByName(source).selectExpr(*(f"`{name}`" for name in target.columns))
+    replaced = (source if touched is None else touched).select(*keys)
+    merged = target.join(replaced, list(keys), "left_anti").unionByName(source)
+    return merged.selectExpr(*(f"`{name}`" for name in target.columns))

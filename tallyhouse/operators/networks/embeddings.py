@@ -24,7 +24,7 @@ def embeddings(
     weights. The dot product of two embeddings then approximates how alike random walks from the
     two nodes are. No model is held in one place, and the cost is linear in the memberships.
     """
-    # A node without a group is given one of its own, and thus a vector unlike any other.
+    # A null group becomes one of the node's own, so that even an unlinked node gets a vector.
     own_group = F.when(F.isnull("group"), F.col("node").cast("string"))
     members = memberships.withColumn("group", F.xxhash64("group", own_group))
     signs = _vector("if(xxhash64(group, {axis}) < 0, -1d, 1d)", dimensions)

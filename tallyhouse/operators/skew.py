@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_and_measure
 
 ROWS_PER_TASK = 1_000_000
 _LEAST_ROWS_PER_TASK = 40_000
-_COPIES_PER_ARRAY = 10_000
+_COPIES_PER_PIECE = 10_000
 
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
@@ -51,11 +51,6 @@ def _key_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("_rows"))
 
 
-def _total_and_largest(sizes: DataFrame) -> tuple[int, int]:
-    total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
-    return total or 0, largest or 0
-
-
 def row_numbers(
     df: DataFrame,
     keys: Sequence[str],
@@ -65,18 +60,24 @@ def row_numbers(
 ) -> DataFrame:
     """Number the rows of each key from 1 in the given order. Nulls group like other values.
 
-    The keys are counted first. A plain window does the work unless one of them is too large for a
-    single task.
+    The keys are counted first. A plain window numbers those that fit into a single task.
     """
-    total, largest = _total_and_largest(_key_sizes(df, keys))
-    if largest <= rows_per_task:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    tasks = task_count(df.sparkSession, total, rows_per_task)
-    ranges = _number_ranges(df, keys, order, tasks)
-    starts = F.explode(F.sequence("_first", "_last", F.lit(_COPIES_PER_ARRAY)))
-    numbers = F.sequence("_start", F.least(F.col("_start") + _COPIES_PER_ARRAY - 1, "_last"))
+    plain = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    oversized = _key_sizes(df, keys).where(F.col("_rows") > rows_per_task)
+    hot_keys, seen = materialize_and_measure(
+        oversized.select(F.struct(*keys).alias("_hot"), "_rows"), rows=F.sum("_rows")
+    )
+    if not seen["rows"]:
+        return df.withColumn(name, plain)
+    is_hot = F.struct(*keys) == F.col("_hot")
+    tasks = task_count(df.sparkSession, seen["rows"], rows_per_task)
+    ranges = _number_ranges(df.join(hot_keys, is_hot, "left_semi"), keys, order, tasks)
+    # A row with very many copies is unfolded in pieces, which are spread before the last step.
+    starts = F.explode(F.sequence("_first", "_last", F.lit(_COPIES_PER_PIECE)))
+    numbers = F.sequence("_start", F.least(F.col("_start") + _COPIES_PER_PIECE - 1, "_last"))
     pieces = ranges.withColumn("_start", starts).repartition(tasks, "_key", "_start")
-    return pieces.select(*df.columns, F.explode(numbers.cast("array<int>")).alias(name))
+    hot = pieces.select(*df.columns, F.explode(numbers.cast("array<int>")).alias(name))
+    return df.join(hot_keys, is_hot, "left_anti").withColumn(name, plain).union(hot)
 
 
 def _number_ranges(
@@ -93,8 +94,8 @@ def _number_ranges(
             {"_key": F.struct(*keys), "_slice": F.spark_partition_id()}
         )
     )
-    slices = Window.partitionBy("_key").orderBy("_slice")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    by_slice = Window.partitionBy("_key").orderBy("_slice")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy("_key", "_slice")
         .agg(F.sum("_copies").alias("_rows"))
@@ -124,7 +125,7 @@ class SaltedCache:
 
     def __init__(self, rows: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK):
         sizes = _key_sizes(rows, [key])
-        total, largest = _total_and_largest(sizes)
+        total, largest = (n or 0 for n in sizes.agg(F.sum("_rows"), F.max("_rows")).first())
         self._key = key
         self._join_keys = [key]
         self._hot_keys = None

@@ -82,6 +82,9 @@ STAGED_EDGE_QUARANTINE = TableSpec(
     partition_by="batch",
 )
 
+# Keeps a game's weight positive, even beside a mistyped season far in the future.
+_LEAST_FRESHNESS = 1e-12
+
 _GAME = Endpoint("game_id", "game")
 _TEAM = Endpoint("team_id", "team")
 _PLAYER = Endpoint("player_id", "player")
@@ -242,7 +245,8 @@ def team_seasons(
     earliest. Opponents are included because players mostly move between teams that meet.
     """
     first, last = games.agg(F.min("season"), F.max("season")).first()
-    seasons_ago = F.lit(last or 0) - F.coalesce("season", F.lit(first or 0))
+    seasons_ago = float(last or 0) - F.coalesce("season", F.lit(first or 0))
+    freshness = F.greatest(F.pow(F.lit(decay), seasons_ago), F.lit(_LEAST_FRESHNESS))
     opponent = "CASE team_id WHEN home_team_id THEN visitor_team_id ELSE home_team_id END"
     sides = appearances.join(games, "game_id", "left").select(
         F.col("player_id").alias("node"),
@@ -252,5 +256,5 @@ def team_seasons(
         ),
     )
     group = F.when(F.isnotnull("team"), F.struct("team", "season"))
-    weight = F.sum(F.col("share") * F.pow(F.lit(decay), seasons_ago))
+    weight = F.sum(F.col("share") * freshness)
     return sides.groupBy("node", group.alias("group")).agg(weight.alias("weight"))

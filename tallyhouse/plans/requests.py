@@ -122,10 +122,9 @@ def daily_hits_and_urls(user_hits: DataFrame) -> DataFrame:
     )
 
 
-def hit_arrays(daily: DataFrame, through: date | None = None) -> DataFrame:
-    """``site_hits`` arrays of :func:`daily_hits`, filled through a day or to each user's last."""
-    end = None if through is None else F.lit(through)
-    return metric_arrays.pack(daily, {SITE_HITS: "num_hits"}, end)
+def hit_arrays(daily: DataFrame) -> DataFrame:
+    """``site_hits`` arrays of :func:`daily_hits`, each ending on its user's last day."""
+    return metric_arrays.pack(daily, {SITE_HITS: "num_hits"})
 
 
 def restatements(arrays: DataFrame, late: DataFrame) -> DataFrame:

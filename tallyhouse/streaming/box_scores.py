@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.columns import all_present, greatest_first
+from tallyhouse.jobs.concurrency import run_together
 from tallyhouse.operators.constraints import replace_groups, upsert
 from tallyhouse.operators.facts import dedupe, fact_columns
 from tallyhouse.plans import facts, graph
@@ -60,13 +63,20 @@ def upsert_facts(warehouse: Warehouse, batch: Batch) -> None:
 
 
 def _compete(warehouse: Warehouse, lines: DataFrame, seasons: list[int | None]) -> None:
-    winners = warehouse.table(WINNING_LINES)
-    stored = winners.read(seasons)
-    contenders = stored.join(lines, list(SOURCE_KEY), "left_semi").unionByName(lines)
-    best = dedupe(contenders, SOURCE_KEY, best_line_first())
-    winners.write_partitions(replace_groups(stored, best, SOURCE_KEY, touched=lines), seasons)
-    restated = fact_columns(winners.read(seasons), facts.LAYOUT)
-    warehouse.table(FACTS).write_partitions(restated, seasons)
+    """Rank the lines against the stored winners of their keys, and upsert the outcome."""
+    stored = warehouse.table(WINNING_LINES).read(seasons)
+    defenders = stored.join(lines.select(*SOURCE_KEY).distinct(), list(SOURCE_KEY), "left_semi")
+
+    def store(spec: TableSpec, rows: DataFrame, key: Sequence[str]) -> None:
+        table = warehouse.table(spec)
+        table.write_partitions(replace_groups(table.read(seasons), rows, key), seasons)
+
+    with temporary(dedupe(defenders.unionByName(lines), SOURCE_KEY, best_line_first())) as (won, _):
+        run_together(
+            warehouse.spark,
+            lambda: store(WINNING_LINES, won, SOURCE_KEY),
+            lambda: store(FACTS, fact_columns(won, facts.LAYOUT), FACTS.key),
+        )
 
 
 def player_vertices(warehouse: Warehouse, details: DataFrame) -> DataStreamWriter:

@@ -21,7 +21,10 @@ PLAYER_HISTORIES = TableSpec(
 
 
 def state_dimension(warehouse: Warehouse, seasons: DataFrame, as_of: int) -> DataStreamWriter:
-    """Keep the version ``as_of`` of ``players_scd``, in whatever order the seasons arrive."""
+    """Keep the version ``as_of`` of ``players_scd``, in whatever order the seasons arrive.
+
+    A player's intervals are worked out from what the stream has seen, so feed it past seasons too.
+    """
     restate = partial(restate_players, as_of=as_of)
     return batch_writer(warehouse, seasons, f"state_dimension_{as_of}", restate)
 
@@ -38,7 +41,7 @@ def restate_players(warehouse: Warehouse, batch: Batch, as_of: int) -> None:
     seasons = known.union(batch.rows.select(*known.columns))
     merged = cumulative.cumulate_through(seasons, STATISTICS, FIRST_SEASON, as_of)
     with temporary(merged.drop(STATISTICS.as_of)) as (changed, _):
-        histories.replace_table(replace_groups(histories.read(), changed, keys, touched=changed))
+        histories.replace_table(replace_groups(histories.read(), changed, keys))
         intervals = players.state_intervals(cumulative.flatten_history(changed, STATISTICS), as_of)
         restated = replace_groups(dimension.read([as_of]), intervals, keys, touched=changed)
         dimension.write_snapshot(restated, as_of)
