@@ -10,6 +10,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -119,7 +120,9 @@ def parser() -> argparse.ArgumentParser:
             folders = ["input", "warehouse"] if job.inputs else ["warehouse"]
             choice = choices.add_parser(job_name, help=_summary(job.function))
             _add_options(choice, *folders, *job.options).set_defaults(command=command, job=job)
-            if command is _stream:
+            if command is _load:
+                choice.add_argument("--buckets", type=int, help="bucket each snapshot")
+            else:
                 choice.add_argument("--every", help='keep running at this interval, as "1 minute"')
                 choice.add_argument("--max-files", type=int, help="most files to read per batch")
 
@@ -159,19 +162,21 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one batch load."""
     for source in options.job.inputs:
         source.check(spark, options.input)
-    _call(spark, options, [source.read(spark, options.input) for source in options.job.inputs])
+    inputs = [source.read(spark, options.input) for source in options.job.inputs]
+    _call(Warehouse(spark, options.warehouse, options.buckets), inputs, options)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one streaming job over the files that have arrived since it last ran."""
     streams = [each.stream(spark, options.input, options.max_files) for each in options.job.inputs]
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    _call(spark, options, streams).trigger(**trigger).start().awaitTermination()
+    writer = _call(Warehouse(spark, options.warehouse), streams, options)
+    writer.trigger(**trigger).start().awaitTermination()
 
 
-def _call(spark: SparkSession, options: argparse.Namespace, inputs: list[DataFrame]):
+def _call(warehouse: Warehouse, inputs: list[DataFrame], options: argparse.Namespace) -> Any:
     values = [getattr(options, name) for name in options.job.options]
-    return options.job.function(Warehouse(spark, options.warehouse), *inputs, *values)
+    return options.job.function(warehouse, *inputs, *values)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

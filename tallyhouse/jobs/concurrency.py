@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,3 +16,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [outcome.result() for outcome in outcomes]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], Any]) -> Iterator[None]:
+    """Run an action in a thread during a ``with`` block, and await its success at the end."""
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+    outcome.result()

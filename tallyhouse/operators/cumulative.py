@@ -71,10 +71,12 @@ def cumulate_step(
     A new entity starts a history, a returning one extends it and an absent one is carried
     forward. Each attribute takes its new value unless that is null.
     """
+    arrival = F.struct(layout.element().alias("_element"), *layout.attributes)
     arrivals = (
         rows.where(F.col(layout.period) == period)
-        .groupBy(*layout.keys)
-        .agg(F.max(F.struct(layout.element().alias("_element"), *layout.attributes)).alias("_new"))
+        .select(*layout.keys, layout.period, *layout.measures, *layout.attributes)
+        .distinct()
+        .select(*layout.keys, arrival.alias("_new"))
     )
     new = F.col("_new")
     extended = F.concat(or_empty(layout.history), F.array(new["_element"]))

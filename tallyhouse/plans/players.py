@@ -61,6 +61,7 @@ PLAYERS = TableSpec(
     key=("player_name", "current_season"),
     labels={"scoring_class": SCORING_CLASSES},
     partition_by="current_season",
+    bucket_by="player_name",
 )
 
 # The table's first layout, which had no scoring class, recency or activity.

@@ -23,6 +23,7 @@ USERS_CUMULATED = TableSpec(
     {"user_id": "string", "dates_active": "array<date>", "date_current": "date"},
     key=("user_id", "date_current"),
     partition_by="date_current",
+    bucket_by="user_id",
 )
 
 ARRAY_METRICS = TableSpec(
@@ -30,6 +31,7 @@ ARRAY_METRICS = TableSpec(
     STORED_METRICS.columns,
     key=metric_arrays.METRIC_KEY,
     partition_by="month_start",
+    bucket_by="user_id",
 )
 
 METRIC_RESTATEMENTS = TableSpec(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation, MissingState, SchemaMismatch
 from tallyhouse.operators.constraints import conform, is_unlisted, key_violations
+from tallyhouse.sources.buckets import Buckets
 from tallyhouse.sources.folders import Folder, OwnFolder
 from tallyhouse.sources.inputs import ddl
 from tallyhouse.sources.publications import Publication, TableFolder
@@ -33,25 +34,38 @@ _EXAMPLES_SHOWN = 5
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns and SQL types, primary key, allowed labels and partition column."""
+    """A table's columns and SQL types, primary key, allowed labels and partition column.
+
+    ``bucket_by`` is the column on which each snapshot is joined to make the next.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: Sequence[str] = ()
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
     partition_by: str | None = None
+    bucket_by: str | None = None
 
 
 def _partition_name(value: Partition) -> str:
     return _NULL_PARTITION if value is None else str(value)
 
 
+def _partition_of(path: str) -> str:
+    return unquote(path.rpartition("=")[2])
+
+
+def _load_prefix(buckets: Buckets | None) -> str:
+    return f"load={buckets.count}-buckets-" if buckets else "load="
+
+
 class Table:
     """A stored table. Keyword arguments of the writing methods are recorded as its progress."""
 
-    def __init__(self, folder: TableFolder, spec: TableSpec):
+    def __init__(self, folder: TableFolder, spec: TableSpec, buckets: int | None = None):
         self.spec = spec
         self._folder = folder
+        self._buckets = Buckets(buckets, spec.bucket_by) if buckets and spec.bucket_by else None
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows as they are now, of all or some partitions. A missing partition is empty."""
@@ -106,16 +120,27 @@ class Table:
         """Record progress without changing any row."""
         self.publish(self._current(), **progress)
 
-    def stage(self, rows: DataFrame, partitions: Iterable[Partition] | None = None) -> Publication:
+    def stage(
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Partition] | None = None,
+        joined_to: Partition = None,
+    ) -> Publication:
         """Write and check new content for some partitions, or else for the whole table.
 
-        Nobody sees it until the returned draft is published.
+        Nobody sees it until the returned draft is published. If the rows come from a join on
+        ``bucket_by`` with the snapshot ``joined_to``, they already lie in that snapshot's buckets.
         """
         if partitions is None:
             return self._add(rows, Publication(self._folder.latest().number))
         current = self._current()
         emptied = {_partition_name(value): [] for value in partitions}
-        return self._add(rows, replace(current, folders=current.folders | emptied), set(emptied))
+        buckets = self._buckets if len(emptied) == 1 else None
+        joined = [] if joined_to is None else current.folders.get(str(joined_to), [])
+        if buckets and not self._is_bucketed(joined):
+            rows = rows.repartition(buckets.count, buckets.column)
+        base = replace(current, folders=current.folders | emptied)
+        return self._add(rows, base, set(emptied), buckets)
 
     def publish(self, draft: Publication, **progress: Any) -> None:
         """Make a staged load visible. This fails if another one has been published meanwhile."""
@@ -129,11 +154,17 @@ class Table:
             found = [f"{load}/{name}" for load in found for name in (self._folder / load).names()]
         return [(self._folder / path).path for path in found if path not in used]
 
-    def _add(self, rows: DataFrame, base: Publication, only: set[str] | None = None) -> Publication:
+    def _add(
+        self,
+        rows: DataFrame,
+        base: Publication,
+        only: set[str] | None = None,
+        buckets: Buckets | None = None,
+    ) -> Publication:
         """``base`` with further folders that hold ``rows``, of any or ``only`` some partitions."""
-        load, kept = OwnFolder.within(self._folder, "load="), base.folders
+        load, kept = OwnFolder.within(self._folder, _load_prefix(buckets)), base.folders
         try:
-            written = self._write(rows, load)
+            written = self._write(rows, load, buckets)
             if only is not None and (strays := sorted(written.keys() - only)):
                 raise ConstraintViolation(f"{self.spec.name}: rows of other partitions: {strays}")
             if written and self.spec.key:
@@ -144,7 +175,7 @@ class Table:
         grown = {name: [*kept.get(name, []), path] for name, path in written.items()}
         return replace(base, folders=kept | grown)
 
-    def _write(self, rows: DataFrame, load: OwnFolder) -> dict[str, str]:
+    def _write(self, rows: DataFrame, load: OwnFolder, buckets: Buckets | None) -> dict[str, str]:
         """Write the rows, checking labels on the way, and return each partition's folder."""
         spec, watch = self.spec, Observation()
         rows = conform(rows, ddl(spec.columns))
@@ -154,13 +185,16 @@ class Table:
                 for name, labels in spec.labels.items()
             ]
             rows = rows.observe(watch, *counts)
-        rows.write.parquet(load.path, partitionBy=spec.partition_by)
+        if buckets:
+            buckets.write(rows, load.absolute(), spec.partition_by)
+        else:
+            rows.write.parquet(load.path, partitionBy=spec.partition_by)
         if spec.labels and any(watch.get.values()):
             raise ConstraintViolation(f"{spec.name}: rows with undeclared labels: {watch.get}")
         if spec.partition_by is None:
             return {_NULL_PARTITION: self._folder.adopt(load)}
         paths = map(self._folder.adopt, load.children())
-        return {unquote(path.rpartition("=")[2]): path for path in paths}
+        return {_partition_of(path): path for path in paths}
 
     def _check_key(self, written: Mapping[str, str], kept: Mapping[str, list[str]]) -> None:
         key, rows, stored = self.spec.key, self._scan(written.values()), None
@@ -173,13 +207,21 @@ class Table:
             raise ConstraintViolation(f"{self.spec.name}: the key rejects, for example, {examples}")
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        spark, columns = self._folder.spark, self.spec.columns
-        paths = sorted((self._folder / name).path for name in folders)
+        spark, columns, paths = self._folder.spark, self.spec.columns, sorted(folders)
         if not paths:
             nulls = (f"NULL::{sql_type} AS {name}" for name, sql_type in columns.items())
             return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        if self._is_bucketed(paths):
+            column, value = self.spec.partition_by, self._partition(_partition_of(paths[0]))
+            rows = self._buckets.read(spark, (self._folder / paths[0]).absolute(), ddl(columns))
+            return rows.withColumn(column, F.lit(value).cast(columns[column]))
         reader = spark.read.schema(ddl(columns)).option("basePath", self._folder.path)
-        return reader.parquet(*paths).selectExpr(*columns)
+        return reader.parquet(*((self._folder / path).path for path in paths)).selectExpr(*columns)
+
+    def _is_bucketed(self, paths: Sequence[str]) -> bool:
+        """Whether the paths are one folder that was written with the present number of buckets."""
+        prefix = _load_prefix(self._buckets)
+        return self._buckets is not None and len(paths) == 1 and paths[0].startswith(prefix)
 
     def _partition(self, name: str) -> Partition:
         if name == _NULL_PARTITION:
@@ -194,11 +236,16 @@ class Table:
 
 
 class Warehouse:
-    """A folder of tables."""
+    """A folder of tables.
+
+    Given a number of ``buckets``, snapshots are stored bucketed, and a daily or yearly step then
+    shuffles only that period's rows instead of the whole previous snapshot.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.buckets = buckets
         self._opened: dict[str, TableFolder] = {}
 
     @classmethod
@@ -208,7 +255,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table of that specification, which is empty until its first load."""
-        return Table(self._open(spec.name), spec)
+        return Table(self._open(spec.name), spec, self.buckets)
 
     def stored_table(self, name: str) -> Table:
         """A table under the specification with which it was last loaded."""
