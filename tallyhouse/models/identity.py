@@ -77,7 +77,7 @@ def _profiles(facts: DataFrame) -> DataFrame:
     # Exact repeats go first, as comparing names by collation is slow.
     spellings = dated.select("player_id", "dim_player_name").distinct()
     names = spellings.select("player_id", comparable_name("dim_player_name").alias("name"))
-    return names.distinct().join(per_id, "player_id")
+    return skew_join(names.distinct(), per_id, ["player_id"])
 
 
 def _distance(average: Column) -> Column:

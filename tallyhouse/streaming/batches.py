@@ -34,6 +34,7 @@ def batch_writer(
 ) -> DataStreamWriter:
     """A writer that calls ``apply`` for each batch, and keeps its progress in the warehouse.
 
+    Spark cannot prune a source's columns from within ``apply``, so narrow ``rows`` beforehand.
     Files that the stream wrote and then replaced are removed when the next batch begins.
     """
 

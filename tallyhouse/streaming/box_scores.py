@@ -81,7 +81,8 @@ def _compete(warehouse: Warehouse, lines: DataFrame, seasons: list[int | None])
 
 def player_vertices(warehouse: Warehouse, details: DataFrame) -> DataStreamWriter:
     """Keep the career totals of the player ``vertices``."""
-    return batch_writer(warehouse, details, "player_vertices", add_to_player_vertices)
+    lines = details.select("player_id", "player_name", "team_id", "pts")
+    return batch_writer(warehouse, lines, "player_vertices", add_to_player_vertices)
 
 
 def add_to_player_vertices(warehouse: Warehouse, batch: Batch) -> None:

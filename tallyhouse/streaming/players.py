@@ -25,8 +25,9 @@ def state_dimension(warehouse: Warehouse, seasons: DataFrame, as_of: int) -> Dat
 
     A player's intervals are worked out from what the stream has seen, so feed it past seasons too.
     """
+    rows = seasons.select(*STATISTICS.keys, STATISTICS.period, *STATISTICS.measures)
     restate = partial(restate_players, as_of=as_of)
-    return batch_writer(warehouse, seasons, f"state_dimension_{as_of}", restate)
+    return batch_writer(warehouse, rows, f"state_dimension_{as_of}", restate)
 
 
 def restate_players(warehouse: Warehouse, batch: Batch, as_of: int) -> None:
@@ -37,8 +38,7 @@ def restate_players(warehouse: Warehouse, batch: Batch, as_of: int) -> None:
     histories, dimension = warehouse.table(PLAYER_HISTORIES), warehouse.table(PLAYERS_SCD)
     keys = list(STATISTICS.keys)
     affected = histories.read().join(batch.rows.select(*keys).distinct(), keys, "left_semi")
-    known = cumulative.flatten_history(affected, STATISTICS)
-    seasons = known.union(batch.rows.select(*known.columns))
+    seasons = cumulative.flatten_history(affected, STATISTICS).unionByName(batch.rows)
     merged = cumulative.cumulate_through(seasons, STATISTICS, FIRST_SEASON, as_of)
     with temporary(merged.drop(STATISTICS.as_of)) as (changed, _):
         histories.replace_table(replace_groups(histories.read(), changed, keys))

@@ -57,15 +57,18 @@ REQUESTS = TableSpec(
 REQUEST_QUARANTINE = TableSpec("requests_quarantine", {**WEB_EVENTS.columns, "reason": "string"})
 
 
+def _users_and_days(events: DataFrame) -> DataFrame:
+    return requests.hits(events).select("user_id", "day")
+
+
 def daily_hits(warehouse: Warehouse, events: DataFrame) -> DataStreamWriter:
     """Keep ``daily_hits``, the number of requests per user and day."""
-    return batch_writer(warehouse, events, "daily_hits", add_daily_hits)
+    return batch_writer(warehouse, _users_and_days(events), "daily_hits", add_daily_hits)
 
 
 def add_daily_hits(warehouse: Warehouse, batch: Batch) -> None:
     """Add a batch's hits to the days on which they happened."""
-    counts = requests.daily_hits(requests.hits(batch.rows))
-    _add_counts(warehouse.table(DAILY_HITS), counts, batch)
+    _add_counts(warehouse.table(DAILY_HITS), requests.daily_hits(batch.rows), batch)
 
 
 def _add_counts(table: Table, counts: DataFrame, batch: Batch) -> list[date]:
@@ -82,13 +85,13 @@ def _add_counts(table: Table, counts: DataFrame, batch: Batch) -> list[date]:
 
 def user_datelists(warehouse: Warehouse, events: DataFrame) -> DataStreamWriter:
     """Keep ``user_datelists``: each user's active dates and mask as of the latest day seen."""
-    return batch_writer(warehouse, events, "user_datelists", add_active_dates)
+    return batch_writer(warehouse, _users_and_days(events), "user_datelists", add_active_dates)
 
 
 def add_active_dates(warehouse: Warehouse, batch: Batch) -> None:
     """Merge a batch's days into the lists. A union of dates is harmless to repeat."""
     table = warehouse.table(USER_DATELISTS)
-    days = requests.active_days(requests.hits(batch.rows))
+    days = requests.active_days(batch.rows)
     with temporary(days, latest=F.max("active_date")) as (active, seen):
         if seen["latest"] is None:
             return
@@ -99,7 +102,7 @@ def add_active_dates(warehouse: Warehouse, batch: Batch) -> None:
 
 def hit_arrays(warehouse: Warehouse, events: DataFrame) -> DataStreamWriter:
     """Keep the ``site_hits`` arrays of ``array_metrics``."""
-    return batch_writer(warehouse, events, "hit_arrays", add_to_hit_arrays)
+    return batch_writer(warehouse, _users_and_days(events), "hit_arrays", add_to_hit_arrays)
 
 
 def add_to_hit_arrays(warehouse: Warehouse, batch: Batch) -> None:
@@ -107,7 +110,7 @@ def add_to_hit_arrays(warehouse: Warehouse, batch: Batch) -> None:
     table = warehouse.table(ARRAY_METRICS)
     if not batch.is_new_to(table):
         return
-    arrays = requests.hit_arrays(requests.daily_hits(requests.hits(batch.rows)))
+    arrays = requests.hit_arrays(requests.daily_hits(batch.rows))
     with temporary(arrays, months=F.collect_set("month_start")) as (increments, seen):
         totals = metric_arrays.add_arrays(table.read(seen["months"]), increments)
         table.write_partitions(totals, seen["months"], **batch.mark)

@@ -53,6 +53,11 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def local_files(df: DataFrame) -> list[Path]:
+    """The files that the DataFrame reads."""
+    return [Path(name.removeprefix("file://")) for name in df.inputFiles()]
+
+
 def _same(found: Any, expected: Any) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-12)

@@ -1,10 +1,12 @@
 """Streaming jobs lose and double nothing, wherever in a batch they are stopped."""
 
+from datetime import date
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.jobs import facts
 from tallyhouse.plans.facts import FACTS
 from tallyhouse.plans.graph import VERTICES
 from tallyhouse.plans.players import PLAYERS_SCD
@@ -15,7 +17,8 @@ from tallyhouse.sources.inputs import GAME_DETAILS, GAMES, PLAYER_SEASONS, WEB_E
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming import box_scores, players, requests
 from tallyhouse.streaming.replay import Replay
-from tests.comparison import assert_matches_sql
+from tests.builders import input_rows, write_inputs
+from tests.comparison import assert_matches_sql, rows_of
 
 LATE_REQUESTS = f"""
 WITH {HITS} SELECT * EXCLUDE (event_ts, day) FROM hits WHERE received_at::DATE > day + 1"""
@@ -113,6 +116,17 @@ def test_a_job_survives_a_stop_after_every_write(
         assert_matches_sql(warehouse.table(spec).read(), sql, awkward_inputs)
 
 
+def test_streamed_facts_join_those_of_a_batch_load(spark, warehouse, tmp_path):
+    header = {"game_id": 1, "game_date_est": date(2023, 1, 1), "season": 2022}
+    loaded, streamed = ({"game_id": 1, "team_id": 1, "player_id": player} for player in (7, 8))
+    games = input_rows(spark, GAMES, [header])
+    facts.load(warehouse, input_rows(spark, GAME_DETAILS, [loaded]), games)
+    inbox = write_inputs(tmp_path / "inbox", {"games": [header], "game_details": [streamed]})
+    replay = Replay(spark, inbox, deliveries=1)
+    replay.run(box_scores.fact_table(warehouse, replay.stream(GAME_DETAILS), replay.stream(GAMES)))
+    assert rows_of(warehouse.table(FACTS).read(), "dim_player_id") == [(7,), (8,)]
+
+
 def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, awkward_inputs, tmp_path):
     batches, replay = [], Replay(spark, awkward_inputs)
     writer = replay.stream(WEB_EVENTS, arrival="received_at").writeStream.foreachBatch(

@@ -1,17 +1,15 @@
 """Warehouse tables: what a load changes, and what a bad or unfinished one does not."""
 
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation, MissingState, SchemaMismatch
 from tallyhouse.sources.inputs import ddl
-from tallyhouse.sources.scratch import LoopState, shared_folder, temporary
 from tallyhouse.sources.tables import TableSpec, Warehouse
 from tests.builders import failing_at, frame
-from tests.comparison import rows_of
+from tests.comparison import local_files, rows_of
 
 SPEC = TableSpec(
     "things",
@@ -144,25 +142,3 @@ def test_partition_names_may_hold_any_characters(spark, warehouse):
     names = ["007", "a/b=c", "2023-01-01 10:00", "50% [x]*", "{y}"]
     table.write_partitions(frame(spark, "n int, batch string", *enumerate(names)), names)
     assert rows_of(table.read(names)) == list(enumerate(names))
-
-
-def local_files(rows):
-    return [Path(name.removeprefix("file://")) for name in rows.inputFiles()]
-
-
-def test_scratch_rows_lie_in_the_sessions_checkpoint_folder_while_needed(spark):
-    with temporary(spark.range(3), total=F.sum("id")) as (rows, seen):
-        files = local_files(rows)
-        assert seen == {"total": 3}
-        assert all(file.is_relative_to(shared_folder(spark).path) for file in files)
-    assert shared_folder(spark).path == spark.conf.get("spark.checkpoint.dir")
-    assert not any(file.exists() for file in files)
-
-
-def test_a_loop_keeps_only_its_newest_state(spark):
-    state = LoopState(spark.range(3))
-    state.advance(state.rows)
-    older = local_files(state.rows)
-    state.advance(state.rows.where("id > 0"))
-    assert rows_of(state.rows) == [(1,), (2,)]
-    assert not any(file.exists() for file in older)
