@@ -17,26 +17,35 @@ LONGEST_BREAK = 5
 
 _MEASURES = ("pts", "reb", "ast")
 
+# A career's distance starts from one season at about the distance between strangers, so that many
+# close seasons outweigh a single lucky one.
+_STRANGER_DISTANCE = 0.3
+
+# The share of a row's distance that comes from its own season rather than from the whole career.
+_OWN_SEASON_SHARE = 0.2
+
 
 def link_seasons(seasons: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per ``player_name`` and ``season``, with the most likely ``player_id`` or null.
 
     The ``num_candidates`` are all ids that bear the name, in any case, spacing or accents, at about
     the time of that career. ``distance`` says how far the chosen id's box-score averages lie from
-    the season rows, half by that season and half by the whole career. It is near 0 for a good
-    match, and null if the two sources have no season in common.
+    the season rows. It is near 0 for a good match, and null if the two sources have no season in
+    common.
     """
     career = Window.partitionBy("name", "career_start", "player_id")
     in_period = (F.col("first_listed") <= F.col("career_end") + LONGEST_BREAK) & (
         F.col("last_listed") >= F.col("career_start") - LONGEST_BREAK
     )
+    total, common = F.sum("in_season").over(career), F.count("in_season").over(career)
+    deviation = F.coalesce(F.col("in_season") - F.col("in_career"), F.lit(0.0))
     rows = _careers(seasons)
     candidates = (
         skew_join(_profiles(facts), rows, ["name"])
         .where(in_period)
         .withColumn("in_season", _distance(F.try_element_at("averages", "season")))
-        .withColumn("in_career", F.avg("in_season").over(career))
-        .withColumn("distance", (F.coalesce("in_season", "in_career") + F.col("in_career")) / 2)
+        .withColumn("in_career", (total + _STRANGER_DISTANCE) / (common + 1))
+        .withColumn("distance", F.col("in_career") + _OWN_SEASON_SHARE * deviation)
     )
     merit = F.struct(F.isnull("distance"), "distance", -F.col("num_facts"), "player_id")
     choices = candidates.groupBy("player_name", "season").agg(
