@@ -1,4 +1,8 @@
-"""Approximate answers from summaries of fixed size, which are all that is shuffled."""
+"""Approximate answers from summaries of fixed size, which are all that is shuffled.
+
+A scan of very many tasks leaves too many summaries for one task to merge. So those of raw rows are
+merged in two levels: within lanes of tasks, and then across the lanes.
+"""
 
 from __future__ import annotations
 
@@ -14,14 +18,23 @@ from tallyhouse.functions.times import calendar
 # With 2^14 entries, both theta and HyperLogLog sketches have a standard error of about 0.8%.
 _SIZE_BITS = 14
 
+_LANES = 512
+
+
+def _lane() -> Column:
+    return (F.spark_partition_id() % _LANES).alias("_lane")
+
 
 def daily_sketches(events: DataFrame, user: str, day: str) -> DataFrame:
     """One theta ``sketch`` of the users per ``active_date``.
 
     It holds the users' smallest hashes, so neither the order of events nor repeats affect it.
     """
-    return events.groupBy(F.col(day).alias("active_date")).agg(
-        F.theta_sketch_agg(user, _SIZE_BITS).alias("sketch")
+    return (
+        events.groupBy(F.col(day).alias("active_date"), _lane())
+        .agg(F.theta_sketch_agg(user, _SIZE_BITS).alias("sketch"))
+        .groupBy("active_date")
+        .agg(F.theta_union_agg("sketch", _SIZE_BITS).alias("sketch"))
     )
 
 
@@ -71,9 +84,16 @@ def heavy_hitters(
     if not 0 < error < share:
         raise ValueError("error must lie between 0 and share")
     most_items = math.ceil(1 / (share - error))
-    counters = max(math.ceil(8 / error), most_items)
-    frequent = F.call_function("approx_top_k", F.col(item), F.lit(most_items), F.lit(counters))
-    summaries = df.groupBy(*keys).agg(frequent.alias("_top"), F.count("*").alias("num_rows"))
+    counters = F.lit(max(math.ceil(8 / error), most_items))
+    lanes = df.groupBy(*keys, _lane()).agg(
+        F.call_function("approx_top_k_accumulate", F.col(item), counters).alias("_sketch"),
+        F.count("*").alias("num_rows"),
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("_sketch"), counters)
+    summaries = lanes.groupBy(*keys).agg(
+        F.call_function("approx_top_k_estimate", merged, F.lit(most_items)).alias("_top"),
+        F.sum("num_rows").alias("num_rows"),
+    )
     items = summaries.select(*keys, F.inline("_top").alias(item, "est_rows"), "num_rows")
     return items.where(F.col("est_rows") >= F.col("num_rows") * (share - error / 2))
 
@@ -85,15 +105,22 @@ def key_profile(df: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataF
     distinct values among the former.
     """
 
-    def profile(name: str, columns: Sequence[str]) -> Column:
+    def summary(columns: Sequence[str]) -> Column:
         complete = all_present(columns)
-        sketch = F.hll_sketch_agg(F.when(complete, F.xxhash64(*columns)), _SIZE_BITS)
         return F.struct(
-            F.lit(name).alias("candidate"),
             F.count_if(complete).alias("num_rows"),
             F.count_if(~complete).alias("null_rows"),
-            F.hll_sketch_estimate(sketch).alias("est_keys"),
+            F.hll_sketch_agg(F.when(complete, F.xxhash64(*columns)), _SIZE_BITS).alias("sketch"),
+        )
+
+    def profile(name: str) -> Column:
+        lane = F.col(name)
+        return F.struct(
+            F.lit(name).alias("candidate"),
+            *(F.zeroifnull(F.sum(lane[count])).alias(count) for count in ("num_rows", "null_rows")),
+            F.hll_sketch_estimate(F.hll_union_agg(lane["sketch"])).alias("est_keys"),
         )
 
-    profiles = F.array(*(profile(name, columns) for name, columns in candidates.items()))
-    return df.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    lanes = df.groupBy(_lane()).agg(*(summary(candidates[name]).alias(name) for name in candidates))
+    profiles = lanes.agg(F.array(*map(profile, candidates)).alias("profiles"))
+    return profiles.select(F.inline("profiles"))

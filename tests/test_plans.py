@@ -20,7 +20,7 @@ SHUFFLES = {
     dimensions.scd_overlap_audit: 1,
     dimensions.scoring_class_transitions: 2,
     audits.dedupe_game_details: 1,
-    audits.approx_grain_profile: 1,
+    audits.approx_grain_profile: 2,
     audits.edge_enum_violations: 0,
     facts.facts_with_teams: 5,
     facts.absence_rate: 5,
@@ -28,7 +28,7 @@ SHUFFLES = {
     graph.best_game_points: 7,
     activity.user_activity_bitmask: 2,
     activity.user_activity_calendar: 2,
-    activity.approx_heavy_users: 1,
+    activity.approx_heavy_users: 2,
     metrics.metric_array_unpack: 0,
     metrics.metric_array_daily_totals: 1,
     metrics.metric_month_over_month: 1,
@@ -63,3 +63,8 @@ def test_a_days_requests_are_selected_in_the_scan(spark, sample_inputs):
 def test_a_report_does_not_read_tie_breakers_that_cannot_affect_it(spark, sample_inputs):
     assert "plus_minus" not in plan_of(facts.absence_rate(spark, sample_inputs))
     assert "comment_text" not in plan_of(graph.player_neighbor_report(spark, sample_inputs))
+
+
+def test_sketches_read_only_the_columns_that_they_summarise(spark, sample_inputs):
+    assert "url" not in plan_of(activity.approx_heavy_users(spark, sample_inputs))
+    assert "player_name" not in plan_of(audits.approx_grain_profile(spark, sample_inputs))

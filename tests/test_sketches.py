@@ -28,6 +28,17 @@ def test_active_users_are_within_five_percent(spark, folder):
         assert (day, estimates) == (exact_day, pytest.approx(counts, rel=0.05))
 
 
+def test_user_estimates_beyond_the_sketch_size_ignore_repeats_and_partitioning(spark):
+    events = spark.range(200_000).selectExpr("id", "date'2023-01-01' + int(id % 2) AS day")
+
+    def estimates(rows):
+        daily = sketches.daily_sketches(rows, "id", "day")
+        return rows_of(sketches.estimated_active_users(daily, {"weekly": 7}))
+
+    assert estimates(events) == estimates(events.union(events).repartition(7))
+    assert [users for _, users in estimates(events)] == pytest.approx([100_000, 200_000], rel=0.05)
+
+
 def test_quantiles_are_counts_of_nearly_the_right_rank(spark, folder):
     counts = defaultdict(list)
     for _, day, hits in exact(folder, metrics_sql.DAILY_HITS):
