@@ -1,9 +1,9 @@
-"""Conditions and orderings over several columns."""
+"""Schemas, conditions and orderings over several columns."""
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def ddl(columns: Mapping[str, str]) -> str:
+    """Column names and SQL types as a schema string."""
+    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+
+
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value

@@ -13,12 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_present
+from tallyhouse.functions.columns import all_present, ddl
 from tallyhouse.functions.json_text import json_field, json_object
 from tallyhouse.functions.numbers import ratio_or_dividend
 from tallyhouse.operators.facts import dedupe
 from tallyhouse.operators.pairs import event_pairs
-from tallyhouse.sources.inputs import ddl
 
 VERTEX_KEY = ("identifier", "type")
 SUBJECT = ("subject_identifier", "subject_type")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import sorted_distinct, sorted_union
-from tallyhouse.functions.columns import any_of, greatest_first
+from tallyhouse.functions.columns import any_of, ddl, greatest_first
 from tallyhouse.functions.json_text import is_well_formed_json
 from tallyhouse.functions.numbers import sum_of_known
 from tallyhouse.operators import graph
@@ -14,9 +14,10 @@ from tallyhouse.operators.constraints import is_unlisted, screen
 from tallyhouse.operators.facts import dedupe
 from tallyhouse.operators.graph import EDGE_KEY, VERTEX_KEY, Endpoint
 from tallyhouse.plans import box_scores
-from tallyhouse.sources.inputs import GAME_DETAILS, STAGED_EDGES, ddl
+from tallyhouse.sources.inputs import GAME_DETAILS, STAGED_EDGES
 from tallyhouse.sources.tables import TableSpec
 
+# The labels that a vertex and an edge may have.
 VERTEX_TYPES = ("player", "team", "game")
 EDGE_TYPES = ("play_against", "shares_team", "plays_in", "plays_on")
 PAIR_EDGE_TYPES = ("play_against", "shares_team")

@@ -11,6 +11,7 @@ from tallyhouse.operators import cumulative, scd
 from tallyhouse.sources.inputs import PLAYER_ATTRIBUTES
 from tallyhouse.sources.tables import TableSpec
 
+# The seasons that the histories cover, unless a job is given another last one.
 FIRST_SEASON = 1996
 LATEST_SEASON = 2022
 

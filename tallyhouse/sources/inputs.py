@@ -8,17 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import SchemaMismatch
+from tallyhouse.functions.columns import ddl
 from tallyhouse.sources.folders import Folder
 
 # For a declared type, the other stored type that Spark's Parquet reader converts to it.
 _READ_WITHOUT_LOSS = {"bigint": "int", "timestamp_ntz": "timestamp"}
 
 
-def ddl(columns: Mapping[str, str]) -> str:
-    """Column names and SQL types as a schema string."""
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
-
-
 @dataclass(frozen=True)
 class Input:
     """A raw table, found in an input folder as the Parquet file or folder ``<name>.parquet``."""

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation, MissingState, SchemaMismatch
+from tallyhouse.functions.columns import ddl
 from tallyhouse.operators.constraints import conform, is_unlisted, key_violations
 from tallyhouse.sources.buckets import Buckets
 from tallyhouse.sources.folders import Folder, OwnFolder
-from tallyhouse.sources.inputs import ddl
 from tallyhouse.sources.publications import Publication, TableFolder
 from tallyhouse.sources.scratch import scratch_folder
 

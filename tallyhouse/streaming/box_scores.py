@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.columns import all_present, greatest_first
-from tallyhouse.jobs.concurrency import run_together
+from tallyhouse.jobs.concurrency import meanwhile, run_together
 from tallyhouse.operators.constraints import replace_groups, upsert
 from tallyhouse.operators.facts import dedupe, fact_columns
 from tallyhouse.plans import facts, graph
@@ -58,8 +58,10 @@ def upsert_facts(warehouse: Warehouse, batch: Batch) -> None:
     with temporary(matched) as (placed, _):
         ready = placed.where(all_present(SOURCE_KEY)).drop("has_header")
         at_stake = facts.games_sharing_dates(known, ready).select("season").distinct()
-        _compete(warehouse, ready, [row.season for row in at_stake.collect()])
-        waiting.replace_table(placed.where(F.isnull("has_header")), **batch.mark)
+        seasons = [row.season for row in at_stake.collect()]
+        with meanwhile(warehouse.spark, lambda: _compete(warehouse, ready, seasons)):
+            still_waiting = waiting.stage(placed.where(F.isnull("has_header")))
+    waiting.publish(still_waiting, **batch.mark)
 
 
 def _compete(warehouse: Warehouse, lines: DataFrame, seasons: list[int | None]) -> None:

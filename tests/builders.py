@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.columns import ddl
 from tallyhouse.sources import inputs
 from tallyhouse.sources.inputs import Input
 
@@ -46,7 +47,7 @@ def write_inputs(folder: Path, tables: Mapping[str, Iterable[Mapping[str, Any]]]
 
 def input_rows(spark: SparkSession, source: Input, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
     """Rows with an input's declared schema."""
-    return spark.createDataFrame(_arrow(source, rows), inputs.ddl(source.columns))
+    return spark.createDataFrame(_arrow(source, rows), ddl(source.columns))
 
 
 def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:

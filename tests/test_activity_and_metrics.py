@@ -5,8 +5,9 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ddl
 from tallyhouse.operators import activity, metric_arrays
-from tallyhouse.sources.inputs import STORED_METRICS, ddl
+from tallyhouse.sources.inputs import STORED_METRICS
 from tests.builders import frame
 from tests.comparison import rows_of
 

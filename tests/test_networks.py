@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from tallyhouse.operators.networks import (
     connectivity,
     embeddings,
 )
+from tallyhouse.operators.skew import SaltedCache
 from tallyhouse.plans import box_scores, graph
 from tallyhouse.queries import networks
 from tallyhouse.queries.graph_sql import APPEARANCES
@@ -131,6 +133,12 @@ def test_pagerank_of_all_shapes(memberships, shapes):
     assert dict(rows_of(centrality.pagerank(memberships))) == pytest.approx(expected, rel=0.001)
 
 
+def test_pagerank_with_its_hub_and_its_large_group_salted(memberships, shapes, monkeypatch):
+    monkeypatch.setattr(centrality, "SaltedCache", partial(SaltedCache, rows_per_task=15))
+    expected = exact_pagerank(weights_of(shapes))
+    assert dict(rows_of(centrality.pagerank(memberships))) == pytest.approx(expected, rel=0.001)
+
+
 def test_a_misplaced_node_moves_to_its_community(spark):
     groups = [range(0, 5)] * 3 + [range(5, 10)] * 3 + [(4, 5), (20, 21)]
     members = [(node, number) for number, group in enumerate(groups) for node in group]

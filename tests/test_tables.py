@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation, MissingState, SchemaMismatch
-from tallyhouse.sources.inputs import ddl
+from tallyhouse.functions.columns import ddl
 from tallyhouse.sources.tables import TableSpec, Warehouse
 from tests.builders import failing_at, frame
 from tests.comparison import local_files, rows_of
