@@ -61,7 +61,8 @@ def core_numbers(
     until none changes (Montresor, De Pellegrini and Miorandi, 2013). One change can trigger a long
     chain of others, so the nodes are cut into blocks, and each pass lets every block settle in a
     task of its own while the estimates outside it stand still. A task sees those outside only as
-    counts per estimate, so even a node linked to everyone adds few rows to it.
+    counts per estimate, so even a node linked to everyone adds few rows to it. After the first
+    pass, only the blocks beside a fallen estimate are settled again.
 
     ``locality`` may give nodes a ``region`` in which most of their links stay. It saves passes and
     does not change the result.
@@ -82,9 +83,10 @@ def core_numbers(
         .join(placed.selectExpr("node AS neighbour", "block AS other_block"), "neighbour")
         .selectExpr("block", "node", "neighbour", "block = other_block AS is_inside")
     )
-    state = LoopState(placed.selectExpr("block", "node", "degree AS estimate", "true AS fell"))
-    while state.advance(_settle_blocks(state.rows, arcs), fell=F.count_if("fell"))["fell"]:
-        pass
+    state = LoopState(placed.selectExpr("block", "node", "degree AS estimate"))
+    settled = _settle_blocks(_block_rows(state.rows, arcs))
+    while state.advance(settled, fell=F.count_if("fell"))["fell"]:
+        settled = _settle_again(state.rows, arcs)
     numbers = state.rows.selectExpr("node", "int(estimate) AS core_number")
     return (
         nodes(memberships)
@@ -99,7 +101,7 @@ def core_numbers(
 _OWN, _INSIDE, _OUTSIDE = range(3)
 
 
-def _settle_blocks(estimates: DataFrame, arcs: DataFrame) -> DataFrame:
+def _block_rows(estimates: DataFrame, arcs: DataFrame) -> DataFrame:
     outside = (
         arcs.where("NOT is_inside")
         .join(estimates.selectExpr("node AS neighbour", "estimate AS value"), "neighbour")
@@ -108,8 +110,22 @@ def _settle_blocks(estimates: DataFrame, arcs: DataFrame) -> DataFrame:
     )
     inside = arcs.where("is_inside").select("block", "node", "neighbour", F.lit(1), F.lit(_INSIDE))
     own = estimates.select("block", "node", "estimate", F.lit(1), F.lit(_OWN))
-    by_block = outside.union(inside).union(own).groupBy("block")
-    return by_block.applyInPandas(_settle, "block int, node long, estimate long, fell boolean")
+    return outside.union(inside).union(own)
+
+
+def _settle_blocks(block_rows: DataFrame) -> DataFrame:
+    schema = "block int, node long, estimate long, fell boolean"
+    return block_rows.groupBy("block").applyInPandas(_settle, schema)
+
+
+def _settle_again(estimates: DataFrame, arcs: DataFrame) -> DataFrame:
+    fallen = estimates.where("fell").selectExpr("node AS neighbour")
+    affected = arcs.where("NOT is_inside").join(fallen, "neighbour", "left_semi")
+    # One row per block, and so no more than a pass has tasks.
+    stale = F.broadcast(affected.select("block").distinct())
+    resting = estimates.join(stale, "block", "left_anti").withColumn("fell", F.lit(False))
+    unsettled = _block_rows(estimates, arcs).join(stale, "block", "left_semi")
+    return _settle_blocks(unsettled).unionByName(resting)
 
 
 def _settle(block: pd.DataFrame) -> pd.DataFrame:

@@ -31,10 +31,13 @@ def test_help_lists_the_choices(command, capsys):
 
 def test_a_load_can_be_exported(spark, run, awkward_inputs, tmp_path):
     warehouse, output = tmp_path / "warehouse", tmp_path / "players"
-    run(f"load players-bootstrap --input {awkward_inputs} --warehouse {warehouse} --season 2001")
+    folders = f"--input {awkward_inputs} --warehouse {warehouse}"
+    assert run(f"load players-bootstrap {folders} --season 2000") == 0
+    assert run(f"load players {folders} --season 2001 --buckets 2") == 0
     assert run(f"table players --warehouse {warehouse} --output {output}") == 0
     exported = spark.read.parquet(str(output))
-    assert_matches_sql(exported, players_sql.STEPPED_SNAPSHOT, awkward_inputs)
+    both_seasons = f"{players_sql.EARLY_SNAPSHOTS} WHERE current_season >= 2000"
+    assert_matches_sql(exported, both_seasons, awkward_inputs)
 
 
 def test_a_refused_load_explains_itself(run, awkward_inputs, tmp_path, capsys):
