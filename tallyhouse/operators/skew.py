@@ -22,11 +22,12 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TAS
     Large data gets no fewer than a shuffle has, since a join moves the side with fewer partitions.
     """
     if rows > rows_per_task:
-        return max(math.ceil(rows / rows_per_task), _shuffle_width(spark))
+        return max(math.ceil(rows / rows_per_task), shuffle_width(spark))
     return max(min(spark.sparkContext.defaultParallelism, rows // _LEAST_ROWS_PER_TASK), 2)
 
 
-def _shuffle_width(spark: SparkSession) -> int:
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -18,6 +18,11 @@ from tallyhouse.sources.folders import Folder, OwnFolder
 
 _SETTING = "spark.checkpoint.dir"
 
+_DISK_SPARING_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 # Stored rows, and the values of named aggregates over them.
 Measured = tuple[DataFrame, dict[str, Any]]
 
@@ -67,6 +72,22 @@ def temporary(rows: DataFrame, /, **metrics: Column) -> Iterator[Measured]:
         folder.discard()
 
 
+@contextmanager
+def sparing_disk(spark: SparkSession) -> Iterator[None]:
+    """Within the block, stored rows are compressed harder and shuffles are freed after each job.
+
+    Spark otherwise keeps a job's shuffle files until its plan happens to be garbage collected.
+    """
+    before = {name: spark.conf.get(name) for name in _DISK_SPARING_SETTINGS}
+    try:
+        for name, value in _DISK_SPARING_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 class LoopState:
     """The state of an iterative computation, of which only the newest version takes up space."""
 
