@@ -46,8 +46,15 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def move_to(self, target: Folder) -> None:
-        """Give the folder a new path, at which nothing may lie yet."""
+        """Give the folder a new path, at which nothing may lie yet.
+
+        The check and the move are two steps, so two processes can both pass it on an object store.
+        """
         if target.exists():
             raise FileExistsError(target.path)
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):

@@ -2,11 +2,13 @@
 
 Each load is written to a folder of its own, and counts only once a small numbered file names it::
 
-    players/load=<id>/current_season=2001/part-....parquet
+    players/_loads/load=00000006-<id>/current_season=2001/part-....parquet
     players/_published/00000006.json
+    players/read-through-tallyhouse.txt
 
 Overwriting Parquet in place could not do this job: it swaps partitions one by one, and it cannot
-record in the same step that a batch has been added to them.
+record in the same step that a batch has been added to them. Replaced and unfinished loads lie among
+the current ones, so the text file is there to make a plain Parquet read of the table's folder fail.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from typing import Any
 
 from tallyhouse.sources.folders import Folder, OwnFolder
 
+_NOTICE = "read-through-tallyhouse.txt"
+
 
 @dataclass(frozen=True)
 class Publication:
@@ -29,7 +33,7 @@ class Publication:
 
     @property
     def paths(self) -> set[str]:
-        """The folders of all partitions, relative to the table's."""
+        """The folders of all partitions, relative to the table's folder of loads."""
         return {path for paths in self.folders.values() for path in paths}
 
 
@@ -42,6 +46,7 @@ class TableFolder(Folder):
 
     def __init__(self, parent: Folder, name: str):
         super().__init__(parent.spark, f"{parent.path}/{name}")
+        self.loads = self / "_loads"
         self._published = self / "_published"
         self._latest = Publication()
         self._own: dict[str, OwnFolder] = {}
@@ -55,14 +60,20 @@ class TableFolder(Folder):
         return self._latest
 
     def publish(self, publication: Publication) -> None:
-        """Add a publication. This fails if its number has been taken."""
+        """Add a publication. This fails if its number was taken before, but it is no lock."""
         text = json.dumps(asdict(publication), indent=1)
         self._published.write_text(_file_name(publication.number), text)
         self._latest = publication
 
+    def new_load(self, prefix: str) -> OwnFolder:
+        """A folder under a new name for the rows of one load."""
+        if not self._latest.number and not (self / _NOTICE).exists():
+            self.write_text(_NOTICE, "Export the current rows with: tallyhouse table --output\n")
+        return OwnFolder.within(self.loads, f"load={prefix}")
+
     def adopt(self, folder: OwnFolder) -> str:
         """Note a folder that this run has written, and return its relative path."""
-        path = folder.path.removeprefix(f"{self.path}/")
+        path = folder.path.removeprefix(f"{self.loads.path}/")
         self._own[path] = folder
         return path
 

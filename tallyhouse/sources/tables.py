@@ -13,12 +13,12 @@ from datetime import date
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation, MissingState, SchemaMismatch
 from tallyhouse.functions.columns import ddl
-from tallyhouse.operators.constraints import conform, is_unlisted, key_violations
+from tallyhouse.operators.constraints import conform, is_unlisted, key_violations, replace_groups
 from tallyhouse.sources.buckets import Buckets
 from tallyhouse.sources.folders import Folder, OwnFolder
 from tallyhouse.sources.publications import Publication, TableFolder
@@ -30,13 +30,17 @@ Partition = int | date | str | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITION_PARSERS = {"int": int, "bigint": int, "date": date.fromisoformat, "string": str}
 _EXAMPLES_SHOWN = 5
+_MOST_REVISIONS = 32
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's columns and SQL types, primary key, allowed labels and partition column.
 
-    ``bucket_by`` is the column on which each snapshot is joined to make the next.
+    ``partition_sql`` derives the partition column from the key, where it is none of the columns.
+    ``bucket_by`` is the column on which each snapshot is joined to make the next. ``revised_by``
+    names the columns by which :meth:`Table.revise` replaces rows. ``internal`` columns hold what
+    later loads need to know about a row; readers do not see them, and writers may leave them null.
     """
 
     name: str
@@ -45,6 +49,9 @@ class TableSpec:
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
     partition_by: str | None = None
     bucket_by: str | None = None
+    partition_sql: str | None = None
+    revised_by: Sequence[str] = ()
+    internal: Mapping[str, str] = field(default_factory=dict)
 
 
 def _partition_name(value: Partition) -> str:
@@ -55,8 +62,8 @@ def _partition_of(path: str) -> str:
     return unquote(path.rpartition("=")[2])
 
 
-def _load_prefix(buckets: Buckets | None) -> str:
-    return f"load={buckets.count}-buckets-" if buckets else "load="
+def _bucket_tag(buckets: Buckets | None) -> str:
+    return f"-{buckets.count}-buckets-" if buckets else "-"
 
 
 class Table:
@@ -67,11 +74,21 @@ class Table:
         self._folder = folder
         self._buckets = Buckets(buckets, spec.bucket_by) if buckets and spec.bucket_by else None
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+    def read(
+        self, partitions: Iterable[Partition] | None = None, internal: bool = False
+    ) -> DataFrame:
         """The rows as they are now, of all or some partitions. A missing partition is empty."""
-        folders = self._current().folders
+        spec, folders = self.spec, self._current().folders
         names = folders if partitions is None else set(map(_partition_name, partitions))
-        return self._scan(path for name in names for path in folders.get(name, []))
+        loads = [folders[name] for name in names if folders.get(name)]
+        first, later = [each[0] for each in loads], [path for each in loads for path in each[1:]]
+        columns = {**spec.columns, **(spec.internal if internal else {})}
+        if not (later and spec.revised_by):
+            return self._scan(first + later, columns)
+        revisions = self._scan(later, {**columns, "load": "string"})
+        age = F.rank().over(Window.partitionBy(*spec.revised_by).orderBy(F.desc("load")))
+        newest = revisions.withColumn("_age", age).where("_age = 1").drop("_age", "load")
+        return replace_groups(self._scan(first, columns), newest, spec.revised_by, revisions)
 
     def snapshot(self, partition: Partition) -> DataFrame:
         """The rows of one partition, which must have been finished."""
@@ -109,12 +126,24 @@ class Table:
         """Add ``rows``, none of whose keys may be stored already."""
         self.publish(self._add(rows, self._current()), **progress)
 
+    def revise(self, rows: DataFrame, **progress: Any) -> None:
+        """Put ``rows`` in place of the stored rows of their partition with the same ``revised_by``.
+
+        Only these rows are written, and readers take the newest of each key. Once a partition has
+        gathered many revisions, they are folded into it.
+        """
+        draft = self._add(rows, self._current(), replacing=True)
+        self.publish(draft, **progress)
+        if any(len(paths) > _MOST_REVISIONS for paths in draft.folders.values()):
+            self.compact()
+
     def compact(self) -> None:
         """Rewrite the partitions that appends have scattered over several folders."""
         folders = self._current().folders
         if scattered := [self._partition(name) for name in folders if len(folders[name]) > 1]:
-            by = [self.spec.partition_by] if self.spec.partition_by else []
-            self.write_partitions(self.read(scattered).hint("rebalance", *by), scattered)
+            by = [name for name in self.spec.columns if name == self.spec.partition_by]
+            rows = self.read(scattered, internal=True).hint("rebalance", *by)
+            self.write_partitions(rows, scattered)
 
     def record_progress(self, **progress: Any) -> None:
         """Record progress without changing any row."""
@@ -149,10 +178,11 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The paths of superseded and unpublished rows, for a retention job to expire."""
-        used, found = self._folder.latest().paths, self._folder.names()
+        used, loads = self._folder.latest().paths, self._folder.loads
+        found = loads.names()
         if self.spec.partition_by is not None:
-            found = [f"{load}/{name}" for load in found for name in (self._folder / load).names()]
-        return [(self._folder / path).path for path in found if path not in used]
+            found = [f"{load}/{name}" for load in found for name in (loads / load).names()]
+        return [(loads / path).path for path in found if path not in used]
 
     def _add(
         self,
@@ -160,15 +190,17 @@ class Table:
         base: Publication,
         only: set[str] | None = None,
         buckets: Buckets | None = None,
+        replacing: bool = False,
     ) -> Publication:
         """``base`` with further folders that hold ``rows``, of any or ``only`` some partitions."""
-        load, kept = OwnFolder.within(self._folder, _load_prefix(buckets)), base.folders
+        load = self._folder.new_load(f"{base.number + 1:08d}{_bucket_tag(buckets)}")
+        kept = base.folders
         try:
             written = self._write(rows, load, buckets)
             if only is not None and (strays := sorted(written.keys() - only)):
                 raise ConstraintViolation(f"{self.spec.name}: rows of other partitions: {strays}")
             if written and self.spec.key:
-                self._check_key(written, kept)
+                self._check_key(written, {} if replacing else kept)
         except Exception:
             load.discard()
             raise
@@ -178,7 +210,11 @@ class Table:
     def _write(self, rows: DataFrame, load: OwnFolder, buckets: Buckets | None) -> dict[str, str]:
         """Write the rows, checking labels on the way, and return each partition's folder."""
         spec, watch = self.spec, Observation()
-        rows = conform(rows, ddl(spec.columns))
+        for name in spec.internal.keys() - rows.columns:
+            rows = rows.withColumn(name, F.lit(None).cast(spec.internal[name]))
+        rows = conform(rows, ddl({**spec.columns, **spec.internal}))
+        if spec.partition_sql:
+            rows = rows.withColumn(spec.partition_by, F.expr(spec.partition_sql))
         if spec.labels:
             counts = [
                 F.count_if(is_unlisted(name, labels)).alias(name)
@@ -197,36 +233,39 @@ class Table:
         return {_partition_of(path): path for path in paths}
 
     def _check_key(self, written: Mapping[str, str], kept: Mapping[str, list[str]]) -> None:
-        key, rows, stored = self.spec.key, self._scan(written.values()), None
-        rivals = written if self.spec.partition_by in key else kept
+        spec, key = self.spec, self.spec.key
+        rows, stored = self._scan(written.values(), spec.columns), None
+        rivals = written if spec.partition_by in key or spec.partition_sql else kept
         if paths := [path for name in rivals for path in kept.get(name, [])]:
             # Lets Parquet skip the stored files that lie outside the load's range of keys.
             low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
-            stored = self._scan(paths).where(F.col(key[0]).between(low, high))
+            stored = self._scan(paths, spec.columns).where(F.col(key[0]).between(low, high))
         if examples := key_violations(rows, key, stored).take(_EXAMPLES_SHOWN):
             raise ConstraintViolation(f"{self.spec.name}: the key rejects, for example, {examples}")
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        spark, columns, paths = self._folder.spark, self.spec.columns, sorted(folders)
+    def _scan(self, folders: Iterable[str], columns: Mapping[str, str]) -> DataFrame:
+        spark, loads, paths = self._folder.spark, self._folder.loads, sorted(folders)
         if not paths:
             nulls = (f"NULL::{sql_type} AS {name}" for name, sql_type in columns.items())
             return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         if self._is_bucketed(paths):
             column, value = self.spec.partition_by, self._partition(_partition_of(paths[0]))
-            rows = self._buckets.read(spark, (self._folder / paths[0]).absolute(), ddl(columns))
-            return rows.withColumn(column, F.lit(value).cast(columns[column]))
-        reader = spark.read.schema(ddl(columns)).option("basePath", self._folder.path)
-        return reader.parquet(*((self._folder / path).path for path in paths)).selectExpr(*columns)
+            rows = self._buckets.read(spark, (loads / paths[0]).absolute(), ddl(columns))
+            if column in columns:
+                rows = rows.withColumn(column, F.lit(value).cast(columns[column]))
+            return rows
+        reader = spark.read.schema(ddl(columns)).option("basePath", loads.path)
+        return reader.parquet(*((loads / path).path for path in paths)).selectExpr(*columns)
 
     def _is_bucketed(self, paths: Sequence[str]) -> bool:
         """Whether the paths are one folder that was written with the present number of buckets."""
-        prefix = _load_prefix(self._buckets)
-        return self._buckets is not None and len(paths) == 1 and paths[0].startswith(prefix)
+        tag = _bucket_tag(self._buckets)
+        return self._buckets is not None and len(paths) == 1 and tag in paths[0]
 
     def _partition(self, name: str) -> Partition:
         if name == _NULL_PARTITION:
             return None
-        return _PARTITION_PARSERS[self.spec.columns[self.spec.partition_by]](name)
+        return _PARTITION_PARSERS[self.spec.columns.get(self.spec.partition_by, "string")](name)
 
     def _current(self) -> Publication:
         latest = self._folder.latest()
@@ -249,9 +288,9 @@ class Warehouse:
         self._opened: dict[str, TableFolder] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, buckets: int | None = None) -> Warehouse:
         """A new, empty warehouse in the session's shared checkpoint folder."""
-        return cls(spark, scratch_folder(spark, "warehouse").path)
+        return cls(spark, scratch_folder(spark, "warehouse").path, buckets)
 
     def table(self, spec: TableSpec) -> Table:
         """The table of that specification, which is empty until its first load."""

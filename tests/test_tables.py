@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation, MissingState, SchemaMismatch
 from tallyhouse.functions.columns import ddl
+from tallyhouse.sources import tables
 from tallyhouse.sources.tables import TableSpec, Warehouse
 from tests.builders import failing_at, frame
 from tests.comparison import local_files, rows_of
@@ -73,6 +74,24 @@ def test_compaction_merges_only_what_appends_have_scattered(table, things):
     assert (rows_of(table.read()), table.progress("stage")) == ([*STORED, (4, 2001, "b")], "first")
 
 
+def test_readers_see_the_newest_revision_before_and_after_folding(warehouse, things, monkeypatch):
+    monkeypatch.setattr(tables, "_MOST_REVISIONS", 3)
+    table = warehouse.table(replace(SPEC, revised_by=("id",), internal={"note": "int"}))
+    table.replace_table(things(*STORED, (4, 2001, "a")))
+    for note, kind in enumerate(["b", None, "b"]):
+        table.revise(things((4, 2001, kind)).withColumn("note", F.lit(note)))
+        assert rows_of(table.read()) == [*STORED, (4, 2001, kind)]
+    assert len(table.snapshot(2001).inputFiles()) == 1
+    assert rows_of(table.read([2001], internal=True), "id", "note") == [(2, None), (4, 2)]
+
+
+def test_a_plain_read_of_a_tables_folder_fails(spark, warehouse, things):
+    warehouse.table(SPEC).stage(things(*STORED))
+    for reader in (spark.read, spark.read.schema(ddl(SPEC.columns))):
+        with pytest.raises(Exception, match="read-through-tallyhouse"):
+            reader.parquet((warehouse.folder / SPEC.name).path).collect()
+
+
 def test_a_table_shows_what_another_run_has_published(warehouse, table, things):
     Warehouse(warehouse.spark, warehouse.folder.path).table(SPEC).replace_table(things())
     assert rows_of(table.read()) == []
