@@ -15,12 +15,18 @@ FORM_DAYS = (180, 1100)
 # An average starts from this many even games, so that a few results do not swing it.
 _PRIOR_GAMES = 5
 
+# Rules of thumb in basketball: what playing at home is worth, and the lead that makes a win e times
+# as likely as a loss.
+_HOME_POINTS = 3
+_POINTS_PER_LOG_ODDS = 8
+
 
 def home_win_probabilities(games: DataFrame, season: int) -> DataFrame:
     """``home_win_probability`` and ``home_won`` for a season's games that have a date and teams.
 
-    The model is fitted on earlier seasons' games from before this season's first day. Its features
-    are the differences between the two teams' form on the day before a game.
+    The model is fitted on all games of earlier seasons. Its features are the differences between
+    the two teams' form on the day before a game. No forecast may depend on results from its own
+    date on, so a game dated within the training period gets fixed weights instead of fitted ones.
     """
     home_won = F.when(F.col("home_team_wins").isin(0, 1), F.col("home_team_wins") == 1)
     fixtures = games.where(all_present(["game_date_est", "home_team_id", "visitor_team_id"]))
@@ -29,15 +35,19 @@ def home_win_probabilities(games: DataFrame, season: int) -> DataFrame:
     for side in ("home", "visitor"):
         renamed = form.withColumnsRenamed({"team_id": f"{side}_team_id", "form": f"{side}_form"})
         fixtures = fixtures.join(renamed, [f"{side}_team_id", "game_date_est"])
+    is_past = F.col("season") < season
     fixtures, seen = materialize_and_measure(
-        fixtures, opening_day=F.min(F.when(is_scored, F.col("game_date_est")))
+        fixtures, last_learned=F.max(F.when(is_past, F.col("game_date_est")))
     )
-    is_past = (F.col("season") < season) & (F.col("game_date_est") < F.lit(seen["opening_day"]))
-    edges = [
-        F.col("home_form")[name] - F.col("visitor_form")[name]
+    edges = {
+        name: F.col("home_form")[name] - F.col("visitor_form")[name]
         for name in form.schema["form"].dataType.names
-    ]
-    probability = fit_probability(fixtures.where(is_past), edges, F.col("home_won"))
+    }
+    fitted = fit_probability(fixtures.where(is_past), list(edges.values()), F.col("home_won"))
+    lead = _HOME_POINTS + sum(edges[f"margin_{days}"] for days in FORM_DAYS) / len(FORM_DAYS)
+    unfitted = 1 / (1 + F.exp(-lead / _POINTS_PER_LOG_ODDS))
+    would_leak = F.col("game_date_est") <= F.lit(seen["last_learned"])
+    probability = F.when(would_leak, unfitted).otherwise(fitted)
     return fixtures.where(is_scored).select(
         "game_id", probability.alias("home_win_probability"), "home_won"
     )

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import comparable_name
 from tallyhouse.operators.skew import skew_join
 
-# The same name after a longer absence than this, in seasons, is taken to be someone else.
-LONGEST_BREAK = 5
-
 _MEASURES = ("pts", "reb", "ast")
 
 # A career's distance starts from one season at about the distance between strangers, so that many
@@ -25,21 +22,21 @@ _STRANGER_DISTANCE = 0.3
 _OWN_SEASON_SHARE = 0.2
 
 
-def link_seasons(seasons: DataFrame, facts: DataFrame) -> DataFrame:
+def link_seasons(seasons: DataFrame, facts: DataFrame, longest_break: int = 5) -> DataFrame:
     """One row per ``player_name`` and ``season``, with the most likely ``player_id`` or null.
 
     The ``num_candidates`` are all ids that bear the name, in any case, spacing or accents, at about
     the time of that career. ``distance`` says how far the chosen id's box-score averages lie from
     the season rows. It is near 0 for a good match, and null if the two sources have no season in
-    common.
+    common. The same name after more than ``longest_break`` seasons away is someone else.
     """
     career = Window.partitionBy("name", "career_start", "player_id")
-    in_period = (F.col("first_listed") <= F.col("career_end") + LONGEST_BREAK) & (
-        F.col("last_listed") >= F.col("career_start") - LONGEST_BREAK
+    in_period = (F.col("first_listed") <= F.col("career_end") + longest_break) & (
+        F.col("last_listed") >= F.col("career_start") - longest_break
     )
     total, common = F.sum("in_season").over(career), F.count("in_season").over(career)
     deviation = F.coalesce(F.col("in_season") - F.col("in_career"), F.lit(0.0))
-    rows = _careers(seasons)
+    rows = _careers(seasons, longest_break)
     candidates = (
         skew_join(_profiles(facts), rows, ["name"])
         .where(in_period)
@@ -57,11 +54,11 @@ def link_seasons(seasons: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def _careers(seasons: DataFrame) -> DataFrame:
+def _careers(seasons: DataFrame, longest_break: int) -> DataFrame:
     """The distinct season rows with their comparable ``name`` and the span of their career."""
     rows = seasons.select("player_name", "season", *_MEASURES).distinct()
     timeline = Window.partitionBy("name").orderBy("season")
-    resumes = F.col("season") - F.lag("season").over(timeline) <= LONGEST_BREAK + 1
+    resumes = F.col("season") - F.lag("season").over(timeline) <= longest_break + 1
     return (
         rows.withColumn("name", comparable_name("player_name"))
         .withColumn("debut", F.when(resumes, None).otherwise(F.col("season")))

@@ -16,6 +16,8 @@ def return_probabilities(snapshot: DataFrame, training_weeks: int = 3) -> DataFr
 
     The examples come from the snapshot itself: each list is wound back by whole weeks, and the week
     that followed is the outcome. Nothing later than the snapshot can therefore affect the result.
+    ``training_weeks`` bounds the labelled rows: every user gives one for each of the last so many
+    weeks. The features cover each user's whole history.
     """
     weeks_back = F.explode(F.sequence(F.lit(1), F.lit(training_weeks)))
     examples = (
