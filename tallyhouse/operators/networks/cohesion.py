@@ -7,11 +7,11 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.networks.memberships import both_ways, degrees, links, nodes
-from tallyhouse.operators.skew import ROWS_PER_TASK, task_count
+from tallyhouse.operators.networks.memberships import both_ways, degrees, grouped, links, nodes
+from tallyhouse.operators.skew import ROWS_PER_TASK, skew_join, task_count
 from tallyhouse.sources.scratch import LoopState, materialize, materialize_and_measure
 
 # Send this module's task code along with the job, so executors need not have the package installed.
@@ -21,37 +21,84 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def triangles(memberships: DataFrame) -> DataFrame:
     """Each node's ``degree``, ``triangles`` and local ``clustering`` coefficient.
 
-    Every link points to its end of higher degree. A node then has at most sqrt(2 * links)
-    successors, however many neighbours it has, and each triangle is found exactly once by
-    intersecting the successors of a link's two ends.
+    Nodes with the same groups are folded into one, weighted by their number. The triangles that
+    involve two nodes of one fold then follow from a formula, so a crowded group of nodes that
+    meet nowhere else costs next to nothing.
     """
-    one_way = materialize(links(memberships))
-    degree = materialize(degrees(one_way))
-    ends = one_way.join(degree, "node").join(
-        degree.selectExpr("node AS neighbour", "degree AS other_degree"), "neighbour"
-    )
-    directed = ends.selectExpr(
-        "if(degree < other_degree, node, neighbour) AS low",
-        "if(degree < other_degree, neighbour, node) AS high",
+    fold_of, folds = _folds(grouped(memberships))
+    one_way = materialize(links(skew_join(memberships, folds, ["node"], "left_semi")))
+    others = folds.selectExpr("node AS neighbour", "weight AS other_weight")
+    around = (
+        skew_join(both_ways(one_way), others, ["neighbour"])
+        .groupBy("node")
+        .agg(
+            F.count("*").alias("links"),
+            F.sum("other_weight").alias("outside"),
+            F.expr("sum(other_weight * (other_weight - 1) div 2)").alias("outside_twins"),
+        )
     )
-    successors = materialize(directed.groupBy("low").agg(F.collect_list("high").alias("above")))
-    closed = (
-        successors.withColumn("middle", F.explode("above"))
-        .join(successors.selectExpr("low AS middle", "above AS above_middle"), "middle")
-        .selectExpr("low", "middle", "explode(array_intersect(above, above_middle)) AS top")
+    folds = materialize(folds.join(around, "node", "left").fillna(0))
+    per_fold = folds.join(_triangles_across(one_way, folds), "node", "left").selectExpr(
+        "fold",
+        "weight - 1 + outside AS degree",
+        "(weight - 1) * (weight - 2) div 2 + (weight - 1) * outside + outside_twins"
+        " + coalesce(across, 0) AS triangles",
     )
-    corners = closed.selectExpr("explode(array(low, middle, top)) AS node")
-    counts = corners.groupBy("node").agg(F.count("*").alias("triangles"))
     possible = F.col("degree") / 2 * (F.col("degree") - 1)
     return (
         nodes(memberships)
-        .join(degree, "node", "left")
-        .join(counts, "node", "left")
+        .join(skew_join(fold_of, per_fold, ["fold"]).drop("fold"), "node", "left")
         .fillna(0, ["degree", "triangles"])
         .withColumn("clustering", F.coalesce(F.try_divide("triangles", possible), F.lit(0.0)))
     )
 
 
+def _folds(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each node's ``fold``, a 128-bit hash of its groups, and each fold's least node and weight."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in ("low", "high"))
+    fold_of = materialize(members.groupBy("node").agg(F.struct(*halves).alias("fold")))
+    folds = fold_of.groupBy("fold").agg(F.min("node").alias("node"), F.count("*").alias("weight"))
+    return fold_of, folds
+
+
+def _triangles_across(one_way: DataFrame, folds: DataFrame) -> DataFrame:
+    """For a node of each fold, the triangles ``across`` it and two other folds.
+
+    Every link points to its end with more links. A fold then has at most sqrt(2 * links)
+    successors, and the successors that a link's two ends share close its triangles. Those two ends
+    are credited with the size of that intersection, and the third corners are summed in the task.
+    """
+    far = folds.selectExpr("node AS neighbour", "struct(links, node, weight) AS far")
+    near = folds.selectExpr("node", "struct(links, node, weight) AS near")
+    ends = skew_join(skew_join(one_way, near, ["node"]), far, ["neighbour"])
+    # Few folds weigh more than 1. They are listed as text, which Spark intersects by hashing.
+    heavy = "if(high.weight > 1, concat(high.node, ':', high.weight - 1), NULL)"
+    successors = materialize(
+        ends.selectExpr("least(near, far) AS low", "greatest(near, far) AS high")
+        .groupBy("low.node", "low.weight")
+        .agg(F.collect_list("high.node").alias("above"), F.expr(f"collect_list({heavy}) AS heavy"))
+    )
+    low = successors.selectExpr("struct(*) AS low", "explode(above) AS node")
+    closed = skew_join(low, successors, ["node"]).selectExpr(
+        "low.node AS low",
+        "low.weight AS low_weight",
+        "node",
+        "weight",
+        "array_intersect(low.above, above) AS tops",
+        "aggregate(array_intersect(low.heavy, heavy), 0L,"
+        " (total, top) -> total + bigint(substring_index(top, ':', -1))) AS surplus",
+    )
+    corners = closed.withColumn("top_weight", F.size("tops") + F.col("surplus")).selectExpr(
+        "low_weight",
+        "weight",
+        "top_weight",
+        "posexplode(concat(array(low, node), tops)) AS (corner, node)",
+    )
+    credit = """CASE corner WHEN 0 THEN weight * top_weight WHEN 1 THEN low_weight * top_weight
+        ELSE low_weight * weight END"""
+    return corners.groupBy("node").agg(F.sum(F.expr(credit)).alias("across"))
+
+
 def core_numbers(
     memberships: DataFrame, locality: DataFrame | None = None, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
@@ -68,15 +115,11 @@ def core_numbers(
     does not change the result.
     """
     one_way, seen = materialize_and_measure(links(memberships), links=F.count("*"))
-    blocks = task_count(memberships.sparkSession, 2 * seen["links"], rows_per_task)
     placed, order = degrees(one_way), ["node"]
     if locality is not None:
         placed, order = placed.join(locality, "node", "left"), ["region", "node"]
-    placed = materialize(
-        placed.repartitionByRange(blocks, *order).select(
-            "node", "degree", F.spark_partition_id().alias("block")
-        )
-    )
+    ranges = task_count(memberships.sparkSession, 2 * seen["links"], rows_per_task)
+    placed = materialize(_in_blocks(placed, order, ranges, rows_per_task))
     arcs = materialize(
         both_ways(one_way)
         .join(placed.select("node", "block"), "node")
@@ -96,6 +139,16 @@ def core_numbers(
     )
 
 
+def _in_blocks(placed: DataFrame, order: list[str], ranges: int, rows_per_task: int) -> DataFrame:
+    """Each node's ``block``. A range of nodes is cut wherever its degrees fill a task."""
+    ranged = materialize(
+        placed.repartitionByRange(ranges, *order).withColumn("range", F.spark_partition_id())
+    )
+    before = F.sum("degree").over(Window.partitionBy("range").orderBy(*order)) - F.col("degree")
+    block = F.floor(before / rows_per_task) * ranges + F.col("range")
+    return ranged.select("node", "degree", block.alias("block"))
+
+
 # What a row of a block says about its node: ``value`` is the node's own estimate, a neighbour in
 # the block, or an estimate that ``weight`` of its neighbours outside the block have.
 _OWN, _INSIDE, _OUTSIDE = range(3)
@@ -114,7 +167,7 @@ def _block_rows(estimates: DataFrame, arcs: DataFrame) -> DataFrame:
 
 
 def _settle_blocks(block_rows: DataFrame) -> DataFrame:
-    schema = "block int, node long, estimate long, fell boolean"
+    schema = "block long, node long, estimate long, fell boolean"
     return block_rows.groupBy("block").applyInPandas(_settle, schema)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +15,27 @@ from tallyhouse.operators.skew import SaltedCache, skew_join
 from tallyhouse.sources.scratch import materialize_and_measure
 
 
-def communities(
-    memberships: DataFrame, seeds: DataFrame, least_gain: float = 0.002, max_sweeps: int = 20
-) -> DataFrame:
+# The customary modularity from which a grouping is taken to show real structure.
+_TELLING_MODULARITY = 0.3
+
+
+@dataclass(frozen=True)
+class _Grouping:
+    """Each node's ``community``, and the ``turn`` from 0 to 1 of those that prefer another."""
+
+    rows: DataFrame
+    modularity: Fraction
+    first_turn: float | None
+
+
+def communities(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each node's ``community_id``, which is the smallest node of its community.
 
     ``seeds`` is a first guess: nodes with the same ``region`` start together, and all others alone.
-    In each sweep every node moves to the neighbouring community that raises the weighted modularity
-    most. A sweep is kept only if the moves together raise it, and the search ends when it rises by
-    less than ``least_gain``. Communities that have fallen apart are then split, which raises it
-    again. So the result is at least as good as the guess, and each community is connected.
+    Nodes then move to neighbouring communities until no move would raise the weighted modularity.
+    If the guess is poor, a second search starts with every node alone, and the better result wins.
+    Communities that have fallen apart are then split, which raises it again. So the result is at
+    least as good as the guess, and each community is connected.
 
     Modularity is compared in exact arithmetic, so every run gives the same grouping.
     """
@@ -34,47 +47,74 @@ def communities(
     members = grouped(memberships)
     if seen["volume"]:
         with SaltedCache(members, "node") as by_node, SaltedCache(members, "group") as by_group:
-            best, quality = _assess(best, by_node, by_group, seen["volume"])
-            for _ in range(max_sweeps):
-                moved = best.withColumn("community", F.col("preferred"))
-                trial, trial_quality = _assess(moved, by_node, by_group, seen["volume"])
-                gain = trial_quality - quality
-                if gain > 0:
-                    best, quality = trial, trial_quality
-                if gain < least_gain:
-                    break
+            search = _Search(by_node, by_group, seen["volume"])
+            starts = [search.assess(best)]
+            if starts[0].modularity < _TELLING_MODULARITY:
+                starts.append(search.assess(best.withColumn("community", F.xxhash64("node"))))
+            best = max(map(search.settle, starts), key=lambda found: found.modularity).rows
     within = memberships.join(best.select("node", "community"), "node", "left").select(
         "node", F.when(F.isnotnull("group"), F.struct("group", "community")).alias("group")
     )
     return components(within).selectExpr("node", "component_id AS community_id")
 
 
-def _assess(
-    grouping: DataFrame, by_node: SaltedCache, by_group: SaltedCache, volume: int
-) -> tuple[DataFrame, Fraction]:
-    """The grouping with each node's ``preferred`` community, and the grouping's modularity."""
-    presence = (
-        by_node.join(grouping.selectExpr("node", "community AS candidate"))
-        .groupBy("group", "candidate")
-        .agg(F.count("*").alias("members"))
-    )
-    ties = by_group.join(presence).groupBy("node", "candidate").agg(F.sum("members").alias("met"))
-    volumes = grouping.groupBy(F.col("community").alias("candidate")).agg(
-        F.sum("strength").alias("volume")
-    )
-    options = skew_join(skew_join(ties, volumes, ["candidate"]), grouping, ["node"])
-
-    strength, is_own = F.col("strength"), F.col("candidate") == F.col("community")
-    tie = F.col("met") - F.when(is_own, F.col("groups")).otherwise(0)
-    others = F.col("volume") - F.when(is_own, strength).otherwise(0)
-    appeal = F.struct(tie - strength * (others / volume), is_own, "candidate")
-    assessed, seen = materialize_and_measure(
-        options.groupBy("node", "groups", "strength", "community").agg(
-            F.max(appeal)["candidate"].alias("preferred"),
-            F.max(F.when(is_own, tie)).alias("own_tie"),
-            F.max(F.when(is_own, F.col("volume"))).alias("own_volume"),
-        ),
-        inside=F.sum("own_tie"),
-        expected=F.sum(strength.cast("decimal(19)") * F.col("own_volume")),
-    )
-    return assessed, Fraction(seen["inside"], volume) - Fraction(int(seen["expected"]), volume**2)
+@dataclass(frozen=True)
+class _Search:
+    """The memberships, cached by either end, and the total strength of all nodes."""
+
+    by_node: SaltedCache
+    by_group: SaltedCache
+    volume: int
+
+    def settle(self, best: _Grouping) -> _Grouping:
+        """Move nodes until none prefers another community.
+
+        Neighbours that move at once can undo each other's gain. Such a sweep is dropped and tried
+        with half as many nodes. A single move always gains, so the search ends.
+        """
+        share, sweeps = 1.0, count(1)
+        while best.first_turn is not None:
+            moves = F.col("turn") <= max(share, best.first_turn)
+            moved = F.when(moves, F.col("preferred")).otherwise(F.col("community"))
+            trial = self.assess(best.rows.withColumn("community", moved), next(sweeps))
+            if trial.modularity > best.modularity:
+                best, share = trial, min(1.5 * share, 1.0)
+            else:
+                share /= 2
+        return best
+
+    def assess(self, grouping: DataFrame, sweep: int = 0) -> _Grouping:
+        """The grouping with each node's ``preferred`` community, and its modularity."""
+        presence = (
+            self.by_node.join(grouping.selectExpr("node", "community AS candidate"))
+            .groupBy("group", "candidate")
+            .agg(F.count("*").alias("members"))
+        )
+        met = self.by_group.join(presence).groupBy("node", "candidate")
+        ties = met.agg(F.sum("members").alias("met"))
+        volumes = grouping.groupBy(F.col("community").alias("candidate")).agg(
+            F.sum("strength").alias("volume")
+        )
+        options = skew_join(skew_join(ties, volumes, ["candidate"]), grouping, ["node"])
+
+        strength = F.col("strength").cast("decimal(18)")
+        is_own = F.col("candidate") == F.col("community")
+        tie = F.col("met") - F.when(is_own, F.col("groups")).otherwise(0)
+        others = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
+        gain = tie.cast("decimal(18)") * self.volume - strength * others
+        turn = F.shiftrightunsigned(F.xxhash64("node", F.lit(sweep)), 11) / 2**53
+        assessed, seen = materialize_and_measure(
+            options.groupBy("node", "groups", "strength", "community")
+            .agg(
+                F.max(F.struct(gain, is_own, "candidate"))["candidate"].alias("preferred"),
+                F.max(F.when(is_own, tie)).alias("own_tie"),
+                F.max(F.when(is_own, F.col("volume"))).alias("own_volume"),
+            )
+            .withColumn("turn", F.when(F.col("preferred") != F.col("community"), turn)),
+            inside=F.sum("own_tie"),
+            expected=F.sum(strength * F.col("own_volume")),
+            first_turn=F.min("turn"),
+        )
+        by_chance = Fraction(int(seen["expected"]), self.volume**2)
+        modularity = Fraction(seen["inside"], self.volume) - by_chance
+        return _Grouping(assessed, modularity, seen["first_turn"])

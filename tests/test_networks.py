@@ -128,6 +128,41 @@ def test_core_numbers_do_not_depend_on_the_blocks(memberships, shapes, rows_per_
     assert rows_of(found) == peeled_cores(weights_of(shapes))
 
 
+def test_a_dense_group_among_sparse_ones_is_cut_into_small_blocks(spark, monkeypatch):
+    members = [(node, -1 if node < 60 else node // 2) for node in range(3_000)]
+    sizes, settle = [], cohesion._settle_blocks
+
+    def noting_sizes(rows):
+        sizes.extend(size for _, size in rows.groupBy("block").count().collect())
+        return settle(rows)
+
+    monkeypatch.setattr(cohesion, "_settle_blocks", noting_sizes)
+    found = cohesion.core_numbers(frame(spark, "node bigint, group int", *members), None, 400)
+    assert rows_of(found) == peeled_cores(weights_of(members))
+    assert max(sizes) <= 2 * 400
+
+
+def test_triangles_of_folded_nodes_equal_brute_force(spark, shapes):
+    chance = random.Random(2)
+    careers = [chance.sample(range(900, 912), 2) for _ in range(25)]
+    twins = [(node, group) for node in range(600, 660) for group in chance.choice(careers)]
+    weights = weights_of([*shapes, *twins])
+    expected = sorted(
+        (node, len(others), sum(b in weights[a] for a, b in itertools.combinations(others, 2)))
+        for node, others in weights.items()
+    )
+    found = cohesion.triangles(frame(spark, "node bigint, group int", *shapes, *twins))
+    assert rows_of(found, "node", "degree", "triangles") == expected
+
+
+def test_the_triangles_of_a_crowded_group_are_not_listed(spark):
+    members = [*((node, 0) for node in range(20_000)), (0, 1), (1, 1), (-1, 1)]
+    found = cohesion.triangles(frame(spark, "node bigint, group int", *members))
+    among_all = 19_999 * 19_998 // 2
+    counts = rows_of(found.groupBy("triangles").count())
+    assert counts == [(1, 1), (among_all, 19_998), (among_all + 1, 2)]
+
+
 def test_pagerank_of_all_shapes(memberships, shapes):
     expected = exact_pagerank(weights_of(shapes))
     assert dict(rows_of(centrality.pagerank(memberships))) == pytest.approx(expected, rel=0.001)
@@ -150,6 +185,27 @@ def test_a_misplaced_node_moves_to_its_community(spark):
     assert [label for _, label in rows_of(found)] == [0] * 5 + [5] * 5 + [20, 20, 30]
 
 
+def test_planted_communities_are_found_from_a_poor_guess(spark):
+    chance = random.Random(3)
+    groups = [chance.sample(range(start, start + 8), 5) for start in (0, 8, 16, 24) * 12]
+    groups += [(7, 8), (15, 16), (23, 24)]
+    members = [(node, number) for number, group in enumerate(groups) for node in group]
+    found = communities.communities(
+        frame(spark, "node bigint, group int", *members),
+        frame(spark, "node bigint, region int", *((node, node % 2) for node in range(32))),
+    )
+    assert rows_of(found) == [(node, node // 8 * 8) for node in range(32)]
+
+
+def test_a_team_that_is_not_in_the_header_has_no_opponent(spark):
+    listed = [(1, 1, 20), (2, 1, 99), (3, 1, None)]
+    lines = frame(spark, "player_id long, game_id long, team_id long", *listed)
+    header = "game_id long, season int, home_team_id long, visitor_team_id long"
+    games = frame(spark, header, (1, 2022, 10, 20))
+    teams = rows_of(graph.team_seasons(lines, games), "node", "group.team")
+    assert [row for row in teams if row[1]] == [(1, 10), (1, 20), (2, 99)]
+
+
 def test_the_solver_reports_running_out_of_iterations(spark):
     system = frame(spark, "node int, diagonal int, target int", (1, 2, 1))
     with pytest.raises(NotConverged):
