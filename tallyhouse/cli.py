@@ -15,10 +15,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import queries
-from tallyhouse.errors import WarehouseError
-from tallyhouse.jobs import activity, build, dimensions, facts, graph, metrics, players
+from tallyhouse.errors import MissingState, WarehouseError
+from tallyhouse.jobs import activity, build, dimensions, facts, graph, metrics, players, reports
+from tallyhouse.jobs.advance import advance
+from tallyhouse.plans.players import FIRST_SEASON
+from tallyhouse.queries.activity import REPORT_DAY
+from tallyhouse.queries.players import REPORT_SEASON
 from tallyhouse.session import cluster_session, local_session
 from tallyhouse.sources.inputs import (
+    ALL_INPUTS,
+    BYTES_PER_BATCH,
     GAME_DETAILS,
     GAMES,
     METRIC_UPDATES,
@@ -36,6 +42,7 @@ from tallyhouse.streaming import requests as request_streams
 Query = Callable[[SparkSession, str], DataFrame]
 
 _OPTION_TYPES = {"season": int, "late_season": int, "day": date.fromisoformat, "batch": str}
+_REPORT_DEFAULTS = {"season": REPORT_SEASON, "day": REPORT_DAY}
 
 
 @dataclass(frozen=True)
@@ -112,6 +119,12 @@ def parser() -> argparse.ArgumentParser:
 
     whole = commands.add_parser("build", help="build all seven tables, resuming after a stop")
     _add_options(whole, "input", "warehouse", "season", "day").set_defaults(command=_build)
+    _add_first_season(whole)
+    onward = commands.add_parser("advance", help=_summary(advance))
+    _add_options(onward, "input", "warehouse", "season", "day").set_defaults(command=_advance)
+    publish = commands.add_parser("reports", help=_summary(_publish_reports))
+    _add_options(publish, "input", "warehouse", "output", "season", "day")
+    publish.set_defaults(command=_publish_reports)
 
     for name, jobs, command in (("load", LOADS, _load), ("stream", STREAMS, _stream)):
         family = commands.add_parser(name, help=_summary(command))
@@ -120,21 +133,36 @@ def parser() -> argparse.ArgumentParser:
             folders = ["input", "warehouse"] if job.inputs else ["warehouse"]
             choice = choices.add_parser(job_name, help=_summary(job.function))
             _add_options(choice, *folders, *job.options).set_defaults(command=command, job=job)
+            if "first_season" in inspect.signature(job.function).parameters:
+                _add_first_season(choice)
             if command is _load:
                 choice.add_argument("--buckets", type=int, help="bucket each snapshot")
             else:
                 choice.add_argument("--every", help='keep running at this interval, as "1 minute"')
-                choice.add_argument("--max-files", type=int, help="most files to read per batch")
+                choice.add_argument("--batch-bytes", type=int, default=BYTES_PER_BATCH)
 
     query = commands.add_parser("query", help=_summary(_query))
     names = query.add_subparsers(required=True, metavar="NAME")
     for name, function in catalogue().items():
-        choice = _add_options(names.add_parser(name, help=_summary(function)), "input")
+        choice = names.add_parser(name, help=_summary(function))
+        is_report = name in reports.REPORTS
+        if is_report and reports.REPORTS[name] != "teams":
+            source = choice.add_mutually_exclusive_group(required=True)
+            source.add_argument("--input")
+        else:
+            source = _add_options(choice, "input")
+        if is_report:
+            source.add_argument("--warehouse", help="read its stored tables")
+        if (option := reports.REPORTS.get(name)) in _REPORT_DEFAULTS:
+            kind, default = _OPTION_TYPES[option], _REPORT_DEFAULTS[option]
+            choice.add_argument(f"--{option}", type=kind, default=default)
         choice.add_argument("--output", help="new folder for the result, as Parquet")
-        choice.set_defaults(command=_query, query=function)
+        choice.set_defaults(command=_query, query=function, warehouse=None)
 
     table = _add_options(commands.add_parser("table", help=_summary(_table)), "warehouse")
     table.add_argument("name")
+    table.add_argument("--partition", help="read only this snapshot or other partition")
+    table.add_argument("--key", help="within the partition, read only this player or user")
     instead = table.add_mutually_exclusive_group()
     instead.add_argument("--output", help="new folder for the rows, as Parquet")
     instead.add_argument("--compact", action="store_true", help="merge the files of many appends")
@@ -150,12 +178,46 @@ def _add_options(command: argparse.ArgumentParser, *names: str) -> argparse.Argu
     return command
 
 
+def _add_first_season(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--first-season", type=int, default=FIRST_SEASON, help="start of careers")
+
+
+def _given(options: argparse.Namespace, *names: str) -> dict[str, Any]:
+    return {name: getattr(options, name) for name in names if name in options}
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
-    build.build(spark, options.input, options.warehouse, options.season, options.day).show()
+    period = _given(options, "season", "day", "first_season")
+    build.build(spark, options.input, options.warehouse, **period).show()
+
+
+def _advance(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.warehouse)
+    advance(warehouse, build.Delivery.read(spark, options.input), options.season, options.day)
+    build.control_totals(warehouse, options.season, options.day).show()
+
+
+def _publish_reports(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the standard reports from stored tables. Of the input, only the teams are read."""
+    _stored_reports(spark, options).publish(Warehouse(spark, options.output))
+
+
+def _stored_reports(spark: SparkSession, options: argparse.Namespace) -> reports.StoredReports:
+    needs = _given(options, "season", "day")
+    if options.input:
+        TEAMS.check(spark, options.input)
+        needs["teams"] = TEAMS.read(spark, options.input)
+    return reports.StoredReports(Warehouse(spark, options.warehouse), **needs)
+
+
+def _check_present(spark: SparkSession, sources: Sequence[Input], folder: str) -> None:
+    for source in sources:
+        if source.has_files(spark, folder):
+            source.check(spark, folder)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -168,7 +230,9 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one streaming job over the files that have arrived since it last ran."""
-    streams = [each.stream(spark, options.input, options.max_files) for each in options.job.inputs]
+    sources = options.job.inputs
+    _check_present(spark, sources, options.input)
+    streams = [source.stream(spark, options.input, options.batch_bytes) for source in sources]
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = _call(Warehouse(spark, options.warehouse), streams, options)
     writer.trigger(**trigger).start().awaitTermination()
@@ -176,12 +240,17 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _call(warehouse: Warehouse, inputs: list[DataFrame], options: argparse.Namespace) -> Any:
     values = [getattr(options, name) for name in options.job.options]
-    return options.job.function(warehouse, *inputs, *values)
+    return options.job.function(warehouse, *inputs, *values, **_given(options, "first_season"))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query, and show or save its result."""
-    _deliver(options.query(spark, options.input), options.output)
+    if options.warehouse:
+        rows = _stored_reports(spark, options).compute(options.query.__name__)
+    else:
+        _check_present(spark, ALL_INPUTS, options.input)
+        rows = options.query(spark, options.input, **_given(options, "season", "day"))
+    _deliver(rows, options.output)
 
 
 def _table(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -191,8 +260,15 @@ def _table(spark: SparkSession, options: argparse.Namespace) -> None:
         table.compact()
     elif options.unused:
         print(*table.unused_folders(), sep="\n")
-    else:
+    elif options.partition is None and options.key is None:
         _deliver(table.read(), options.output)
+    else:
+        known = {str(each): each for each in table.partitions()}
+        if str(options.partition) not in known:
+            raise MissingState(f"name one of the partitions of {options.name}: {', '.join(known)}")
+        chosen, key = known[str(options.partition)], options.key
+        rows = table.snapshot(chosen) if key is None else reports.entity(table, chosen, key)
+        _deliver(rows, options.output)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

@@ -26,13 +26,13 @@ def sorted_union(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 
 def set_slot(array: ColumnOrName, slot: int, value: Column) -> Column:
-    """A float array with ``value`` in ``slot``. Missing earlier slots become 0; later ones stay."""
+    """The array with ``value`` in ``slot``. Missing earlier slots become 0; later ones stay."""
     array = or_empty(array)
     length = F.size(array)
     return F.concat(
         F.slice(array, 1, slot - 1),
-        F.array_repeat(F.lit(0).cast("float"), slot - 1 - length),
-        F.array(value.cast("float")),
+        F.array_repeat(F.lit(0.0), slot - 1 - length),
+        F.array(value.cast("double")),
         F.slice(array, slot + 1, length),
     )
 

@@ -75,8 +75,8 @@ def duration_minutes(
     return df.withColumn(name, clock_minutes(text, strict))
 
 
-def fact_columns(df: DataFrame, layout: FactLayout) -> DataFrame:
-    """Derive the layout's columns, and keep them as ``dim_<name>`` and ``m_<name>``."""
+def fact_columns(df: DataFrame, layout: FactLayout, also: Sequence[str] = ()) -> DataFrame:
+    """The layout's columns as ``dim_<name>`` and ``m_<name>``, and ``also`` some as they are."""
     for text, markers in layout.markers.items():
         df = marker_flags(df, text, markers)
     for name, text in layout.durations.items():
@@ -84,6 +84,7 @@ def fact_columns(df: DataFrame, layout: FactLayout) -> DataFrame:
     return df.selectExpr(
         *(f"{layout.derived.get(name, name)} AS dim_{name}" for name in layout.dims),
         *(f"{layout.derived.get(name, name)} AS m_{name}" for name in layout.measures),
+        *also,
     )
 
 

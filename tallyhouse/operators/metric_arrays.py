@@ -1,7 +1,7 @@
 """Monthly metric arrays: a month of daily values in one row per user and metric.
 
 The key is ``user_id``, ``month_start`` and ``metric_name``. Slot d of ``metric_array`` belongs to
-the month's d-th day. Slots are floats, which hold whole numbers exactly up to 16,777,216.
+the month's d-th day. New slots are doubles, so that counts stay exact until they are stored.
 """
 
 from __future__ import annotations
@@ -43,22 +43,27 @@ def metric_array_step(
     goes into the day's own slot, so days can be repeated or loaded out of order. Without ``pad``
     it is appended instead, which starts a user's array on the day of their first event.
     """
-    month = day.replace(day=1)
-    concerned = (F.col("month_start") == month) & (F.col("metric_name") == metric)
+    concerned = (F.col("month_start") == day.replace(day=1)) & (F.col("metric_name") == metric)
+    stepped = step_month(arrays.where(concerned), daily, metric, value, day, pad)
+    return stepped.unionByName(arrays.where(~concerned))
+
+
+def step_month(
+    arrays: DataFrame, daily: DataFrame, metric: str, value: str, day: date, pad: bool = True
+) -> DataFrame:
+    """:func:`metric_array_step` for arrays that all belong to the day's month and the metric."""
     today = daily.where(F.col("date_current") == day).select("user_id", value)
-    amount = F.coalesce(value, F.lit(0)).cast("float")
+    amount = F.coalesce(value, F.lit(0.0))
     if pad:
         array = set_slot("metric_array", day.day, amount)
     else:
         array = F.concat(or_empty("metric_array"), F.array(amount))
-    joined = arrays.where(concerned).join(today, "user_id", "full")
-    stepped = joined.select(
+    return arrays.join(today, "user_id", "full").select(
         "user_id",
-        F.lit(month).alias("month_start"),
+        F.lit(day.replace(day=1)).alias("month_start"),
         F.lit(metric).alias("metric_name"),
         array.alias("metric_array"),
     )
-    return stepped.unionByName(arrays.where(~concerned))
 
 
 def pack(daily: DataFrame, metrics: Mapping[str, str], through: Column | None = None) -> DataFrame:
@@ -79,8 +84,7 @@ def pack(daily: DataFrame, metrics: Mapping[str, str], through: Column | None =
 
     def row(name: str, value: str) -> Column:
         array = F.transform(
-            "_slots",
-            lambda slot: F.coalesce(F.try_element_at("_days", slot)[value], F.lit(0)).cast("float"),
+            "_slots", lambda slot: F.coalesce(F.try_element_at("_days", slot)[value], F.lit(0.0))
         )
         return F.struct(F.lit(name).alias("metric_name"), array.alias("metric_array"))
 
@@ -98,6 +102,14 @@ def add_arrays(arrays: DataFrame, increments: DataFrame) -> DataFrame:
     return joined.select(*METRIC_KEY, summed.alias("metric_array"))
 
 
+def fill_through(arrays: DataFrame, day: date) -> DataFrame:
+    """The arrays, lengthened with zeros to the end of their month or to ``day``."""
+    slots = F.datediff(F.least(F.last_day("month_start"), F.lit(day)), "month_start") + 1
+    array = or_empty("metric_array")
+    zeros = F.array_repeat(F.lit(0.0), slots - F.size(array))
+    return arrays.withColumn("metric_array", F.concat(array, zeros))
+
+
 def _slots_in_month() -> Column:
     days_left = F.datediff(F.last_day("month_start"), "month_start") + 1
     return F.slice("metric_array", 1, days_left)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import all_present, any_of
 from tallyhouse.functions.text import is_clock
 from tallyhouse.operators import facts, scd
+from tallyhouse.operators.skew import skew_join
 from tallyhouse.plans import players
 from tallyhouse.plans.box_scores import best_line_first
-from tallyhouse.sources.inputs import BOX_SCORE_MEASURES, GAME_DETAILS
+from tallyhouse.sources.inputs import BOX_SCORE_MEASURES, GAME_DETAILS, GAMES
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import TableSpec
 
@@ -22,6 +23,12 @@ ABSENCE_MARKERS = {"did_not_play": "DNP", "did_not_dress": "DND", "not_with_team
 HEADER_COLUMNS = ("game_id", "game_date_est", "season", "home_team_id")
 SOURCE_KEY = ("game_date_est", "team_id", "player_id")
 
+# The columns by which lines compete and that a fact would otherwise lose.
+_SOURCE_COLUMNS = {
+    name: GAME_DETAILS.columns[name]
+    for name in ("game_id", "team_abbreviation", "comment_text", "minutes_text")
+}
+
 FACTS = TableSpec(
     "fact_game_details",
     {
@@ -38,8 +45,12 @@ FACTS = TableSpec(
     },
     key=("dim_game_date", "dim_team_id", "dim_player_id"),
     partition_by="dim_season",
+    revised_by=("dim_game_date", "dim_team_id", "dim_player_id"),
+    internal=_SOURCE_COLUMNS,
 )
 
+GAME_HEADERS = TableSpec("game_headers", {name: GAMES.columns[name] for name in HEADER_COLUMNS})
+
 FACT_QUARANTINE = TableSpec(
     "fact_game_details_quarantine",
     {**GAME_DETAILS.columns, "reason": "string", "season": "int"},
@@ -93,46 +104,58 @@ def games_sharing_dates(games: DataFrame, others: DataFrame) -> DataFrame:
     return games.join(dates, F.col("game_date_est").eqNullSafe(F.col("shared_date")), "left_semi")
 
 
-def rejected_lines(details: DataFrame, games: DataFrame) -> DataFrame:
-    """The lines that no fact stands for, with their ``season`` and the ``reason``.
+def dated_lines(details: DataFrame, games: DataFrame) -> DataFrame:
+    """Every line with the columns of its header, and whether it ``has_header``."""
+    headers = games.select(*HEADER_COLUMNS, F.lit(True).alias("has_header"))
+    return skew_join(details, headers, ["game_id"], "left").fillna(False, "has_header")
+
+
+def winning_lines(lines: DataFrame) -> DataFrame:
+    """The best of the :func:`dated_lines` of each date, team and player."""
+    return facts.dedupe(lines.where(all_present(SOURCE_KEY)), SOURCE_KEY, best_line_first())
+
+
+def as_facts(winners: DataFrame) -> DataFrame:
+    """The rows that the fact table stores for these lines, internal columns included."""
+    return facts.fact_columns(winners, LAYOUT, also=list(_SOURCE_COLUMNS))
+
+
+def as_lines(stored: DataFrame) -> DataFrame:
+    """The dated line behind each stored fact, without its home team."""
+    renamed = {name: name.partition("_")[2] for name in FACTS.columns}
+    lines = stored.withColumnsRenamed(renamed | {"dim_game_date": "game_date_est"})
+    return lines.select(*GAME_DETAILS.columns, "game_date_est", "season")
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The :func:`dated_lines` that no fact stands for, with their ``season`` and the ``reason``.
 
     It is ``no_header``, ``null_key``, or ``other_game`` if the player has a better line for the
     same team in another game on that date. Further versions of a winning line are not rejects.
     """
-    team_day = ["game_date_est", "team_id"]
-    headers = games.select(*HEADER_COLUMNS, F.lit(True).alias("has_header"))
-    # Only a team that plays twice on a date can contest a key, so only its lines need ranking.
-    busy_days = materialize(
-        details.select("game_id", "team_id")
-        .distinct()
-        .join(headers, "game_id")
-        .groupBy(*team_day)
-        .agg((F.count("*") > 1).alias("is_busy"))
-        .where("is_busy")
-    )
     has_key = all_present(SOURCE_KEY)
-    lines = details.join(headers, "game_id", "left").join(busy_days, team_day, "left")
-    suspects = materialize(lines.where(~has_key | F.col("is_busy")))
-    rivals = suspects.where(has_key)
-    winners = facts.dedupe(rivals, SOURCE_KEY, best_line_first(["game_id"]))
-    losers = rivals.join(winners, [*SOURCE_KEY, "game_id"], "left_anti")
+    # Between games, points and the game's id decide. Few keys have lines of several games.
+    contested = materialize(
+        lines.where(has_key)
+        .groupBy(*SOURCE_KEY, "game_id")
+        .agg(F.max("pts").alias("pts"))
+        .groupBy(*SOURCE_KEY)
+        .agg(F.max(F.struct("pts", "game_id")).alias("best"), F.count("*").alias("games"))
+        .where("games > 1")
+    )
     reason = (
-        F.when(F.isnull("has_header"), "no_header")
+        F.when(~F.col("has_header"), "no_header")
         .when(~has_key, "null_key")
-        .otherwise("other_game")
+        .when(F.col("game_id") != F.col("best.game_id"), "other_game")
     )
-    rejects = suspects.where(~has_key).unionByName(losers).withColumn("reason", reason)
-    return rejects.selectExpr(*FACT_QUARANTINE.columns)
+    judged = skew_join(lines, contested, SOURCE_KEY, "left").withColumn("reason", reason)
+    return judged.where(F.isnotnull("reason")).selectExpr(*FACT_QUARANTINE.columns)
 
 
-def unparsed_minutes(details: DataFrame, games: DataFrame) -> DataFrame:
+def unparsed_minutes(lines: DataFrame) -> DataFrame:
     """The ``minutes_text`` values that are no duration, with their number of lines per season."""
-    return (
-        details.where(~is_clock("minutes_text"))
-        .join(games.select("game_id", "season"), "game_id", "left")
-        .groupBy("minutes_text", "season")
-        .agg(F.count("*").alias("num_lines"))
-    )
+    malformed = lines.where(~is_clock("minutes_text"))
+    return malformed.groupBy("minutes_text", "season").agg(F.count("*").alias("num_lines"))
 
 
 def season_summary(stored: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyhouse.functions.columns import any_of, ddl, greatest_first
 from tallyhouse.functions.json_text import is_well_formed_json
 from tallyhouse.functions.numbers import sum_of_known
 from tallyhouse.operators import graph
-from tallyhouse.operators.constraints import is_unlisted, screen
+from tallyhouse.operators.constraints import is_unlisted, matching, screen
 from tallyhouse.operators.facts import dedupe
 from tallyhouse.operators.graph import EDGE_KEY, VERTEX_KEY, Endpoint
 from tallyhouse.plans import box_scores
@@ -52,6 +52,7 @@ VERTICES = TableSpec(
     key=VERTEX_KEY,
     labels={"type": VERTEX_TYPES},
     partition_by="type",
+    revised_by=VERTEX_KEY,
 )
 
 EDGES = TableSpec(
@@ -60,6 +61,7 @@ EDGES = TableSpec(
     key=EDGE_KEY,
     labels={"subject_type": VERTEX_TYPES, "object_type": VERTEX_TYPES, "edge_type": EDGE_TYPES},
     partition_by="edge_type",
+    revised_by=EDGE_KEY,
 )
 
 PAIR_EDGE_CHANGES = TableSpec(
@@ -122,10 +124,21 @@ def player_vertices(details: DataFrame) -> DataFrame:
     return graph.vertices_from_aggregate(details, _PLAYER, aggregates)
 
 
-def updated_player_vertices(stored: DataFrame, details: DataFrame) -> DataFrame:
-    """The vertices of the players in ``details``, with their ``stored`` totals added in."""
-    new = graph.with_properties(player_vertices(details), PLAYER_PROPERTIES).alias("new")
-    old = graph.with_properties(stored, PLAYER_PROPERTIES).alias("old")
+def updated_team_vertices(stored: DataFrame, teams: DataFrame) -> DataFrame:
+    """The vertices of these teams, whose ``stored`` properties compete as one more row."""
+    known = graph.with_properties(stored, TEAM_PROPERTIES).select(
+        F.col("identifier").cast("bigint").alias("team_id"), *TEAM_PROPERTIES
+    )
+    new = teams.withColumnRenamed("yearfounded", "year_found")
+    return team_vertices(new.unionByName(matching(known, teams, ["team_id"])))
+
+
+def updated_player_vertices(stored: DataFrame, additions: DataFrame) -> DataFrame:
+    """The :func:`player_vertices` of further lines, with their ``stored`` totals added in."""
+    new, old = (
+        graph.with_properties(rows, PLAYER_PROPERTIES).alias(name)
+        for name, rows in {"new": additions, "old": matching(stored, additions, VERTEX_KEY)}.items()
+    )
     combiners = {
         "player_name": F.greatest,
         "number_of_games": sum_of_known,
@@ -248,7 +261,8 @@ def team_seasons(
     first, last = games.agg(F.min("season"), F.max("season")).first()
     seasons_ago = float(last or 0) - F.coalesce("season", F.lit(first or 0))
     freshness = F.greatest(F.pow(F.lit(decay), seasons_ago), F.lit(_LEAST_FRESHNESS))
-    opponent = "CASE team_id WHEN home_team_id THEN visitor_team_id ELSE home_team_id END"
+    opponent = """CASE team_id
+        WHEN home_team_id THEN visitor_team_id WHEN visitor_team_id THEN home_team_id END"""
     sides = appearances.join(games, "game_id", "left").select(
         F.col("player_id").alias("node"),
         "season",

@@ -11,7 +11,7 @@ from tallyhouse.operators import cumulative, scd
 from tallyhouse.sources.inputs import PLAYER_ATTRIBUTES
 from tallyhouse.sources.tables import TableSpec
 
-# The seasons that the histories cover, unless a job is given another last one.
+# The seasons that the histories cover, unless a job is given others.
 FIRST_SEASON = 1996
 LATEST_SEASON = 2022
 
@@ -74,6 +74,7 @@ PLAYERS_SCD = TableSpec(
     key=("player_name", "start_season", "current_season"),
     labels={"scoring_class": SCORING_CLASSES},
     partition_by="current_season",
+    revised_by=("player_name", "current_season"),
 )
 
 PLAYER_ATTRIBUTES_SCD = TableSpec(
@@ -92,9 +93,9 @@ def with_status(careers: DataFrame) -> DataFrame:
     return cumulative.recency(classified, CAREERS, name="year_since_last_season")
 
 
-def snapshot(seasons: DataFrame, season: int) -> DataFrame:
+def snapshot(seasons: DataFrame, season: int, first: int = FIRST_SEASON) -> DataFrame:
     """The ``players`` rows of one season, as loading every season up to it would leave them."""
-    return with_status(cumulative.cumulate_through(seasons, CAREERS, FIRST_SEASON, season))
+    return with_status(cumulative.cumulate_through(seasons, CAREERS, first, season))
 
 
 def next_snapshot(previous: DataFrame, seasons: DataFrame, season: int) -> DataFrame:
@@ -102,25 +103,25 @@ def next_snapshot(previous: DataFrame, seasons: DataFrame, season: int) -> DataF
     return with_status(cumulative.cumulate_step(previous, seasons, CAREERS, season))
 
 
-def all_snapshots(seasons: DataFrame, through: int) -> DataFrame:
+def all_snapshots(seasons: DataFrame, through: int, first: int = FIRST_SEASON) -> DataFrame:
     """The ``players`` rows of every season up to ``through``."""
-    return with_status(cumulative.cumulate_backfill(seasons, CAREERS, FIRST_SEASON, through))
+    return with_status(cumulative.cumulate_backfill(seasons, CAREERS, first, through))
 
 
-def states(seasons: DataFrame, through: int) -> DataFrame:
+def states(seasons: DataFrame, through: int, first: int = FIRST_SEASON) -> DataFrame:
     """The snapshots of every season, narrowed to each player's scoring class and activity."""
-    snapshots = cumulative.cumulate_backfill(seasons, STATISTICS, FIRST_SEASON, through)
+    snapshots = cumulative.cumulate_backfill(seasons, STATISTICS, first, through)
     return with_status(snapshots).select(*STATES.keys, STATES.period, *STATES.tracked)
 
 
-def state_intervals(seasons: DataFrame, as_of: int) -> DataFrame:
+def state_intervals(seasons: DataFrame, as_of: int, first: int = FIRST_SEASON) -> DataFrame:
     """The ``players_scd`` rows as of a season."""
-    return scd.scd2_backfill(states(seasons, as_of), STATES, as_of)
+    return scd.scd2_backfill(states(seasons, as_of, first), STATES, as_of)
 
 
-def attribute_rows(seasons: DataFrame) -> DataFrame:
+def attribute_rows(seasons: DataFrame, first: int = FIRST_SEASON) -> DataFrame:
     """Each player's tracked attributes in every season that they played, without copies."""
-    in_range = seasons.where(F.col("season") >= FIRST_SEASON)
+    in_range = seasons.where(F.col("season") >= first)
     return in_range.select(*ATTRIBUTES.keys, ATTRIBUTES.period, *ATTRIBUTES.tracked).distinct()
 
 

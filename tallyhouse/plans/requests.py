@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import times
 from tallyhouse.operators import activity, metric_arrays
 from tallyhouse.sources.inputs import STORED_METRICS, WEB_EVENTS
-from tallyhouse.sources.tables import TableSpec
+from tallyhouse.sources.tables import Table, TableSpec
 
 SITE_HITS = "site_hits"
 DISTINCT_URLS = "distinct_urls"
 
+# Each month has a partition for either metric of the request log, and one for all others.
+METRIC_FAMILIES = (SITE_HITS, DISTINCT_URLS, "other")
+
 # The trailing windows of the active-user reports, in days.
 WINDOWS = {"daily": 1, "weekly": 7, "monthly": 31}
 
@@ -26,12 +30,17 @@ USERS_CUMULATED = TableSpec(
     bucket_by="user_id",
 )
 
+# A float rounds counts above 16,777,216. Where it has, ``exact_array`` holds the true slots.
 ARRAY_METRICS = TableSpec(
     "array_metrics",
     STORED_METRICS.columns,
     key=metric_arrays.METRIC_KEY,
-    partition_by="month_start",
+    partition_by="month_and_family",
+    partition_sql="concat(month_start, '_', "
+    f"if(metric_name IN ('{SITE_HITS}', '{DISTINCT_URLS}'), metric_name, 'other'))",
     bucket_by="user_id",
+    revised_by=metric_arrays.METRIC_KEY,
+    internal={"exact_array": "array<double>"},
 )
 
 METRIC_RESTATEMENTS = TableSpec(
@@ -59,9 +68,29 @@ DAILY_USER_SKETCHES = TableSpec(
 
 
 def quarantine_of(table: TableSpec) -> TableSpec:
-    """Where the loads of ``table`` set aside requests, by the day of the load."""
-    columns = {**WEB_EVENTS.columns, "reason": "string", "load_day": "date"}
-    return TableSpec(f"{table.name}_quarantine", columns, partition_by="load_day")
+    """Where the loads of ``table`` set aside requests, by the month in which they were received."""
+    columns = {**WEB_EVENTS.columns, "reason": "string", "received_month": "date"}
+    return TableSpec(f"{table.name}_quarantine", columns, partition_by="received_month")
+
+
+def metric_partitions(months: Iterable[date], families: Iterable[str] = (SITE_HITS,)) -> list[str]:
+    """The partitions of ``array_metrics`` that hold these months of some ``METRIC_FAMILIES``."""
+    return [f"{month}_{family}" for month in months for family in families]
+
+
+def exact_hit_arrays(table: Table, months: Iterable[date]) -> DataFrame:
+    """The stored ``site_hits`` arrays of some months, without any rounding."""
+    stored = table.read(metric_partitions(months), internal=True)
+    exact = F.coalesce("exact_array", "metric_array").alias("metric_array")
+    return stored.select(*metric_arrays.METRIC_KEY, exact)
+
+
+def as_stored(arrays: DataFrame) -> DataFrame:
+    """Exact arrays as rows of ``array_metrics``."""
+    exact, rounded = F.col("metric_array"), F.col("metric_array").cast("array<float>")
+    return arrays.withColumns(
+        {"metric_array": rounded, "exact_array": F.when(exact != rounded, exact)}
+    )
 
 
 def received_day() -> Column:
@@ -117,16 +146,20 @@ def daily_hits(user_hits: DataFrame) -> DataFrame:
     return metric_arrays.daily_counts(user_hits, "user_id", "day")
 
 
-def daily_hits_and_urls(user_hits: DataFrame) -> DataFrame:
-    """:func:`daily_hits` with ``num_urls``. Spark spreads a crawler's rows by url to count them."""
+def daily_totals(user_hits: DataFrame, with_urls: bool = False) -> DataFrame:
+    """:func:`daily_hits` with when the last of them was received, and if wanted ``num_urls``.
+
+    Spark spreads a crawler's rows by url to count those.
+    """
+    urls = [F.count_distinct("url").alias("num_urls")] if with_urls else []
     return user_hits.groupBy("user_id", F.col("day").alias("date_current")).agg(
-        F.count("*").alias("num_hits"), F.count_distinct("url").alias("num_urls")
+        F.count("*").alias("num_hits"), F.max("received_at").alias("received_at"), *urls
     )
 
 
-def hit_arrays(daily: DataFrame) -> DataFrame:
-    """``site_hits`` arrays of :func:`daily_hits`, each ending on its user's last day."""
-    return metric_arrays.pack(daily, {SITE_HITS: "num_hits"})
+def hit_arrays(daily: DataFrame, through: date | None = None) -> DataFrame:
+    """``site_hits`` arrays of :func:`daily_hits`, up to a day or else to each user's last."""
+    return metric_arrays.pack(daily, {SITE_HITS: "num_hits"}, through and F.lit(through))
 
 
 def restatements(arrays: DataFrame, late: DataFrame) -> DataFrame:

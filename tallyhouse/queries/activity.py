@@ -7,11 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.bits import mask_digits
 from tallyhouse.functions.times import ONE_DAY, days_between
 from tallyhouse.jobs import activity as jobs
 from tallyhouse.operators import activity, engagement, sketches
-from tallyhouse.plans import requests
+from tallyhouse.plans import reports, requests
 from tallyhouse.plans.requests import DAILY_USER_SKETCHES, USERS_CUMULATED, WINDOWS
 from tallyhouse.sources.inputs import WEB_EVENTS
 from tallyhouse.sources.tables import Warehouse
@@ -59,15 +58,7 @@ def _datelists(spark: SparkSession, folder: str, day: date | None = None) -> Dat
 
 def user_activity_bitmask(spark: SparkSession, folder: str, day: date = REPORT_DAY) -> DataFrame:
     """Each user's month so far in 32 bits, with and without its last day."""
-    masks = activity.activity_bitmask(_datelists(spark, folder, day), day.day)
-    masks = activity.activity_bitmask(masks, day.day, include_as_of=False, name="prior_days_mask")
-    return masks.select(
-        "user_id",
-        "activity_mask",
-        mask_digits("activity_mask").alias("activity_bits"),
-        "prior_days_mask",
-        (F.col("activity_mask") > 0).alias("is_monthly_active"),
-    )
+    return reports.user_activity_bitmask(_datelists(spark, folder, day), day)
 
 
 def user_activity_flags(spark: SparkSession, folder: str, day: date = REPORT_DAY) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyhouse.operators import constraints, cumulative, facts, sketches
 from tallyhouse.operators.graph import dangling
 from tallyhouse.plans import box_scores, graph
 from tallyhouse.plans.box_scores import LINE_KEY, best_line_first
-from tallyhouse.plans.facts import FACTS, HEADER_COLUMNS, SOURCE_KEY, rejected_lines
+from tallyhouse.plans.facts import FACTS, HEADER_COLUMNS, SOURCE_KEY, dated_lines, rejected_lines
 from tallyhouse.plans.requests import ARRAY_METRICS
 from tallyhouse.sources import inputs
 from tallyhouse.sources.inputs import GAME_DETAILS, GAMES, STAGED_EDGES
@@ -56,7 +56,7 @@ def dated_game_details(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_game_details(spark: SparkSession, folder: str) -> DataFrame:
     """The raw lines that the fact load would quarantine, each with its reason."""
-    return rejected_lines(GAME_DETAILS.read(spark, folder), GAMES.read(spark, folder))
+    return rejected_lines(dated_lines(GAME_DETAILS.read(spark, folder), GAMES.read(spark, folder)))
 
 
 def approx_grain_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,20 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs import facts as jobs
 from tallyhouse.operators import cumulative
-from tallyhouse.operators.facts import attach_dimension, flag_rate, flag_rate_by_segment
-from tallyhouse.plans import box_scores, facts, players
+from tallyhouse.plans import box_scores, facts, players, reports
 from tallyhouse.plans.facts import FACTS
 from tallyhouse.sources.inputs import GAME_DETAILS, GAMES, PLAYER_SEASONS, TEAMS
 from tallyhouse.sources.scratch import materialize_and_measure
 from tallyhouse.sources.tables import Warehouse
 
-_ABSENCE_NAMES = {
-    "num_rows": "num_games",
-    "total_m_pts": "total_points",
-    "num_flagged": "bailed_num",
-    "flag_rate": "bailed_pct",
-}
-
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return GAME_DETAILS.read(spark, folder), GAMES.read(spark, folder)
@@ -39,8 +31,9 @@ def fact_season_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Load the newest season twice into a table of the others, and summarise each stored season."""
     warehouse, (details, games) = Warehouse.scratch(spark), _inputs(spark, folder)
     table, newest = warehouse.table(FACTS), box_scores.latest_season(games)
-    is_older = F.isnull("dim_season") | (F.col("dim_season") < F.lit(newest))
-    table.replace_table(facts.game_facts(details, games).where(is_older))
+    winners = facts.winning_lines(facts.dated_lines(details, games))
+    is_older = F.isnull("season") | (F.col("season") < F.lit(newest))
+    table.replace_table(facts.as_facts(winners.where(is_older)))
     if newest is not None:
         jobs.load_season(warehouse, details, games, newest)
         jobs.load_season(warehouse, details, games, newest)
@@ -50,22 +43,18 @@ def fact_season_reload(spark: SparkSession, folder: str) -> DataFrame:
 def facts_with_teams(spark: SparkSession, folder: str) -> DataFrame:
     """Each fact beside every row that the team dimension has for its team."""
     rows = facts.game_facts(*_inputs(spark, folder))
-    return attach_dimension(rows, TEAMS.read(spark, folder), "dim_team_id", "team_id")
+    return reports.facts_with_teams(rows, TEAMS.read(spark, folder))
 
 
 def absence_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Player names ranked by the share of their games in which they were not with the team."""
-    name, flag = "dim_player_name", "dim_not_with_team"
-    rows = facts.game_facts(*_inputs(spark, folder), [name, flag])
-    return flag_rate(rows, [name], flag).withColumnsRenamed(_ABSENCE_NAMES)
+    return reports.absence_rate(facts.game_facts(*_inputs(spark, folder), reports.ABSENCE_COLUMNS))
 
 
 def absence_rate_home_away(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`absence_rate` with total points, apart for home and away games."""
-    name, venue, flag = "dim_player_name", "dim_is_playing_at_home", "dim_not_with_team"
-    rows = facts.game_facts(*_inputs(spark, folder), [name, venue, flag, "m_pts"])
-    rates = flag_rate_by_segment(rows, [name], venue, flag, "m_pts")
-    return rates.withColumnsRenamed(_ABSENCE_NAMES)
+    columns = [*reports.ABSENCE_COLUMNS, *reports.VENUE_COLUMNS]
+    return reports.absence_rate_home_away(facts.game_facts(*_inputs(spark, folder), columns))
 
 
 def fact_rollups(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.jobs import graph as jobs
 from tallyhouse.operators import graph as operators
 from tallyhouse.operators.graph import with_properties
-from tallyhouse.plans import box_scores, graph
+from tallyhouse.plans import box_scores, graph, reports
 from tallyhouse.plans.graph import EDGES, VERTICES
 from tallyhouse.sources.inputs import GAME_DETAILS, GAMES, STAGED_EDGES, TEAMS
 from tallyhouse.sources.scratch import materialize
@@ -94,7 +94,7 @@ def _players_and_games(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
 
 def best_game_points(spark: SparkSession, folder: str) -> DataFrame:
     """The points of each player name's best game, highest first."""
-    return operators.max_edge_number(*_players_and_games(spark, folder), "player_name", "pts")
+    return reports.best_game_points(*_players_and_games(spark, folder))
 
 
 def best_game_points_as_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,15 +105,8 @@ def best_game_points_as_text(spark: SparkSession, folder: str) -> DataFrame:
 def player_neighbor_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every edge between two players, beside the subject's career ratio of games to points."""
     details = GAME_DETAILS.read(spark, folder)
-    report = operators.neighbor_report(
-        graph.player_vertices(details),
-        graph.pair_edges(graph.pair_totals(details)),
-        object_type="player",
-        label="player_name",
-        ratio=("number_of_games", "total_points"),
-        edge_props=("subject_points", "num_games"),
-    )
-    return report.withColumnRenamed("ratio", "games_per_point")
+    edges = graph.pair_edges(graph.pair_totals(details))
+    return reports.player_neighbor_report(graph.player_vertices(details), edges)
 
 
 def player_top_rivals(spark: SparkSession, folder: str, rivals: int = 3) -> DataFrame:

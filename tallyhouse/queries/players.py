@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import players as jobs
 from tallyhouse.operators import cumulative
-from tallyhouse.plans import players
+from tallyhouse.plans import players, reports
 from tallyhouse.plans.players import CAREERS, FIRST_SEASON, LATEST_SEASON, NARROW_PLAYERS, PLAYERS
 from tallyhouse.sources.inputs import PLAYER_SEASONS
 from tallyhouse.sources.tables import Warehouse
@@ -65,9 +65,10 @@ def _snapshot(spark: SparkSession, folder: str, season: int) -> DataFrame:
 
 
 def players_snapshot_at(spark: SparkSession, folder: str, season: int = REPORT_SEASON) -> DataFrame:
-    """One season's rows out of the backfilled snapshots of all seasons."""
-    snapshots = players.all_snapshots(PLAYER_SEASONS.read(spark, folder), LATEST_SEASON)
-    return cumulative.snapshot_at(snapshots, CAREERS.as_of, season).select(*PLAYERS.columns)
+    """Store the snapshots of all seasons, and read the partition of one."""
+    warehouse = Warehouse.scratch(spark)
+    jobs.backfill(warehouse, PLAYER_SEASONS.read(spark, folder), LATEST_SEASON)
+    return cumulative.snapshot_at(warehouse.table(PLAYERS).read(), CAREERS.as_of, season)
 
 
 def player_season_spine(spark: SparkSession, folder: str, season: int = LATEST_SEASON) -> DataFrame:
@@ -106,4 +107,4 @@ def player_growth_ranking(
     spark: SparkSession, folder: str, season: int = REPORT_SEASON
 ) -> DataFrame:
     """Players ranked by how much their scoring grew from their first season to their latest."""
-    return cumulative.growth_ranking(_snapshot(spark, folder, season), CAREERS, "pts")
+    return reports.player_growth_ranking(_snapshot(spark, folder, season))

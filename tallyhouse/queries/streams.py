@@ -1,8 +1,9 @@
-"""The streaming jobs, each run over a replay of its whole inputs with a restart between batches."""
+"""The streaming jobs, each run over all files of its inputs in batches of ``batch_bytes``."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,63 +13,93 @@ from tallyhouse.plans.facts import FACTS
 from tallyhouse.plans.graph import PLAYER_PROPERTIES, VERTICES
 from tallyhouse.plans.players import LATEST_SEASON, PLAYERS_SCD
 from tallyhouse.plans.requests import ARRAY_METRICS
-from tallyhouse.sources.inputs import GAME_DETAILS, GAMES, PLAYER_SEASONS, WEB_EVENTS
-from tallyhouse.sources.tables import TableSpec, Warehouse
+from tallyhouse.sources.inputs import (
+    BYTES_PER_BATCH,
+    GAME_DETAILS,
+    GAMES,
+    PLAYER_SEASONS,
+    WEB_EVENTS,
+    Input,
+)
+from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming import box_scores, players, requests
-from tallyhouse.streaming.replay import Replay
 
-_RequestJob = Callable[[Warehouse, DataFrame], DataStreamWriter]
 
-
-def _replay_requests(
-    spark: SparkSession, folder: str, job: _RequestJob, result: TableSpec
-) -> DataFrame:
-    warehouse, replay = Warehouse.scratch(spark), Replay(spark, folder)
-    replay.run(job(warehouse, replay.stream(WEB_EVENTS, arrival="received_at")))
-    return warehouse.table(result).read()
+def _run(
+    spark: SparkSession,
+    folder: str,
+    batch_bytes: int,
+    job: Callable[..., DataStreamWriter],
+    *sources: Input,
+) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    writer = job(warehouse, *(source.stream(spark, folder, batch_bytes) for source in sources))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return warehouse
 
 
-def stream_daily_hits(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_hits(
+    spark: SparkSession, folder: str, batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Hits per user and day, kept from the request stream."""
-    return _replay_requests(spark, folder, requests.daily_hits, requests.DAILY_HITS)
+    warehouse = _run(spark, folder, batch_bytes, requests.daily_hits, WEB_EVENTS)
+    return warehouse.table(requests.DAILY_HITS).read()
 
 
-def stream_user_datelists(spark: SparkSession, folder: str) -> DataFrame:
+def stream_user_datelists(
+    spark: SparkSession, folder: str, batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Each user's active dates and activity mask, kept from the request stream."""
-    return _replay_requests(spark, folder, requests.user_datelists, requests.USER_DATELISTS)
+    warehouse = _run(spark, folder, batch_bytes, requests.user_datelists, WEB_EVENTS)
+    return requests.current_datelists(warehouse)
 
 
-def stream_metric_array_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_metric_array_upsert(
+    spark: SparkSession, folder: str, batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
     """The monthly hit arrays, kept from a request stream that splits days over batches."""
-    return _replay_requests(spark, folder, requests.hit_arrays, ARRAY_METRICS)
+    warehouse = _run(spark, folder, batch_bytes, requests.hit_arrays, WEB_EVENTS)
+    return warehouse.table(ARRAY_METRICS).read()
 
 
-def stream_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_active_users(
+    spark: SparkSession, folder: str, batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Active users, hits and too-late hits per day, kept from the request stream."""
-    return _replay_requests(spark, folder, requests.daily_active_users, requests.DAILY_ACTIVE_USERS)
+    warehouse = _run(spark, folder, batch_bytes, requests.daily_active_users, WEB_EVENTS)
+    return warehouse.table(requests.DAILY_ACTIVE_USERS).read()
 
 
-def stream_request_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+def stream_request_dedupe(
+    spark: SparkSession, folder: str, batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
     """One typed row per request, however often and however late the stream delivers it."""
-    return _replay_requests(spark, folder, requests.distinct_requests, requests.REQUESTS)
+    warehouse = _run(spark, folder, batch_bytes, requests.distinct_requests, WEB_EVENTS)
+    return warehouse.table(requests.REQUESTS).read()
 
 
-def stream_fact_load(spark: SparkSession, folder: str) -> DataFrame:
+def stream_fact_load(
+    spark: SparkSession, folder: str, batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
     """The fact table, kept from lines and headers that repeat, correct and overtake each other."""
-    warehouse, replay = Warehouse.scratch(spark), Replay(spark, folder)
-    replay.run(box_scores.fact_table(warehouse, replay.stream(GAME_DETAILS), replay.stream(GAMES)))
+    warehouse = _run(spark, folder, batch_bytes, box_scores.fact_table, GAME_DETAILS, GAMES)
     return warehouse.table(FACTS).read()
 
 
-def stream_player_vertices(spark: SparkSession, folder: str) -> DataFrame:
+def stream_player_vertices(
+    spark: SparkSession, folder: str, batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
     """The player vertices with their career totals unpacked, kept from the box-score stream."""
-    warehouse, replay = Warehouse.scratch(spark), Replay(spark, folder)
-    replay.run(box_scores.player_vertices(warehouse, replay.stream(GAME_DETAILS)))
+    warehouse = _run(spark, folder, batch_bytes, box_scores.player_vertices, GAME_DETAILS)
     return with_properties(warehouse.table(VERTICES).read(["player"]), PLAYER_PROPERTIES)
 
 
-def stream_players_scd(spark: SparkSession, folder: str, season: int = LATEST_SEASON) -> DataFrame:
+def stream_players_scd(
+    spark: SparkSession,
+    folder: str,
+    batch_bytes: int = BYTES_PER_BATCH,
+    season: int = LATEST_SEASON,
+) -> DataFrame:
     """The type 2 player dimension, kept from season rows that arrive in any order."""
-    warehouse, replay = Warehouse.scratch(spark), Replay(spark, folder)
-    replay.run(players.state_dimension(warehouse, replay.stream(PLAYER_SEASONS), season))
-    return warehouse.table(PLAYERS_SCD).read([season])
+    job = partial(players.state_dimension, as_of=season)
+    return _run(spark, folder, batch_bytes, job, PLAYER_SEASONS).table(PLAYERS_SCD).read([season])

@@ -1,7 +1,8 @@
-"""A DuckDB statement of how many rows the warehouse build stores."""
+"""DuckDB statements of what the ``warehouse`` queries return."""
 
+from tallyhouse.queries import activity_sql, facts_sql, graph_sql, players_sql
 from tallyhouse.queries.activity_sql import HITS
-from tallyhouse.queries.dimensions_sql import STATE_INTERVALS, STATES
+from tallyhouse.queries.dimensions_sql import PREVIOUS_STATE_INTERVALS, STATE_INTERVALS, STATES
 from tallyhouse.queries.facts_sql import WINNING_LINES
 from tallyhouse.queries.graph_sql import APPEARANCES, PAIR_EDGES, VERTEX_KEYS
 
@@ -16,3 +17,59 @@ UNION ALL SELECT 'vertices', count(*) FROM ({VERTEX_KEYS})
 UNION ALL SELECT 'edges', count(*) + (SELECT count(*) FROM ({APPEARANCES})) FROM ({PAIR_EDGES})
 UNION ALL SELECT 'users_cumulated', count(DISTINCT user_id) FROM user_months
 UNION ALL SELECT 'array_metrics', count(*) FROM user_months"""
+
+
+def _control_totals(season: int, intervals: str, day: str) -> str:
+    return f"""
+WITH {players_sql.KNOWN_SEASONS}, {HITS}, counted AS (FROM hits WHERE day <= '{day}')
+SELECT table_name, row_count, coalesce(total, 0)::DOUBLE AS total FROM (
+    SELECT 'players', count(DISTINCT (player_name, current_season)), count(*)
+        FROM known_seasons WHERE current_season <= {season}
+    UNION ALL SELECT 'players_scd', count(*), sum(end_season - start_season + 1) FILTER (is_active)
+        FROM ({intervals})
+    UNION ALL SELECT 'fact_game_details', count(*), sum(pts) FROM ({WINNING_LINES})
+    UNION ALL SELECT 'vertices', (SELECT count(*) FROM ({VERTEX_KEYS})), sum(pts)
+        FROM game_details WHERE player_id IS NOT NULL
+    UNION ALL SELECT 'edges', count(*) + (SELECT count(*) FROM ({APPEARANCES})), sum(num_games)
+        FROM ({PAIR_EDGES})
+    UNION ALL SELECT 'users_cumulated', count(DISTINCT user_id), count(DISTINCT (user_id, day))
+        FROM counted
+    UNION ALL SELECT 'array_metrics', count(DISTINCT (user_id, last_day(day))), count(*)
+        FROM counted
+) totals(table_name, row_count, total)"""
+
+
+TOTALS_BEFORE_AND_AFTER = f"""
+WITH old_games AS (FROM games WHERE (season > 2021) IS NOT TRUE),
+    old_lines AS (FROM game_details ANTI JOIN (FROM games WHERE season > 2021) USING (game_id)),
+    old_requests AS (FROM web_events WHERE received_at::DATE <= '2023-01-30')
+SELECT 'before' AS stage, * FROM (
+    WITH games AS (FROM old_games), game_details AS (FROM old_lines),
+        web_events AS (FROM old_requests)
+    FROM ({_control_totals(2021, PREVIOUS_STATE_INTERVALS, "2023-01-30")})
+)
+UNION ALL SELECT 'after', * FROM ({_control_totals(2022, STATE_INTERVALS, "2023-01-31")})"""
+
+REPORT_TOTALS = f"""
+SELECT report, subject, count(*) AS num_rows, sum(measure) AS total FROM (
+    SELECT 'player_growth_ranking', player_name, growth FROM ({players_sql.SCORING_GROWTH})
+    UNION ALL SELECT 'facts_with_teams', nickname, m_pts FROM ({facts_sql.FACTS_WITH_TEAMS})
+    UNION ALL SELECT 'absence_rate', dim_player_name, bailed_pct FROM ({facts_sql.ABSENCE_RATES})
+    UNION ALL SELECT 'absence_rate_home_away', dim_player_name, total_points
+        FROM ({facts_sql.ABSENCE_RATES_BY_VENUE})
+    UNION ALL SELECT 'best_game_points', player_name, max_pts FROM ({graph_sql.BEST_POINTS})
+    UNION ALL SELECT 'player_neighbor_report', subject_identifier, games_per_point
+        FROM ({graph_sql.NEIGHBOURS})
+    UNION ALL SELECT 'user_activity_bitmask', user_id, length(replace(activity_bits, '0', ''))
+        FROM ({activity_sql.BITMASKS})
+) published(report, subject, measure) GROUP BY ALL"""
+
+LOOKED_UP_ENTITIES = f"""
+WITH played AS ({players_sql.EARLY_SEASONS}), days AS ({activity_sql.MONTH_CALENDAR})
+SELECT 'player' AS entity_type, player_name AS entity_id, season::VARCHAR AS period,
+    true AS is_active, gp, pts, reb, ast
+FROM played
+WHERE player_name
+    = (SELECT first(player_name ORDER BY pts DESC NULLS LAST, player_name) FROM played)
+UNION ALL SELECT 'user', user_id, calendar_date::VARCHAR, is_active, NULL, NULL, NULL, NULL
+FROM days WHERE user_id::BIGINT = (SELECT max(user_id::BIGINT) FROM days WHERE is_active)"""

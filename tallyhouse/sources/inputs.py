@@ -11,6 +11,8 @@ from tallyhouse.errors import SchemaMismatch
 from tallyhouse.functions.columns import ddl
 from tallyhouse.sources.folders import Folder
 
+BYTES_PER_BATCH = 64 << 30
+
 # For a declared type, the other stored type that Spark's Parquet reader converts to it.
 _READ_WITHOUT_LOSS = {"bigint": "int", "timestamp_ntz": "timestamp"}
 
@@ -31,12 +33,19 @@ class Input:
         """The table with its declared schema."""
         return spark.read.schema(ddl(self.columns)).parquet(f"{folder}/{self.file_name}")
 
-    def stream(self, spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-        """The table as a stream of the files that arrive in it, ``max_files`` per batch."""
-        reader = spark.readStream.schema(ddl(self.columns)).option("recursiveFileLookup", True)
-        if max_files is not None:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.parquet(f"{folder}/{self.file_name}")
+    def stream(
+        self, spark: SparkSession, folder: str, batch_bytes: int = BYTES_PER_BATCH
+    ) -> DataFrame:
+        """The table's files as a stream, in place. A batch takes ``batch_bytes``, or one file."""
+        reader = spark.readStream.schema(ddl(self.columns)).options(
+            recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes
+        )
+        # Spark streams a table that is a single file only if a pattern names it.
+        return reader.parquet(f"{folder}/{{{self.file_name}}}")
+
+    def has_files(self, spark: SparkSession, folder: str) -> bool:
+        """Whether the table is there and anything has arrived in it."""
+        return bool((Folder(spark, folder) / self.file_name).names())
 
     def check(self, spark: SparkSession, folder: str) -> None:
         """Fail unless the stored table has every declared column with its declared type.
@@ -46,7 +55,8 @@ class Input:
         stored = Folder(spark, folder) / self.file_name
         if not stored.exists():
             raise SchemaMismatch(f"{self.name}: nothing lies at {stored.path}")
-        found = dict(spark.read.parquet(stored.path).dtypes)
+        is_partitioned = any("=" in name for name in stored.names())
+        found = dict(spark.read.parquet(stored.path, recursiveFileLookup=not is_partitioned).dtypes)
         wrong = [
             f"{name} should be {sql_type} but is {found.get(name, 'missing')}"
             for name, sql_type in self.columns.items()
@@ -145,3 +155,14 @@ STAGED_EDGES = Input(
         "properties": "string",
     },
 )
+
+ALL_INPUTS = (
+    PLAYER_SEASONS,
+    TEAMS,
+    GAMES,
+    GAME_DETAILS,
+    WEB_EVENTS,
+    STORED_METRICS,
+    METRIC_UPDATES,
+    STAGED_EDGES,
+)

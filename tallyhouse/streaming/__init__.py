@@ -2,5 +2,5 @@
 
 Each job returns a ``DataStreamWriter``, so the caller chooses the trigger and starts it. A row
 counts however late it comes, which no watermark allows, and Spark's state store would then grow
-for ever. So the state lives in the tables, and a batch reads only the partitions that it touches.
+for ever. So the state lives in the tables, and a batch writes only the keys or days it touches.
 """

@@ -2,36 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.columns import all_present, greatest_first
-from tallyhouse.jobs.concurrency import meanwhile, run_together
-from tallyhouse.operators.constraints import replace_groups, upsert
-from tallyhouse.operators.facts import dedupe, fact_columns
+from tallyhouse.jobs import facts as fact_jobs
+from tallyhouse.jobs.concurrency import meanwhile
+from tallyhouse.operators.constraints import matching
+from tallyhouse.operators.skew import skew_join
 from tallyhouse.plans import facts, graph
-from tallyhouse.plans.box_scores import best_line_first
-from tallyhouse.plans.facts import FACTS, HEADER_COLUMNS, SOURCE_KEY
-from tallyhouse.sources.inputs import GAME_DETAILS, GAMES
+from tallyhouse.plans.facts import GAME_HEADERS, HEADER_COLUMNS
+from tallyhouse.sources.inputs import GAME_DETAILS
 from tallyhouse.sources.scratch import temporary
 from tallyhouse.sources.tables import TableSpec, Warehouse
 from tallyhouse.streaming.batches import Batch, batch_writer
 
-GAME_HEADERS = TableSpec("game_headers", {name: GAMES.columns[name] for name in HEADER_COLUMNS})
-
 WAITING_LINES = TableSpec("waiting_lines", GAME_DETAILS.columns)
 
-# The raw line behind each fact. A fact lacks some of the columns by which lines compete.
-WINNING_LINES = TableSpec(
-    "winning_lines", {**GAME_DETAILS.columns, **GAME_HEADERS.columns}, partition_by="season"
-)
+# Every so many batches all waiting lines are tried again, and those that were released are dropped.
+_BATCHES_PER_SWEEP = 32
 
 
 def fact_table(warehouse: Warehouse, details: DataFrame, games: DataFrame) -> DataStreamWriter:
-    """Keep ``fact_game_details`` from a stream of box-score lines and one of game headers."""
+    """Keep ``fact_game_details`` from a stream of box-score lines and one of game headers.
+
+    It carries on from a batch load: new lines find its headers and compete with its facts.
+    """
     lines = details.select(F.struct("*").alias("line"))
     headers = games.select(F.struct(*HEADER_COLUMNS).alias("header"))
     both = lines.unionByName(headers, allowMissingColumns=True)
@@ -41,44 +37,34 @@ def fact_table(warehouse: Warehouse, details: DataFrame, games: DataFrame) -> Da
 def upsert_facts(warehouse: Warehouse, batch: Batch) -> None:
     """Let each line whose header is known compete for its fact, and keep the others waiting.
 
-    A game's first header stands. Every step but the last is harmless to repeat, so the waiting
-    lines are released last, together with the batch's mark.
+    Waiting lines are released by headers that are new, so those are stored last.
     """
     headers, waiting = warehouse.table(GAME_HEADERS), warehouse.table(WAITING_LINES)
-    if not batch.is_new_to(waiting):
+    if not batch.is_new_to(headers):
         return
-    new_lines, new_headers = (
-        batch.rows.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("line", "header")
+    new_lines, games = (
+        batch.rows.where(F.isnotnull(f"{kind}.game_id")).select(f"{kind}.*")
+        for kind in ("line", "header")
     )
-    new_headers = dedupe(new_headers, ["game_id"], greatest_first(HEADER_COLUMNS))
-    headers.append(new_headers.join(headers.read(), "game_id", "left_anti"))
-    known = headers.read()
-    lines = waiting.read().unionByName(new_lines.where(F.isnotnull("game_id")))
-    matched = lines.join(known.withColumn("has_header", F.lit(True)), "game_id", "left")
-    with temporary(matched) as (placed, _):
-        ready = placed.where(all_present(SOURCE_KEY)).drop("has_header")
-        at_stake = facts.games_sharing_dates(known, ready).select("season").distinct()
-        seasons = [row.season for row in at_stake.collect()]
-        with meanwhile(warehouse.spark, lambda: _compete(warehouse, ready, seasons)):
-            still_waiting = waiting.stage(placed.where(F.isnull("has_header")))
-    waiting.publish(still_waiting, **batch.mark)
-
-
-def _compete(warehouse: Warehouse, lines: DataFrame, seasons: list[int | None]) -> None:
-    """Rank the lines against the stored winners of their keys, and upsert the outcome."""
-    stored = warehouse.table(WINNING_LINES).read(seasons)
-    defenders = stored.join(lines.select(*SOURCE_KEY).distinct(), list(SOURCE_KEY), "left_semi")
-
-    def store(spec: TableSpec, rows: DataFrame, key: Sequence[str]) -> None:
-        table = warehouse.table(spec)
-        table.write_partitions(replace_groups(table.read(seasons), rows, key), seasons)
-
-    with temporary(dedupe(defenders.unionByName(lines), SOURCE_KEY, best_line_first())) as (won, _):
-        run_together(
-            warehouse.spark,
-            lambda: store(WINNING_LINES, won, SOURCE_KEY),
-            lambda: store(FACTS, fact_columns(won, facts.LAYOUT), FACTS.key),
-        )
+    sweeping = (batch.number + 1) % _BATCHES_PER_SWEEP == 0
+
+    def keep_waiting(dated: DataFrame) -> None:
+        if batch.is_new_to(waiting):
+            store = waiting.replace_table if sweeping else waiting.append
+            store(dated.where("NOT has_header"), **batch.mark)
+
+    with temporary(fact_jobs.new_headers(warehouse, games)) as (fresh, _):
+        retried = waiting.read()
+        if not sweeping:
+            retried = skew_join(retried, fresh, ["game_id"], "left_semi")
+        lines = new_lines.unionByName(retried)
+        known = matching(headers.read(), lines.select("game_id").distinct(), ["game_id"])
+        with (
+            temporary(facts.dated_lines(lines, known.unionByName(fresh))) as (dated, _),
+            meanwhile(warehouse.spark, lambda: keep_waiting(dated)),
+        ):
+            fact_jobs.upsert_winners(warehouse, fact_jobs.with_defenders(warehouse, dated))
+        headers.append(fresh, **batch.mark)
 
 
 def player_vertices(warehouse: Warehouse, details: DataFrame) -> DataStreamWriter:
@@ -90,8 +76,7 @@ def player_vertices(warehouse: Warehouse, details: DataFrame) -> DataStreamWrite
 def add_to_player_vertices(warehouse: Warehouse, batch: Batch) -> None:
     """Upsert the vertices of the players who have a line in the batch."""
     table = warehouse.table(graph.VERTICES)
-    if not batch.is_new_to(table):
-        return
-    stored = table.read(["player"])
-    with temporary(graph.updated_player_vertices(stored, batch.rows)) as (changed, _):
-        table.write_snapshot(upsert(stored, changed, table.spec.key), "player", **batch.mark)
+    if batch.is_new_to(table):
+        with temporary(graph.player_vertices(batch.rows)) as (additions, _):
+            changed = graph.updated_player_vertices(table.read(["player"]), additions)
+            table.revise(changed, **batch.mark)

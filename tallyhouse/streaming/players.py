@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators import cumulative
-from tallyhouse.operators.constraints import replace_groups
+from tallyhouse.operators.constraints import matching
 from tallyhouse.plans import players
 from tallyhouse.plans.players import FIRST_SEASON, PLAYERS, PLAYERS_SCD, STATISTICS
 from tallyhouse.sources.scratch import temporary
@@ -16,32 +16,39 @@ from tallyhouse.sources.tables import TableSpec, Warehouse
 from tallyhouse.streaming.batches import Batch, batch_writer
 
 PLAYER_HISTORIES = TableSpec(
-    "player_histories", {name: PLAYERS.columns[name] for name in ("player_name", "season_stats")}
+    "player_histories",
+    {name: PLAYERS.columns[name] for name in ("player_name", "season_stats")},
+    revised_by=STATISTICS.keys,
 )
 
+_EVERY_SEASON = (-(2**31), 2**31 - 1)
 
-def state_dimension(warehouse: Warehouse, seasons: DataFrame, as_of: int) -> DataStreamWriter:
+
+def state_dimension(
+    warehouse: Warehouse, seasons: DataFrame, as_of: int, first_season: int = FIRST_SEASON
+) -> DataStreamWriter:
     """Keep the version ``as_of`` of ``players_scd``, in whatever order the seasons arrive.
 
-    A player's intervals are worked out from what the stream has seen, so feed it past seasons too.
+    Intervals are worked out from what the streams have seen, so feed it past seasons too.
     """
     rows = seasons.select(*STATISTICS.keys, STATISTICS.period, *STATISTICS.measures)
-    restate = partial(restate_players, as_of=as_of)
+    restate = partial(restate_players, as_of=as_of, first_season=first_season)
     return batch_writer(warehouse, rows, f"state_dimension_{as_of}", restate)
 
 
-def restate_players(warehouse: Warehouse, batch: Batch, as_of: int) -> None:
+def restate_players(
+    warehouse: Warehouse, batch: Batch, as_of: int, first_season: int = FIRST_SEASON
+) -> None:
     """Add a batch to its players' histories and work out those players' intervals again.
 
-    A history is a set of seasons, so the same batch can be applied twice.
+    A history is the set of all seasons seen, so the same batch can be applied twice, and the
+    streams of several versions can share it.
     """
-    histories, dimension = warehouse.table(PLAYER_HISTORIES), warehouse.table(PLAYERS_SCD)
-    keys = list(STATISTICS.keys)
-    affected = histories.read().join(batch.rows.select(*keys).distinct(), keys, "left_semi")
+    histories = warehouse.table(PLAYER_HISTORIES)
+    affected = matching(histories.read(), batch.rows, STATISTICS.keys)
     seasons = cumulative.flatten_history(affected, STATISTICS).unionByName(batch.rows)
-    merged = cumulative.cumulate_through(seasons, STATISTICS, FIRST_SEASON, as_of)
+    merged = cumulative.cumulate_through(seasons, STATISTICS, *_EVERY_SEASON)
     with temporary(merged.drop(STATISTICS.as_of)) as (changed, _):
-        histories.replace_table(replace_groups(histories.read(), changed, keys))
-        intervals = players.state_intervals(cumulative.flatten_history(changed, STATISTICS), as_of)
-        restated = replace_groups(dimension.read([as_of]), intervals, keys, touched=changed)
-        dimension.write_snapshot(restated, as_of)
+        histories.revise(changed)
+        known = cumulative.flatten_history(changed, STATISTICS)
+        warehouse.table(PLAYERS_SCD).revise(players.state_intervals(known, as_of, first_season))

@@ -10,7 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.columns import all_of
 from tallyhouse.functions.times import strict_timestamp
-from tallyhouse.operators import activity, metric_arrays
+from tallyhouse.jobs.metrics import add_hit_arrays
+from tallyhouse.operators import activity
+from tallyhouse.operators.constraints import matching
 from tallyhouse.plans import requests
 from tallyhouse.plans.requests import ARRAY_METRICS, USERS_CUMULATED
 from tallyhouse.sources.inputs import WEB_EVENTS
@@ -29,7 +31,10 @@ DAILY_HITS = TableSpec(
 )
 
 USER_DATELISTS = TableSpec(
-    "user_datelists", {**USERS_CUMULATED.columns, "activity_mask": "bigint"}, key=("user_id",)
+    "user_datelists",
+    {name: USERS_CUMULATED.columns[name] for name in ("user_id", "dates_active")},
+    key=("user_id",),
+    revised_by=("user_id",),
 )
 
 DAILY_VISITORS = TableSpec(
@@ -84,20 +89,30 @@ def _add_counts(table: Table, counts: DataFrame, batch: Batch) -> list[date]:
 
 
 def user_datelists(warehouse: Warehouse, events: DataFrame) -> DataStreamWriter:
-    """Keep ``user_datelists``: each user's active dates and mask as of the latest day seen."""
+    """Keep ``user_datelists``: each user's active dates, from which their mask is derived."""
     return batch_writer(warehouse, _users_and_days(events), "user_datelists", add_active_dates)
 
 
 def add_active_dates(warehouse: Warehouse, batch: Batch) -> None:
-    """Merge a batch's days into the lists. A union of dates is harmless to repeat."""
+    """Merge a batch's days into its users' lists. A union of dates is harmless to repeat."""
     table = warehouse.table(USER_DATELISTS)
-    days = requests.active_days(batch.rows)
-    with temporary(days, latest=F.max("active_date")) as (active, seen):
-        if seen["latest"] is None:
-            return
-        as_of = max(seen["latest"], date.fromisoformat(table.progress("as_of", str(date.min))))
-        lists = activity.datelist_merge(table.read(), activity.datelists(active, as_of), as_of)
-        table.replace_table(activity.activity_bitmask(lists), as_of=str(as_of))
+    lists = activity.datelists(requests.active_days(batch.rows), date.max)
+    with temporary(lists, latest=F.max(F.array_max("dates_active"))) as (arrived, seen):
+        if seen["latest"] is not None:
+            as_of = max(seen["latest"], _latest_day(table))
+            stored = matching(table.read(), arrived, table.spec.key)
+            table.revise(activity.datelist_merge(stored, arrived, as_of), as_of=str(as_of))
+
+
+def _latest_day(table: Table) -> date:
+    return date.fromisoformat(table.progress("as_of", str(date.min)))
+
+
+def current_datelists(warehouse: Warehouse) -> DataFrame:
+    """The stored lists with their masks as of the latest day seen, which moves for all at once."""
+    table = warehouse.table(USER_DATELISTS)
+    lists = table.read().withColumn("date_current", F.lit(str(_latest_day(table))).cast("date"))
+    return activity.activity_bitmask(lists)
 
 
 def hit_arrays(warehouse: Warehouse, events: DataFrame) -> DataStreamWriter:
@@ -107,13 +122,9 @@ def hit_arrays(warehouse: Warehouse, events: DataFrame) -> DataStreamWriter:
 
 def add_to_hit_arrays(warehouse: Warehouse, batch: Batch) -> None:
     """Add a batch's hits to their slots. Setting the slots would lose the day's earlier batches."""
-    table = warehouse.table(ARRAY_METRICS)
-    if not batch.is_new_to(table):
-        return
-    arrays = requests.hit_arrays(requests.daily_hits(batch.rows))
-    with temporary(arrays, months=F.collect_set("month_start")) as (increments, seen):
-        totals = metric_arrays.add_arrays(table.read(seen["months"]), increments)
-        table.write_partitions(totals, seen["months"], **batch.mark)
+    if batch.is_new_to(warehouse.table(ARRAY_METRICS)):
+        increments = requests.hit_arrays(requests.daily_hits(batch.rows))
+        add_hit_arrays(warehouse, increments, **batch.mark)
 
 
 def daily_active_users(warehouse: Warehouse, events: DataFrame) -> DataStreamWriter:

@@ -16,10 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import ddl
-from tallyhouse.sources import inputs
-from tallyhouse.sources.inputs import Input
-
-ALL_INPUTS = [value for value in vars(inputs).values() if isinstance(value, Input)]
+from tallyhouse.sources.inputs import ALL_INPUTS, Input
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -45,6 +42,13 @@ def write_inputs(folder: Path, tables: Mapping[str, Iterable[Mapping[str, Any]]]
     return str(folder)
 
 
+def deliver(folder: str, inbox: Path, source: Input, part: int, parts: int) -> None:
+    """Add a file to the inbox with every ``parts``-th row of a table, from row ``part`` on."""
+    rows = pq.read_table(f"{folder}/{source.file_name}")
+    (inbox / source.file_name).mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows[part::parts], inbox / source.file_name / f"{part}.parquet")
+
+
 def input_rows(spark: SparkSession, source: Input, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
     """Rows with an input's declared schema."""
     return spark.createDataFrame(_arrow(source, rows), ddl(source.columns))

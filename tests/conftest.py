@@ -20,7 +20,7 @@ from tests.builders import write_inputs
 
 settings.register_profile(
     "spark",
-    max_examples=4,
+    max_examples=10,
     deadline=None,
     derandomize=True,
     suppress_health_check=list(HealthCheck),
@@ -44,16 +44,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _generated_inputs(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_inputs() -> str:
     """The generated tables at scale 0.01."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _generated_inputs("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_inputs() -> str:
     """The generated tables at scale 0.1, where a test needs more examples."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _generated_inputs("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -61,3 +61,11 @@ def test_a_stream_takes_up_the_files_that_arrived_since_its_last_run(
         assert run(f"stream daily-hits --input {inbox} --warehouse {warehouse.folder.path}") == 0
     stored = warehouse.stored_table("daily_hits").read()
     assert_matches_sql(stored, metrics_sql.DAILY_HITS, awkward_inputs)
+
+
+@pytest.mark.parametrize("command", ["query user_daily_hits", "stream daily-hits --warehouse {}/w"])
+def test_a_missing_column_is_not_read_as_nulls(run, awkward_inputs, tmp_path, capsys, command):
+    events = pq.read_table(f"{awkward_inputs}/web_events.parquet").drop_columns("user_id")
+    pq.write_table(events, tmp_path / "web_events.parquet")
+    assert run(f"{command.format(tmp_path)} --input {tmp_path}") == 1
+    assert "user_id should be bigint but is missing" in capsys.readouterr().err

@@ -5,15 +5,17 @@ from datetime import date
 
 import pytest
 
-from tallyhouse.plans import requests
+from tallyhouse.jobs import facts as fact_jobs
+from tallyhouse.plans import box_scores, requests
 from tallyhouse.queries import activity, audits, dimensions, facts, graph, metrics, players
-from tallyhouse.sources.inputs import WEB_EVENTS
+from tallyhouse.sources.inputs import GAME_DETAILS, GAMES, WEB_EVENTS
+from tallyhouse.sources.tables import Table
 from tests.builders import configured
 from tests.comparison import plan_of
 
 # The shuffles of each lazy query when nothing is small enough to broadcast.
 SHUFFLES = {
-    players.players_snapshot_at: 1,
+    players.players_snapshot_at: 0,
     players.player_history_flatten: 1,
     players.player_growth_ranking: 2,
     dimensions.scd_change_streaks: 1,
@@ -62,9 +64,34 @@ def test_a_days_requests_are_selected_in_the_scan(spark, sample_inputs):
 
 def test_a_report_does_not_read_tie_breakers_that_cannot_affect_it(spark, sample_inputs):
     assert "plus_minus" not in plan_of(facts.absence_rate(spark, sample_inputs))
+    appearances = box_scores.appearances(GAME_DETAILS.read(spark, sample_inputs))
+    assert "comment_text" not in plan_of(appearances)
     assert "comment_text" not in plan_of(graph.player_neighbor_report(spark, sample_inputs))
 
 
+def test_one_snapshot_is_picked_by_pruning_partitions(spark, sample_inputs):
+    plan = plan_of(players.players_snapshot_at(spark, sample_inputs))
+    assert re.search(r"PartitionFilters: \[[^\]]*current_season#\d+ = 2001", plan)
+
+
+def test_pairs_are_made_from_appearances_that_were_computed_once(spark, sample_inputs):
+    plan = plan_of(graph.named_player_pairs(spark, sample_inputs))
+    assert GAME_DETAILS.file_name not in plan
+    assert plan.count("Exchange") == 6
+
+
+def test_the_fact_load_joins_lines_and_headers_once(spark, warehouse, awkward_inputs, monkeypatch):
+    read, stage = set(), Table.stage
+
+    def noting_files(table, rows):
+        read.update(file.rpartition("/")[2] for file in rows.inputFiles())
+        return stage(table, rows)
+
+    monkeypatch.setattr(Table, "stage", noting_files)
+    fact_jobs.load(warehouse, *(each.read(spark, awkward_inputs) for each in (GAME_DETAILS, GAMES)))
+    assert read and GAME_DETAILS.file_name not in read
+
+
 def test_sketches_read_only_the_columns_that_they_summarise(spark, sample_inputs):
     assert "url" not in plan_of(activity.approx_heavy_users(spark, sample_inputs))
     assert "player_name" not in plan_of(audits.approx_grain_profile(spark, sample_inputs))

@@ -2,22 +2,25 @@
 
 from datetime import date
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tallyhouse.jobs import facts
+from tallyhouse.jobs import facts, metrics
 from tallyhouse.plans.facts import FACTS
 from tallyhouse.plans.graph import VERTICES
 from tallyhouse.plans.players import PLAYERS_SCD
-from tallyhouse.plans.requests import ARRAY_METRICS
+from tallyhouse.plans.requests import ARRAY_METRICS, hit_arrays
 from tallyhouse.queries import dimensions_sql, facts_sql, graph_sql, metrics_sql, streams_sql
 from tallyhouse.queries.activity_sql import HITS, TIMED_REQUESTS
 from tallyhouse.sources.inputs import GAME_DETAILS, GAMES, PLAYER_SEASONS, WEB_EVENTS
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming import box_scores, players, requests
-from tallyhouse.streaming.replay import Replay
-from tests.builders import input_rows, write_inputs
+from tallyhouse.streaming.batches import Batch
+from tests.builders import deliver, frame, input_rows, request
 from tests.comparison import assert_matches_sql, rows_of
 
 LATE_REQUESTS = f"""
@@ -27,6 +30,8 @@ UNDATED_REQUESTS = f"""
 SELECT * EXCLUDE (event_ts), if(event_time IS NULL, 'missing_time', 'invalid_time') AS reason
 FROM ({TIMED_REQUESTS}) WHERE event_ts IS NULL"""
 
+STORED_DATELISTS = f"SELECT user_id, dates_active FROM ({streams_sql.LATEST_DATELISTS})"
+
 # Each job with its inputs, and the tables that it must leave.
 JOBS = {
     "daily_hits": (
@@ -37,7 +42,7 @@ JOBS = {
     "user_datelists": (
         requests.user_datelists,
         [WEB_EVENTS],
-        [(requests.USER_DATELISTS, streams_sql.LATEST_DATELISTS)],
+        [(requests.USER_DATELISTS, STORED_DATELISTS)],
     ),
     "hit_arrays": (
         requests.hit_arrays,
@@ -104,35 +109,109 @@ class CrashingWriter:
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_job_survives_a_stop_after_every_write(
-    spark, warehouse, awkward_inputs, monkeypatch, name
+    spark, warehouse, awkward_inputs, tmp_path, monkeypatch, name
 ):
     job, sources, expectations = JOBS[name]
-    replay = Replay(spark, awkward_inputs, deliveries=2)
-    writer = CrashingWriter(job(warehouse, *map(replay.stream, sources)), monkeypatch)
-    for _ in replay.deliveries():
+    for source in sources:
+        (tmp_path / source.file_name).mkdir()
+    streams = (source.stream(spark, str(tmp_path)) for source in sources)
+    writer = CrashingWriter(job(warehouse, *streams), monkeypatch)
+    for part in range(2):
+        for source in sources:
+            deliver(awkward_inputs, tmp_path, source, part, 2)
         writer.run()
     assert writer.crashes >= 2
     for spec, sql in expectations:
         assert_matches_sql(warehouse.table(spec).read(), sql, awkward_inputs)
 
 
-def test_streamed_facts_join_those_of_a_batch_load(spark, warehouse, tmp_path):
+def test_a_folder_is_streamed_in_place_in_batches_of_a_given_size(
+    spark, warehouse, awkward_inputs, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(box_scores, "_BATCHES_PER_SWEEP", 2)
+    for part in range(4):
+        for source in (GAME_DETAILS, GAMES):
+            deliver(awkward_inputs, tmp_path, source, part, 4)
+    streams = (source.stream(spark, str(tmp_path), 1) for source in (GAME_DETAILS, GAMES))
+    run = box_scores.fact_table(warehouse, *streams).trigger(availableNow=True).start()
+    run.awaitTermination()
+    assert len(run.recentProgress) == 4
+    assert_matches_sql(warehouse.table(FACTS).read(), facts_sql.GAME_FACTS, awkward_inputs)
+    headerless = "FROM game_details ANTI JOIN games USING (game_id) WHERE game_id IS NOT NULL"
+    assert_matches_sql(warehouse.table(box_scores.WAITING_LINES).read(), headerless, awkward_inputs)
+
+
+def lines_and_headers(details, games):
+    lines, headers = (rows.select(F.struct("*").alias("line")) for rows in (details, games))
+    return lines.unionByName(headers.toDF("header"), allowMissingColumns=True)
+
+
+def test_streamed_lines_find_the_headers_and_rivals_of_a_batch_load(spark, warehouse):
+    def lines(points):
+        rows = [{"game_id": 1, "team_id": 1, "player_id": n, "pts": p} for n, p in points.items()]
+        return input_rows(spark, GAME_DETAILS, rows)
+
     header = {"game_id": 1, "game_date_est": date(2023, 1, 1), "season": 2022}
-    loaded, streamed = ({"game_id": 1, "team_id": 1, "player_id": player} for player in (7, 8))
-    games = input_rows(spark, GAMES, [header])
-    facts.load(warehouse, input_rows(spark, GAME_DETAILS, [loaded]), games)
-    inbox = write_inputs(tmp_path / "inbox", {"games": [header], "game_details": [streamed]})
-    replay = Replay(spark, inbox, deliveries=1)
-    replay.run(box_scores.fact_table(warehouse, replay.stream(GAME_DETAILS), replay.stream(GAMES)))
-    assert rows_of(warehouse.table(FACTS).read(), "dim_player_id") == [(7,), (8,)]
-
-
-def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, awkward_inputs, tmp_path):
-    batches, replay = [], Replay(spark, awkward_inputs)
-    writer = replay.stream(WEB_EVENTS, arrival="received_at").writeStream.foreachBatch(
-        lambda rows, _: batches.append(sorted(row.received_at for row in rows.collect()))
-    )
-    replay.run(writer.option("checkpointLocation", str(tmp_path)))
-    arrivals = sorted(row.received_at for row in WEB_EVENTS.read(spark, awkward_inputs).collect())
-    assert len(batches) == 3
-    assert [time for batch in batches for time in batch] == arrivals
+    facts.load(warehouse, lines({7: 32, 8: 5}), input_rows(spark, GAMES, [header]))
+    streamed = lines_and_headers(lines({7: 1, 8: 6, 9: 2}), input_rows(spark, GAMES, []))
+    box_scores.upsert_facts(warehouse, Batch(streamed, "facts", 0))
+    stored = rows_of(warehouse.table(FACTS).read(), "dim_player_id", "m_pts")
+    assert stored == [(7, 32), (8, 6), (9, 2)]
+
+
+def test_the_streams_of_two_versions_share_whole_histories(spark, warehouse):
+    for number, (season, as_of) in enumerate([(2022, 2022), (2020, 2021), (2021, 2022)]):
+        rows = input_rows(spark, PLAYER_SEASONS, [{"player_name": "Ada", "season": season}])
+        batch = Batch(rows.select("player_name", "season", "gp", "pts", "reb", "ast"), "s", number)
+        players.restate_players(warehouse, batch, as_of)
+    intervals = rows_of(warehouse.table(PLAYERS_SCD).read([2022]))
+    assert intervals == [("Ada", "bad", True, 2020, 2022, 2022)]
+
+
+@pytest.mark.parametrize("batches", [[2**24 + 2], [2**24, 1, 1], [1, 2**24, 1]])
+def test_huge_counts_do_not_depend_on_the_batches(spark, warehouse, batches):
+    for hits in batches:
+        schema = "user_id long, date_current date, num_hits long"
+        daily = frame(spark, schema, (1, date(2023, 1, 2), hits))
+        metrics.add_hit_arrays(warehouse, hit_arrays(daily))
+    assert rows_of(warehouse.table(ARRAY_METRICS).read(), "metric_array") == [([0, 2**24 + 2],)]
+
+
+def users_and_days(read):
+    return requests._users_and_days(read(WEB_EVENTS))
+
+
+def all_lines_and_headers(read):
+    return lines_and_headers(read(GAME_DETAILS), read(GAMES))
+
+
+def season_rows(read):
+    return read(PLAYER_SEASONS).select("player_name", "season", "gp", "pts", "reb", "ast")
+
+
+@pytest.mark.parametrize(
+    ("apply", "select"),
+    [
+        (requests.add_active_dates, users_and_days),
+        (requests.add_to_hit_arrays, users_and_days),
+        (box_scores.upsert_facts, all_lines_and_headers),
+        (box_scores.add_to_player_vertices, lambda read: read(GAME_DETAILS)),
+        (partial(players.restate_players, as_of=2022), season_rows),
+    ],
+)
+def test_a_batch_of_one_row_writes_only_a_few_rows(spark, warehouse, sample_inputs, apply, select):
+    def stored_rows():
+        files = Path(warehouse.folder.path).rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    game = GAMES.read(spark, sample_inputs).dropna().first().game_id
+    one_row = {
+        WEB_EVENTS.name: [request(1, "2023-01-05 10:00:00")],
+        GAME_DETAILS.name: [{"game_id": game, "team_id": 1, "player_id": 1}],
+        PLAYER_SEASONS.name: [{"player_name": "Ada", "season": 2020}],
+    }
+    apply(warehouse, Batch(select(lambda source: source.read(spark, sample_inputs)), "s", 0))
+    before = stored_rows()
+    few = select(lambda source: input_rows(spark, source, one_row.get(source.name, [])))
+    apply(warehouse, Batch(few, "s", 1))
+    assert before > 500 and 1 <= stored_rows() - before <= 3
