@@ -28,7 +28,9 @@ _TEXT_BLOCKS = frozenset(
     "p h2 h3 h4 h5 h6 hgroup li dt dd tr th caption blockquote pre address figure figcaption "
     "summary fieldset legend".split()
 )
-_EMPTY_ELEMENTS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_EMPTY_ELEMENTS = frozenset(
+    "area base br col embed hr img input link meta source track wbr".split()
+)
 # The open elements that a start tag closes without saying so.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -60,7 +62,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 
 @dataclass
 class Region:
-    """An element that structures a page. Pages of a site with the same path to it share ``node``."""
+    """An element that structures a page. Its ``node`` stands for the site and the path to it."""
 
     node: int
     parent: int

@@ -72,7 +72,7 @@ class Mixture:
 
 
 def _units(docs: DataFrame, mixture: Mixture, carried: Column) -> DataFrame:
-    """Each row's ``size``, random ``draw`` and ``stratum``: its source, as a key that joins nulls."""
+    """Each row's ``size``, random ``draw`` and ``stratum``: its source as a key without nulls."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id", "text"), 12)
     return docs.select(
         carried,
@@ -127,7 +127,7 @@ def _allocate(units: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _ranked(units: DataFrame, strata: DataFrame, mixture: Mixture) -> DataFrame:
-    """The units with their stratum's columns, their ``inclusion`` probability and their ``rank``."""
+    """The units with their stratum's columns, their ``inclusion`` probability and ``rank``."""
 
     def log_odds(name: str) -> Column:
         return F.log(F.col(name) / (1 - F.col(name)))

@@ -93,7 +93,8 @@ def _ranked(pieces: DataFrame, counts: Mapping[int, int], capacity: int) -> Data
         .select("length", "salt", (up_to_here - F.col("pieces")).alias("earlier"))
     )
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("serial"))
-    return salted.join(earlier, ["length", "salt"]).withColumn("rank", F.col("earlier") + within - 1)
+    joined = salted.join(earlier, ["length", "salt"])
+    return joined.withColumn("rank", F.col("earlier") + within - 1)
 
 
 def pack_pieces(

@@ -66,7 +66,9 @@ def deduplicate(records: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
         "refers_to_date": F.col("original.date"),
         "payload": F.lit(b""),
     }
-    changed = {name: F.when(revisits, new).otherwise(F.col(name)) for name, new in as_revisit.items()}
+    changed = {
+        name: F.when(revisits, value).otherwise(F.col(name)) for name, value in as_revisit.items()
+    }
     unique_id = F.when(is_first, F.col("record_id")).otherwise(record_id("record_id", "copy"))
     joined = skew_join(numbered, originals, ["payload_digest"], "left")
     return joined.withColumns(changed | {"record_id": unique_id}).select(*named.columns)
@@ -90,7 +92,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def restore_payloads(records: DataFrame) -> DataFrame:
-    """The records, with each revisit given the payload of its response, or null if there is none."""
+    """The records, where each revisit has its response's payload, or null if there is none."""
     is_revisit = F.col("record_type") == REVISIT
     stored, revisits = records.where(~is_revisit), materialize(records.where(is_revisit))
     wanted = skew_join(stored, revisits.select("payload_digest").distinct(), ["payload_digest"])

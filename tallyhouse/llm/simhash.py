@@ -160,7 +160,8 @@ def link_fingerprints(
         "shard", F.col("fingerprint").bitwiseAND(F.col("mask"))
     )
     blocks = F.ceil(2 * F.count("*") / tile_size).alias("blocks")
-    with temporary(sharded.groupBy("mask", "shard").agg(blocks).where("blocks > 2")) as (crowded, _):
+    oversized = sharded.groupBy("mask", "shard").agg(blocks).where("blocks > 2")
+    with temporary(oversized) as (crowded, _):
         groups = materialize(_tiles(sharded, crowded).mapInArrow(connect, "node long, group long"))
     linked = components(groups).selectExpr("node AS fingerprint", "component_id AS cluster")
     joined = fingerprints.drop("cluster").join(linked, "fingerprint", "left")
@@ -205,7 +206,8 @@ def drop_near_duplicates(
     key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"))
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     fingerprints = _fingerprints(keyed.selectExpr("key AS doc_id", "row.text"), shingle_words)
-    kept = _clusters(fingerprints, max_distance).groupBy("cluster").agg(F.min("doc_id").alias("key"))
+    clusters = _clusters(fingerprints, max_distance)
+    kept = clusters.groupBy("cluster").agg(F.min("doc_id").alias("key"))
     # Spark applies this limit before the shuffle as well, so repeats of a row cannot pile up.
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     single = keyed.withColumn("copy", copy).where("copy = 1")

@@ -75,7 +75,7 @@ def _pages(batch: pa.RecordBatch) -> Iterator[Page]:
 
 
 def _observations(page: Page) -> Iterator[tuple]:
-    """The style, links and phrases of each region. Digits are left out, as they vary in templates."""
+    """Each region's style, links and phrases. Digits are left out, as they vary in templates."""
     texts = defaultdict(list)
     for index, text in page.blocks:
         texts[index].append(text)
@@ -107,7 +107,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _style_tree(observations: DataFrame) -> DataFrame:
-    """Each ``node``, its ``importance`` from 0 to 1, and its mean ``size`` and ``unlinked`` size."""
+    """Each ``node`` with its ``importance`` from 0 to 1, mean ``size`` and ``unlinked`` size."""
 
     def total(kind: int, value: Column) -> Column:
         return F.sum(F.when(F.col("kind") == kind, value).otherwise(0))

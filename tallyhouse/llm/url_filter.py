@@ -101,7 +101,8 @@ def train_url_model(
     with temporary(examples, **kinds) as (stored, seen):
         if not all(seen.values()):
             return UrlModel(weights, math.log((seen[BLOCK] + 1) / (seen[ALLOW] + 1)))
-        used = CountVectorizer(inputCol="grams", outputCol="features", vocabSize=buckets).fit(stored)
+        vectorizer = CountVectorizer(inputCol="grams", outputCol="features", vocabSize=buckets)
+        used = vectorizer.fit(stored)
         regression = LogisticRegression(regParam=regularization, standardization=False)
         fitted = regression.fit(used.transform(stored))
     for bucket, weight in zip(used.vocabulary, fitted.coefficients.toArray(), strict=True):
@@ -112,7 +113,7 @@ def train_url_model(
 def judge_urls(
     pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``block_probability`` and ``verdict`` to rows with a ``url``.
+    """Add to each ``url`` its ``host``, ``path``, ``rule``, ``block_probability`` and ``verdict``.
 
     The longest rule that fits decides. Of equally long ones, that with the longer host does, and
     then a block. Where none fits, ``rule`` is null and the url is blocked if its probability is

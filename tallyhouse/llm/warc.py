@@ -40,6 +40,10 @@ _BLANK_LINE = b"\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"\nContent-Length:[ \t]*(\d+)", re.IGNORECASE)
 _BYTES_PER_ROW = 1 << 20
 
+# The digits of base 32 as Spark writes them, and as RFC 4648 does.
+_SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+_BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+
 
 def sha1_base32(data: ColumnOrName) -> Column:
     """The SHA-1 of some bytes in upper-case base 32, as archives state it."""
@@ -49,7 +53,7 @@ def sha1_base32(data: ColumnOrName) -> Column:
         return F.concat(*(F.lpad(part, 8, "0") for part in parts))
 
     digits = let(F.sha1(data), regrouped)
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(digits, _SPARK_DIGITS, _BASE32_DIGITS)
 
 
 def record_id(*identity: ColumnOrName) -> Column:
