@@ -8,10 +8,10 @@ span that a worker has met before need not be encoded again.
 from __future__ import annotations
 
 import os
+import unicodedata
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -26,8 +26,9 @@ _WHITE_SPACE = b" \t\n\v\f\r"
 # The first bytes in UTF-8 of all other white space characters.
 _MAYBE_WHITE_SPACE = b"\xc2\xe1\xe2\xe3"
 _REMEMBERED_SPANS = 1_000_000
-_SPANS_PER_CALL = 4096
-_PROBE = "It's  one.\nTwo\n\n3 45 \t(é) 'll a ́ b  c!\r\nd - "
+_LONGEST_REMEMBERED = 64
+_NO_LETTER = "\0"
+_TRIAL_TEXT = "It's  one.\nTwo\n\n3 45 \t(é) 'll a \u0301 b  c!\r\nd - Über, camelCase. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,65 +46,105 @@ class Encoded:
     id_offsets: np.ndarray
 
 
+def _cut(texts: pa.Array, separators: bytes, not_before: bytes) -> tuple[pa.Array, np.ndarray]:
+    """The spans of all texts, and where each text's start. A span begins with its separator."""
+    data, text_offsets = from_binary(texts, "u1")
+    is_separator, starts_word = np.zeros(256, bool), np.ones(256, bool)
+    is_separator[list(separators)] = True
+    starts_word[list(not_before)] = False
+    gaps = np.flatnonzero(data[:-1] <= ord(" "))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[gaps] = is_separator.take(data.take(gaps)) & starts_word.take(data[1:].take(gaps))
+    is_cut[text_offsets[text_offsets > 0] - 1] = False
+    is_cut[text_offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return to_binary(data, cuts), np.searchsorted(cuts, text_offsets)
+
+
+def _pre_tokens(tokenizer: Tokenizer, text: str) -> list[str]:
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is None:
+        return [text]
+    return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
+class _Spelling(dict):
+    """A table for ``str.translate``: how a tokenizer spells each cased letter within a word."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        word, *others = _pre_tokens(self._tokenizer, f"a{chr(code)}a")
+        is_letter = unicodedata.category(chr(code)) in ("Ll", "Lu")
+        is_plain = is_letter and not others and word[0] == word[-1] == "a"
+        self[code] = word[1:-1] if is_plain else _NO_LETTER
+        return self[code]
+
+
 class SpanEncoder:
-    """Gives exactly the ids that the tokenizer gives whole texts, without special tokens."""
+    """Gives the ids that the tokenizer gives whole texts, without special tokens.
+
+    A trial text decides which short cuts suit the tokenizer. If none does, a text is one span.
+    """
 
     def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        self._separators = self._safe_separators()
+        self._model, self._spelling = tokenizer.model, _Spelling(tokenizer)
+        self._leading_space = _pre_tokens(tokenizer, " a")[-1][:-1]
+        self._endings = {ending: self._any_ids(ending) for ending in (b"", b".", b",")}
+
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        # White space before an added token ends a text, as far as pre-tokens are concerned.
+        self._not_before = _WHITE_SPACE + _MAYBE_WHITE_SPACE + bytes(t.encode()[0] for t in added)
+        trial = "\n\n".join([_TRIAL_TEXT, *added, " end"]).encode()
+        for separators, span_ids in (
+            (_WHITE_SPACE, self._word_ids),
+            (b" ", self._word_ids),
+            (b" ", self._any_ids),
+            (b"", self._any_ids),
+        ):
+            self._separators, self._span_ids = separators, span_ids
+            spans, _ = _cut(pa.array([trial]), separators, self._not_before)
+            if b"".join(map(span_ids, spans.to_pylist())) == self._any_ids(trial):
+                break
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode a column of valid UTF-8 texts without nulls."""
-        return self._encode(texts, self._separators)
-
-    def _safe_separators(self) -> bytes:
-        """The characters at which a trial text can be cut. Without any, a text is one span."""
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        trial = _PROBE + "  ".join([*added, "end"])
-        whole = self._tokenizer.encode(trial, add_special_tokens=False).ids
-        for separators in (_WHITE_SPACE, b" "):
-            if self._encode(pa.array([trial]), separators).ids.tolist() == whole:
-                return separators
-        return b""
-
-    def _encode(self, texts: pa.Array, separators: bytes) -> Encoded:
-        data, text_offsets = from_binary(texts, "u1")
-        is_separator = np.isin(np.arange(256), list(separators))
-        starts_word = ~np.isin(np.arange(256), list(_WHITE_SPACE + _MAYBE_WHITE_SPACE))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = is_separator[data[:-1]] & starts_word[data[1:]]
-        is_cut[text_offsets[text_offsets > 0] - 1] = False
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        spans = to_binary(data, cuts)
-        distinct = spans.dictionary_encode()
-        found = self._ids(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = from_binary(found.take(distinct.indices), "<u4")
-        return Encoded(spans, np.searchsorted(cuts, text_offsets), ids, id_offsets)
-
-    def _ids(self, spans: list[bytes]) -> pa.Array:
-        known = self._known
-        for new in batched([span for span in spans if span not in known], _SPANS_PER_CALL):
-            texts = [span.decode() for span in new]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            known.update(zip(new, (array("I", e.ids).tobytes() for e in encodings), strict=True))
-        found = pa.array(map(known.__getitem__, spans), pa.large_binary(), size=len(spans))
-        self._forget(spans)
-        return found
-
-    def _forget(self, recent: list[bytes]) -> None:
-        """Keep the memory bounded. Frequent spans turn up early, so the latest ones go first."""
-        for span in recent:
-            if len(span) > 64:
-                del self._known[span]
-        if len(self._known) > _REMEMBERED_SPANS:
-            while len(self._known) > _REMEMBERED_SPANS * 3 // 4:
-                self._known.popitem()
+        spans, span_offsets = _cut(texts, self._separators, self._not_before)
+        distinct, known = spans.dictionary_encode(), self._known
+        listed = distinct.dictionary.to_numpy(zero_copy_only=False)
+        ids = [known.get(span) or self._learn(span) for span in listed]
+        # Frequent spans turn up early, so the latest ones are forgotten first.
+        if len(known) > _REMEMBERED_SPANS:
+            while len(known) > _REMEMBERED_SPANS * 3 // 4:
+                known.popitem()
+        in_order = pa.array(ids, pa.large_binary()).take(distinct.indices)
+        return Encoded(spans, span_offsets, *from_binary(in_order, "<u4"))
+
+    def _learn(self, span: bytes) -> bytes:
+        ids = self._span_ids(span)
+        if len(span) <= _LONGEST_REMEMBERED:
+            self._known[span] = ids
+        return ids
+
+    def _any_ids(self, span: bytes) -> bytes:
+        encoding = self._tokenizer.encode(span.decode(), add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
+
+    def _word_ids(self, span: bytes) -> bytes:
+        """Letters after a space are one pre-token, which can go straight to the model."""
+        word = span.rstrip(b".,")
+        ending = self._endings.get(span[len(word) :])
+        spelled = word[1:].decode().translate(self._spelling) if word[:1] == b" " else ""
+        if ending is None or not spelled or _NO_LETTER in spelled:
+            return self._any_ids(span)
+        tokens = self._model.tokenize(self._leading_space + spelled)
+        return array("I", [token.id for token in tokens]).tobytes() + ending
 
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], SpanEncoder]:
