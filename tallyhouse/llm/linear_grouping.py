@@ -86,17 +86,16 @@ def best_configurations(
     """
     if not len(sizes):
         return []
-    basis = np.diag(capacity // sizes)
-    inverse = np.linalg.inv(basis)
+    basis, inverse = np.diag(capacity // sizes), np.diag(1 / (capacity // sizes))
     # Equal demands cause ties, on which the simplex method could circle for ever.
     demand = demand * (1 + 1e-6 * np.random.default_rng(0).random(len(sizes)))
     while True:
-        prices, amounts = inverse.sum(axis=0), np.maximum(inverse @ demand, 0)
+        prices, amounts = inverse.sum(axis=0), np.maximum((inverse * demand).sum(axis=1), 0)
         entering = _most_valuable(sizes, prices, capacity)
         if prices @ entering < 1 + _LEAST_GAIN:
             members = (np.repeat(np.arange(len(sizes)), column).tolist() for column in basis.T)
             return [(m, int(n)) for m, n in zip(members, amounts, strict=True) if n >= 1]
-        change = inverse @ entering
+        change = (inverse * entering).sum(axis=1)
         limited = np.flatnonzero(change > 1e-9)
         leaving = limited[np.argmin(amounts[limited] / change[limited])]
         basis[:, leaving], pivot = entering, inverse[leaving] / change[leaving]
