@@ -1,0 +1,6 @@
+"""The library's tests."""
+
+import os
+
+# With several threads, OpenBLAS can deadlock once the process has forked to start Spark.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
