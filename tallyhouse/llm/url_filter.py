@@ -1,6 +1,6 @@
 """Allowing and blocking urls: hand-written rules first, then a logistic regression.
 
-The regression sees hashed character n-grams of host and path. Its weights form one array of fixed
+The regression sees hashed character n-grams of host and path. Its weights form one table of fixed
 size inside the plan, so judging urls is a single projection with neither shuffle nor Python.
 """
 
@@ -15,11 +15,12 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import number_array, url_host, url_path
+from tallyhouse.llm.expressions import url_host, url_path
 from tallyhouse.sources.scratch import temporary
 
 ALLOW, BLOCK = "allow", "block"
 _GRAM_LENGTHS = (3, 4, 5)
+_WEIGHT_WIDTH = 12
 
 
 @dataclass(frozen=True)
@@ -54,12 +55,15 @@ class UrlModel:
 
     def block_probability(self, host: Column, path: Column) -> Column:
         """The probability that a url with these parts should be blocked."""
-        weights = number_array(self.weights, "double")
-        log_odds = F.aggregate(
-            _features(host, path, len(self.weights)),
-            F.lit(float(self.intercept)),
-            lambda total, bucket: total + weights[bucket],
-        )
+        # Fields of one width can be sent as a single literal and looked up in constant time.
+        table = F.lit("".join(f"{each:{_WEIGHT_WIDTH}.5g}" for each in self.weights).encode())
+
+        def add_weight(total: Column, bucket: Column) -> Column:
+            field = F.substring(table, bucket * _WEIGHT_WIDTH + 1, _WEIGHT_WIDTH)
+            return total + field.cast("string").cast("double")
+
+        features = _features(host, path, len(self.weights))
+        log_odds = F.aggregate(features, F.lit(float(self.intercept)), add_weight)
         return 1 / (1 + F.exp(-log_odds))
 
 
