@@ -20,7 +20,8 @@ REPORT_DAY = date(2023, 1, 31)
 
 def user_activity_daily_load(spark: SparkSession, folder: str, day: date = REPORT_DAY) -> DataFrame:
     """Fold one day's requests into the stored lists of the day before, and return the snapshot."""
-    warehouse, events = Warehouse.scratch(spark), WEB_EVENTS.read(spark, folder)
+    warehouse = Warehouse.scratch_for_steps(spark, WEB_EVENTS, folder)
+    events = WEB_EVENTS.read(spark, folder)
     jobs.bootstrap(warehouse, events, day - ONE_DAY)
     jobs.load_day(warehouse, events, day)
     return warehouse.table(USERS_CUMULATED).snapshot(day)
@@ -31,7 +32,8 @@ def user_activity_catch_up(spark: SparkSession, folder: str, day: date = REPORT_
 
     The first of them is left written but not published. The catch-up then loads all four.
     """
-    warehouse, events = Warehouse.scratch(spark), WEB_EVENTS.read(spark, folder)
+    warehouse = Warehouse.scratch_for_steps(spark, WEB_EVENTS, folder)
+    events = WEB_EVENTS.read(spark, folder)
     table, stopped = warehouse.table(USERS_CUMULATED), day - 3 * ONE_DAY
     jobs.bootstrap(warehouse, events, stopped - ONE_DAY)
     unfinished = requests.next_datelists(table.snapshot(stopped - ONE_DAY), events, stopped)

@@ -17,7 +17,7 @@ from tallyhouse.sources.tables import Warehouse
 
 
 def _warehouse_with_stored_metrics(spark: SparkSession, folder: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch_for_steps(spark, STORED_METRICS, folder)
     warehouse.table(ARRAY_METRICS).replace_table(STORED_METRICS.read(spark, folder))
     return warehouse
 
@@ -41,7 +41,8 @@ def metric_array_restart(
     Daily runs load the days on either side of it and stop. The restart finds the gap, fills it and
     goes on to the following day.
     """
-    warehouse, events = Warehouse.scratch(spark), WEB_EVENTS.read(spark, folder)
+    warehouse = Warehouse.scratch_for_steps(spark, WEB_EVENTS, folder)
+    events = WEB_EVENTS.read(spark, folder)
     jobs.bootstrap(warehouse, events, skipped - 2 * ONE_DAY)
     jobs.load_day(warehouse, events, skipped - ONE_DAY)
     jobs.load_day(warehouse, events, skipped + ONE_DAY)

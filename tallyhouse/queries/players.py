@@ -16,7 +16,7 @@ REPORT_SEASON = 2001
 
 def players_season_load(spark: SparkSession, folder: str, season: int = REPORT_SEASON) -> DataFrame:
     """Grow the table from nothing, one season per run, and return the last snapshot."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch_for_steps(spark, PLAYER_SEASONS, folder)
     jobs.catch_up(warehouse, PLAYER_SEASONS.read(spark, folder), season)
     return warehouse.table(PLAYERS).snapshot(season)
 
@@ -50,8 +50,8 @@ def players_load_restart(
     Their load stops when the third one's files are written but not published. It is then started
     again, and carries on from the last finished season.
     """
-    warehouse, seasons = Warehouse.scratch(spark), PLAYER_SEASONS.read(spark, folder)
-    table = warehouse.table(PLAYERS)
+    warehouse = Warehouse.scratch_for_steps(spark, PLAYER_SEASONS, folder)
+    table, seasons = warehouse.table(PLAYERS), PLAYER_SEASONS.read(spark, folder)
     first, stopped = season - 3, season - 1
     jobs.bootstrap(warehouse, seasons, first - 1)
     jobs.catch_up(warehouse, seasons, stopped - 1)

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import ConstraintViolation, MissingState, SchemaMismatch
 from tallyhouse.functions.columns import ddl
 from tallyhouse.operators.constraints import conform, is_unlisted, key_violations, replace_groups
+from tallyhouse.operators.skew import task_count
 from tallyhouse.sources.buckets import Buckets
 from tallyhouse.sources.folders import Folder, OwnFolder
+from tallyhouse.sources.inputs import Input
 from tallyhouse.sources.publications import Publication, TableFolder
 from tallyhouse.sources.scratch import scratch_folder
 
@@ -31,6 +33,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITION_PARSERS = {"int": int, "bigint": int, "date": date.fromisoformat, "string": str}
 _EXAMPLES_SHOWN = 5
 _MOST_REVISIONS = 32
+_INPUT_BYTES_PER_SNAPSHOT_ROW = 200
+# Spark's own limit, unless it is configured otherwise.
+_MOST_BUCKETS = 100_000
 
 
 @dataclass(frozen=True)
@@ -292,6 +297,13 @@ class Warehouse:
         """A new, empty warehouse in the session's shared checkpoint folder."""
         return cls(spark, scratch_folder(spark, "warehouse").path, buckets)
 
+    @classmethod
+    def scratch_for_steps(cls, spark: SparkSession, source: Input, folder: str) -> Warehouse:
+        """A :meth:`scratch` warehouse with enough buckets for the snapshots of an input."""
+        size = (Folder(spark, folder) / source.file_name).size()
+        buckets = task_count(spark, size // _INPUT_BYTES_PER_SNAPSHOT_ROW)
+        return cls.scratch(spark, min(buckets, _MOST_BUCKETS))
+
     def table(self, spec: TableSpec) -> Table:
         """The table of that specification, which is empty until its first load."""
         return Table(self._open(spec.name), spec, self.buckets)
