@@ -23,6 +23,10 @@ _SINGLE_MACHINE_SETTINGS = {
     "spark.buffer.pageSize": "2m",
     # Incremental loads and loops run the same plans again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Hadoop starts a process for each local file that it makes, so spare it checksum and marker
+    # files. Parquet has checksums of its own, and a load counts once it is published.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
 
