@@ -18,32 +18,39 @@ _REACH_REGISTER_BITS = 11
 def components(memberships: DataFrame) -> DataFrame:
     """Each node's ``component_id``, the smallest node that it can reach, and ``component_size``.
 
-    Each group is replaced by a star around its smallest member. Large-star and small-star steps
-    (Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, 2014) then bend the links towards
-    smaller nodes until every component is one star. The links never grow in number, and the passes
-    grow with the logarithm of a component's size, not with its diameter.
+    Each group is first replaced by a star around its smallest member.
     """
     members = grouped(memberships)
     hubs = members.groupBy("group").agg(F.min("node").alias("neighbour"))
-    spokes = skew_join(members, hubs, ["group"]).where("node != neighbour")
-    stars = LoopState(spokes.select("node", "neighbour").distinct())
-    # A step can only drop a link or lower its ends, so equal totals mean that nothing has moved.
-    totals = {"links": F.count("*"), "ends": F.expr("sum(node::decimal(20) + neighbour)")}
-    before, after = None, stars.advance(stars.rows, **totals)
-    while after != before:
-        before, after = after, stars.advance(_small_star(_large_star(stars.rows)), **totals)
+    stars = lowest_reachable(skew_join(members, hubs, ["group"]).where("node != neighbour"))
     labelled = (
         nodes(memberships)
-        .join(stars.rows, "node", "left")
+        .join(stars, "node", "left")
         .selectExpr("node", "coalesce(neighbour, node) AS component_id")
     )
-    sizes = stars.rows.groupBy(F.col("neighbour").alias("component_id")).agg(
+    sizes = stars.groupBy(F.col("neighbour").alias("component_id")).agg(
         (F.count("*") + 1).alias("component_size")
     )
     sized = skew_join(labelled, sizes, ["component_id"], "left").fillna(1, "component_size")
     return sized.select("node", "component_id", "component_size")
 
 
+def lowest_reachable(downward: DataFrame) -> DataFrame:
+    """From links of a ``node`` to a lower ``neighbour``, one link to the lowest that it can reach.
+
+    Large-star and small-star steps (Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, 2014)
+    bend the links towards smaller nodes until every component is one star. The links never grow in
+    number, and the passes grow with the logarithm of a component's size, not with its diameter.
+    """
+    stars = LoopState(downward.select("node", "neighbour").distinct())
+    # A step can only drop a link or lower its ends, so equal totals mean that nothing has moved.
+    totals = {"links": F.count("*"), "ends": F.expr("sum(node::decimal(20) + neighbour)")}
+    before, after = None, stars.advance(stars.rows, **totals)
+    while after != before:
+        before, after = after, stars.advance(_small_star(_large_star(stars.rows)), **totals)
+    return stars.rows
+
+
 def _lowest_neighbours(downward: DataFrame) -> DataFrame:
     return downward.groupBy("node").agg(F.min("neighbour").alias("lowest"))
 
