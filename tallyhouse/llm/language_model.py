@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.ngram_counts import Block, Counted, CountedCorpus, Totals
-from tallyhouse.llm.tasks import factorize
 from tallyhouse.sources.scratch import sparing_disk
 
 _MAX_ORDER = 4
@@ -26,6 +25,7 @@ _FREQUENCY_CLASSES = 64
 # of expectation-maximisation stays bounded however large the corpus is.
 _STEPS_PER_HALVING = 4
 _STEP_OF_ZERO = 255
+_AS_GOOD_AS_ZERO = 0.5 ** (_STEP_OF_ZERO / _STEPS_PER_HALVING)
 _LEAST_GAIN_PER_TOKEN = 1e-7
 
 _SCORES_DDL = (
@@ -40,35 +40,30 @@ def _estimates(
 
     Every word is followed by a token, so an n-gram occurs as a context as often as it does at all.
     """
-    bucket, estimates, context = np.zeros(block.lengths.sum(), np.int64), [], tokens
+    bucket, estimates, context = np.zeros(block.lengths.sum(), np.int32), [], tokens
     for context_length, count in enumerate(counts):
         estimates.append(count / np.maximum(context, 1))
         if context_length:
             frequency_class = np.frexp(context)[1]
-            seen = context > 0
-            bucket[seen] = context_length * _FREQUENCY_CLASSES + frequency_class[seen]
+            longer = context_length * _FREQUENCY_CLASSES + frequency_class
+            bucket = np.maximum(bucket, longer * (context > 0))
         context = block.previous(count, documents)
     return bucket, estimates
 
 
 def _held_out_cells(block: Block, counted: Iterator[Counted], totals: Totals) -> pa.Table:
     """How many training tokens have which estimates once their own document is deleted."""
-    document = block.per_token(np.arange(len(block.lengths)))
+    document = block.per_token(np.arange(len(block.lengths), dtype=np.int32))
+    others = (ngrams.spread(counts, owners=document) for ngrams, counts in counted)
+    other_tokens = block.per_token(totals.tokens - block.lengths)
+    bucket, estimates = _estimates(block, others, totals.documents - 1, other_tokens)
     training = block.per_token(block.training)
-
-    def without_own(index: np.ndarray, count: np.ndarray) -> np.ndarray:
-        _, in_document = factorize(document << 32 | index)
-        return count - training * np.bincount(in_document)[in_document]
-
-    others = (without_own(*each) for each in counted)
-    other_tokens = totals.tokens - block.per_token(block.lengths)
-    cell, estimates = _estimates(block, others, totals.documents - 1, other_tokens)
+    cell = bucket[training].astype(np.int64)
     for estimate in estimates:
-        with np.errstate(divide="ignore"):
-            step = np.minimum(np.rint(-_STEPS_PER_HALVING * np.log2(estimate)), _STEP_OF_ZERO)
-        cell = cell << 8 | step.astype(np.int64)
-    cells, index = factorize(cell[training])
-    return pa.table({"cell": cells, "tokens": np.bincount(index)})
+        positive = np.maximum(estimate[training], _AS_GOOD_AS_ZERO, dtype=np.float32)
+        cell = cell << 8 | np.rint(-_STEPS_PER_HALVING * np.log2(positive)).astype(np.uint8)
+    cells, tokens = np.unique(cell, return_counts=True)
+    return pa.table({"cell": cells, "tokens": tokens})
 
 
 def maximize_likelihood(probabilities: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -132,11 +127,11 @@ def learn_weights(corpus: CountedCorpus) -> np.ndarray:
 def _scores(
     block: Block, counted: Iterator[Counted], totals: Totals, weights: np.ndarray
 ) -> pa.Table:
-    counts = [count for _, count in counted]
+    counts = [ngrams.spread(counts) for ngrams, counts in counted]
     bucket, estimates = _estimates(block, counts, totals.documents, totals.tokens)
-    mixed = weights[bucket, 0] / (totals.vocabulary + 1)
+    mixed = weights[:, 0].take(bucket) / (totals.vocabulary + 1)
     for n, estimate in enumerate(estimates, 1):
-        mixed += weights[bucket, n] * estimate
+        mixed += weights[:, n].take(bucket) * estimate
     add_one = (counts[0] + 1) / (totals.tokens + totals.vocabulary + 1)
     return pa.table(
         {

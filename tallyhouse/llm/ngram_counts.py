@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.expressions import or_empty
-from tallyhouse.llm.tasks import factorize, from_binary, offsets_of, slices_by_size, to_binary
+from tallyhouse.llm.tasks import from_binary, offsets_of, slices_by_size, to_binary
 from tallyhouse.operators.skew import shuffle_width
 from tallyhouse.sources.scratch import materialize_and_measure, sparing_disk
 
@@ -46,8 +46,8 @@ class Block:
         self.lengths = row["lengths"][0].values.to_numpy().astype(np.int64)
         self.starts = offsets_of(self.lengths)[:-1]
         planes = np.frombuffer(zstandard.decompress(row["tokens"][0].as_py()), np.uint8)
-        tokens = planes.reshape(4, -1).T.ravel().view("<i4")
-        self._hashes = np.frombuffer(row["words"][0].as_py(), "<u8")[tokens]
+        tokens = np.stack(planes.reshape(4, -1), axis=1).view("<i4").ravel()
+        self._hashes = np.frombuffer(row["words"][0].as_py(), "<u8").take(tokens)
 
     def per_token(self, values: np.ndarray) -> np.ndarray:
         """For each token, the value of its document."""
@@ -58,7 +58,7 @@ class Block:
         return np.add.reduceat(values, self.starts)
 
     def previous(self, values: np.ndarray, at_start: int) -> np.ndarray:
-        """For each token, the value of the one before it, or ``at_start`` for a document's first."""
+        """For each token the value of the one before, or ``at_start`` for a document's first."""
         moved = np.roll(values, 1)
         moved[self.starts] = at_start
         return moved
@@ -91,40 +91,67 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _by_shard(ngrams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which a block sends its distinct n-grams, and their shards in that order."""
-    owners = (ngrams % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    order = np.argsort(owners, kind="stable")
-    return order, owners[order].astype(np.int64)
+class Groups:
+    """The positions of equal hashes, gathered by sorting. Both stay in ascending order."""
+
+    def __init__(self, hashes: np.ndarray):
+        # Sorting numbers that end in their position is several times faster than sorting indexes.
+        low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+        tagged = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+        tagged.sort()
+        self.order = (tagged & low_bits).view(np.int64)
+        ordered = hashes.take(self.order)
+        if (ordered[1:] < ordered[:-1]).any():
+            exact = np.argsort(ordered, kind="stable")
+            self.order, ordered = self.order.take(exact), ordered.take(exact)
+        self._is_bound = np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])
+        self._bounds = np.flatnonzero(self._is_bound)
+        self.hashes = ordered.take(self._bounds[:-1])
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each group, the sum of its positions' values."""
+        return np.diff(offsets_of(values.take(self.order)).take(self._bounds))
+
+    def spread(self, totals: np.ndarray, owners: np.ndarray | None = None) -> np.ndarray:
+        """For each position its group's total, less the group's positions of the same owner."""
+        values = np.repeat(totals, np.diff(self._bounds))
+        if owners is not None:
+            changes = np.diff(owners.take(self.order), prepend=0, append=0) != 0
+            runs = np.diff(np.flatnonzero(self._is_bound | changes))
+            values -= np.repeat(runs, runs)
+        placed = np.empty_like(values)
+        placed[self.order] = values
+        return placed
 
 
 def _questions(row: pa.RecordBatch, n: int, shards: int) -> pa.RecordBatch:
     block = Block(row)
-    ngrams, index = factorize(next(islice(block.ngrams(), n - 1, None)))
-    counts = np.bincount(index[block.per_token(block.training)], minlength=len(ngrams))
-    order, owners = _by_shard(ngrams, shards)
+    ngrams = Groups(next(islice(block.ngrams(), n - 1, None)))
+    counts = ngrams.sums(block.per_token(block.training))
+    owners = ((ngrams.hashes >> 32) * np.uint64(shards) >> 32).view(np.int64)
     bounds = np.flatnonzero(np.diff(owners, prepend=-1, append=-1))
     return pa.record_batch(
         {
             "block": np.repeat(row["block"].to_numpy(), len(bounds) - 1),
             "shard": owners[bounds[:-1]],
-            "ngrams": to_binary(ngrams[order], bounds),
-            "counts": to_binary(counts[order].astype("<i4"), bounds),
+            "ngrams": to_binary(ngrams.hashes, bounds),
+            "counts": to_binary(counts.astype("<i4"), bounds),
         }
     )
 
 
 def _answers(questions: pa.Table) -> pa.Table:
-    ngrams, bounds = from_binary(questions["ngrams"], "<u8")
-    _, index = factorize(ngrams)
-    totals = np.bincount(index, from_binary(questions["counts"], "<i4")[0]).astype("<i8")
+    hashes, bounds = from_binary(questions["ngrams"], "<u8")
+    # The hashes of a shard agree in their first bytes.
+    ngrams = Groups(hashes.byteswap())
+    totals = ngrams.sums(from_binary(questions["counts"], "<i4")[0])
     learned = np.zeros(len(questions), np.int64)
     learned[0] = np.count_nonzero(totals)
     return pa.table(
         {
             "block": questions["block"],
             "shard": questions["shard"],
-            "totals": to_binary(totals[index], bounds),
+            "totals": to_binary(ngrams.spread(totals), bounds),
             "learned": learned,
         }
     )
@@ -146,17 +173,14 @@ def _exchange(blocks: DataFrame, n: int, shards: int) -> tuple[DataFrame, int]:
     return stored.select("block", "shard", "totals", F.lit(n).alias("n")), seen["learned"] or 0
 
 
-# For one length of n-gram: each token's index among the block's n-grams, and its training count.
-Counted = tuple[np.ndarray, np.ndarray]
+# For one length of n-gram: a block's tokens grouped by n-gram, and each group's training count.
+Counted = tuple[Groups, np.ndarray]
 
 
 def _counted(block: Block, answers: pa.Table, order: int, shards: int) -> Iterator[Counted]:
     for n, hashes in zip(range(1, order + 1), block.ngrams(), strict=False):
-        ngrams, index = factorize(hashes)
         received = answers.filter(pc.equal(answers["n"], n)).sort_by("shard")["totals"]
-        totals = np.empty(len(ngrams), np.int64)
-        totals[_by_shard(ngrams, shards)[0]] = from_binary(received, "<i8")[0]
-        yield index, totals[index]
+        yield Groups(hashes), from_binary(received, "<i8")[0]
 
 
 @dataclass(frozen=True)

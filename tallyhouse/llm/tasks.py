@@ -47,12 +47,6 @@ def slices_by_size(
         yield from slices_by_cost(batch, pc.binary_length(batch[column]).to_numpy(), size)
 
 
-def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in order of first appearance, and each value's index among them."""
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-
-
 def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary column whose rows hold the bytes of ``values`` between consecutive offsets."""
     bounds = pa.array(offsets * values.itemsize, pa.int32())
