@@ -114,6 +114,8 @@ def learn_weights(corpus: CountedCorpus) -> np.ndarray:
             )
             .collect()
         )
+    if not totals.tokens:
+        learned[0] = [1.0]
     table = np.zeros((totals.order * _FREQUENCY_CLASSES, totals.order + 1))
     for context_length in range(totals.order):
         weights = [1 / (context_length + 2)] * (context_length + 2)
