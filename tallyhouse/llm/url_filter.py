@@ -9,18 +9,21 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs.concurrency import run_together
 from tallyhouse.llm.expressions import url_host, url_path
 from tallyhouse.sources.scratch import temporary
 
 ALLOW, BLOCK = "allow", "block"
 _GRAM_LENGTHS = (3, 4, 5)
 _WEIGHT_WIDTH = 12
+_LEAST_TO_VALIDATE = 40
 
 
 @dataclass(frozen=True)
@@ -80,14 +83,36 @@ def _features(host: Column, path: Column, buckets: int) -> Column:
     return F.array_distinct(F.concat(*found))
 
 
+def _fit(examples: DataFrame, buckets: int, penalty: float) -> UrlModel:
+    vectorizer = CountVectorizer(inputCol="grams", outputCol="features", vocabSize=buckets)
+    used = vectorizer.fit(examples)
+    regression = LogisticRegression(regParam=penalty, maxIter=40, standardization=False)
+    fitted, weights = regression.fit(used.transform(examples)), [0.0] * buckets
+    for bucket, weight in zip(used.vocabulary, fitted.coefficients.toArray(), strict=True):
+        weights[int(bucket)] = round(float(weight), 6)
+    return UrlModel(weights, round(fitted.intercept, 6))
+
+
+def _best_fit(examples: DataFrame, buckets: int, penalties: Sequence[float]) -> UrlModel:
+    """Of one model per penalty, that with the least squared error on a held-out fifth."""
+    held_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
+    fits = (partial(_fit, examples.where(~held_out), buckets, penalty) for penalty in penalties)
+    models = run_together(examples.sparkSession, *fits)
+    forecasts = (model.block_probability(url_host("url"), url_path("url")) for model in models)
+    errors = [F.sum((forecast - F.col("label")) ** 2).alias("error") for forecast in forecasts]
+    found = list(examples.where(held_out).agg(*errors).first())
+    return models[found.index(min(found))]
+
+
 def train_url_model(
     labelled: DataFrame,
     buckets: int = 1 << 16,
-    regularization: float = 0.01,
+    penalties: Sequence[float] = (0.01, 0.001, 0.0001),
     max_examples: int = 200_000,
 ) -> UrlModel:
     """Fit the regression to a small table of ``url`` and ``blocked`` (boolean).
 
+    The ridge penalty is the one of ``penalties`` that best predicts a held-out fifth of the urls.
     Of a larger table, ``max_examples`` rows are picked by a hash of the url. Rows with a null are
     ignored and repeated rows weigh more. Without examples of both kinds, the model gives every url
     the smoothed share of blocked examples, which is one half for an empty table.
@@ -98,20 +123,17 @@ def train_url_model(
         .orderBy(F.xxhash64("url"), "url", "label")
         .limit(max_examples)
         .withColumn("grams", _features(url_host("url"), url_path("url"), buckets))
-        .select("label", F.col("grams").cast("array<string>"))
+        .select("url", "label", F.col("grams").cast("array<string>"))
     )
-    weights = [0.0] * buckets
     kinds = {BLOCK: F.count_if(F.col("label") == 1), ALLOW: F.count_if(F.col("label") == 0)}
     with temporary(examples, **kinds) as (stored, seen):
         if not all(seen.values()):
-            return UrlModel(weights, math.log((seen[BLOCK] + 1) / (seen[ALLOW] + 1)))
-        vectorizer = CountVectorizer(inputCol="grams", outputCol="features", vocabSize=buckets)
-        used = vectorizer.fit(stored)
-        regression = LogisticRegression(regParam=regularization, standardization=False)
-        fitted = regression.fit(used.transform(stored))
-    for bucket, weight in zip(used.vocabulary, fitted.coefficients.toArray(), strict=True):
-        weights[int(bucket)] = round(float(weight), 6)
-    return UrlModel(weights, round(fitted.intercept, 6))
+            return UrlModel([0.0], math.log((seen[BLOCK] + 1) / (seen[ALLOW] + 1)))
+        distinct = stored.groupBy("label").agg(F.count_distinct("url").alias("urls"))
+        # A handful of urls cannot spare any for validation.
+        if min(row.urls for row in distinct.collect()) < _LEAST_TO_VALIDATE:
+            return _fit(stored, buckets, penalties[0])
+        return _best_fit(stored, buckets, penalties)
 
 
 def judge_urls(
