@@ -25,7 +25,7 @@ from xxhash import xxh64_intdigest
 from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.llm.expressions import utf8
 from tallyhouse.llm.tasks import offsets_of, slices_by_cost
-from tallyhouse.operators.networks.connectivity import components
+from tallyhouse.operators.networks.connectivity import lowest_reachable
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.scratch import materialize, temporary
 
@@ -134,14 +134,14 @@ def _connect_tiles(tiles: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
     left, right = _verified_pairs(members, tile, tiles["mask"].to_numpy()[tile], max_distance)
     nodes, index = np.unique(members, return_inverse=True)
     root = _lowest_connected(len(nodes), index[left], index[right])
-    linked = np.bincount(root)[root] > 1
-    return pa.record_batch({"node": nodes[linked], "group": nodes[root[linked]]})
+    linked = root != np.arange(len(nodes))
+    return pa.record_batch({"node": nodes[linked], "neighbour": nodes[root[linked]]})
 
 
 def link_fingerprints(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """Add to rows with distinct ``fingerprint`` values their ``cluster``.
+    """Of distinct ``fingerprint`` values, each that has a lower one as its ``cluster``.
 
     That is the least fingerprint reachable in steps of at most ``max_distance`` differing bits.
     ``tile_size`` bounds the memory of a task and does not change the result.
@@ -162,10 +162,8 @@ def link_fingerprints(
     blocks = F.ceil(2 * F.count("*") / tile_size).alias("blocks")
     oversized = sharded.groupBy("mask", "shard").agg(blocks).where("blocks > 2")
     with temporary(oversized) as (crowded, _):
-        groups = materialize(_tiles(sharded, crowded).mapInArrow(connect, "node long, group long"))
-    linked = components(groups).selectExpr("node AS fingerprint", "component_id AS cluster")
-    joined = fingerprints.drop("cluster").join(linked, "fingerprint", "left")
-    return joined.withColumn("cluster", F.coalesce("cluster", "fingerprint"))
+        links = _tiles(sharded, crowded).mapInArrow(connect, "node long, neighbour long")
+        return lowest_reachable(links).selectExpr("node AS fingerprint", "neighbour AS cluster")
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -173,9 +171,12 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _clusters(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Each distinct fingerprint with its least ``doc_id``. Copies go no further than this."""
-    distinct = fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    return materialize(link_fingerprints(materialize(distinct), max_distance))
+    """Add each row's ``cluster``. Equal fingerprints enter the index only once."""
+    distinct = fingerprints.select("fingerprint").distinct()
+    with temporary(distinct) as (indexed, _):
+        linked = link_fingerprints(indexed, max_distance)
+    joined = skew_join(fingerprints, linked, ["fingerprint"], "left")
+    return joined.withColumn("cluster", F.coalesce("cluster", "fingerprint"))
 
 
 def near_duplicate_groups(
@@ -188,11 +189,10 @@ def near_duplicate_groups(
     is never the least, so ``component_id`` is null only in a group without any id. Further columns
     are ignored.
     """
-    fingerprints = _fingerprints(docs, shingle_words)
-    clusters = _clusters(fingerprints, max_distance)
-    least = clusters.groupBy("cluster").agg(F.min("doc_id").alias("component_id"))
-    labels = skew_join(clusters, least, ["cluster"]).select("fingerprint", "component_id")
-    return skew_join(fingerprints, labels, ["fingerprint"])
+    clusters = _clusters(_fingerprints(docs, shingle_words), max_distance)
+    sized = clusters.groupBy("cluster").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
+    labelled = skew_join(clusters, sized.where("n > 1"), ["cluster"], "left")
+    return labelled.selectExpr("doc_id", "fingerprint", "coalesce(least, doc_id) AS component_id")
 
 
 def drop_near_duplicates(

@@ -71,7 +71,8 @@ def test_no_link_is_lost_to_shards_or_tiles(spark, distance, tile_size):
     together = clusters(set(prints), distance)
     distinct = frame(spark, "fingerprint long", *((signed(bits),) for bits in together))
     found = dict(rows_of(simhash.link_fingerprints(distinct, distance, tile_size)))
-    assert found == {signed(bits): min(map(signed, near)) for bits, near in together.items()}
+    least = {signed(bits): min(map(signed, near)) for bits, near in together.items()}
+    assert found == {bits: cluster for bits, cluster in least.items() if cluster != bits}
 
 
 def test_one_whole_row_of_each_group_stays(spark):
