@@ -1,6 +1,6 @@
 """Allowing and blocking urls: hand-written rules first, then a logistic regression.
 
-The regression sees hashed character n-grams of host and path. Its weights form one table of fixed
+The regression sees hashed character n-grams of host and path. Its weights form one array of fixed
 size inside the plan, so judging urls is a single projection with neither shuffle nor Python.
 """
 
@@ -17,12 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.concurrency import run_together
-from tallyhouse.llm.expressions import url_host, url_path
+from tallyhouse.llm.expressions import let, number_array, url_host, url_path
 from tallyhouse.sources.scratch import temporary
 
 ALLOW, BLOCK = "allow", "block"
 _GRAM_LENGTHS = (3, 4, 5)
-_WEIGHT_WIDTH = 12
 _LEAST_TO_VALIDATE = 40
 
 
@@ -58,15 +57,11 @@ class UrlModel:
 
     def block_probability(self, host: Column, path: Column) -> Column:
         """The probability that a url with these parts should be blocked."""
-        # Fields of one width can be sent as a single literal and looked up in constant time.
-        table = F.lit("".join(f"{each:{_WEIGHT_WIDTH}.5g}" for each in self.weights).encode())
-
-        def add_weight(total: Column, bucket: Column) -> Column:
-            field = F.substring(table, bucket * _WEIGHT_WIDTH + 1, _WEIGHT_WIDTH)
-            return total + field.cast("string").cast("double")
-
-        features = _features(host, path, len(self.weights))
-        log_odds = F.aggregate(features, F.lit(float(self.intercept)), add_weight)
+        features, intercept = _features(host, path, len(self.weights)), F.lit(float(self.intercept))
+        log_odds = let(
+            number_array(self.weights, "double"),
+            lambda weights: F.aggregate(features, intercept, lambda total, at: total + weights[at]),
+        )
         return 1 / (1 + F.exp(-log_odds))
 
 
@@ -98,10 +93,16 @@ def _best_fit(examples: DataFrame, buckets: int, penalties: Sequence[float]) ->
     held_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
     fits = (partial(_fit, examples.where(~held_out), buckets, penalty) for penalty in penalties)
     models = run_together(examples.sparkSession, *fits)
-    forecasts = (model.block_probability(url_host("url"), url_path("url")) for model in models)
-    errors = [F.sum((forecast - F.col("label")) ** 2).alias("error") for forecast in forecasts]
-    found = list(examples.where(held_out).agg(*errors).first())
-    return models[found.index(min(found))]
+    unseen = examples.where(held_out).select("label", F.col("grams").cast("array<int>")).collect()
+
+    def squared_error(model: UrlModel) -> float:
+        def miss(label: float, grams: list[int]) -> float:
+            log_odds = model.intercept + sum(model.weights[bucket] for bucket in grams)
+            return (1 + math.tanh(log_odds / 2)) / 2 - label
+
+        return sum(miss(*row) ** 2 for row in unseen)
+
+    return min(models, key=squared_error)
 
 
 def train_url_model(
