@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.networks.memberships import grouped, nodes
-from tallyhouse.operators.skew import SaltedCache, skew_join
+from tallyhouse.operators.skew import SaltedCache, skew_join, task_count
 from tallyhouse.sources.scratch import LoopState, materialize_and_measure
 
 # HyperLogLog with 2^11 registers has a standard error of about 2.3%.
@@ -47,25 +47,28 @@ def lowest_reachable(downward: DataFrame) -> DataFrame:
     totals = {"links": F.count("*"), "ends": F.expr("sum(node::decimal(20) + neighbour)")}
     before, after = None, stars.advance(stars.rows, **totals)
     while after != before:
-        before, after = after, stars.advance(_small_star(_large_star(stars.rows)), **totals)
+        # The links may be far fewer than the rows that the session's shuffles are sized for.
+        tasks = task_count(downward.sparkSession, after["links"])
+        bent = _small_star(_large_star(stars.rows, tasks), tasks)
+        before, after = after, stars.advance(bent.coalesce(tasks), **totals)
     return stars.rows
 
 
-def _lowest_neighbours(downward: DataFrame) -> DataFrame:
-    return downward.groupBy("node").agg(F.min("neighbour").alias("lowest"))
+def _lowest_neighbours(downward: DataFrame, tasks: int) -> DataFrame:
+    return downward.groupBy("node").agg(F.min("neighbour").alias("lowest")).coalesce(tasks)
 
 
-def _large_star(downward: DataFrame) -> DataFrame:
+def _large_star(downward: DataFrame, tasks: int) -> DataFrame:
     """Move the lower end of each link on to its own lowest neighbour."""
-    lowest = _lowest_neighbours(downward).withColumnRenamed("node", "neighbour")
+    lowest = _lowest_neighbours(downward, tasks).withColumnRenamed("node", "neighbour")
     onward = skew_join(downward, lowest, ["neighbour"], "left")
     return onward.selectExpr("node", "coalesce(lowest, neighbour) AS neighbour")
 
 
-def _small_star(downward: DataFrame) -> DataFrame:
+def _small_star(downward: DataFrame, tasks: int) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
     return (
-        skew_join(downward, _lowest_neighbours(downward), ["node"])
+        skew_join(downward, _lowest_neighbours(downward, tasks), ["node"])
         .selectExpr("if(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour")
         .distinct()
     )
