@@ -27,7 +27,7 @@ from tallyhouse.llm.expressions import utf8
 from tallyhouse.llm.tasks import offsets_of, slices_by_cost
 from tallyhouse.operators.networks.connectivity import lowest_reachable
 from tallyhouse.operators.skew import skew_join
-from tallyhouse.sources.scratch import materialize, temporary
+from tallyhouse.sources.scratch import materialize, materialize_and_measure, temporary
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -179,6 +179,12 @@ def _clusters(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     return joined.withColumn("cluster", F.coalesce("cluster", "fingerprint"))
 
 
+def _with_least(clusters: DataFrame, how: str) -> DataFrame:
+    """Join each cluster of several rows to its ``least`` id."""
+    sized = clusters.groupBy("cluster").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
+    return skew_join(clusters, sized.where("n > 1"), ["cluster"], how)
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -189,9 +195,7 @@ def near_duplicate_groups(
     is never the least, so ``component_id`` is null only in a group without any id. Further columns
     are ignored.
     """
-    clusters = _clusters(_fingerprints(docs, shingle_words), max_distance)
-    sized = clusters.groupBy("cluster").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
-    labelled = skew_join(clusters, sized.where("n > 1"), ["cluster"], "left")
+    labelled = _with_least(_clusters(_fingerprints(docs, shingle_words), max_distance), "left")
     return labelled.selectExpr("doc_id", "fingerprint", "coalesce(least, doc_id) AS component_id")
 
 
@@ -202,13 +206,24 @@ def drop_near_duplicates(
 
     Null ids come last, a hash of the text decides between equal ids, and of rows with the same id
     and text any one stays. All columns are passed on unchanged, whatever their names.
+
+    The choice is made on ids and fingerprints. A row that is not repeated is shuffled at most once,
+    and not at all if Spark finds the list of rows to drop small enough to broadcast.
     """
     key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"))
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     fingerprints = _fingerprints(keyed.selectExpr("key AS doc_id", "row.text"), shingle_words)
-    clusters = _clusters(fingerprints, max_distance)
-    kept = clusters.groupBy("cluster").agg(F.min("doc_id").alias("key"))
-    # Spark applies this limit before the shuffle as well, so repeats of a row cannot pile up.
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    single = keyed.withColumn("copy", copy).where("copy = 1")
-    return single.join(kept, "key", "left_semi").select("row.*")
+    contested, seen = materialize_and_measure(
+        _with_least(_clusters(fingerprints, max_distance), "inner")
+        .groupBy(F.col("doc_id").alias("key"), F.expr("doc_id = least").alias("stays"))
+        .count()
+        .where("NOT stays OR count > 1"),
+        repeated=F.count_if("stays"),
+    )
+    kept = skew_join(keyed, contested.select("key"), ["key"], "left_anti")
+    if seen["repeated"]:
+        repeats = skew_join(keyed, contested.where("stays").select("key"), ["key"], "left_semi")
+        # Spark applies this limit before the shuffle as well, so repeats of a row cannot pile up.
+        copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+        kept = kept.union(repeats.withColumn("copy", copy).where("copy = 1").drop("copy"))
+    return kept.select("row.*")

@@ -8,8 +8,8 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.llm import queries, simhash
 from tallyhouse.llm.inputs import DOCUMENTS
-from tests.builders import frame
-from tests.comparison import rows_of
+from tests.builders import configured, frame
+from tests.comparison import plan_of, rows_of
 from tests.llm.corpora import ODD_DOCS, ascii_lower, documents, prose, words_of
 
 
@@ -83,6 +83,15 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert [doc_id for doc_id, *_ in rows_of(kept)] == [None, -3, 0, 1, 2, 3, 4, 5, 9, 2**62]
 
 
+@pytest.mark.parametrize(("broadcast_limit", "shuffles"), [("10m", 0), ("-1", 2)])
+def test_dropping_shuffles_rows_and_keys_at_most_once(spark, broadcast_limit, shuffles):
+    docs = documents(spark, [(doc_id, prose(doc_id % 3, 60), "a") for doc_id in range(5)])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        kept = simhash.drop_near_duplicates(docs)
+        assert plan_of(kept).count("hashpartitioning") == shuffles
+        assert rows_of(kept, "doc_id") == [(0,), (1,), (2,)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
 
