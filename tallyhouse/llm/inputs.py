@@ -14,3 +14,5 @@ DOCUMENTS = Input(
 )
 
 PAGES = Input("pages", {"page_id": "bigint", "url": "string", "html": "string"})
+
+EMBEDDINGS = Input("embeddings", {"vec_id": "bigint", "embedding": "array<float>", "label": "int"})

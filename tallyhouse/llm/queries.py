@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import (
     language_model,
     mixing,
+    nearest_neighbours,
     packing,
     quality,
     revisits,
@@ -15,9 +16,9 @@ from tallyhouse.llm import (
     site_style,
     warc,
 )
-from tallyhouse.llm.inputs import DOCUMENTS, PAGES
+from tallyhouse.llm.inputs import DOCUMENTS, EMBEDDINGS, PAGES
 from tallyhouse.llm.tokenization import tokenizer_file
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import materialize, scratch_folder
 
 MIXTURE = mixing.Mixture(mixing.cycled_weights(5, 2, 1), share=1.0, max_copies=3)
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -91,3 +92,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return revisits.resolve_revisits(warc.read_archives(spark, archives)).selectExpr(
         "page_id", "payload_bytes", "payload_digest", "record_type", "original.page_id AS refers_to"
     )
+
+
+def nearest_embeddings(
+    spark: SparkSession, folder: str, every: int = 20, neighbours: int = 20
+) -> DataFrame:
+    """Index all embeddings, and find the nearest to each whose id is a multiple of ``every``."""
+    rows = EMBEDDINGS.read(spark, folder)
+    index = materialize(nearest_neighbours.build_index(rows))
+    return nearest_neighbours.search(index, rows.where(F.col("vec_id") % every == 0), neighbours)

@@ -30,6 +30,12 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def unfold(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each element of these consecutive runs, its run and its place in that run."""
+    run = np.repeat(np.arange(len(sizes)), sizes)
+    return run, np.arange(len(run)) - offsets_of(sizes)[run]
+
+
 def slices_by_cost(
     batch: pa.RecordBatch, costs: np.ndarray, budget: int
 ) -> Iterator[pa.RecordBatch]:
@@ -63,3 +69,12 @@ def from_binary(column: pa.Array | pa.ChunkedArray, dtype: str) -> tuple[np.ndar
     bounds = np.frombuffer(bounds, np.int64, len(rows) + 1, 8 * rows.offset)
     values = np.frombuffer(data[bounds[0] : bounds[-1]], dtype)
     return values, (bounds - bounds[0]) // values.itemsize
+
+
+def as_matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+    """The vectors as rows, filled up with zeros to the longest one, or cut or filled to a width."""
+    lists = vectors.combine_chunks()
+    lengths, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+    matrix = np.zeros((len(lists), max(lengths.max(), width or 0)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    return matrix[:, :width]

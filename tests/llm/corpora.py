@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -17,7 +18,7 @@ VOCABULARY = [first + second for first in _SYLLABLES for second in _SYLLABLES]
 CLASHING_NAMES = (
     "_packed _text _words block cluster component_id copies copy draw edits fingerprint host key "
     "kept length n_words outline path payload rank row rule salt serial site size stratum target "
-    "training tree verdict weight a.b `"
+    "training tree verdict weight collapsed positives runs score shard task tile a.b `"
 ).split()
 
 
@@ -73,3 +74,19 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 def pages(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Rows of page_id, url and html, with clashing columns."""
     return with_clashing_columns(frame(spark, "page_id long, url string, html string", *rows))
+
+
+# Rows of vec_id, embedding and label that take part in no search.
+UNUSABLE_VECTORS = [
+    (None, [1.0, 2.0], 0),
+    (-100, None, 0),
+    (-200, [1.0, None], 0),
+    (-300, [1.0, math.nan], 1),
+    (-400, [-math.inf, 1.0], 1),
+]
+
+
+def embeddings(spark: SparkSession, rows: list[tuple], component: str = "float") -> DataFrame:
+    """Rows of vec_id, embedding and label, with clashing columns."""
+    schema = f"vec_id long, embedding array<{component}>, label int"
+    return with_clashing_columns(frame(spark, schema, *rows))
