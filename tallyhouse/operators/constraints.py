@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.errors import SchemaMismatch
 from tallyhouse.functions.columns import all_present, any_of
+from tallyhouse.operators.key_filters import narrowed
 from tallyhouse.operators.skew import skew_join
 
 
@@ -34,12 +35,12 @@ def key_violations(
     """The keys that a primary key would reject, with ``num_rows`` and a flag for each reason.
 
     The flags are ``has_null``, ``is_repeated`` and, given the ``existing`` rows of the table,
-    ``is_stored``.
+    ``is_stored``. Of those rows, hardly more are shuffled than have one of the keys.
     """
     counted = df.groupBy(*keys).agg(F.count("*").alias("num_rows"))
     flags = {"has_null": ~all_present(keys), "is_repeated": F.col("num_rows") > 1}
     if existing is not None:
-        stored = existing.select(*keys, F.lit(True).alias("_stored"))
+        stored = narrowed(existing, df, keys).select(*keys, F.lit(True).alias("_stored"))
         counted = counted.join(stored, list(keys), "left")
         flags["is_stored"] = F.isnotnull("_stored")
     return counted.withColumns(flags).drop("_stored").where(any_of(map(F.col, flags)))

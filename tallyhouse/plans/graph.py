@@ -13,6 +13,7 @@ from tallyhouse.operators import graph
 from tallyhouse.operators.constraints import is_unlisted, matching, screen
 from tallyhouse.operators.facts import dedupe
 from tallyhouse.operators.graph import EDGE_KEY, VERTEX_KEY, Endpoint
+from tallyhouse.operators.key_filters import narrowed
 from tallyhouse.plans import box_scores
 from tallyhouse.sources.inputs import GAME_DETAILS, STAGED_EDGES
 from tallyhouse.sources.tables import TableSpec
@@ -211,11 +212,14 @@ def pair_edges(totals: DataFrame) -> DataFrame:
     return graph.edges_from_rows(totals, *ends, F.col("edge_type"), PAIR_PROPERTIES)
 
 
-def pair_changes(stored: DataFrame, details: DataFrame) -> DataFrame:
-    """The new totals of the pairs in ``details``, and whether each edge is updated or inserted."""
+def pair_changes(stored: DataFrame, additions: DataFrame) -> DataFrame:
+    """Further :func:`pair_totals` with the stored ones added, and whether an edge is new.
+
+    ``additions`` are read three times. The stored edges of other pairs are not shuffled.
+    """
     key = ["subject_identifier", "object_identifier", "edge_type"]
-    old = stored.where(leads("player", "player"))
-    matched = pair_totals(details).join(old, key, "left")
+    old = narrowed(stored.where(leads("player", "player")), additions, key)
+    matched = additions.join(old, key, "left")
     action = F.when(F.isnull("subject_type"), "inserted").otherwise("updated")
     totals = (sum_of_known(f"old.{name}", name).alias(name) for name in PAIR_PROPERTIES)
     parsed = matched.withColumn("old", F.from_json("properties", ddl(PAIR_PROPERTIES)))

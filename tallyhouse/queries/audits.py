@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import strict_timestamp
+from tallyhouse.jobs import graph as graph_jobs
 from tallyhouse.operators import constraints, cumulative, facts, sketches
 from tallyhouse.operators.graph import dangling
 from tallyhouse.plans import box_scores, graph
@@ -14,6 +15,7 @@ from tallyhouse.plans.facts import FACTS, HEADER_COLUMNS, SOURCE_KEY, dated_line
 from tallyhouse.plans.requests import ARRAY_METRICS
 from tallyhouse.sources import inputs
 from tallyhouse.sources.inputs import GAME_DETAILS, GAMES, STAGED_EDGES
+from tallyhouse.sources.tables import Warehouse
 
 
 def source_period_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,6 +85,15 @@ def metric_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     return constraints.key_violations(updates, ARRAY_METRICS.key, stored)
 
 
+def edge_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the edges of the box scores, and find the staged keys that an insert would reject."""
+    warehouse, staged = Warehouse.scratch(spark), STAGED_EDGES.read(spark, folder)
+    details, games = GAME_DETAILS.read(spark, folder), GAMES.read(spark, folder)
+    graph_jobs.load_edges(warehouse, details, games)
+    graph_jobs.load_plays_on_edges(warehouse, details, games)
+    return constraints.key_violations(staged, graph.EDGES.key, warehouse.table(graph.EDGES).read())
+
+
 def edge_enum_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The staged edges with a vertex or edge type that is not one of the declared labels."""
     return constraints.enum_violations(STAGED_EDGES.read(spark, folder), graph.EDGES.labels)

@@ -1,5 +1,6 @@
 """DuckDB statements of what the ``audits`` queries return."""
 
+from tallyhouse.queries import graph_sql
 from tallyhouse.queries.activity_sql import TIMED_REQUESTS
 from tallyhouse.queries.facts_sql import BEST_LINE_FIRST, WINNING_LINES
 from tallyhouse.queries.graph_sql import EDGE_TYPES, VERTEX_KEYS, VERTEX_TYPES
@@ -68,6 +69,18 @@ FROM (
     ) batch LEFT JOIN stored_metrics USING (user_id, month_start, metric_name)
 ) WHERE has_null OR is_repeated OR is_stored"""
 
+_EDGE_KEY = "subject_identifier, subject_type, object_identifier, object_type, edge_type"
+
+REJECTED_EDGE_KEYS = f"""
+WITH batch AS (SELECT {_EDGE_KEY}, count(*) AS num_rows FROM staged_edges GROUP BY ALL), edges AS (
+    SELECT {_EDGE_KEY} FROM ({graph_sql.PLAYS_IN_EDGES})
+    UNION ALL SELECT {_EDGE_KEY} FROM ({graph_sql.PLAYS_ON_EDGES})
+    UNION ALL SELECT {_EDGE_KEY} FROM ({graph_sql.PAIR_EDGES})
+)
+SELECT batch.*, list_count([{_EDGE_KEY}]) < 5 AS has_null, num_rows > 1 AS is_repeated,
+    edges.edge_type IS NOT NULL AS is_stored
+FROM batch LEFT JOIN edges USING ({_EDGE_KEY}) WHERE has_null OR is_repeated OR is_stored"""
+
 MISLABELLED_EDGES = f"""
 SELECT *, (subject_type IN {VERTEX_TYPES}) IS FALSE AS bad_subject_type,
     (object_type IN {VERTEX_TYPES}) IS FALSE AS bad_object_type,

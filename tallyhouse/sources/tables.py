@@ -242,9 +242,7 @@ class Table:
         rows, stored = self._scan(written.values(), spec.columns), None
         rivals = written if spec.partition_by in key or spec.partition_sql else kept
         if paths := [path for name in rivals for path in kept.get(name, [])]:
-            # Lets Parquet skip the stored files that lie outside the load's range of keys.
-            low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
-            stored = self._scan(paths, spec.columns).where(F.col(key[0]).between(low, high))
+            stored = self._scan(paths, spec.columns)
         if examples := key_violations(rows, key, stored).take(_EXAMPLES_SHOWN):
             raise ConstraintViolation(f"{self.spec.name}: the key rejects, for example, {examples}")
 

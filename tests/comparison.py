@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import json
 import math
+from collections.abc import Iterator
 from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
@@ -53,6 +54,34 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def _operators(node: Any) -> Iterator[Any]:
+    yield node
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        yield from _operators(node.executedPlan())
+    elif kind.endswith("QueryStageExec"):
+        yield from _operators(node.plan())
+    for index in range(node.children().size()):
+        yield from _operators(node.children().apply(index))
+
+
+def _measured(df: DataFrame, operator: str, metric: str) -> list[int]:
+    df.collect()
+    nodes = _operators(df._jdf.queryExecution().executedPlan())
+    wanted = (node for node in nodes if node.getClass().getSimpleName() == operator)
+    return [node.metrics().apply(metric).value() for node in wanted]
+
+
+def shuffled_rows(df: DataFrame) -> int:
+    """Run the DataFrame, and count the rows that all its shuffles wrote."""
+    return sum(_measured(df, "ShuffleExchangeExec", "shuffleRecordsWritten"))
+
+
+def scanned_rows(df: DataFrame) -> int:
+    """Run the DataFrame, and count the rows that its scans could not skip."""
+    return sum(_measured(df, "FileSourceScanExec", "numOutputRows"))
+
+
 def local_files(df: DataFrame) -> list[Path]:
     """The files that the DataFrame reads."""
     return [Path(name.removeprefix("file://")) for name in df.inputFiles()]
