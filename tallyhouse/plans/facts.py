@@ -1,16 +1,21 @@
-"""The ``fact_game_details`` table: one typed row per date, team and player."""
+"""The ``fact_game_details`` table: one typed row per date, team and player.
+
+Every raw line lies in exactly one of three tables. It is a fact, or a superseded version of its
+game's winning line, or in the quarantine. So late rows can be settled without the raw input.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present, any_of
 from tallyhouse.functions.text import is_clock
 from tallyhouse.operators import facts, scd
-from tallyhouse.operators.skew import skew_join
+from tallyhouse.operators.leaders import against_leaders
+from tallyhouse.operators.skew import ROWS_PER_TASK, skew_join
 from tallyhouse.plans import players
 from tallyhouse.plans.box_scores import best_line_first
 from tallyhouse.sources.inputs import BOX_SCORE_MEASURES, GAME_DETAILS, GAMES
@@ -23,10 +28,12 @@ ABSENCE_MARKERS = {"did_not_play": "DNP", "did_not_dress": "DND", "not_with_team
 HEADER_COLUMNS = ("game_id", "game_date_est", "season", "home_team_id")
 SOURCE_KEY = ("game_date_est", "team_id", "player_id")
 
-# The columns by which lines compete and that a fact would otherwise lose.
+DATED_COLUMNS = {**GAME_DETAILS.columns, **{name: GAMES.columns[name] for name in HEADER_COLUMNS}}
+
+# The columns of a dated line that a fact would otherwise lose.
 _SOURCE_COLUMNS = {
-    name: GAME_DETAILS.columns[name]
-    for name in ("game_id", "team_abbreviation", "comment_text", "minutes_text")
+    name: DATED_COLUMNS[name]
+    for name in ("game_id", "team_abbreviation", "comment_text", "minutes_text", "home_team_id")
 }
 
 FACTS = TableSpec(
@@ -51,10 +58,13 @@ FACTS = TableSpec(
 
 GAME_HEADERS = TableSpec("game_headers", {name: GAMES.columns[name] for name in HEADER_COLUMNS})
 
+SUPERSEDED_LINES = TableSpec("superseded_lines", DATED_COLUMNS, partition_by="season")
+
 FACT_QUARANTINE = TableSpec(
     "fact_game_details_quarantine",
     {**GAME_DETAILS.columns, "reason": "string", "season": "int"},
     partition_by="season",
+    internal={name: DATED_COLUMNS[name] for name in ("game_date_est", "home_team_id")},
 )
 
 UNPARSED_MINUTES = TableSpec(
@@ -115,16 +125,37 @@ def winning_lines(lines: DataFrame) -> DataFrame:
     return facts.dedupe(lines.where(all_present(SOURCE_KEY)), SOURCE_KEY, best_line_first())
 
 
-def as_facts(winners: DataFrame) -> DataFrame:
-    """The rows that the fact table stores for these lines, internal columns included."""
-    return facts.fact_columns(winners, LAYOUT, also=list(_SOURCE_COLUMNS))
+def tagged_lines(lines: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The :func:`dated_lines` with the ``table_name`` where each belongs, from one ranking.
+
+    Those of the quarantine have the ``reason`` that :func:`rejected_lines` gives them.
+    """
+    month = F.trunc("game_date_est", "month")
+    ranked = against_leaders(lines, SOURCE_KEY, best_line_first(), "game_id", month, rows_per_task)
+    table = f"""CASE WHEN reason IS NOT NULL THEN '{FACT_QUARANTINE.name}'
+        WHEN is_leader THEN '{FACTS.name}' ELSE '{SUPERSEDED_LINES.name}' END AS table_name"""
+    judged = ranked.withColumn("reason", _reason_to_reject("leader_game_id"))
+    return judged.selectExpr("* EXCEPT (is_leader, leader_game_id)", table)
+
+
+def _reason_to_reject(winning_game: str) -> Column:
+    return (
+        F.when(~F.col("has_header"), "no_header")
+        .when(~all_present(SOURCE_KEY), "null_key")
+        .when(F.col("game_id") != F.col(winning_game), "other_game")
+    )
+
+
+def as_facts(lines: DataFrame) -> DataFrame:
+    """Add the columns of the fact table to dated lines, whose own include its internal ones."""
+    return facts.fact_columns(lines, LAYOUT, also=lines.columns)
 
 
 def as_lines(stored: DataFrame) -> DataFrame:
-    """The dated line behind each stored fact, without its home team."""
+    """The dated line behind each stored fact."""
     renamed = {name: name.partition("_")[2] for name in FACTS.columns}
     lines = stored.withColumnsRenamed(renamed | {"dim_game_date": "game_date_est"})
-    return lines.select(*GAME_DETAILS.columns, "game_date_est", "season")
+    return lines.selectExpr(*DATED_COLUMNS)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -133,21 +164,16 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     It is ``no_header``, ``null_key``, or ``other_game`` if the player has a better line for the
     same team in another game on that date. Further versions of a winning line are not rejects.
     """
-    has_key = all_present(SOURCE_KEY)
     # Between games, points and the game's id decide. Few keys have lines of several games.
     contested = materialize(
-        lines.where(has_key)
+        lines.where(all_present(SOURCE_KEY))
         .groupBy(*SOURCE_KEY, "game_id")
         .agg(F.max("pts").alias("pts"))
         .groupBy(*SOURCE_KEY)
         .agg(F.max(F.struct("pts", "game_id")).alias("best"), F.count("*").alias("games"))
         .where("games > 1")
     )
-    reason = (
-        F.when(~F.col("has_header"), "no_header")
-        .when(~has_key, "null_key")
-        .when(F.col("game_id") != F.col("best.game_id"), "other_game")
-    )
+    reason = _reason_to_reject("best.game_id")
     judged = skew_join(lines, contested, SOURCE_KEY, "left").withColumn("reason", reason)
     return judged.where(F.isnotnull("reason")).selectExpr(*FACT_QUARANTINE.columns)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs import facts as jobs
 from tallyhouse.operators import cumulative
 from tallyhouse.plans import box_scores, facts, players, reports
-from tallyhouse.plans.facts import FACTS
+from tallyhouse.plans.facts import FACT_QUARANTINE, FACTS, SUPERSEDED_LINES
 from tallyhouse.sources.inputs import GAME_DETAILS, GAMES, PLAYER_SEASONS, TEAMS
 from tallyhouse.sources.scratch import materialize_and_measure
 from tallyhouse.sources.tables import Warehouse
@@ -27,6 +27,22 @@ def fact_game_details_load(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.table(FACTS).read()
 
 
+def fact_load_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the facts, and account for every raw line: its season's lines and points by outcome."""
+    warehouse = Warehouse.scratch(spark)
+    jobs.load(warehouse, *_inputs(spark, folder))
+    kept, superseded, rejected = (
+        warehouse.table(spec).read() for spec in (FACTS, SUPERSEDED_LINES, FACT_QUARANTINE)
+    )
+    return (
+        rejected.selectExpr("season", "reason AS outcome", "pts")
+        .union(superseded.selectExpr("season", "'superseded'", "pts"))
+        .union(kept.selectExpr("dim_season", "'fact'", "m_pts"))
+        .groupBy("season", "outcome")
+        .agg(F.count("*").alias("num_lines"), F.sum("pts").alias("total_points"))
+    )
+
+
 def fact_season_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Load the newest season twice into a table of the others, and summarise each stored season."""
     warehouse, (details, games) = Warehouse.scratch(spark), _inputs(spark, folder)

@@ -25,6 +25,18 @@ SELECT game_date_est AS dim_game_date, season AS dim_season, team_id AS dim_team
     {", ".join(f"{name} AS m_{name}" for name in BOX_SCORE_MEASURES)}
 FROM ({WINNING_LINES})"""
 
+LINE_OUTCOMES = f"""
+SELECT season, outcome, count(*) AS num_lines, sum(pts)::BIGINT AS total_points FROM (
+    SELECT season, pts, CASE WHEN header_id IS NULL THEN 'no_header'
+        WHEN game_date_est IS NULL OR team_id IS NULL OR player_id IS NULL THEN 'null_key'
+        WHEN row_number() OVER rivals = 1 THEN 'fact'
+        WHEN game_id = first_value(game_id) OVER rivals THEN 'superseded'
+        ELSE 'other_game' END AS outcome
+    FROM game_details LEFT JOIN (SELECT * RENAME (game_id AS header_id) FROM games)
+        ON game_id = header_id
+    WINDOW rivals AS (PARTITION BY game_date_est, team_id, player_id ORDER BY {BEST_LINE_FIRST})
+) GROUP BY ALL"""
+
 SEASON_SUMMARY = f"""
 SELECT season AS dim_season, count(*) AS num_facts, count(DISTINCT player_id) AS num_players,
     sum(pts)::BIGINT AS total_points, min(game_date_est) AS first_date,

@@ -7,7 +7,8 @@ progress is published in the same step as its rows. A table takes one writer at
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
@@ -34,6 +35,8 @@ _PARTITION_PARSERS = {"int": int, "bigint": int, "date": date.fromisoformat, "st
 _EXAMPLES_SHOWN = 5
 _MOST_REVISIONS = 32
 _INPUT_BYTES_PER_SNAPSHOT_ROW = 200
+# Stands between a table's name and a partition's, in folders that are written for another table.
+_GUEST_MARK = "~"
 # Spark's own limit, unless it is configured otherwise.
 _MOST_BUCKETS = 100_000
 
@@ -46,6 +49,7 @@ class TableSpec:
     ``bucket_by`` is the column on which each snapshot is joined to make the next. ``revised_by``
     names the columns by which :meth:`Table.revise` replaces rows. ``internal`` columns hold what
     later loads need to know about a row; readers do not see them, and writers may leave them null.
+    Those that are ``computed`` get the value of their SQL expression whenever a row is written.
     """
 
     name: str
@@ -57,6 +61,12 @@ class TableSpec:
     partition_sql: str | None = None
     revised_by: Sequence[str] = ()
     internal: Mapping[str, str] = field(default_factory=dict)
+    computed: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def stored_columns(self) -> dict[str, str]:
+        """The columns and the internal ones."""
+        return {**self.columns, **self.internal}
 
 
 def _partition_name(value: Partition) -> str:
@@ -71,6 +81,41 @@ def _bucket_tag(buckets: Buckets | None) -> str:
     return f"-{buckets.count}-buckets-" if buckets else "-"
 
 
+@contextmanager
+def _discarded_on_failure(*loads: OwnFolder) -> Iterator[None]:
+    try:
+        yield
+    except Exception:
+        for load in loads:
+            load.discard()
+        raise
+
+
+def _as_one_table(rows: DataFrame, host: TableSpec, guests: Sequence[TableSpec]) -> DataFrame:
+    """Rows of several tables with null in each other's columns, under one partition column."""
+    owners, types, folders = {}, {}, []
+    for spec in (host, *guests):
+        prefix = "" if spec is host else spec.name + _GUEST_MARK
+        value = f"coalesce(string({spec.partition_by}), '{_NULL_PARTITION}')"
+        folders.append(f"WHEN '{spec.name}' THEN '{prefix}' || {value}")
+        rows, types = _with_internal(rows, spec), types | spec.stored_columns
+        for name in spec.stored_columns:
+            if name != spec.partition_by:
+                owners.setdefault(name, []).append(f"'{spec.name}'")
+    is_own = {name: f"table_name IN ({', '.join(tables)})" for name, tables in owners.items()}
+    return conform(rows, ddl({"table_name": "string", **types})).selectExpr(
+        *(f"if({is_own[name]}, {name}, NULL) AS {name}" for name in owners),
+        f"""CASE table_name {" ".join(folders)} ELSE raise_error('a row names none of the tables')
+        END AS {host.partition_by}""",
+    )
+
+
+def _with_internal(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    missing = {name: f"NULL::{spec.internal[name]}" for name in spec.internal.keys() - rows.columns}
+    added = {name: F.expr(sql) for name, sql in (missing | spec.computed).items()}
+    return rows.withColumns(added) if added else rows
+
+
 class Table:
     """A stored table. Keyword arguments of the writing methods are recorded as its progress."""
 
@@ -105,6 +150,10 @@ class Table:
         """Whether a load has been published, and in this specification's layout."""
         return self._folder.latest().spec.get("columns") == self.spec.columns
 
+    def is_bucketed(self, partition: Partition) -> bool:
+        """Whether a partition lies in the warehouse's buckets, and so joins without a shuffle."""
+        return self._lie_in_buckets(self._current().folders.get(_partition_name(partition), []))
+
     def partitions(self) -> list[Partition]:
         """The finished partitions, empty ones included."""
         return [self._partition(name) for name in sorted(self._current().folders)]
@@ -165,16 +214,42 @@ class Table:
         Nobody sees it until the returned draft is published. If the rows come from a join on
         ``bucket_by`` with the snapshot ``joined_to``, they already lie in that snapshot's buckets.
         """
-        if partitions is None:
-            return self._add(rows, Publication(self._folder.latest().number))
-        current = self._current()
-        emptied = {_partition_name(value): [] for value in partitions}
-        buckets = self._buckets if len(emptied) == 1 else None
-        joined = [] if joined_to is None else current.folders.get(str(joined_to), [])
-        if buckets and not self._is_bucketed(joined):
+        base, only = self._without(partitions)
+        buckets = self._buckets if only and len(only) == 1 else None
+        if buckets and not self.is_bucketed(joined_to):
             rows = rows.repartition(buckets.count, buckets.column)
-        base = replace(current, folders=current.folders | emptied)
-        return self._add(rows, base, set(emptied), buckets)
+        return self._add(rows, base, only, buckets)
+
+    def stage_with(
+        self,
+        guests: Sequence[Table],
+        rows: DataFrame,
+        partitions: Sequence[Partition] | None = None,
+        appending: bool = False,
+    ) -> list[Publication]:
+        """:meth:`stage` for this table and some smaller ones, from a single pass over the rows.
+
+        A row goes to the table that its ``table_name`` names, and has that table's columns. All
+        tables are partitioned alike and declare no labels. The guests' folders are moved out after
+        the write, and this table's stay. The drafts are those of the guests, and then this one's.
+        With ``appending``, the named partitions count as finished but no stored row is replaced.
+        """
+        tables = {table.spec.name: table for table in (*guests, self)}
+        if any(table.spec.labels or table.spec.computed for table in tables.values()):
+            raise ValueError("a table with labels or computed columns must be staged alone")
+        bases = {name: table._without(partitions, appending) for name, table in tables.items()}
+        loads = {name: table._new_load(bases[name][0]) for name, table in tables.items()}
+        with _discarded_on_failure(*loads.values()):
+            host, specs = loads[self.spec.name], [table.spec for table in guests]
+            _as_one_table(rows, self.spec, specs).write.parquet(
+                host.path, partitionBy=self.spec.partition_by
+            )
+            for folder in host.children():
+                name, mark, value = folder.path.rpartition("=")[2].partition(_GUEST_MARK)
+                if mark and name in tables:
+                    loads[name].create()
+                    folder.move_to(loads[name] / f"{tables[name].spec.partition_by}={value}")
+            return [table._admit(loads[name], *bases[name]) for name, table in tables.items()]
 
     def publish(self, draft: Publication, **progress: Any) -> None:
         """Make a staged load visible. This fails if another one has been published meanwhile."""
@@ -189,6 +264,20 @@ class Table:
             found = [f"{load}/{name}" for load in found for name in (loads / load).names()]
         return [(loads / path).path for path in found if path not in used]
 
+    def _without(
+        self, partitions: Iterable[Partition] | None, keeping: bool = False
+    ) -> tuple[Publication, set[str] | None]:
+        """The table before these partitions are loaded, and the names to which a load must keep."""
+        if partitions is None and not keeping:
+            return Publication(self._folder.latest().number), None
+        current, named = self._current(), {_partition_name(each): [] for each in partitions or ()}
+        if keeping:
+            return replace(current, folders=named | current.folders), None
+        return replace(current, folders=current.folders | named), set(named)
+
+    def _new_load(self, base: Publication, buckets: Buckets | None = None) -> OwnFolder:
+        return self._folder.new_load(f"{base.number + 1:08d}{_bucket_tag(buckets)}")
+
     def _add(
         self,
         rows: DataFrame,
@@ -198,26 +287,14 @@ class Table:
         replacing: bool = False,
     ) -> Publication:
         """``base`` with further folders that hold ``rows``, of any or ``only`` some partitions."""
-        load = self._folder.new_load(f"{base.number + 1:08d}{_bucket_tag(buckets)}")
-        kept = base.folders
-        try:
-            written = self._write(rows, load, buckets)
-            if only is not None and (strays := sorted(written.keys() - only)):
-                raise ConstraintViolation(f"{self.spec.name}: rows of other partitions: {strays}")
-            if written and self.spec.key:
-                self._check_key(written, {} if replacing else kept)
-        except Exception:
-            load.discard()
-            raise
-        grown = {name: [*kept.get(name, []), path] for name, path in written.items()}
-        return replace(base, folders=kept | grown)
+        with _discarded_on_failure(load := self._new_load(base, buckets)):
+            self._write(rows, load, buckets)
+            return self._admit(load, base, only, replacing)
 
-    def _write(self, rows: DataFrame, load: OwnFolder, buckets: Buckets | None) -> dict[str, str]:
-        """Write the rows, checking labels on the way, and return each partition's folder."""
+    def _write(self, rows: DataFrame, load: OwnFolder, buckets: Buckets | None) -> None:
+        """Write the rows, checking labels on the way."""
         spec, watch = self.spec, Observation()
-        for name in spec.internal.keys() - rows.columns:
-            rows = rows.withColumn(name, F.lit(None).cast(spec.internal[name]))
-        rows = conform(rows, ddl({**spec.columns, **spec.internal}))
+        rows = conform(_with_internal(rows, spec), ddl(spec.stored_columns))
         if spec.partition_sql:
             rows = rows.withColumn(spec.partition_by, F.expr(spec.partition_sql))
         if spec.labels:
@@ -232,10 +309,23 @@ class Table:
             rows.write.parquet(load.path, partitionBy=spec.partition_by)
         if spec.labels and any(watch.get.values()):
             raise ConstraintViolation(f"{spec.name}: rows with undeclared labels: {watch.get}")
+
+    def _admit(
+        self, load: OwnFolder, base: Publication, only: set[str] | None, replacing: bool = False
+    ) -> Publication:
+        """``base`` with the folders of a written load, if that passes the checks."""
+        spec, kept = self.spec, base.folders
         if spec.partition_by is None:
-            return {_NULL_PARTITION: self._folder.adopt(load)}
-        paths = map(self._folder.adopt, load.children())
-        return {_partition_of(path): path for path in paths}
+            written = {_NULL_PARTITION: self._folder.adopt(load)}
+        else:
+            paths = map(self._folder.adopt, load.children())
+            written = {_partition_of(path): path for path in paths}
+        if only is not None and (strays := sorted(written.keys() - only)):
+            raise ConstraintViolation(f"{spec.name}: rows of other partitions: {strays}")
+        if written and spec.key:
+            self._check_key(written, {} if replacing else kept)
+        grown = {name: [*kept.get(name, []), path] for name, path in written.items()}
+        return replace(base, folders=kept | grown)
 
     def _check_key(self, written: Mapping[str, str], kept: Mapping[str, list[str]]) -> None:
         spec, key = self.spec, self.spec.key
@@ -251,7 +341,7 @@ class Table:
         if not paths:
             nulls = (f"NULL::{sql_type} AS {name}" for name, sql_type in columns.items())
             return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        if self._is_bucketed(paths):
+        if self._lie_in_buckets(paths):
             column, value = self.spec.partition_by, self._partition(_partition_of(paths[0]))
             rows = self._buckets.read(spark, (loads / paths[0]).absolute(), ddl(columns))
             if column in columns:
@@ -260,7 +350,7 @@ class Table:
         reader = spark.read.schema(ddl(columns)).option("basePath", loads.path)
         return reader.parquet(*((loads / path).path for path in paths)).selectExpr(*columns)
 
-    def _is_bucketed(self, paths: Sequence[str]) -> bool:
+    def _lie_in_buckets(self, paths: Sequence[str]) -> bool:
         """Whether the paths are one folder that was written with the present number of buckets."""
         tag = _bucket_tag(self._buckets)
         return self._buckets is not None and len(paths) == 1 and tag in paths[0]
@@ -272,8 +362,9 @@ class Table:
 
     def _current(self) -> Publication:
         latest = self._folder.latest()
-        if latest.number and latest.spec["columns"] != self.spec.columns:
-            raise SchemaMismatch(f"{self.spec.name} is stored as {ddl(latest.spec['columns'])}")
+        stored = TableSpec(**latest.spec) if latest.number else self.spec
+        if stored.stored_columns != self.spec.stored_columns:
+            raise SchemaMismatch(f"{self.spec.name} is stored as {ddl(stored.stored_columns)}")
         return latest
 
 

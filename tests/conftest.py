@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallyhouse.cli import Query
 from tallyhouse.jobs.concurrency import run_together
@@ -92,3 +92,16 @@ def on_all_inputs(
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse."""
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def written(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """Every DataFrame that is written during the test, be it to a table or to scratch space."""
+    seen, begin = [], DataFrameWriter.__init__
+
+    def noting(writer: DataFrameWriter, rows: DataFrame) -> None:
+        seen.append(rows)
+        begin(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting)
+    return seen

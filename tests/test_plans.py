@@ -9,7 +9,6 @@ from tallyhouse.jobs import facts as fact_jobs
 from tallyhouse.plans import box_scores, requests
 from tallyhouse.queries import activity, audits, dimensions, facts, graph, metrics, players
 from tallyhouse.sources.inputs import GAME_DETAILS, GAMES, WEB_EVENTS
-from tallyhouse.sources.tables import Table
 from tests.builders import configured
 from tests.comparison import plan_of
 
@@ -80,16 +79,14 @@ def test_pairs_are_made_from_appearances_that_were_computed_once(spark, sample_i
     assert plan.count("Exchange") == 6
 
 
-def test_the_fact_load_joins_lines_and_headers_once(spark, warehouse, awkward_inputs, monkeypatch):
-    read, stage = set(), Table.stage
-
-    def noting_files(table, rows):
-        read.update(file.rpartition("/")[2] for file in rows.inputFiles())
-        return stage(table, rows)
-
-    monkeypatch.setattr(Table, "stage", noting_files)
+def test_the_fact_load_reads_shuffles_and_writes_whole_lines_once(
+    spark, warehouse, awkward_inputs, written
+):
     fact_jobs.load(warehouse, *(each.read(spark, awkward_inputs) for each in (GAME_DETAILS, GAMES)))
-    assert read and GAME_DETAILS.file_name not in read
+    assert len(written) == 3
+    [plan] = [plan for plan in map(plan_of, written) if "plus_minus" in plan]
+    assert (plan.count("FileScan"), plan.count("Window")) == (2, 1)
+    assert plan.partition("Join")[0].count("Exchange") == 1
 
 
 def test_sketches_read_only_the_columns_that_they_summarise(spark, sample_inputs):

@@ -161,3 +161,19 @@ def test_partition_names_may_hold_any_characters(spark, warehouse):
     names = ["007", "a/b=c", "2023-01-01 10:00", "50% [x]*", "{y}"]
     table.write_partitions(frame(spark, "n int, batch string", *enumerate(names)), names)
     assert rows_of(table.read(names)) == list(enumerate(names))
+
+
+def test_one_pass_feeds_two_tables_or_neither(spark, warehouse, table):
+    notes = warehouse.table(TableSpec("notes", {"note": "string", "of": "int"}, partition_by="of"))
+    schema = "table_name string, id int, year int, kind string, note string, of int"
+    rows = [("things", 7, 2001, "b", "lost", 1), ("notes", 8, 1, "a", "kept", None)]
+    unlabelled = warehouse.table(replace(SPEC, labels={}))
+    for bad, complaint in ((rows[0], "is_repeated=True"), (("other", *rows[0][1:]), "none of the")):
+        with pytest.raises(Exception, match=complaint):
+            unlabelled.stage_with([notes], frame(spark, schema, *rows, bad), [None, 2001])
+        assert table.unused_folders() == notes.unused_folders() == []
+    drafts = unlabelled.stage_with([notes], frame(spark, schema, *rows), [None, 2001])
+    for each, draft in zip([notes, table], drafts, strict=True):
+        each.publish(draft)
+    assert rows_of(notes.read()) == [("kept", None)]
+    assert rows_of(table.read()) == [(3, 2002, None), (7, 2001, "b")]
