@@ -16,7 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import queries
 from tallyhouse.errors import MissingState, WarehouseError
-from tallyhouse.jobs import activity, build, dimensions, facts, graph, metrics, players, reports
+from tallyhouse.jobs import (
+    activity,
+    build,
+    dimensions,
+    facts,
+    graph,
+    metrics,
+    players,
+    reports,
+    request_log,
+)
 from tallyhouse.jobs.advance import advance
 from tallyhouse.plans.players import FIRST_SEASON
 from tallyhouse.queries.activity import REPORT_DAY
@@ -41,7 +51,10 @@ from tallyhouse.streaming import requests as request_streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_OPTION_TYPES = {"season": int, "late_season": int, "day": date.fromisoformat, "batch": str}
+_OPTION_TYPES = {
+    **dict.fromkeys(("season", "late_season"), int),
+    **dict.fromkeys(("day", "first_day"), date.fromisoformat),
+}
 _REPORT_DEFAULTS = {"season": REPORT_SEASON, "day": REPORT_DAY}
 
 
@@ -71,12 +84,17 @@ LOADS = {
     "pair-edges": Job(graph.load_pair_edges_through, [GAME_DETAILS, GAMES], ["season"]),
     "pair-edges-season": Job(graph.merge_pair_season, [GAME_DETAILS, GAMES], ["season"]),
     "staged-edges": Job(graph.import_edges, [STAGED_EDGES], ["batch"]),
+    "log": Job(request_log.load, [WEB_EVENTS]),
+    "log-days": Job(request_log.load_days, [WEB_EVENTS], ["first_day", "day"]),
+    "log-arrivals": Job(request_log.add_arrivals, [WEB_EVENTS], ["day"]),
     "activity": Job(activity.load_day, [WEB_EVENTS], ["day"]),
+    "activity-logged": Job(activity.load_logged_day, [], ["day"]),
     "activity-catch-up": Job(activity.catch_up, [WEB_EVENTS], ["day"]),
     "activity-bootstrap": Job(activity.bootstrap, [WEB_EVENTS], ["day"]),
     "activity-backfill": Job(activity.backfill, [WEB_EVENTS]),
     "activity-sketches": Job(activity.load_sketches, [WEB_EVENTS]),
     "metrics": Job(metrics.load_day, [WEB_EVENTS], ["day"]),
+    "metrics-logged": Job(metrics.load_logged_day, [], ["day"]),
     "metrics-catch-up": Job(metrics.catch_up, [WEB_EVENTS], ["day"]),
     "metrics-bootstrap": Job(metrics.bootstrap, [WEB_EVENTS], ["day"]),
     "metrics-backfill": Job(metrics.backfill, [WEB_EVENTS]),
@@ -162,7 +180,7 @@ def parser() -> argparse.ArgumentParser:
     table = _add_options(commands.add_parser("table", help=_summary(_table)), "warehouse")
     table.add_argument("name")
     table.add_argument("--partition", help="read only this snapshot or other partition")
-    table.add_argument("--key", help="within the partition, read only this player or user")
+    table.add_argument("--key", nargs="+", help="within the partition, only these players or users")
     instead = table.add_mutually_exclusive_group()
     instead.add_argument("--output", help="new folder for the rows, as Parquet")
     instead.add_argument("--compact", action="store_true", help="merge the files of many appends")
@@ -266,8 +284,8 @@ def _table(spark: SparkSession, options: argparse.Namespace) -> None:
         known = {str(each): each for each in table.partitions()}
         if str(options.partition) not in known:
             raise MissingState(f"name one of the partitions of {options.name}: {', '.join(known)}")
-        chosen, key = known[str(options.partition)], options.key
-        rows = table.snapshot(chosen) if key is None else reports.entity(table, chosen, key)
+        chosen, keys = known[str(options.partition)], options.key
+        rows = reports.entity(table, chosen, *keys) if keys else table.snapshot(chosen)
         _deliver(rows, options.output)
 
 

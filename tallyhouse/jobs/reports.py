@@ -14,7 +14,7 @@ from tallyhouse.jobs.concurrency import run_together
 from tallyhouse.operators import activity, cumulative
 from tallyhouse.plans import reports
 from tallyhouse.plans.facts import FACTS
-from tallyhouse.plans.graph import EDGES, PAIR_EDGE_TYPES, VERTICES
+from tallyhouse.plans.graph import EDGES, PAIR_EDGE_TYPES, VERTICES, parsed
 from tallyhouse.plans.players import CAREERS, PLAYERS
 from tallyhouse.plans.requests import USERS_CUMULATED
 from tallyhouse.sources.tables import Partition, Table, TableSpec, Warehouse
@@ -66,7 +66,7 @@ class StoredReports:
         run_together(target.spark, *(partial(store, name) for name in REPORTS))
 
     def _players_and_edges(self, *edge_types: str) -> list[DataFrame]:
-        return [self._table(VERTICES).read(["player"]), self._table(EDGES).read(edge_types)]
+        return [parsed(self._table(VERTICES), ["player"]), parsed(self._table(EDGES), edge_types)]
 
     def _table(self, spec: TableSpec) -> Table:
         table = self.warehouse.table(spec)
@@ -75,11 +75,15 @@ class StoredReports:
         return table
 
 
-def entity(table: Table, snapshot: Partition, key: str) -> DataFrame:
-    """The rows of one partition whose first key column has this value, filtered in the scan."""
+def entity(table: Table, snapshot: Partition, *keys: str) -> DataFrame:
+    """The rows of one partition whose first key column has one of these values.
+
+    The scan skips the row groups whose Bloom filters rule them out, and other buckets altogether.
+    """
     spec = table.spec
     column = next(name for name in spec.key or spec.columns if name != spec.partition_by)
-    return table.snapshot(snapshot).where(F.col(column) == F.lit(key).cast(spec.columns[column]))
+    wanted = [F.lit(key).cast(spec.columns[column]) for key in keys]
+    return table.snapshot(snapshot).where(F.col(column).isin(wanted))
 
 
 def player_history(players: Table, season: int, player_name: str) -> DataFrame:

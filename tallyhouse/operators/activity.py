@@ -17,6 +17,7 @@ from tallyhouse.functions.arrays import or_empty, sorted_union
 from tallyhouse.functions.bits import day_mask, days_set
 from tallyhouse.functions.columns import all_present
 from tallyhouse.functions.times import calendar
+from tallyhouse.operators.skew import step_join
 
 
 def daily_active(events: DataFrame, user: str, time: str, day: date | None = None) -> DataFrame:
@@ -47,12 +48,17 @@ def _latest_day(lists: DataFrame) -> Column:
     return lists.agg(F.max(F.array_max("dates_active"))).scalar()
 
 
-def datelist_step(previous: DataFrame, active: DataFrame, day: date) -> DataFrame:
-    """The snapshot of ``day``, from the one before and that day's :func:`daily_active` rows."""
+def datelist_step(
+    previous: DataFrame, active: DataFrame, day: date, hashed: bool = False
+) -> DataFrame:
+    """The snapshot of ``day``, from the one before and that day's :func:`daily_active` rows.
+
+    For ``hashed``, see :func:`~tallyhouse.operators.skew.step_join`.
+    """
     today = active.where(F.col("active_date") == day)
     extended = F.concat(or_empty("dates_active"), F.array("active_date"))
     dates = F.when(F.isnull("active_date"), F.col("dates_active")).otherwise(extended)
-    return previous.join(today, "user_id", "full").select(
+    return step_join(previous, today, ["user_id"], hashed).select(
         "user_id", dates.alias("dates_active"), F.lit(day).alias("date_current")
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,6 +46,29 @@ def key_violations(
     return counted.withColumns(flags).drop("_stored").where(any_of(map(F.col, flags)))
 
 
+class KeyAudit:
+    """A check for null and repeated keys that rides along with the job that computes the rows.
+
+    It sorts the rows by key and compares neighbours. Rows that come from an aggregate or a window
+    on some of the key's columns are not shuffled again for that.
+    """
+
+    def __init__(self, keys: Sequence[str]):
+        self.keys = keys
+        self._observation = Observation()
+
+    def watch(self, df: DataFrame) -> DataFrame:
+        """The same rows, of which the first action takes note."""
+        copy = F.row_number().over(Window.partitionBy(*self.keys).orderBy(self.keys[0]))
+        is_rejected = ~all_present(self.keys) | (F.col("_copy") > 1)
+        example = F.max(F.when(is_rejected, F.to_json(F.struct(*self.keys)))).alias("example")
+        return df.withColumn("_copy", copy).observe(self._observation, example).drop("_copy")
+
+    def examples(self) -> list[str]:
+        """After that action, one of the rejected keys as JSON, or none."""
+        return [key for key in self._observation.get.values() if key is not None]
+
+
 def is_unlisted(column: str, labels: Sequence[str]) -> Column:
     """Whether the column holds a value outside ``labels``. Null is allowed, so it gives false."""
     return F.isnotnull(column) & ~F.col(column).isin(*labels)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arrays import or_empty
 from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.functions.numbers import ratio_or_dividend, tier
+from tallyhouse.operators.skew import step_join
 
 
 @dataclass(frozen=True)
@@ -64,12 +65,13 @@ def snapshot_at(df: DataFrame, as_of: str, period: Any, where: Column | None = N
 
 
 def cumulate_step(
-    previous: DataFrame, rows: DataFrame, layout: Cumulation, period: int
+    previous: DataFrame, rows: DataFrame, layout: Cumulation, period: int, hashed: bool = False
 ) -> DataFrame:
     """The snapshot of ``period``, from the one before it and that period's source rows.
 
     A new entity starts a history, a returning one extends it and an absent one is carried
-    forward. Each attribute takes its new value unless that is null.
+    forward. Each attribute takes its new value unless that is null. For ``hashed``, see
+    :func:`~tallyhouse.operators.skew.step_join`.
     """
     arrival = F.struct(layout.element().alias("_element"), *layout.attributes)
     arrivals = (
@@ -80,7 +82,7 @@ def cumulate_step(
     )
     new = F.col("_new")
     extended = F.concat(or_empty(layout.history), F.array(new["_element"]))
-    return previous.join(arrivals, list(layout.keys), "full").select(
+    return step_join(previous, arrivals, layout.keys, hashed).select(
         *layout.keys,
         *(F.coalesce(new[name], name).alias(name) for name in layout.attributes),
         F.when(new.isNull(), F.col(layout.history)).otherwise(extended).alias(layout.history),

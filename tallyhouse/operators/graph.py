@@ -2,7 +2,9 @@
 
 A vertex is an ``identifier``, unique within its ``type``. An edge leads from a subject vertex to
 an object vertex and has an ``edge_type``. Both carry their other values as a JSON object in
-``properties``, so things of any shape share a table.
+``properties``, so things of any shape share a table. Stored rows also have that object as a VARIANT
+in ``parsed_properties``. Where it is there, the operators read only the fields that they need from
+it, which Parquet keeps as typed columns, and parse no text.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ VERTEX_KEY = ("identifier", "type")
 SUBJECT = ("subject_identifier", "subject_type")
 OBJECT = ("object_identifier", "object_type")
 EDGE_KEY = (*SUBJECT, *OBJECT, "edge_type")
+PARSED = "parsed_properties"
 
 
 class Endpoint(NamedTuple):
@@ -67,13 +70,15 @@ def edges_from_rows(
     target: Endpoint,
     edge_type: Column,
     properties: Iterable[str],
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """One edge per row, from ``subject`` to ``target``."""
+    """One edge per row, from ``subject`` to ``target``, and ``also`` some columns as they are."""
     return df.select(
         *subject.named(*SUBJECT),
         *target.named(*OBJECT),
         edge_type.alias("edge_type"),
         json_object(properties).alias("properties"),
+        *also,
     )
 
 
@@ -84,11 +89,19 @@ def participation_edges(
     edge_type: str,
     properties: Iterable[str],
     order: Sequence[Column],
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """One edge per two non-null ids that share a row, from their first row in ``order``."""
-    ids = [subject.column, target.column]
-    kept = dedupe(df.where(all_present(ids)), ids, order)
-    return edges_from_rows(kept, subject, target, F.lit(edge_type), properties)
+    """One edge per two non-null ids that share a row, from their first row in ``order``.
+
+    The rows are grouped by the ids as text, so the edges come partitioned by their own key.
+    """
+    ends = {"_subject": subject, "_object": target}
+    named = df.where(all_present([subject.column, target.column])).withColumns(
+        {name: F.col(end.column).cast("string") for name, end in ends.items()}
+    )
+    as_text = (Endpoint(name, end.type) for name, end in ends.items())
+    kept = dedupe(named, list(ends), order)
+    return edges_from_rows(kept, *as_text, F.lit(edge_type), properties, also)
 
 
 def cooccurrence_edges(
@@ -98,6 +111,7 @@ def cooccurrence_edges(
     group: str,
     measure: str,
     distinct_on: Sequence[str] = (),
+    keyed_by: Sequence[str] = ("subject_id", "object_id", "same_group"),
 ) -> DataFrame:
     """Totals for every two entities that shared events, on the same side or on different ones.
 
@@ -106,16 +120,22 @@ def cooccurrence_edges(
     groups differ or one is unknown. The totals are ``num_events`` and each side's summed measure,
     ``subject_total`` and ``object_total``. An event counts only if the two are known to differ in
     each column of ``distinct_on``.
+
+    ``keyed_by`` may put the first three columns into a table's own terms, as SQL expressions. The
+    totals then come partitioned by that table's key.
     """
     pairs = event_pairs(members, [event], entity, [group, measure, *distinct_on])
     larger, smaller = F.col("larger"), F.col("smaller")
     for name in distinct_on:
         pairs = pairs.where(larger[name] != smaller[name])
-    return pairs.groupBy(
-        larger[entity].alias("subject_id"),
-        smaller[entity].alias("object_id"),
-        F.coalesce(larger[group] == smaller[group], F.lit(False)).alias("same_group"),
-    ).agg(
+    sided = pairs.withColumns(
+        {
+            "subject_id": larger[entity],
+            "object_id": smaller[entity],
+            "same_group": F.coalesce(larger[group] == smaller[group], F.lit(False)),
+        }
+    )
+    return sided.groupBy(*map(F.expr, keyed_by)).agg(
         F.count("*").alias("num_events"),
         F.sum(larger[measure]).alias("subject_total"),
         F.sum(smaller[measure]).alias("object_total"),
@@ -150,10 +170,28 @@ def top_partners(pairs: DataFrame, limit: int) -> DataFrame:
 
 def with_properties(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add the named properties of vertices or edges as columns of the given SQL types."""
+    if PARSED in df.columns:
+        return df.select("*", *(_field(*each) for each in types.items())).drop(PARSED)
     parsed = df.withColumn("_parsed", F.from_json("properties", ddl(types)))
     return parsed.select(*df.columns, "_parsed.*")
 
 
+def _field(name: str, sql_type: str = "string") -> Column:
+    return F.try_variant_get(PARSED, f"$['{name}']", sql_type).alias(name)
+
+
+def _text_of(df: DataFrame, name: str) -> Column:
+    """A property as text; null if it is missing or null."""
+    return _field(name) if PARSED in df.columns else json_field("properties", name)
+
+
+def _with_texts(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Add columns that hold the named properties as text. JSON is parsed once for all of them."""
+    if PARSED in df.columns:
+        return df.withColumns({column: _field(name) for column, name in names.items()})
+    return df.select("*", F.json_tuple("properties", *names.values()).alias(*names))
+
+
 def vertex_counts(vertices: DataFrame) -> DataFrame:
     """The ``row_count`` of each vertex ``type``."""
     return vertices.groupBy("type").agg(F.count("*").alias("row_count"))
@@ -172,9 +210,10 @@ def _max_outgoing(
     vertices: DataFrame, edges: DataFrame, label: str, value: Column, name: str
 ) -> DataFrame:
     """Edges are reduced to one row per subject before they meet the vertices."""
-    best = edges.groupBy(*SUBJECT).agg(F.max(value).alias(name))
+    # Using the value twice keeps it in a projection, which is where a scan looks for single fields.
+    best = edges.withColumn(name, value).groupBy(*SUBJECT).agg(F.max_by(name, name).alias(name))
     labelled = _as_endpoint(vertices, SUBJECT).select(
-        *SUBJECT, json_field("properties", label).alias(label)
+        *SUBJECT, _text_of(vertices, label).alias(label)
     )
     by_label = labelled.join(best, list(SUBJECT)).groupBy(label).agg(F.max(name).alias(name))
     return by_label.orderBy(F.desc_nulls_first(name), label)
@@ -185,12 +224,12 @@ def max_edge_text(vertices: DataFrame, edges: DataFrame, label: str, prop: str)
 
     ``max_<prop>_text`` is compared as text, in which "9" beats "30". Greatest and unknown first.
     """
-    return _max_outgoing(vertices, edges, label, json_field("properties", prop), f"max_{prop}_text")
+    return _max_outgoing(vertices, edges, label, _text_of(edges, prop), f"max_{prop}_text")
 
 
 def max_edge_number(vertices: DataFrame, edges: DataFrame, label: str, prop: str) -> DataFrame:
     """:func:`max_edge_text` for an integer property, as ``max_<prop>``."""
-    number = json_field("properties", prop).cast("int")
+    number = _text_of(edges, prop).cast("int")
     return _max_outgoing(vertices, edges, label, number, f"max_{prop}")
 
 
@@ -207,20 +246,14 @@ def neighbor_report(
     These are the subject's property ``label`` and the ``ratio`` of two of its numeric properties,
     with a divisor of 0 read as 1. ``edge_props`` are given as text.
     """
-    fields = F.json_tuple("properties", label, *ratio).alias(label, "_above", "_below")
-    subjects = (
-        _as_endpoint(vertices, SUBJECT)
-        .select(*SUBJECT, fields)
-        .select(*SUBJECT, label, ratio_or_dividend("_above", "_below").alias("ratio"))
+    described = _with_texts(vertices, {label: label, "_above": ratio[0], "_below": ratio[1]})
+    subjects = _as_endpoint(described, SUBJECT).select(
+        *SUBJECT, label, ratio_or_dividend("_above", "_below").alias("ratio")
     )
-    matched = edges.where(F.col("object_type") == object_type).join(subjects, list(SUBJECT))
+    leading = edges.where(F.col("object_type") == object_type)
+    matched = _with_texts(leading, {name: name for name in edge_props}).join(subjects, [*SUBJECT])
     return matched.select(
-        "subject_identifier",
-        "object_identifier",
-        "edge_type",
-        label,
-        "ratio",
-        F.json_tuple("properties", *edge_props).alias(*edge_props),
+        "subject_identifier", "object_identifier", "edge_type", label, "ratio", *edge_props
     )
 
 

@@ -6,7 +6,7 @@ the month's d-th day. New slots are doubles, so that counts stay exact until the
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arrays import add_slots, or_empty, set_slot
 from tallyhouse.functions.columns import all_present
 from tallyhouse.functions.numbers import ratio_or_dividend
+from tallyhouse.operators.skew import step_join
 
 METRIC_KEY = ("user_id", "month_start", "metric_name")
 
@@ -49,20 +50,32 @@ def metric_array_step(
 
 
 def step_month(
-    arrays: DataFrame, daily: DataFrame, metric: str, value: str, day: date, pad: bool = True
+    arrays: DataFrame,
+    daily: DataFrame,
+    metric: str,
+    value: str,
+    day: date,
+    pad: bool = True,
+    hashed: bool = False,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """:func:`metric_array_step` for arrays that all belong to the day's month and the metric."""
-    today = daily.where(F.col("date_current") == day).select("user_id", value)
+    """:func:`metric_array_step` for arrays that all belong to the day's month and the metric.
+
+    The columns ``also`` of the day's rows are passed on. For ``hashed``, see
+    :func:`~tallyhouse.operators.skew.step_join`.
+    """
+    today = daily.where(F.col("date_current") == day).select("user_id", value, *also)
     amount = F.coalesce(value, F.lit(0.0))
     if pad:
         array = set_slot("metric_array", day.day, amount)
     else:
         array = F.concat(or_empty("metric_array"), F.array(amount))
-    return arrays.join(today, "user_id", "full").select(
+    return step_join(arrays, today, ["user_id"], hashed).select(
         "user_id",
         F.lit(day.replace(day=1)).alias("month_start"),
         F.lit(metric).alias("metric_name"),
         array.alias("metric_array"),
+        *also,
     )
 
 

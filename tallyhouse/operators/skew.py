@@ -48,6 +48,18 @@ def skew_join(
     return rows.join(keyed, packed == F.col("_packed"), how).drop("_packed")
 
 
+def step_join(
+    snapshot: DataFrame, arrivals: DataFrame, keys: Sequence[str], hashed: bool = False
+) -> DataFrame:
+    """A full join of a snapshot to one period's rows, where neither side repeats a key.
+
+    Spark would sort both sides. If ``hashed``, it holds a task's arrivals in memory and streams the
+    snapshot past them instead. Ask for that where the snapshot lies in buckets of bounded size:
+    every arrival becomes a row of the next such bucket, so they are no larger than one.
+    """
+    return snapshot.join(arrivals.hint("shuffle_hash") if hashed else arrivals, list(keys), "full")
+
+
 def _key_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("_rows"))
 

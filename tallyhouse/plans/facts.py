@@ -15,7 +15,7 @@ from tallyhouse.functions.columns import all_present, any_of
 from tallyhouse.functions.text import is_clock
 from tallyhouse.operators import facts, scd
 from tallyhouse.operators.leaders import against_leaders
-from tallyhouse.operators.skew import ROWS_PER_TASK, skew_join
+from tallyhouse.operators.skew import skew_join
 from tallyhouse.plans import players
 from tallyhouse.plans.box_scores import best_line_first
 from tallyhouse.sources.inputs import BOX_SCORE_MEASURES, GAME_DETAILS, GAMES
@@ -28,6 +28,9 @@ ABSENCE_MARKERS = {"did_not_play": "DNP", "did_not_dress": "DND", "not_with_team
 HEADER_COLUMNS = ("game_id", "game_date_est", "season", "home_team_id")
 SOURCE_KEY = ("game_date_est", "team_id", "player_id")
 
+# A season runs from autumn to spring, and is named after the year in which it starts.
+_JULY = 7
+
 DATED_COLUMNS = {**GAME_DETAILS.columns, **{name: GAMES.columns[name] for name in HEADER_COLUMNS}}
 
 # The columns of a dated line that a fact would otherwise lose.
@@ -125,13 +128,14 @@ def winning_lines(lines: DataFrame) -> DataFrame:
     return facts.dedupe(lines.where(all_present(SOURCE_KEY)), SOURCE_KEY, best_line_first())
 
 
-def tagged_lines(lines: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def tagged_lines(lines: DataFrame, count: int) -> DataFrame:
     """The :func:`dated_lines` with the ``table_name`` where each belongs, from one ranking.
 
-    Those of the quarantine have the ``reason`` that :func:`rejected_lines` gives them.
+    Those of the quarantine have the ``reason`` that :func:`rejected_lines` gives them. ``count`` is
+    the number of lines, or an upper bound.
     """
-    month = F.trunc("game_date_est", "month")
-    ranked = against_leaders(lines, SOURCE_KEY, best_line_first(), "game_id", month, rows_per_task)
+    usual_season = F.year("game_date_est") - (F.month("game_date_est") < _JULY).cast("int")
+    ranked = against_leaders(lines, SOURCE_KEY, best_line_first(), "game_id", usual_season, count)
     table = f"""CASE WHEN reason IS NOT NULL THEN '{FACT_QUARANTINE.name}'
         WHEN is_leader THEN '{FACTS.name}' ELSE '{SUPERSEDED_LINES.name}' END AS table_name"""
     judged = ranked.withColumn("reason", _reason_to_reject("leader_game_id"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +14,11 @@ from tallyhouse.functions.numbers import sum_of_known
 from tallyhouse.operators import graph
 from tallyhouse.operators.constraints import is_unlisted, matching, screen
 from tallyhouse.operators.facts import dedupe
-from tallyhouse.operators.graph import EDGE_KEY, VERTEX_KEY, Endpoint
+from tallyhouse.operators.graph import EDGE_KEY, PARSED, VERTEX_KEY, Endpoint
 from tallyhouse.operators.key_filters import narrowed
 from tallyhouse.plans import box_scores
 from tallyhouse.sources.inputs import GAME_DETAILS, STAGED_EDGES
-from tallyhouse.sources.tables import TableSpec
+from tallyhouse.sources.tables import Table, TableSpec
 
 # The labels that a vertex and an edge may have.
 VERTEX_TYPES = ("player", "team", "game")
@@ -47,6 +49,9 @@ PLAYS_IN_PROPERTIES = {
 PLAYS_ON_PROPERTIES = {"num_games": "bigint", "first_date": "date", "last_date": "date"}
 PAIR_PROPERTIES = {"num_games": "bigint", "subject_points": "bigint", "object_points": "bigint"}
 
+# An object that repeats a field's name cannot be a VARIANT, and so has no parsed properties.
+_PARSING = {PARSED: "try_parse_json(properties)"}
+
 VERTICES = TableSpec(
     "vertices",
     {"identifier": "string", "type": "string", "properties": "string"},
@@ -54,6 +59,9 @@ VERTICES = TableSpec(
     labels={"type": VERTEX_TYPES},
     partition_by="type",
     revised_by=VERTEX_KEY,
+    internal={PARSED: "variant"},
+    computed=_PARSING,
+    lookup_by="identifier",
 )
 
 EDGES = TableSpec(
@@ -63,6 +71,8 @@ EDGES = TableSpec(
     labels={"subject_type": VERTEX_TYPES, "object_type": VERTEX_TYPES, "edge_type": EDGE_TYPES},
     partition_by="edge_type",
     revised_by=EDGE_KEY,
+    internal={PARSED: "variant"},
+    computed=_PARSING,
 )
 
 PAIR_EDGE_CHANGES = TableSpec(
@@ -89,11 +99,24 @@ STAGED_EDGE_QUARANTINE = TableSpec(
 # Keeps a game's weight positive, even beside a mistyped season far in the future.
 _LEAST_FRESHNESS = 1e-12
 
+# Where players meet, who they are, what makes them teammates, and what is summed for a pair.
+_MEETING = ("game_id", "player_id", "team_abbreviation", "pts")
+_PAIR_KEY = {
+    "subject_identifier": "string(subject_id)",
+    "object_identifier": "string(object_id)",
+    "edge_type": "if(same_group, 'shares_team', 'play_against')",
+}
+
 _GAME = Endpoint("game_id", "game")
 _TEAM = Endpoint("team_id", "team")
 _PLAYER = Endpoint("player_id", "player")
 
 
+def parsed(table: Table, types: Iterable[str] | None = None) -> DataFrame:
+    """The stored vertices or edges of all or some types, with their parsed properties."""
+    return table.read(types, internal=True).selectExpr(*table.spec.columns, PARSED)
+
+
 def leads(subject_type: str, object_type: str) -> Column:
     """Whether an edge leads from the one type of vertex to the other."""
     return (F.col("subject_type") == subject_type) & (F.col("object_type") == object_type)
@@ -182,24 +205,21 @@ def plays_on_edges(details: DataFrame, games: DataFrame) -> DataFrame:
     return graph.edges_from_rows(spells, _PLAYER, _TEAM, F.lit("plays_on"), PLAYS_ON_PROPERTIES)
 
 
-def player_pairs(details: DataFrame, names_differ: bool = False) -> DataFrame:
-    """Games and points of every two players who met, apart for teammates and opponents.
+def player_pairs(details: DataFrame) -> DataFrame:
+    """Games and points of every two players who met, apart for teammates and opponents."""
+    return graph.cooccurrence_edges(box_scores.appearances(details), *_MEETING)
+
+
+def pair_totals(details: DataFrame, names_differ: bool = False) -> DataFrame:
+    """The player pairs in the terms of the edge table, with the properties still as columns.
 
     With ``names_differ``, a game counts only if it lists the two under different known names.
     """
     distinct_on = ["player_name"] if names_differ else []
     members = box_scores.appearances(details, *distinct_on)
-    return graph.cooccurrence_edges(
-        members, "game_id", "player_id", "team_abbreviation", "pts", distinct_on
-    )
-
-
-def pair_totals(details: DataFrame, names_differ: bool = False) -> DataFrame:
-    """The player pairs in the terms of the edge table, with the properties still as columns."""
-    return player_pairs(details, names_differ).selectExpr(
-        "string(subject_id) AS subject_identifier",
-        "string(object_id) AS object_identifier",
-        "if(same_group, 'shares_team', 'play_against') AS edge_type",
+    key = [f"{sql} AS {name}" for name, sql in _PAIR_KEY.items()]
+    return graph.cooccurrence_edges(members, *_MEETING, distinct_on, key).selectExpr(
+        *_PAIR_KEY,
         "num_events AS num_games",
         "subject_total AS subject_points",
         "object_total AS object_points",
@@ -217,7 +237,7 @@ def pair_changes(stored: DataFrame, additions: DataFrame) -> DataFrame:
 
     ``additions`` are read three times. The stored edges of other pairs are not shuffled.
     """
-    key = ["subject_identifier", "object_identifier", "edge_type"]
+    key = list(_PAIR_KEY)
     old = narrowed(stored.where(leads("player", "player")), additions, key)
     matched = additions.join(old, key, "left")
     action = F.when(F.isnull("subject_type"), "inserted").otherwise("updated")

@@ -63,6 +63,7 @@ PLAYERS = TableSpec(
     labels={"scoring_class": SCORING_CLASSES},
     partition_by="current_season",
     bucket_by="player_name",
+    lookup_by="player_name",
 )
 
 # The table's first layout, which had no scoring class, recency or activity.
@@ -98,9 +99,11 @@ def snapshot(seasons: DataFrame, season: int, first: int = FIRST_SEASON) -> Data
     return with_status(cumulative.cumulate_through(seasons, CAREERS, first, season))
 
 
-def next_snapshot(previous: DataFrame, seasons: DataFrame, season: int) -> DataFrame:
+def next_snapshot(
+    previous: DataFrame, seasons: DataFrame, season: int, hashed: bool = False
+) -> DataFrame:
     """The ``players`` rows of one season, from those of the season before."""
-    return with_status(cumulative.cumulate_step(previous, seasons, CAREERS, season))
+    return with_status(cumulative.cumulate_step(previous, seasons, CAREERS, season, hashed))
 
 
 def all_snapshots(seasons: DataFrame, through: int, first: int = FIRST_SEASON) -> DataFrame:

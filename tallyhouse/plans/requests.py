@@ -22,12 +22,31 @@ METRIC_FAMILIES = (SITE_HITS, DISTINCT_URLS, "other")
 # The trailing windows of the active-user reports, in days.
 WINDOWS = {"daily": 1, "weekly": 7, "monthly": 31}
 
+REQUEST_LOG = TableSpec(
+    "request_log",
+    {
+        "user_id": "bigint",
+        "event_ts": "timestamp_ntz",
+        "url": "string",
+        "received_at": "timestamp_ntz",
+        "event_date": "date",
+    },
+    partition_by="event_date",
+)
+
+REQUEST_LOG_QUARANTINE = TableSpec(
+    "request_log_quarantine",
+    {**WEB_EVENTS.columns, "reason": "string", "received_date": "date"},
+    partition_by="received_date",
+)
+
 USERS_CUMULATED = TableSpec(
     "users_cumulated",
     {"user_id": "string", "dates_active": "array<date>", "date_current": "date"},
     key=("user_id", "date_current"),
     partition_by="date_current",
     bucket_by="user_id",
+    lookup_by="user_id",
 )
 
 # A float rounds counts above 16,777,216. Where it has, ``exact_array`` holds the true slots.
@@ -39,6 +58,7 @@ ARRAY_METRICS = TableSpec(
     partition_sql="concat(month_start, '_', "
     f"if(metric_name IN ('{SITE_HITS}', '{DISTINCT_URLS}'), metric_name, 'other'))",
     bucket_by="user_id",
+    lookup_by="user_id",
     revised_by=metric_arrays.METRIC_KEY,
     internal={"exact_array": "array<double>"},
 )
@@ -122,8 +142,51 @@ def undated(events: DataFrame, first: date | None = None, last: date | None = No
         events = events.where(received_day() >= first)
     if last is not None:
         events = events.where(received_day() <= last)
-    reason = F.when(F.isnull("event_time"), "missing_time").otherwise("invalid_time")
-    return events.where(~times.is_valid_time("event_time")).withColumn("reason", reason)
+    return events.where(~times.is_valid_time("event_time")).withColumn("reason", _why_undated())
+
+
+def _why_undated() -> Column:
+    return F.when(F.isnull("event_time"), "missing_time").otherwise("invalid_time")
+
+
+def of_days(events: DataFrame, first: date, last: date) -> DataFrame:
+    """The requests made on a range of days, and the :func:`undated` ones received on them."""
+    made = times.dated_from("event_time", first) & times.dated_through("event_time", last)
+    received = received_day().between(first, last)
+    # The second condition implies the first, but only the first can reach the file scan.
+    nearby = events.where(made | received)
+    return nearby.where(F.when(times.is_valid_time("event_time"), made).otherwise(received))
+
+
+def logged(events: DataFrame) -> DataFrame:
+    """Each request with the columns and the ``table_name`` of the log or of its quarantine.
+
+    A day's rows are brought together, so that late ones do not leave a small file in every day.
+    """
+    table = f"if(event_ts IS NULL, '{REQUEST_LOG_QUARANTINE.name}', '{REQUEST_LOG.name}')"
+    typed = events.withColumn("event_ts", times.strict_timestamp("event_time")).withColumns(
+        {
+            "event_date": F.col("event_ts").cast("date"),
+            "received_date": F.when(F.isnull("event_ts"), received_day()),
+            "event_time": F.when(F.isnull("event_ts"), F.col("event_time")),
+        }
+    )
+    gathered = typed.hint("rebalance", "event_date", "received_date")
+    return gathered.withColumns({"table_name": F.expr(table), "reason": _why_undated()})
+
+
+def log_volumes(log: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Each day's requests, how many were anonymous or came on a later day, and its rejects."""
+    kinds = log.select(
+        F.col("event_date").alias("log_date"),
+        F.isnull("user_id").alias("anonymous"),
+        (received_day() > F.col("event_date")).alias("late"),
+        F.lit(False).alias("quarantined"),
+    ).union(quarantine.selectExpr("received_date", "false", "false", "true"))
+    return kinds.groupBy("log_date").agg(
+        F.count_if(~F.col("quarantined")).alias("num_requests"),
+        *(F.count_if(kind).alias(f"num_{kind}") for kind in ("anonymous", "late", "quarantined")),
+    )
 
 
 def active_days(user_hits: DataFrame) -> DataFrame:
@@ -136,9 +199,11 @@ def datelists(events: DataFrame, as_of: date | None = None) -> DataFrame:
     return activity.datelists(active_days(hits(events, last=as_of)), as_of)
 
 
-def next_datelists(previous: DataFrame, events: DataFrame, day: date) -> DataFrame:
-    """The ``users_cumulated`` rows of a day, from those of the day before."""
-    return activity.datelist_step(previous, active_days(hits(events, day, day)), day)
+def next_datelists(
+    previous: DataFrame, user_hits: DataFrame, day: date, hashed: bool = False
+) -> DataFrame:
+    """The ``users_cumulated`` rows of a day, from those of the day before and its :func:`hits`."""
+    return activity.datelist_step(previous, active_days(user_hits), day, hashed)
 
 
 def daily_hits(user_hits: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import ONE_DAY, days_between
 from tallyhouse.jobs import activity as jobs
+from tallyhouse.jobs import request_log
 from tallyhouse.operators import activity, engagement, sketches
 from tallyhouse.plans import reports, requests
 from tallyhouse.plans.requests import DAILY_USER_SKETCHES, USERS_CUMULATED, WINDOWS
@@ -18,6 +19,26 @@ from tallyhouse.sources.tables import Warehouse
 REPORT_DAY = date(2023, 1, 31)
 
 
+def request_log_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Lay all requests out by day, and count each day's logged, anonymous and quarantined ones."""
+    warehouse = Warehouse.scratch(spark)
+    request_log.load(warehouse, WEB_EVENTS.read(spark, folder))
+    logged = warehouse.table(requests.REQUEST_LOG).read()
+    rejected = warehouse.table(requests.REQUEST_LOG_QUARANTINE).read()
+    return requests.log_volumes(logged, rejected)
+
+
+def user_activity_from_log(spark: SparkSession, folder: str, day: date = REPORT_DAY) -> DataFrame:
+    """Log the four days up to ``day`` in one scan, and load each one's snapshot from its folder."""
+    warehouse = Warehouse.scratch_for_steps(spark, WEB_EVENTS, folder)
+    events, days = WEB_EVENTS.read(spark, folder), days_between(day - 3 * ONE_DAY, day)
+    jobs.bootstrap(warehouse, events, days[0] - ONE_DAY)
+    request_log.load_days(warehouse, events, days[0], day)
+    for each in days:
+        jobs.load_logged_day(warehouse, each)
+    return warehouse.table(USERS_CUMULATED).read(days)
+
+
 def user_activity_daily_load(spark: SparkSession, folder: str, day: date = REPORT_DAY) -> DataFrame:
     """Fold one day's requests into the stored lists of the day before, and return the snapshot."""
     warehouse = Warehouse.scratch_for_steps(spark, WEB_EVENTS, folder)
@@ -36,8 +57,8 @@ def user_activity_catch_up(spark: SparkSession, folder: str, day: date = REPORT_
     events = WEB_EVENTS.read(spark, folder)
     table, stopped = warehouse.table(USERS_CUMULATED), day - 3 * ONE_DAY
     jobs.bootstrap(warehouse, events, stopped - ONE_DAY)
-    unfinished = requests.next_datelists(table.snapshot(stopped - ONE_DAY), events, stopped)
-    table.stage(unfinished, [stopped])
+    previous, hits = table.snapshot(stopped - ONE_DAY), requests.hits(events, stopped, stopped)
+    table.stage(requests.next_datelists(previous, hits, stopped), [stopped])
     jobs.catch_up(warehouse, events, day)
     return table.read(days_between(stopped, day))
 

@@ -20,6 +20,13 @@ ACTIVE = f"""{HITS}, active AS (
     SELECT user_id, min(day) AS first_day FROM active GROUP BY user_id
 )"""
 
+LOG_VOLUMES = f"""
+SELECT coalesce(event_ts, received_at)::DATE AS log_date, count(event_ts) AS num_requests,
+    count(event_ts) FILTER (user_id IS NULL) AS num_anonymous,
+    count(*) FILTER (received_at::DATE > event_ts::DATE) AS num_late,
+    count(*) - count(event_ts) AS num_quarantined
+FROM ({TIMED_REQUESTS}) GROUP BY ALL"""
+
 ACTIVE_DAYS = f"WITH {ACTIVE} SELECT user_id, day AS active_date FROM active"
 
 

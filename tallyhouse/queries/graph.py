@@ -18,42 +18,47 @@ def game_vertices_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load a vertex per game, and return them with their score and winner unpacked."""
     warehouse = Warehouse.scratch(spark)
     jobs.load_game_vertices(warehouse, GAMES.read(spark, folder))
-    return with_properties(warehouse.table(VERTICES).snapshot("game"), graph.GAME_PROPERTIES)
+    stored = graph.parsed(warehouse.table(VERTICES), ["game"])
+    return with_properties(stored, graph.GAME_PROPERTIES)
 
 
 def player_vertices_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load a vertex per player, and return them with their career totals and teams unpacked."""
     warehouse = Warehouse.scratch(spark)
     jobs.load_player_vertices(warehouse, GAME_DETAILS.read(spark, folder))
-    return with_properties(warehouse.table(VERTICES).snapshot("player"), graph.PLAYER_PROPERTIES)
+    stored = graph.parsed(warehouse.table(VERTICES), ["player"])
+    return with_properties(stored, graph.PLAYER_PROPERTIES)
 
 
 def team_vertices_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load one vertex per team, and return them with their attributes unpacked."""
     warehouse = Warehouse.scratch(spark)
     jobs.load_team_vertices(warehouse, TEAMS.read(spark, folder))
-    return with_properties(warehouse.table(VERTICES).snapshot("team"), graph.TEAM_PROPERTIES)
+    stored = graph.parsed(warehouse.table(VERTICES), ["team"])
+    return with_properties(stored, graph.TEAM_PROPERTIES)
 
 
 def plays_in_edges_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load an edge from each player to each of their games, and return them unpacked."""
     warehouse = Warehouse.scratch(spark)
     jobs.load_plays_in_edges(warehouse, GAME_DETAILS.read(spark, folder))
-    return with_properties(warehouse.table(EDGES).snapshot("plays_in"), graph.PLAYS_IN_PROPERTIES)
+    stored = graph.parsed(warehouse.table(EDGES), ["plays_in"])
+    return with_properties(stored, graph.PLAYS_IN_PROPERTIES)
 
 
 def plays_on_edges_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load an edge from each player to each of their teams, and return them unpacked."""
     warehouse = Warehouse.scratch(spark)
     jobs.load_plays_on_edges(warehouse, GAME_DETAILS.read(spark, folder), GAMES.read(spark, folder))
-    return with_properties(warehouse.table(EDGES).snapshot("plays_on"), graph.PLAYS_ON_PROPERTIES)
+    stored = graph.parsed(warehouse.table(EDGES), ["plays_on"])
+    return with_properties(stored, graph.PLAYS_ON_PROPERTIES)
 
 
 def player_pair_edges_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the teammate and opponent edges, and return them with games and points unpacked."""
     warehouse = Warehouse.scratch(spark)
     jobs.load_pair_edges(warehouse, GAME_DETAILS.read(spark, folder))
-    stored = warehouse.table(EDGES).read(graph.PAIR_EDGE_TYPES)
+    stored = graph.parsed(warehouse.table(EDGES), graph.PAIR_EDGE_TYPES)
     return with_properties(stored, graph.PAIR_PROPERTIES)
 
 

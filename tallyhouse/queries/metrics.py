@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import ONE_DAY, days_between
 from tallyhouse.jobs import metrics as jobs
+from tallyhouse.jobs import request_log
+from tallyhouse.jobs.concurrency import meanwhile
 from tallyhouse.operators import metric_arrays
 from tallyhouse.plans import requests
 from tallyhouse.plans.requests import ARRAY_METRICS, METRIC_RESTATEMENTS
@@ -16,20 +18,20 @@ from tallyhouse.sources.inputs import METRIC_UPDATES, STORED_METRICS, WEB_EVENTS
 from tallyhouse.sources.tables import Warehouse
 
 
-def _warehouse_with_stored_metrics(spark: SparkSession, folder: str) -> Warehouse:
-    warehouse = Warehouse.scratch_for_steps(spark, STORED_METRICS, folder)
-    warehouse.table(ARRAY_METRICS).replace_table(STORED_METRICS.read(spark, folder))
-    return warehouse
+def _store_metrics(warehouse: Warehouse, folder: str) -> None:
+    warehouse.table(ARRAY_METRICS).replace_table(STORED_METRICS.read(warehouse.spark, folder))
 
 
 def metric_array_daily_upsert(
     spark: SparkSession, folder: str, through: date = date(2023, 1, 8)
 ) -> DataFrame:
-    """Upsert a month's first days into the stored metrics, one per run, and return the table."""
-    warehouse = _warehouse_with_stored_metrics(spark, folder)
-    events = WEB_EVENTS.read(spark, folder)
-    for day in days_between(through.replace(day=1), through):
-        jobs.load_day(warehouse, events, day)
+    """Log a month's first days, upsert one per run into the stored metrics, and return those."""
+    warehouse = Warehouse.scratch_for_steps(spark, STORED_METRICS, folder)
+    first = through.replace(day=1)
+    with meanwhile(spark, lambda: _store_metrics(warehouse, folder)):
+        request_log.load_days(warehouse, WEB_EVENTS.read(spark, folder), first, through)
+    for day in days_between(first, through):
+        jobs.load_logged_day(warehouse, day)
     return warehouse.table(ARRAY_METRICS).read()
 
 
@@ -68,7 +70,8 @@ def metric_array_late_restatement(spark: SparkSession, folder: str) -> DataFrame
 
 def metrics_batch_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert a batch of new and corrected arrays into the stored ones, and return the table."""
-    warehouse = _warehouse_with_stored_metrics(spark, folder)
+    warehouse = Warehouse.scratch(spark)
+    _store_metrics(warehouse, folder)
     jobs.upsert_batch(warehouse, METRIC_UPDATES.read(spark, folder), batch=METRIC_UPDATES.name)
     return warehouse.table(ARRAY_METRICS).read()
 

@@ -73,3 +73,12 @@ WHERE player_name
     = (SELECT first(player_name ORDER BY pts DESC NULLS LAST, player_name) FROM played)
 UNION ALL SELECT 'user', user_id, calendar_date::VARCHAR, is_active, NULL, NULL, NULL, NULL
 FROM days WHERE user_id::BIGINT = (SELECT max(user_id::BIGINT) FROM days WHERE is_active)"""
+
+LEADERS_SEASONS = """
+WITH played AS (
+    SELECT DISTINCT player_name, season, gp, pts, reb, ast
+    FROM player_seasons WHERE season BETWEEN 1996 AND 2022
+)
+FROM played WHERE player_name IN (
+    SELECT first(player_name ORDER BY pts DESC NULLS LAST, player_name) FROM played GROUP BY season
+)"""

@@ -8,15 +8,21 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that writes one bucket, or a few partitions, then need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _SINGLE_MACHINE_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
+    # Batch jobs want throughput, and the code generated for wide rows is too long to be compiled
+    # unless the JVM is told to.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:-DontCompileHugeMethods",
     # Keep all cores busy on small inputs.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Short tasks would otherwise spend much of their time clearing 64 MB pages.

@@ -7,9 +7,10 @@ length of each call. The files are ordinary Parquet and can be read without it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,11 +31,13 @@ class Buckets:
     count: int
     column: str
 
-    def write(self, rows: DataFrame, path: str, partition_by: str) -> None:
+    def write(
+        self, rows: DataFrame, path: str, partition_by: str, options: Mapping[str, Any]
+    ) -> None:
         """Write a new folder. Unless the rows lie by bucket, each task writes to every bucket."""
         with _table_name(rows.sparkSession) as name:
             writer = rows.write.bucketBy(self.count, self.column).partitionBy(partition_by)
-            writer.saveAsTable(name, format="parquet", path=path)
+            writer.saveAsTable(name, format="parquet", path=path, **options)
 
     def read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
         """Read one partition's folder."""

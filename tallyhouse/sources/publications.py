@@ -17,6 +17,8 @@ import json
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from tallyhouse.sources.folders import Folder, OwnFolder
 
 _NOTICE = "read-through-tallyhouse.txt"
@@ -42,11 +44,12 @@ def _file_name(number: int) -> str:
 
 
 class TableFolder(Folder):
-    """The folder of one table, which remembers what this run has written into it."""
+    """The folder of one table, which remembers what this run has written and opened in it."""
 
     def __init__(self, parent: Folder, name: str):
         super().__init__(parent.spark, f"{parent.path}/{name}")
         self.loads = self / "_loads"
+        self.bucketed: dict[str, DataFrame] = {}
         self._published = self / "_published"
         self._latest = Publication()
         self._own: dict[str, OwnFolder] = {}

@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation, MissingState, SchemaMismatch
 from tallyhouse.functions.columns import ddl
-from tallyhouse.operators.constraints import conform, is_unlisted, key_violations, replace_groups
+from tallyhouse.operators.constraints import (
+    KeyAudit,
+    conform,
+    is_unlisted,
+    key_violations,
+    replace_groups,
+)
 from tallyhouse.operators.skew import task_count
 from tallyhouse.sources.buckets import Buckets
 from tallyhouse.sources.folders import Folder, OwnFolder
@@ -39,6 +45,9 @@ _INPUT_BYTES_PER_SNAPSHOT_ROW = 200
 _GUEST_MARK = "~"
 # Spark's own limit, unless it is configured otherwise.
 _MOST_BUCKETS = 100_000
+# A lookup reads one such row group, and of the others only Bloom filters of about ten bits a row.
+_ROWS_PER_GROUP = 200_000
+_BLOOM_FILTER_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -50,6 +59,7 @@ class TableSpec:
     names the columns by which :meth:`Table.revise` replaces rows. ``internal`` columns hold what
     later loads need to know about a row; readers do not see them, and writers may leave them null.
     Those that are ``computed`` get the value of their SQL expression whenever a row is written.
+    The files get Parquet Bloom filters on ``lookup_by``, so a scan for a few values skips the rest.
     """
 
     name: str
@@ -62,6 +72,7 @@ class TableSpec:
     revised_by: Sequence[str] = ()
     internal: Mapping[str, str] = field(default_factory=dict)
     computed: Mapping[str, str] = field(default_factory=dict)
+    lookup_by: str | None = None
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -110,6 +121,21 @@ def _as_one_table(rows: DataFrame, host: TableSpec, guests: Sequence[TableSpec])
     )
 
 
+def _write_plain(rows: DataFrame, load: OwnFolder, spec: TableSpec) -> None:
+    rows.write.options(**_lookup_options(spec)).parquet(load.path, partitionBy=spec.partition_by)
+
+
+def _lookup_options(spec: TableSpec) -> dict[str, Any]:
+    if spec.lookup_by is None:
+        return {}
+    return {
+        f"parquet.bloom.filter.enabled#{spec.lookup_by}": True,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        "parquet.bloom.filter.max.bytes": _BLOOM_FILTER_BYTES,
+        "parquet.block.row.count.limit": _ROWS_PER_GROUP,
+    }
+
+
 def _with_internal(rows: DataFrame, spec: TableSpec) -> DataFrame:
     missing = {name: f"NULL::{spec.internal[name]}" for name in spec.internal.keys() - rows.columns}
     added = {name: F.expr(sql) for name, sql in (missing | spec.computed).items()}
@@ -208,17 +234,19 @@ class Table:
         rows: DataFrame,
         partitions: Iterable[Partition] | None = None,
         joined_to: Partition = None,
+        audit: KeyAudit | None = None,
     ) -> Publication:
         """Write and check new content for some partitions, or else for the whole table.
 
         Nobody sees it until the returned draft is published. If the rows come from a join on
         ``bucket_by`` with the snapshot ``joined_to``, they already lie in that snapshot's buckets.
+        An ``audit`` that watches the rows checks their key in place of a job over the written ones.
         """
         base, only = self._without(partitions)
         buckets = self._buckets if only and len(only) == 1 else None
         if buckets and not self.is_bucketed(joined_to):
             rows = rows.repartition(buckets.count, buckets.column)
-        return self._add(rows, base, only, buckets)
+        return self._add(rows, base, only, buckets, audit=audit)
 
     def stage_with(
         self,
@@ -241,9 +269,7 @@ class Table:
         loads = {name: table._new_load(bases[name][0]) for name, table in tables.items()}
         with _discarded_on_failure(*loads.values()):
             host, specs = loads[self.spec.name], [table.spec for table in guests]
-            _as_one_table(rows, self.spec, specs).write.parquet(
-                host.path, partitionBy=self.spec.partition_by
-            )
+            _write_plain(_as_one_table(rows, self.spec, specs), host, self.spec)
             for folder in host.children():
                 name, mark, value = folder.path.rpartition("=")[2].partition(_GUEST_MARK)
                 if mark and name in tables:
@@ -285,11 +311,12 @@ class Table:
         only: set[str] | None = None,
         buckets: Buckets | None = None,
         replacing: bool = False,
+        audit: KeyAudit | None = None,
     ) -> Publication:
         """``base`` with further folders that hold ``rows``, of any or ``only`` some partitions."""
         with _discarded_on_failure(load := self._new_load(base, buckets)):
             self._write(rows, load, buckets)
-            return self._admit(load, base, only, replacing)
+            return self._admit(load, base, only, replacing, audit)
 
     def _write(self, rows: DataFrame, load: OwnFolder, buckets: Buckets | None) -> None:
         """Write the rows, checking labels on the way."""
@@ -304,14 +331,19 @@ class Table:
             ]
             rows = rows.observe(watch, *counts)
         if buckets:
-            buckets.write(rows, load.absolute(), spec.partition_by)
+            buckets.write(rows, load.absolute(), spec.partition_by, _lookup_options(spec))
         else:
-            rows.write.parquet(load.path, partitionBy=spec.partition_by)
+            _write_plain(rows, load, spec)
         if spec.labels and any(watch.get.values()):
             raise ConstraintViolation(f"{spec.name}: rows with undeclared labels: {watch.get}")
 
     def _admit(
-        self, load: OwnFolder, base: Publication, only: set[str] | None, replacing: bool = False
+        self,
+        load: OwnFolder,
+        base: Publication,
+        only: set[str] | None,
+        replacing: bool = False,
+        audit: KeyAudit | None = None,
     ) -> Publication:
         """``base`` with the folders of a written load, if that passes the checks."""
         spec, kept = self.spec, base.folders
@@ -323,18 +355,25 @@ class Table:
         if only is not None and (strays := sorted(written.keys() - only)):
             raise ConstraintViolation(f"{spec.name}: rows of other partitions: {strays}")
         if written and spec.key:
-            self._check_key(written, {} if replacing else kept)
+            self._check_key(written, {} if replacing else kept, audit)
         grown = {name: [*kept.get(name, []), path] for name, path in written.items()}
         return replace(base, folders=kept | grown)
 
-    def _check_key(self, written: Mapping[str, str], kept: Mapping[str, list[str]]) -> None:
+    def _check_key(
+        self, written: Mapping[str, str], kept: Mapping[str, list[str]], audit: KeyAudit | None
+    ) -> None:
         spec, key = self.spec, self.spec.key
-        rows, stored = self._scan(written.values(), spec.columns), None
         rivals = written if spec.partition_by in key or spec.partition_sql else kept
-        if paths := [path for name in rivals for path in kept.get(name, [])]:
-            stored = self._scan(paths, spec.columns)
-        if examples := key_violations(rows, key, stored).take(_EXAMPLES_SHOWN):
-            raise ConstraintViolation(f"{self.spec.name}: the key rejects, for example, {examples}")
+        paths = [path for name in rivals for path in kept.get(name, [])]
+        if audit is not None and set(audit.keys) == set(key) and not paths:
+            examples = audit.examples()
+        else:
+            stored = self._scan(paths, spec.columns) if paths else None
+            rejected = key_violations(self._scan(written.values(), spec.columns), key, stored)
+            # Without an order, Spark would try one task first, and then ever more of them.
+            examples = rejected.orderBy(*key).take(_EXAMPLES_SHOWN)
+        if examples:
+            raise ConstraintViolation(f"{spec.name}: the key rejects, for example, {examples}")
 
     def _scan(self, folders: Iterable[str], columns: Mapping[str, str]) -> DataFrame:
         spark, loads, paths = self._folder.spark, self._folder.loads, sorted(folders)
@@ -342,14 +381,20 @@ class Table:
             nulls = (f"NULL::{sql_type} AS {name}" for name, sql_type in columns.items())
             return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         if self._lie_in_buckets(paths):
-            column, value = self.spec.partition_by, self._partition(_partition_of(paths[0]))
-            rows = self._buckets.read(spark, (loads / paths[0]).absolute(), ddl(columns))
-            if column in columns:
-                rows = rows.withColumn(column, F.lit(value).cast(columns[column]))
-            return rows
+            return self._scan_buckets(paths[0]).selectExpr(*columns)
         reader = spark.read.schema(ddl(columns)).option("basePath", loads.path)
         return reader.parquet(*((loads / path).path for path in paths)).selectExpr(*columns)
 
+    def _scan_buckets(self, path: str) -> DataFrame:
+        """A written folder never changes, so it is made known to the catalog only once."""
+        opened, columns = self._folder.bucketed, self.spec.stored_columns
+        if path not in opened:
+            folder, by = self._folder.loads / path, self.spec.partition_by
+            rows = self._buckets.read(folder.spark, folder.absolute(), ddl(columns))
+            value = F.lit(self._partition(_partition_of(path)))
+            opened[path] = rows.withColumn(by, value.cast(columns[by])) if by in columns else rows
+        return opened[path]
+
     def _lie_in_buckets(self, paths: Sequence[str]) -> bool:
         """Whether the paths are one folder that was written with the present number of buckets."""
         tag = _bucket_tag(self._buckets)

@@ -6,8 +6,10 @@ from datetime import date
 import pytest
 
 from tallyhouse.jobs import facts as fact_jobs
+from tallyhouse.jobs import graph as graph_jobs
 from tallyhouse.plans import box_scores, requests
 from tallyhouse.queries import activity, audits, dimensions, facts, graph, metrics, players
+from tallyhouse.sources import tables
 from tallyhouse.sources.inputs import GAME_DETAILS, GAMES, WEB_EVENTS
 from tests.builders import configured
 from tests.comparison import plan_of
@@ -79,6 +81,19 @@ def test_pairs_are_made_from_appearances_that_were_computed_once(spark, sample_i
     assert plan.count("Exchange") == 6
 
 
+def test_edges_are_shuffled_once_although_their_key_is_checked(
+    spark, warehouse, awkward_inputs, written, monkeypatch
+):
+    monkeypatch.delattr(tables, "key_violations")
+    for _ in range(2):
+        written.clear()
+        graph_jobs.load_plays_in_edges(warehouse, GAME_DETAILS.read(spark, awkward_inputs))
+        assert sum(plan_of(rows).count("Exchange") for rows in written) == 1
+        graph_jobs.load_pair_edges(warehouse, GAME_DETAILS.read(spark, awkward_inputs))
+        above_the_pairing = plan_of(written[-1]).partition("Generate")[0]
+        assert above_the_pairing.count("Exchange") == above_the_pairing.count("Window") == 1
+
+
 def test_the_fact_load_reads_shuffles_and_writes_whole_lines_once(
     spark, warehouse, awkward_inputs, written
 ):
