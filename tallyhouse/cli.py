@@ -27,7 +27,8 @@ from tallyhouse.jobs import (
     reports,
     request_log,
 )
-from tallyhouse.jobs.advance import advance
+from tallyhouse.jobs.advance import advance, reached
+from tallyhouse.jobs.audit import audit
 from tallyhouse.plans.players import FIRST_SEASON
 from tallyhouse.queries.activity import REPORT_DAY
 from tallyhouse.queries.players import REPORT_SEASON
@@ -139,7 +140,12 @@ def parser() -> argparse.ArgumentParser:
     _add_options(whole, "input", "warehouse", "season", "day").set_defaults(command=_build)
     _add_first_season(whole)
     onward = commands.add_parser("advance", help=_summary(advance))
-    _add_options(onward, "input", "warehouse", "season", "day").set_defaults(command=_advance)
+    _add_options(onward, "input", "warehouse").set_defaults(command=_advance)
+    for option in ("season", "day"):
+        onward.add_argument(f"--{option}", type=_OPTION_TYPES[option], help="if it is a new one")
+    onward.add_argument("--name", help="tells deliveries apart; by default their rows do")
+    check = commands.add_parser("audit", help=_summary(audit))
+    _add_options(check, "warehouse", "output").set_defaults(command=_audit)
     publish = commands.add_parser("reports", help=_summary(_publish_reports))
     _add_options(publish, "input", "warehouse", "output", "season", "day")
     publish.set_defaults(command=_publish_reports)
@@ -180,7 +186,7 @@ def parser() -> argparse.ArgumentParser:
     table = _add_options(commands.add_parser("table", help=_summary(_table)), "warehouse")
     table.add_argument("name")
     table.add_argument("--partition", help="read only this snapshot or other partition")
-    table.add_argument("--key", nargs="+", help="within the partition, only these players or users")
+    table.add_argument("--key", nargs="+", help="in the partition, only these players or users")
     instead = table.add_mutually_exclusive_group()
     instead.add_argument("--output", help="new folder for the rows, as Parquet")
     instead.add_argument("--compact", action="store_true", help="merge the files of many appends")
@@ -215,8 +221,14 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _advance(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
-    advance(warehouse, build.Delivery.read(spark, options.input), options.season, options.day)
-    build.control_totals(warehouse, options.season, options.day).show()
+    delivery = build.Delivery.read(spark, options.input)
+    advance(warehouse, delivery, **_given(options, "season", "day", "name"))
+    build.control_totals(warehouse, *reached(warehouse)).show()
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    outcomes = audit(Warehouse(spark, options.warehouse), Warehouse(spark, options.output))
+    outcomes.groupBy("check_name", "is_match").count().orderBy("check_name", "is_match").show()
 
 
 def _publish_reports(spark: SparkSession, options: argparse.Namespace) -> None:

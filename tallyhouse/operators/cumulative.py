@@ -14,7 +14,7 @@ from typing import Any, Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arrays import or_empty
+from tallyhouse.functions.arrays import or_empty, sorted_union
 from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.functions.numbers import ratio_or_dividend, tier
 from tallyhouse.operators.skew import step_join
@@ -154,6 +154,34 @@ def _greatest_attributes(layout: Cumulation) -> list[Column]:
     return [F.max(name).alias(name) for name in layout.attributes]
 
 
+def merge_rows(
+    snapshot: DataFrame, rows: DataFrame, layout: Cumulation, start: int, end: int
+) -> DataFrame:
+    """The entities of further rows of any periods, with what a backfill would now know of them.
+
+    That is their whole history and their greatest attributes, given their latest ``snapshot``.
+    ``first_added`` is the earliest period of an entity's further rows. ``first_changed`` is that of
+    its earliest snapshot that they change, which for a greater attribute is its first.
+    """
+    attributes, history = F.struct(*layout.attributes), layout.history
+    known = snapshot.select(*layout.keys, attributes.alias("_was"), F.col(history).alias("_known"))
+    merged = {name: F.greatest(name, F.col("_was")[name]) for name in layout.attributes}
+    since = F.when(attributes == F.col("_was"), F.col("first_added"))
+    return (
+        _histories(rows, layout, start, end, _greatest_attributes(layout))
+        .withColumn("first_added", layout.first(layout.period))
+        .join(known, list(layout.keys), "left")
+        .withColumns({**merged, history: sorted_union(history, "_known")})
+        .withColumn("first_changed", since.otherwise(layout.first(layout.period)))
+        .drop("_was", "_known")
+    )
+
+
+def source_rows(snapshot: DataFrame, layout: Cumulation) -> DataFrame:
+    """:func:`flatten_history` with the snapshot's attributes in every row."""
+    return snapshot.select(*layout.keys, *layout.attributes, F.inline(layout.history))
+
+
 def static_attributes(rows: DataFrame, layout: Cumulation) -> DataFrame:
     """Each entity with the greatest value of each attribute, taken independently."""
     return rows.groupBy(*layout.keys).agg(*_greatest_attributes(layout))

@@ -112,6 +112,7 @@ def cooccurrence_edges(
     measure: str,
     distinct_on: Sequence[str] = (),
     keyed_by: Sequence[str] = ("subject_id", "object_id", "same_group"),
+    weight: str = "1",
 ) -> DataFrame:
     """Totals for every two entities that shared events, on the same side or on different ones.
 
@@ -122,7 +123,9 @@ def cooccurrence_edges(
     each column of ``distinct_on``.
 
     ``keyed_by`` may put the first three columns into a table's own terms, as SQL expressions. The
-    totals then come partitioned by that table's key.
+    totals then come partitioned by that table's key. An event counts ``weight`` times, which is SQL
+    over the event column; -1 takes it back. As a total of no known measures is null, their numbers
+    are given too, as ``subject_known`` and ``object_known``.
     """
     pairs = event_pairs(members, [event], entity, [group, measure, *distinct_on])
     larger, smaller = F.col("larger"), F.col("smaller")
@@ -135,10 +138,15 @@ def cooccurrence_edges(
             "same_group": F.coalesce(larger[group] == smaller[group], F.lit(False)),
         }
     )
+    times = F.expr(weight).cast("long")
+    measures = {"subject": larger[measure], "object": smaller[measure]}
     return sided.groupBy(*map(F.expr, keyed_by)).agg(
-        F.count("*").alias("num_events"),
-        F.sum(larger[measure]).alias("subject_total"),
-        F.sum(smaller[measure]).alias("object_total"),
+        F.sum(times).alias("num_events"),
+        *(F.sum(times * value).alias(f"{side}_total") for side, value in measures.items()),
+        *(
+            F.sum(F.when(value.isNotNull(), times).otherwise(0)).alias(f"{side}_known")
+            for side, value in measures.items()
+        ),
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present
+from tallyhouse.operators.skew import skew_join
 
 # A key sets one bit in each 64-bit word of one block. With 32 keys per block about one stranger in
 # a thousand passes, and with 96 one in eight. The largest filter has 32 MB of bits.
@@ -74,4 +75,4 @@ def _passing(stored: DataFrame, batch: DataFrame, key_hash: Column, blocks: int)
 def with_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exactly the stored rows that have one of the batch's keys; see :func:`narrowed`."""
     wanted = batch.select(*keys).distinct()
-    return narrowed(stored, batch, keys).join(wanted, list(keys), "left_semi")
+    return skew_join(narrowed(stored, batch, keys), wanted, keys, "left_semi")

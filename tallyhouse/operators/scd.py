@@ -125,6 +125,12 @@ def scd2_step(dimension: DataFrame, rows: DataFrame, layout: Dimension, period:
     return intervals.select(*layout.interval_columns, F.lit(period).alias(layout.as_of))
 
 
+def version_at(intervals: DataFrame, layout: Dimension, as_of: int) -> DataFrame:
+    """The dimension as of a period, from its intervals as of that period or any later one."""
+    begun, stamp = intervals.where(F.col(layout.start) <= as_of), F.lit(as_of)
+    return begun.withColumns({layout.end: F.least(layout.end, stamp), layout.as_of: stamp})
+
+
 def interval_diff(old: DataFrame, new: DataFrame, layout: Dimension) -> DataFrame:
     """The intervals in only one of two dimensions, with the ``action`` ``remove`` or ``add``."""
     columns = layout.interval_columns

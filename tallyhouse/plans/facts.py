@@ -20,7 +20,7 @@ from tallyhouse.plans import players
 from tallyhouse.plans.box_scores import best_line_first
 from tallyhouse.sources.inputs import BOX_SCORE_MEASURES, GAME_DETAILS, GAMES
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import TableSpec
+from tallyhouse.sources.tables import REMOVED, TableSpec
 
 # What a line's comment contains if the player missed the game for each reason.
 ABSENCE_MARKERS = {"did_not_play": "DNP", "did_not_dress": "DND", "not_with_team": "NWT"}
@@ -56,12 +56,18 @@ FACTS = TableSpec(
     key=("dim_game_date", "dim_team_id", "dim_player_id"),
     partition_by="dim_season",
     revised_by=("dim_game_date", "dim_team_id", "dim_player_id"),
-    internal=_SOURCE_COLUMNS,
+    internal={**_SOURCE_COLUMNS, REMOVED: "boolean"},
 )
 
 GAME_HEADERS = TableSpec("game_headers", {name: GAMES.columns[name] for name in HEADER_COLUMNS})
 
-SUPERSEDED_LINES = TableSpec("superseded_lines", DATED_COLUMNS, partition_by="season")
+SUPERSEDED_LINES = TableSpec(
+    "superseded_lines",
+    DATED_COLUMNS,
+    partition_by="season",
+    revised_by=SOURCE_KEY,
+    internal={REMOVED: "boolean"},
+)
 
 FACT_QUARANTINE = TableSpec(
     "fact_game_details_quarantine",

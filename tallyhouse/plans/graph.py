@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import sorted_distinct, sorted_union
-from tallyhouse.functions.columns import any_of, ddl, greatest_first
+from tallyhouse.functions.columns import all_present, any_of, greatest_first
 from tallyhouse.functions.json_text import is_well_formed_json
 from tallyhouse.functions.numbers import sum_of_known
 from tallyhouse.operators import graph
@@ -17,8 +17,9 @@ from tallyhouse.operators.facts import dedupe
 from tallyhouse.operators.graph import EDGE_KEY, PARSED, VERTEX_KEY, Endpoint
 from tallyhouse.operators.key_filters import narrowed
 from tallyhouse.plans import box_scores
+from tallyhouse.plans.box_scores import APPEARANCE_KEY
 from tallyhouse.sources.inputs import GAME_DETAILS, STAGED_EDGES
-from tallyhouse.sources.tables import Table, TableSpec
+from tallyhouse.sources.tables import REMOVED, Table, TableSpec
 
 # The labels that a vertex and an edge may have.
 VERTEX_TYPES = ("player", "team", "game")
@@ -64,6 +65,11 @@ VERTICES = TableSpec(
     lookup_by="identifier",
 )
 
+# In how many of an edge's games each side's points are known; null for an edge from a feed. They
+# tell whether a total is still a number after a game has been taken out of it.
+_SCORED_GAMES = {"subject_known": "bigint", "object_known": "bigint"}
+
+# The name in the line behind an edge to a game is kept, as it breaks ties with later versions.
 EDGES = TableSpec(
     "edges",
     STAGED_EDGES.columns,
@@ -71,7 +77,7 @@ EDGES = TableSpec(
     labels={"subject_type": VERTEX_TYPES, "object_type": VERTEX_TYPES, "edge_type": EDGE_TYPES},
     partition_by="edge_type",
     revised_by=EDGE_KEY,
-    internal={PARSED: "variant"},
+    internal={PARSED: "variant", "player_name": "string", **_SCORED_GAMES, REMOVED: "boolean"},
     computed=_PARSING,
 )
 
@@ -86,6 +92,7 @@ PAIR_EDGE_CHANGES = TableSpec(
         "season": "int",
     },
     partition_by="season",
+    internal=_SCORED_GAMES,
 )
 
 PLAYS_IN_QUARANTINE = TableSpec("plays_in_quarantine", {**GAME_DETAILS.columns, "reason": "string"})
@@ -101,7 +108,9 @@ _LEAST_FRESHNESS = 1e-12
 
 # Where players meet, who they are, what makes them teammates, and what is summed for a pair.
 _MEETING = ("game_id", "player_id", "team_abbreviation", "pts")
-_PAIR_KEY = {
+
+# The columns that tell pair edges apart, and how they follow from a pair.
+PAIR_KEY = {
     "subject_identifier": "string(subject_id)",
     "object_identifier": "string(object_id)",
     "edge_type": "if(same_group, 'shares_team', 'play_against')",
@@ -184,11 +193,36 @@ def all_vertices(games: DataFrame, teams: DataFrame, details: DataFrame) -> Data
 def plays_in_edges(details: DataFrame) -> DataFrame:
     """An edge from each player to each game that lists them."""
     order = box_scores.best_line_first(PLAYS_IN_PROPERTIES)
+    lines = details.withColumn("subject_known", F.isnotnull("pts").cast("bigint"))
+    also = ["player_name", "subject_known"]
     return graph.participation_edges(
-        details, _PLAYER, _GAME, "plays_in", PLAYS_IN_PROPERTIES, order
+        lines, _PLAYER, _GAME, "plays_in", PLAYS_IN_PROPERTIES, order, also
     )
 
 
+def without_appearance(details: DataFrame) -> DataFrame:
+    """The lines that give no edge because they lack a player or a game, with that ``reason``."""
+    return details.where(~all_present(APPEARANCE_KEY)).withColumn("reason", F.lit("null_key"))
+
+
+def stored_appearances(plays_in: DataFrame) -> DataFrame:
+    """Of the winning lines behind stored :func:`plays_in_edges`, the columns that rank them."""
+    lines = graph.with_properties(plays_in.where(F.isnotnull("subject_known")), PLAYS_IN_PROPERTIES)
+    return lines.selectExpr(
+        "try_cast(subject_identifier AS bigint) AS player_id",
+        "try_cast(object_identifier AS bigint) AS game_id",
+        "player_name",
+        *PLAYS_IN_PROPERTIES,
+    )
+
+
+def contested_appearances(stored: DataFrame, details: DataFrame) -> DataFrame:
+    """The winners among :func:`stored_appearances` and further lines, and if each ``is_new``."""
+    new = details.where(all_present(APPEARANCE_KEY)).selectExpr(*stored.columns, "true AS is_new")
+    order = [*box_scores.best_line_first(PLAYS_IN_PROPERTIES), F.asc("is_new")]
+    return dedupe(new.union(stored.selectExpr("*", "false")), APPEARANCE_KEY, order)
+
+
 def plays_on_edges(details: DataFrame, games: DataFrame) -> DataFrame:
     """An edge from each player to each team that they appeared for, with the games and dates."""
     spells = (
@@ -216,34 +250,57 @@ def pair_totals(details: DataFrame, names_differ: bool = False) -> DataFrame:
     With ``names_differ``, a game counts only if it lists the two under different known names.
     """
     distinct_on = ["player_name"] if names_differ else []
-    members = box_scores.appearances(details, *distinct_on)
-    key = [f"{sql} AS {name}" for name, sql in _PAIR_KEY.items()]
-    return graph.cooccurrence_edges(members, *_MEETING, distinct_on, key).selectExpr(
-        *_PAIR_KEY,
+    return _pair_totals(box_scores.appearances(details, *distinct_on), distinct_on)
+
+
+def pair_corrections(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What to add to the :func:`pair_totals` when all appearances of some games are replaced."""
+
+    def signed(appearances: DataFrame, sign: int) -> DataFrame:
+        return appearances.select(
+            F.struct("game_id", F.lit(sign).alias("sign")).alias("game_id"), *_MEETING[1:]
+        )
+
+    totals = _pair_totals(signed(before, -1).union(signed(after, 1)), weight="game_id.sign")
+    return totals.where(any_of(F.col(name) != 0 for name in (*PAIR_PROPERTIES, *_SCORED_GAMES)))
+
+
+def _pair_totals(
+    members: DataFrame, distinct_on: Sequence[str] = (), weight: str = "1"
+) -> DataFrame:
+    key = [f"{sql} AS {name}" for name, sql in PAIR_KEY.items()]
+    return graph.cooccurrence_edges(members, *_MEETING, distinct_on, key, weight).selectExpr(
+        *PAIR_KEY,
         "num_events AS num_games",
         "subject_total AS subject_points",
         "object_total AS object_points",
+        *_SCORED_GAMES,
     )
 
 
 def pair_edges(totals: DataFrame) -> DataFrame:
-    """The edges of :func:`pair_totals` or :func:`pair_changes`."""
+    """The edges of :func:`pair_totals` or :func:`pair_changes`. One without games is removed."""
     ends = Endpoint("subject_identifier", "player"), Endpoint("object_identifier", "player")
-    return graph.edges_from_rows(totals, *ends, F.col("edge_type"), PAIR_PROPERTIES)
+    judged, also = totals.withColumn(REMOVED, F.col("num_games") == 0), [*_SCORED_GAMES, REMOVED]
+    return graph.edges_from_rows(judged, *ends, F.col("edge_type"), PAIR_PROPERTIES, also)
 
 
 def pair_changes(stored: DataFrame, additions: DataFrame) -> DataFrame:
     """Further :func:`pair_totals` with the stored ones added, and whether an edge is new.
 
-    ``additions`` are read three times. The stored edges of other pairs are not shuffled.
+    ``stored`` has the internal columns, and ``additions`` are read three times. The stored edges of
+    other pairs are not shuffled.
     """
-    key = list(_PAIR_KEY)
-    old = narrowed(stored.where(leads("player", "player")), additions, key)
-    matched = additions.join(old, key, "left")
-    action = F.when(F.isnull("subject_type"), "inserted").otherwise("updated")
-    totals = (sum_of_known(f"old.{name}", name).alias(name) for name in PAIR_PROPERTIES)
-    parsed = matched.withColumn("old", F.from_json("properties", ddl(PAIR_PROPERTIES)))
-    return parsed.select(*key, action.alias("action"), *totals)
+    edges = graph.with_properties(stored.where(leads("player", "player")), PAIR_PROPERTIES)
+    old = edges.select(*PAIR_KEY, F.struct(*PAIR_PROPERTIES, *_SCORED_GAMES).alias("old"))
+    totals = {"num_games": sum_of_known("old.num_games", "num_games")}
+    for points, known in zip(("subject_points", "object_points"), _SCORED_GAMES, strict=True):
+        was_known = F.coalesce(f"old.{known}", F.isnotnull(f"old.{points}").cast("bigint"))
+        totals[known] = was_known + F.col(known)
+        totals[points] = F.when(totals[known] > 0, sum_of_known(f"old.{points}", points))
+    action = F.when(F.isnull("old"), "inserted").otherwise("updated")
+    matched = additions.join(narrowed(old, additions, list(PAIR_KEY)), list(PAIR_KEY), "left")
+    return matched.withColumns({**totals, "action": action}).drop("old")
 
 
 def edge_verdicts(staged: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import cumulative, scd
-from tallyhouse.sources.inputs import PLAYER_ATTRIBUTES
-from tallyhouse.sources.tables import TableSpec
+from tallyhouse.sources.inputs import PLAYER_ATTRIBUTES, PLAYER_SEASONS
+from tallyhouse.sources.tables import REMOVED, TableSpec
 
 # The seasons that the histories cover, unless a job is given others.
 FIRST_SEASON = 1996
@@ -64,28 +64,45 @@ PLAYERS = TableSpec(
     partition_by="current_season",
     bucket_by="player_name",
     lookup_by="player_name",
+    revised_by=("player_name",),
 )
 
 # The table's first layout, which had no scoring class, recency or activity.
 NARROW_PLAYERS = replace(PLAYERS, columns={**_CAREER_COLUMNS, "current_season": "int"}, labels={})
 
+# Season rows that a warehouse has been given before their turn.
+HELD_SEASONS = TableSpec("held_seasons", PLAYER_SEASONS.columns)
+
+# A stored interval's ``current_season`` is the version that wrote it.
+OPEN_INTERVALS = "open"
+_CLOSED_BY = "closed_by_"
+
 PLAYERS_SCD = TableSpec(
     "players_scd",
     {**_STATE_COLUMNS, **_INTERVAL_COLUMNS},
-    key=("player_name", "start_season", "current_season"),
+    key=("player_name", "start_season"),
     labels={"scoring_class": SCORING_CLASSES},
-    partition_by="current_season",
-    revised_by=("player_name", "current_season"),
+    partition_by="standing",
+    partition_sql=f"if(end_season = current_season, '{OPEN_INTERVALS}', "
+    f"'{_CLOSED_BY}' || current_season)",
+    revised_by=("player_name",),
+    internal={REMOVED: "boolean"},
 )
 
 PLAYER_ATTRIBUTES_SCD = TableSpec(
     "player_attributes_scd",
     {"player_name": "string", **dict.fromkeys(ATTRIBUTES.tracked, "string"), **_INTERVAL_COLUMNS},
-    key=("player_name", "start_season", "current_season"),
-    partition_by="current_season",
+    key=PLAYERS_SCD.key,
+    partition_by=PLAYERS_SCD.partition_by,
+    partition_sql=PLAYERS_SCD.partition_sql,
 )
 
 
+def closed_by(season: int) -> str:
+    """The partition of the intervals that a season's version of a dimension has closed."""
+    return f"{_CLOSED_BY}{season}"
+
+
 def with_status(careers: DataFrame) -> DataFrame:
     """Add what a history says about its player: scoring class, seasons away and ``is_active``."""
     classified = cumulative.classify_tiers(
@@ -111,6 +128,14 @@ def all_snapshots(seasons: DataFrame, through: int, first: int = FIRST_SEASON) -
     return with_status(cumulative.cumulate_backfill(seasons, CAREERS, first, through))
 
 
+def changed_snapshots(careers: DataFrame, through: int, first: int) -> DataFrame:
+    """The ``players`` rows up to a season that :func:`cumulative.merge_rows` has changed."""
+    layout = replace(CAREERS, attributes=(*PLAYER_ATTRIBUTES, "first_changed"))
+    rows = cumulative.source_rows(careers, layout)
+    snapshots = cumulative.cumulate_backfill(rows, layout, first, through)
+    return with_status(snapshots.where("current_season >= first_changed"))
+
+
 def states(seasons: DataFrame, through: int, first: int = FIRST_SEASON) -> DataFrame:
     """The snapshots of every season, narrowed to each player's scoring class and activity."""
     snapshots = cumulative.cumulate_backfill(seasons, STATISTICS, first, through)

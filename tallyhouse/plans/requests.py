@@ -47,6 +47,18 @@ USERS_CUMULATED = TableSpec(
     partition_by="date_current",
     bucket_by="user_id",
     lookup_by="user_id",
+    revised_by=("user_id",),
+)
+
+# The daily totals of hits that a warehouse has been given before their day's turn.
+HELD_HITS = TableSpec(
+    "held_hits",
+    {
+        "user_id": "bigint",
+        "date_current": "date",
+        "num_hits": "bigint",
+        "received_at": "timestamp_ntz",
+    },
 )
 
 # A float rounds counts above 16,777,216. Where it has, ``exact_array`` holds the true slots.

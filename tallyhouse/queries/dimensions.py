@@ -19,7 +19,7 @@ def players_scd_backfill_load(
     """Turn the yearly snapshots into intervals of scoring class and activity, and store them."""
     warehouse, seasons = Warehouse.scratch(spark), PLAYER_SEASONS.read(spark, folder)
     jobs.backfill_states(warehouse, players.states(seasons, season), season)
-    return warehouse.table(PLAYERS_SCD).snapshot(season)
+    return jobs.version(warehouse.table(PLAYERS_SCD), season)
 
 
 def players_scd_season_merge(
@@ -29,7 +29,7 @@ def players_scd_season_merge(
     warehouse, seasons = Warehouse.scratch(spark), PLAYER_SEASONS.read(spark, folder)
     jobs.backfill_states(warehouse, players.states(seasons, season - 1), season - 1)
     jobs.merge_states(warehouse, players.snapshot(seasons, season), season)
-    return warehouse.table(PLAYERS_SCD).snapshot(season)
+    return jobs.version(warehouse.table(PLAYERS_SCD), season)
 
 
 def player_attribute_scd(
@@ -39,7 +39,7 @@ def player_attribute_scd(
     warehouse, seasons = Warehouse.scratch(spark), PLAYER_SEASONS.read(spark, folder)
     jobs.backfill_attributes(warehouse, seasons, season - 1)
     jobs.merge_attributes(warehouse, seasons, season)
-    return warehouse.table(PLAYER_ATTRIBUTES_SCD).snapshot(season)
+    return jobs.version(warehouse.table(PLAYER_ATTRIBUTES_SCD), season)
 
 
 def scd_late_season_repair(

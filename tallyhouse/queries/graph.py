@@ -64,7 +64,8 @@ def player_pair_edges_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def named_player_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pair totals without namesakes and nameless lines, which may be one player under two ids."""
-    return graph.pair_totals(GAME_DETAILS.read(spark, folder), names_differ=True)
+    totals = graph.pair_totals(GAME_DETAILS.read(spark, folder), names_differ=True)
+    return totals.select(*graph.PAIR_KEY, *graph.PAIR_PROPERTIES)
 
 
 def player_pair_edges_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.jobs import dimensions
 from tallyhouse.operators.graph import with_properties
 from tallyhouse.plans.facts import FACTS
 from tallyhouse.plans.graph import PLAYER_PROPERTIES, VERTICES
@@ -102,4 +103,5 @@ def stream_players_scd(
 ) -> DataFrame:
     """The type 2 player dimension, kept from season rows that arrive in any order."""
     job = partial(players.state_dimension, as_of=season)
-    return _run(spark, folder, batch_bytes, job, PLAYER_SEASONS).table(PLAYERS_SCD).read([season])
+    warehouse = _run(spark, folder, batch_bytes, job, PLAYER_SEASONS)
+    return dimensions.version(warehouse.table(PLAYERS_SCD), season)

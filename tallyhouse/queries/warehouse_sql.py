@@ -50,6 +50,75 @@ SELECT 'before' AS stage, * FROM (
 )
 UNION ALL SELECT 'after', * FROM ({_control_totals(2022, STATE_INTERVALS, "2023-01-31")})"""
 
+_PART_TOTALS = f"""
+WITH {players_sql.KNOWN_SEASONS}, {HITS}, counted AS (FROM hits WHERE day <= '2023-01-31')
+SELECT table_name, part, row_count, coalesce(total, 0)::DOUBLE AS total,
+    coalesce(edge_points, 0)::BIGINT AS edge_points
+FROM (
+    SELECT 'players', current_season::VARCHAR, count(DISTINCT player_name), count(*), 0
+        FROM known_seasons GROUP BY 2
+    UNION ALL SELECT 'players_scd', scoring_class, count(*),
+        sum(end_season - start_season + 1) FILTER (is_active), 0 FROM ({STATE_INTERVALS}) GROUP BY 2
+    UNION ALL SELECT 'fact_game_details', season::VARCHAR, count(*), sum(pts), 0
+        FROM ({WINNING_LINES}) GROUP BY 2
+    UNION ALL SELECT 'vertices', type, count(*), sum(total_points), 0
+        FROM ({VERTEX_KEYS}) LEFT JOIN ({graph_sql.PLAYER_VERTICES}) USING (identifier, type)
+        GROUP BY 2
+    UNION ALL SELECT 'edges', 'plays_in', count(*), 0, sum(pts) FROM ({APPEARANCES})
+    UNION ALL SELECT 'edges', edge_type, count(*), sum(num_games),
+        sum(coalesce(subject_points, 0) + coalesce(object_points, 0)) FROM ({PAIR_EDGES}) GROUP BY 2
+    UNION ALL SELECT 'users_cumulated', '2023-01-31', count(DISTINCT user_id),
+        count(DISTINCT (user_id, day)), 0 FROM counted
+    UNION ALL SELECT 'array_metrics', strftime(day, '%Y-%m-01'), count(DISTINCT user_id),
+        count(*), 0 FROM counted GROUP BY 2
+) totals(table_name, part, row_count, total, edge_points) WHERE row_count > 0"""
+
+
+def _after_late_deliveries(stage: int) -> str:
+    return f"""(
+WITH seasons_so_far AS (
+    FROM player_seasons WHERE CASE season WHEN 2020 THEN 1 WHEN 2022 THEN 2 ELSE 0 END <= {stage}
+), games_so_far AS (
+    FROM games WHERE if(month(game_date_est) = 3, 1, 0) <= {stage}
+), lines_so_far AS (
+    SELECT game_details.* FROM game_details LEFT JOIN games USING (game_id)
+    WHERE if(season = 2021 AND pts % 2 <> 0, 2, 0) <= {stage}
+), requests_so_far AS (
+    SELECT * EXCLUDE (event_ts) FROM ({activity_sql.TIMED_REQUESTS})
+    WHERE least(coalesce(received_at::DATE - event_ts::DATE, 0), 2) <= {stage}
+)
+SELECT {stage} AS stage, * FROM (
+    WITH player_seasons AS (FROM seasons_so_far), games AS (FROM games_so_far),
+        game_details AS (FROM lines_so_far), web_events AS (FROM requests_so_far)
+    FROM ({_PART_TOTALS})
+))"""
+
+
+PARTS_AFTER_EACH_DELIVERY = " UNION ALL ".join(map(_after_late_deliveries, range(3)))
+
+RECONCILED_TABLES = f"""
+WITH {HITS}, plays AS ({APPEARANCES}), facts AS ({WINNING_LINES}), played AS (
+    SELECT DISTINCT player_name, season FROM player_seasons WHERE season BETWEEN 1996 AND 2022
+), amounts(check_name, subject, expected, found) AS (
+    SELECT 'player_games', player_id::VARCHAR, 1, 0 FROM game_details WHERE player_id IS NOT NULL
+    UNION ALL SELECT 'player_games', player_id::VARCHAR, 0, 1 FROM plays
+    UNION ALL SELECT 'player_points', player_id::VARCHAR, coalesce(pts, 0), 0 FROM plays
+    UNION ALL SELECT 'player_points', player_id::VARCHAR, 0, coalesce(pts, 0) FROM facts
+    UNION ALL SELECT 'game_vertex', game_id::VARCHAR, 1,
+        if(game_id IN (SELECT game_id FROM games), 1, 0) FROM plays
+    UNION ALL SELECT 'team_vertex', team_id::VARCHAR, 1,
+        if(team_id IN (SELECT team_id FROM teams), 1, 0) FROM facts
+    UNION ALL SELECT 'fact_history', player_name, 1, if(played.season IS NULL, 0, 1)
+        FROM facts LEFT JOIN played USING (player_name, season)
+    UNION ALL SELECT 'active_seasons', player_name, 1, 1 FROM played
+    UNION ALL SELECT 'active_days', user_id::VARCHAR, 1, 1
+        FROM (SELECT DISTINCT user_id, day FROM hits WHERE day <= '2023-01-31')
+)
+SELECT *, expected = found AS is_match FROM (
+    SELECT check_name, subject, sum(expected)::BIGINT AS expected, sum(found)::BIGINT AS found
+    FROM amounts GROUP BY ALL
+) WHERE expected <> 0 OR found <> 0"""
+
 REPORT_TOTALS = f"""
 SELECT report, subject, count(*) AS num_rows, sum(measure) AS total FROM (
     SELECT 'player_growth_ranking', player_name, growth FROM ({players_sql.SCORING_GROWTH})

@@ -35,6 +35,8 @@ from tallyhouse.sources.scratch import scratch_folder
 
 Partition = int | date | str | None
 
+REMOVED = "is_removed"
+
 # Spark's folder name for a null partition value. An unpartitioned table is filed under it too.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITION_PARSERS = {"int": int, "bigint": int, "date": date.fromisoformat, "string": str}
@@ -154,17 +156,9 @@ class Table:
         self, partitions: Iterable[Partition] | None = None, internal: bool = False
     ) -> DataFrame:
         """The rows as they are now, of all or some partitions. A missing partition is empty."""
-        spec, folders = self.spec, self._current().folders
+        folders = self._current().folders
         names = folders if partitions is None else set(map(_partition_name, partitions))
-        loads = [folders[name] for name in names if folders.get(name)]
-        first, later = [each[0] for each in loads], [path for each in loads for path in each[1:]]
-        columns = {**spec.columns, **(spec.internal if internal else {})}
-        if not (later and spec.revised_by):
-            return self._scan(first + later, columns)
-        revisions = self._scan(later, {**columns, "load": "string"})
-        age = F.rank().over(Window.partitionBy(*spec.revised_by).orderBy(F.desc("load")))
-        newest = revisions.withColumn("_age", age).where("_age = 1").drop("_age", "load")
-        return replace_groups(self._scan(first, columns), newest, spec.revised_by, revisions)
+        return self._rows([folders[name] for name in names if folders.get(name)], internal)
 
     def snapshot(self, partition: Partition) -> DataFrame:
         """The rows of one partition, which must have been finished."""
@@ -206,12 +200,18 @@ class Table:
         """Add ``rows``, none of whose keys may be stored already."""
         self.publish(self._add(rows, self._current()), **progress)
 
-    def revise(self, rows: DataFrame, **progress: Any) -> None:
+    def revise(self, rows: DataFrame, removed: DataFrame | None = None, **progress: Any) -> None:
         """Put ``rows`` in place of the stored rows of their partition with the same ``revised_by``.
 
         Only these rows are written, and readers take the newest of each key. Once a partition has
         gathered many revisions, they are folded into it.
+
+        In a table with the internal column :data:`REMOVED`, a row for which that is true takes the
+        stored rows' place without being seen itself. So do the rows of ``removed``.
         """
+        if removed is not None:
+            flag = F.lit(True).cast(self.spec.internal[REMOVED])
+            rows = rows.unionByName(removed.withColumn(REMOVED, flag), allowMissingColumns=True)
         draft = self._add(rows, self._current(), replacing=True)
         self.publish(draft, **progress)
         if any(len(paths) > _MOST_REVISIONS for paths in draft.folders.values()):
@@ -364,35 +364,53 @@ class Table:
     ) -> None:
         spec, key = self.spec, self.spec.key
         rivals = written if spec.partition_by in key or spec.partition_sql else kept
-        paths = [path for name in rivals for path in kept.get(name, [])]
-        if audit is not None and set(audit.keys) == set(key) and not paths:
+        loads = [kept[name] for name in rivals if kept.get(name)]
+        if audit is not None and set(audit.keys) == set(key) and not loads:
             examples = audit.examples()
         else:
-            stored = self._scan(paths, spec.columns) if paths else None
-            rejected = key_violations(self._scan(written.values(), spec.columns), key, stored)
+            stored = self._rows(loads) if loads else None
+            rejected = key_violations(self._live(self._scan(written.values())), key, stored)
             # Without an order, Spark would try one task first, and then ever more of them.
             examples = rejected.orderBy(*key).take(_EXAMPLES_SHOWN)
         if examples:
             raise ConstraintViolation(f"{spec.name}: the key rejects, for example, {examples}")
 
-    def _scan(self, folders: Iterable[str], columns: Mapping[str, str]) -> DataFrame:
-        spark, loads, paths = self._folder.spark, self._folder.loads, sorted(folders)
+    def _rows(self, loads: Sequence[Sequence[str]], internal: bool = False) -> DataFrame:
+        """The current rows of some partitions, given the folders of each from the oldest on."""
+        spec = self.spec
+        first, later = [each[0] for each in loads], [path for each in loads for path in each[1:]]
+        if later and spec.revised_by:
+            group = list(dict.fromkeys(filter(None, [*spec.revised_by, spec.partition_by])))
+            stored, revisions = (
+                self._scan(paths).withColumn("_group", F.struct(*group)) for paths in (first, later)
+            )
+            age = F.rank().over(Window.partitionBy(*group).orderBy(F.desc("load")))
+            newest = revisions.withColumn("_age", age).where("_age = 1").drop("_age")
+            rows = replace_groups(stored, newest, ["_group"], revisions)
+        else:
+            rows = self._scan(first + later)
+        return self._live(rows).selectExpr(*(spec.stored_columns if internal else spec.columns))
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"{REMOVED} IS NOT TRUE") if REMOVED in self.spec.internal else rows
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        """All stored columns of these folders, with each row's partition and ``load``."""
+        spec, loads, paths = self.spec, self._folder.loads, sorted(folders)
+        from_paths = ["load", spec.partition_by] if spec.partition_sql else ["load"]
+        columns = {**spec.stored_columns, **dict.fromkeys(from_paths, "string")}
         if not paths:
             nulls = (f"NULL::{sql_type} AS {name}" for name, sql_type in columns.items())
-            return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        if self._lie_in_buckets(paths):
-            return self._scan_buckets(paths[0]).selectExpr(*columns)
-        reader = spark.read.schema(ddl(columns)).option("basePath", loads.path)
-        return reader.parquet(*((loads / path).path for path in paths)).selectExpr(*columns)
-
-    def _scan_buckets(self, path: str) -> DataFrame:
-        """A written folder never changes, so it is made known to the catalog only once."""
-        opened, columns = self._folder.bucketed, self.spec.stored_columns
+            return loads.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        if not self._lie_in_buckets(paths):
+            reader = loads.spark.read.schema(ddl(columns)).option("basePath", loads.path)
+            return reader.parquet(*((loads / path).path for path in paths))
+        # A written folder never changes, so it is made known to the catalog only once.
+        [path], opened, by = paths, self._folder.bucketed, spec.partition_by
         if path not in opened:
-            folder, by = self._folder.loads / path, self.spec.partition_by
-            rows = self._buckets.read(folder.spark, folder.absolute(), ddl(columns))
+            rows = self._buckets.read(loads.spark, (loads / path).absolute(), ddl(columns))
             value = F.lit(self._partition(_partition_of(path)))
-            opened[path] = rows.withColumn(by, value.cast(columns[by])) if by in columns else rows
+            opened[path] = rows.withColumn(by, value.cast(columns[by]))
         return opened[path]
 
     def _lie_in_buckets(self, paths: Sequence[str]) -> bool:

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.jobs import dimensions
 from tallyhouse.operators import cumulative
 from tallyhouse.operators.constraints import matching
-from tallyhouse.plans import players
 from tallyhouse.plans.players import FIRST_SEASON, PLAYERS, PLAYERS_SCD, STATISTICS
 from tallyhouse.sources.scratch import temporary
 from tallyhouse.sources.tables import TableSpec, Warehouse
@@ -27,7 +27,7 @@ _EVERY_SEASON = (-(2**31), 2**31 - 1)
 def state_dimension(
     warehouse: Warehouse, seasons: DataFrame, as_of: int, first_season: int = FIRST_SEASON
 ) -> DataStreamWriter:
-    """Keep the version ``as_of`` of ``players_scd``, in whatever order the seasons arrive.
+    """Keep ``players_scd`` up to the season ``as_of``, in whatever order the seasons arrive.
 
     Intervals are worked out from what the streams have seen, so feed it past seasons too.
     """
@@ -50,5 +50,7 @@ def restate_players(
     merged = cumulative.cumulate_through(seasons, STATISTICS, *_EVERY_SEASON)
     with temporary(merged.drop(STATISTICS.as_of)) as (changed, _):
         histories.revise(changed)
-        known = cumulative.flatten_history(changed, STATISTICS)
-        warehouse.table(PLAYERS_SCD).revise(players.state_intervals(known, as_of, first_season))
+        stored = dimensions.latest_version(warehouse.table(PLAYERS_SCD)) or as_of
+        for season in range(stored + 1, as_of + 1):
+            dimensions.merge_idle_season(warehouse, season)
+        dimensions.restate_states(warehouse, changed, max(stored, as_of), first_season)

@@ -46,7 +46,7 @@ def test_a_merge_of_pairs_leaves_the_other_stored_edges_out_of_its_shuffle(
 ):
     details = GAME_DETAILS.read(spark, sample_inputs)
     graph_jobs.load_pair_edges(warehouse, details)
-    edges = warehouse.table(graph.EDGES).read()
+    edges = warehouse.table(graph.EDGES).read(internal=True)
     additions = materialize(graph.pair_totals(details.where("pmod(hash(game_id), 100) = 0")))
     changes = graph.pair_changes(edges, additions)
     assert shuffled_rows(changes) < 2.2 * additions.count() < edges.count() / 4

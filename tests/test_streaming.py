@@ -9,14 +9,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs import facts, metrics
+from tallyhouse.jobs import dimensions, facts, metrics
 from tallyhouse.plans.facts import FACTS
 from tallyhouse.plans.graph import VERTICES
 from tallyhouse.plans.players import PLAYERS_SCD
 from tallyhouse.plans.requests import ARRAY_METRICS, hit_arrays
 from tallyhouse.queries import dimensions_sql, facts_sql, graph_sql, metrics_sql, streams_sql
 from tallyhouse.queries.activity_sql import HITS, TIMED_REQUESTS
-from tallyhouse.sources.inputs import GAME_DETAILS, GAMES, PLAYER_SEASONS, WEB_EVENTS
+from tallyhouse.sources.inputs import (
+    GAME_DETAILS,
+    GAMES,
+    PLAYER_ATTRIBUTES,
+    PLAYER_SEASONS,
+    WEB_EVENTS,
+)
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming import box_scores, players, requests
 from tallyhouse.streaming.batches import Batch
@@ -164,10 +170,21 @@ def test_the_streams_of_two_versions_share_whole_histories(spark, warehouse):
         rows = input_rows(spark, PLAYER_SEASONS, [{"player_name": "Ada", "season": season}])
         batch = Batch(rows.select("player_name", "season", "gp", "pts", "reb", "ast"), "s", number)
         players.restate_players(warehouse, batch, as_of)
-    intervals = rows_of(warehouse.table(PLAYERS_SCD).read([2022]))
+    intervals = rows_of(dimensions.version(warehouse.table(PLAYERS_SCD), 2022))
     assert intervals == [("Ada", "bad", True, 2020, 2022, 2022)]
 
 
+def test_a_stream_of_a_later_version_carries_the_other_players_on(spark, warehouse):
+    for name, season in (("Ada", 2020), ("Bo", 2022)):
+        rows = input_rows(spark, PLAYER_SEASONS, [{"player_name": name, "season": season}])
+        players.restate_players(warehouse, Batch(rows.drop(*PLAYER_ATTRIBUTES), "s", 0), season)
+    assert rows_of(dimensions.version(warehouse.table(PLAYERS_SCD), 2022)) == [
+        ("Ada", "bad", False, 2021, 2022, 2022),
+        ("Ada", "bad", True, 2020, 2020, 2022),
+        ("Bo", "bad", True, 2022, 2022, 2022),
+    ]
+
+
 @pytest.mark.parametrize("batches", [[2**24 + 2], [2**24, 1, 1], [1, 2**24, 1]])
 def test_huge_counts_do_not_depend_on_the_batches(spark, warehouse, batches):
     for hits in batches:
