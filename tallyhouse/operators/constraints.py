@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.errors import SchemaMismatch
 from tallyhouse.functions.columns import all_present, any_of
-from tallyhouse.operators.key_filters import narrowed
+from tallyhouse.operators.key_filters import narrowed, without_keys_of
 from tallyhouse.operators.skew import skew_join
 
 
@@ -108,7 +108,8 @@ def upsert(
     """Insert the source's new keys, overwrite ``update_cols`` on matches and keep other rows.
 
     By default a match takes all of the source's values, nulls too. A key that occurs twice in the
-    source fails the job, as neither row has a better claim.
+    source fails the job, as neither row has a better claim. The target's other rows are not
+    shuffled, but the source is read several times.
     """
     values = [name for name in target.columns if name not in keys]
     complaint = F.concat(F.lit("upsert source repeats the key "), F.to_json(F.struct(*keys)))
@@ -118,11 +119,11 @@ def upsert(
     incoming = source.groupBy(*keys).agg(only_row.alias("_row")).select(*keys, "_row.*")
     if update_cols is not None and (kept := [name for name in values if name not in update_cols]):
         stored = F.col("_stored")
-        unchanged = target.select(*keys, F.struct(*kept).alias("_stored"))
+        unchanged = narrowed(target, source, keys).select(*keys, F.struct(*kept).alias("_stored"))
         incoming = incoming.join(unchanged, list(keys), "left").withColumns(
             {name: F.when(stored.isNull(), F.col(name)).otherwise(stored[name]) for name in kept}
         )
-    return replace_groups(target, incoming.drop("_stored"), keys, touched=source)
+    return without_keys_of(target, source, keys).unionByName(incoming.drop("_stored"))
 
 
 def matching(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

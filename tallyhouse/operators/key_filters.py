@@ -33,10 +33,10 @@ _RANGED_TYPES = ("tinyint", "smallint", "int", "bigint", "string", "date", "time
 _BITS = [f"shiftleft(1L, int(shiftright(_bits, {6 * word}) & 63))" for word in range(_WORDS)]
 
 
-def narrowed(
+def split(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], most_blocks: int = MOST_BLOCKS
-) -> DataFrame:
-    """All stored rows that have one of the batch's keys and a few others, without shuffling them.
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may have one of the batch's keys, and those that cannot; no shuffle.
 
     The batch is read at once to size the filter, and again to fill it, so store a costly one first.
     If it has too many keys for ``most_blocks``, the filter covers as many of the leading key
@@ -46,33 +46,54 @@ def narrowed(
     key = [F.col(name).cast(types[name]) for name in keys]
     ranged = [name for name in keys if types[name] in _RANGED_TYPES]
     batch = batch.select(*key).where(all_present(keys))
-    prefixes = [key[:length] for length in range(len(key), 0, -1)]
+    hashes = [F.xxhash64(*key[:length]) for length in range(len(key), 0, -1)]
     sizes, *ranges = batch.agg(
-        F.array(*(F.approx_count_distinct(F.xxhash64(*each), _COUNT_ERROR) for each in prefixes)),
+        F.array(*(F.approx_count_distinct(each, _COUNT_ERROR) for each in hashes)),
         *(F.array(F.min(name), F.max(name)).cast("array<string>") for name in ranged),
     ).first()
     if not any(sizes):
-        return stored.limit(0)
+        return stored.limit(0), stored
+    in_range = all_present(keys)
     for name, ends in zip(ranged, ranges, strict=True):
-        stored = stored.where(F.col(name).between(*(F.lit(end).cast(types[name]) for end in ends)))
-    for prefix, size in zip(prefixes, sizes, strict=True):
+        in_range &= F.col(name).between(*(F.lit(end).cast(types[name]) for end in ends))
+    for key_hash, size in zip(hashes, sizes, strict=True):
         if size <= most_blocks * _MOST_KEYS_PER_BLOCK:
             blocks = min(math.ceil(size / _KEYS_PER_BLOCK), most_blocks)
-            return _passing(stored, batch, F.xxhash64(*prefix), blocks)
-    return stored
+            return _split_by_filter(stored, batch, in_range, key_hash, blocks)
+    return stored.where(in_range), stored.where(~in_range)
 
 
-def _passing(stored: DataFrame, batch: DataFrame, key_hash: Column, blocks: int) -> DataFrame:
-    """The filter is a table with at most one row per block, and so is safe to broadcast."""
+def _split_by_filter(
+    stored: DataFrame, batch: DataFrame, in_range: Column, key_hash: Column, blocks: int
+) -> tuple[DataFrame, DataFrame]:
+    """The filter is a table with at most one row per block, and so is safe to broadcast.
+
+    It is applied by semi and anti joins, since Spark would move a later one of those below a join
+    of any other kind.
+    """
     place = {"_block": F.pmod(key_hash, F.lit(blocks)), "_bits": F.xxhash64(key_hash)}
     words = (F.expr(f"bit_or({bit}) AS _word_{word}") for word, bit in enumerate(_BITS))
-    bloom_filter = batch.withColumns(place).groupBy("_block").agg(*words)
-    all_set = " AND ".join(f"(_word_{word} & {bit}) != 0" for word, bit in enumerate(_BITS))
-    probed = stored.withColumns(place).join(F.broadcast(bloom_filter), "_block")
-    return probed.where(all_set).drop("_bits", *bloom_filter.columns)
+    bloom_filter = batch.withColumns(place).groupBy(F.col("_block").alias("_number")).agg(*words)
+    all_set = (f"(_word_{word} & {bit}) != 0" for word, bit in enumerate(_BITS))
+    passes = in_range & F.expr(" AND ".join(["_block = _number", *all_set]))
+    return tuple(
+        rows.withColumns(place).join(F.broadcast(bloom_filter), passes, how).drop(*place)
+        for rows, how in ((stored.where(in_range), "left_semi"), (stored, "left_anti"))
+    )
+
+
+def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All stored rows that have one of the batch's keys, and a few others; see :func:`split`."""
+    return split(stored, batch, keys)[0]
 
 
 def with_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exactly the stored rows that have one of the batch's keys; see :func:`narrowed`."""
+    """Exactly the stored rows that have one of the batch's keys."""
     wanted = batch.select(*keys).distinct()
     return skew_join(narrowed(stored, batch, keys), wanted, keys, "left_semi")
+
+
+def without_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the other stored rows. They are scanned twice, and hardly any are shuffled."""
+    suspects, others = split(stored, batch, keys)
+    return others.union(skew_join(suspects, batch.select(*keys).distinct(), keys, "left_anti"))

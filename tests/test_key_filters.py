@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 
 from tallyhouse.jobs import graph as graph_jobs
-from tallyhouse.operators.constraints import key_violations
-from tallyhouse.operators.key_filters import narrowed, with_keys_of
+from tallyhouse.operators.constraints import key_violations, upsert
+from tallyhouse.operators.key_filters import narrowed, split, with_keys_of, without_keys_of
 from tallyhouse.plans import graph
 from tallyhouse.sources.inputs import GAME_DETAILS
 from tallyhouse.sources.scratch import materialize
@@ -41,6 +41,17 @@ def test_a_key_check_shuffles_rows_in_proportion_to_the_batch(spark, stored, bat
     assert rejected.where("is_stored").count() == batch_rows
 
 
+def test_an_exact_match_is_made_after_the_filter(spark, stored):
+    assert shuffled_rows(with_keys_of(stored, keys(spark, 200), KEY)) < 3_000 + STORED_ROWS / 100
+
+
+def test_an_upsert_does_not_shuffle_the_rows_that_it_keeps(spark, stored):
+    target, source = stored.selectExpr("*", "0 AS n"), keys(spark, 200).selectExpr("*", "1 AS n")
+    totals = upsert(target, source, KEY).selectExpr("count(*)", "sum(n)")
+    assert shuffled_rows(totals) < 3 * 1_000 + STORED_ROWS / 100
+    assert rows_of(totals) == [(STORED_ROWS, 1_000)]
+
+
 def test_a_merge_of_pairs_leaves_the_other_stored_edges_out_of_its_shuffle(
     spark, warehouse, sample_inputs
 ):
@@ -55,9 +66,10 @@ def test_a_merge_of_pairs_leaves_the_other_stored_edges_out_of_its_shuffle(
 
 def test_too_many_keys_are_filtered_by_their_leading_column_or_not_at_all(stored):
     batch = stored.where("pmod(owner, 10) = 0")
-    by_owner = narrowed(stored, batch, KEY, most_blocks=8)
+    by_owner, others = split(stored, batch, KEY, most_blocks=8)
+    assert by_owner.count() + others.count() == STORED_ROWS
     assert batch.count() <= by_owner.count() < 1.2 * batch.count()
-    unfiltered = narrowed(stored, batch, KEY, most_blocks=1)
+    unfiltered, _ = split(stored, batch, KEY, most_blocks=1)
     assert "Broadcast" not in plan_of(unfiltered)
     assert batch.exceptAll(by_owner).isEmpty() and batch.exceptAll(unfiltered).isEmpty()
 
@@ -73,4 +85,5 @@ def test_keys_match_as_in_a_join_whatever_their_types(spark):
     table = frame(spark, "id bigint, day date, weight double", *values)
     batch = frame(spark, "id int, day date, weight float", (9, day, -0.0), *values[1:3] * 2)
     assert rows_of(with_keys_of(table, batch, table.columns), "id") == [(9,), (10,)]
+    assert rows_of(without_keys_of(table, batch, table.columns)) == values[2:]
     assert rows_of(with_keys_of(table, batch.limit(0), table.columns)) == []
