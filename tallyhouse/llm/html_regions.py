@@ -9,21 +9,25 @@ from html import unescape
 
 from xxhash import xxh64_intdigest
 
-# What the markup says about a region. SUSPECT is furniture unless it wraps the main content.
-PLAIN, PROSE, HEADLINE, ARTICLE, MAIN, SUSPECT, FURNITURE = range(7)
-
+# What a region is. PROSE and HEADLINE are part of the running text of the region around them.
+PLAIN, PROSE, HEADLINE, ARTICLE, MAIN = range(5)
+
+# How far the markup lowers the odds that a region holds main text. Only what is not shown has none.
+_NEUTRAL, _HINTED, _FORM, _FURNITURE, _NOT_SHOWN = 1.0, 1 / 2, 1 / 4, 1 / 32, 0.0
+_TAG_ODDS = {
+    "form": _FORM,
+    **dict.fromkeys("nav aside header footer menu dialog search".split(), _FURNITURE),
+    **dict.fromkeys("button select noscript template iframe object svg".split(), _NOT_SHOWN),
+}
 # The elements that are always regions.
 _TAG_ROLES = {
-    **dict.fromkeys("div section center td details".split(), PLAIN),
+    **dict.fromkeys([*"div section center td details".split(), *_TAG_ODDS], PLAIN),
     **dict.fromkeys("ul ol dl table".split(), PROSE),
-    **dict.fromkeys("nav aside header footer menu dialog search".split(), FURNITURE),
-    **dict.fromkeys("button select noscript template iframe object svg".split(), FURNITURE),
-    "form": SUSPECT,
     "h1": HEADLINE,
     "article": ARTICLE,
     "main": MAIN,
 }
-# Blocks of text, which are regions only if they have a class or an id.
+# Blocks of text, which are regions only if their names declare them to be furniture.
 _TEXT_BLOCKS = frozenset(
     "p h2 h3 h4 h5 h6 hgroup li dt dd tr th caption blockquote pre address figure figcaption "
     "summary fieldset legend".split()
@@ -45,6 +49,11 @@ _FURNITURE_WORDS = frozenset(
     "cookie cookies consent notice alert popup modal dialog newsletter subscribe share social "
     "related comment comments".split()
 )
+# Parts of names that only tell a shape or a place.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box buttons container form inline item left link links "
+    "list posts right section signup slot text thread top unit widget wrap wrapper".split()
+)
 # Class names that describe an element's surroundings or topic, such as "has-sidebar".
 _DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 
@@ -68,28 +77,37 @@ class Region:
     parent: int
     label: str
     role: int
+    odds: float = _NEUTRAL
+    has_paragraphs: bool = False
     style: list[str] = field(default_factory=list)
     link_chars: int = 0
 
 
-def _describe(tag: str, attributes: str, in_content: bool) -> tuple[str, int | None]:
-    """An element's label without digits, and its role, or None if it is no region."""
-    role = PROSE if tag == "header" and in_content else _TAG_ROLES.get(tag)
+def _odds_of_name(name: str, in_content: bool) -> float:
+    """A name like "site-footer" or "ad-box" declares furniture, and "related-work" only hints."""
+    words = [word for word in re.findall("[a-z]+", name) if word not in _LAYOUT_WORDS]
+    cues = [word in _FURNITURE_WORDS and not (in_content and word == "header") for word in words]
+    return _NEUTRAL if not any(cues) else _FURNITURE if cues[-1] else _HINTED
+
+
+def _describe(tag: str, attributes: str, in_content: bool) -> tuple[str, int | None, float]:
+    """An element's label without digits, its role or None if it is no region, and its odds."""
+    role, odds = _TAG_ROLES.get(tag), _TAG_ODDS.get(tag, _NEUTRAL)
+    if tag == "header" and in_content:
+        role, odds = PROSE, _NEUTRAL
     if not attributes or not re.search("class|id|role|style", attributes := attributes.lower()):
-        return tag, role
+        return tag, role, odds
     found = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(found.get(name, "") for name in ("class", "id", "role")).split()
     names = [name for name in names if not name.startswith(_DESCRIPTIVE_PREFIXES)]
-    cues = _FURNITURE_WORDS.intersection(re.findall("[a-z]+", " ".join(names)))
+    odds = min([odds, *(_odds_of_name(name, in_content) for name in names)])
     if "hidden" in found or "display:none" in found.get("style", "").replace(" ", ""):
-        role = FURNITURE
-    elif role == MAIN or found.get("role") == "main":
+        odds = _NOT_SHOWN
+    if found.get("role") == "main":
         role = MAIN
-    elif role != FURNITURE and cues - ({"header"} if in_content else set()):
-        role = SUSPECT
-    elif names and (role == PROSE or tag in _TEXT_BLOCKS):
+    elif role is None and odds < _HINTED:
         role = PLAIN
-    return ".".join([tag, *(re.sub("[0-9]+", "", name) for name in names[:1])]), role
+    return ".".join([tag, *(re.sub("[0-9]+", "", name) for name in names[:1])]), role, odds
 
 
 class Page:
@@ -128,20 +146,24 @@ class Page:
             self._close("p")
             while self._stack[-1][0] in _IMPLIED_ENDS.get(tag, ()):
                 self._close(self._stack[-1][0])
-        label, role = _describe(tag, attributes, bool(self._open["article"] or self._open["main"]))
+        in_content = bool(self._open["article"] or self._open["main"])
+        label, role, odds = _describe(tag, attributes, in_content)
         if role is None and not is_block and not self._open[tag]:
             return
         self._end_block()
         region = self._stack[-1][1]
         self.regions[region].style.append(label)
-        self._stack.append((tag, region if role is None else self._add_region(region, label, role)))
+        self.regions[region].has_paragraphs |= tag == "p"
+        if role is not None:
+            region = self._add_region(region, label, role, odds)
+        self._stack.append((tag, region))
         self._open[tag] += 1
 
-    def _add_region(self, parent: int, label: str, role: int) -> int:
+    def _add_region(self, parent: int, label: str, role: int, odds: float) -> int:
         self._siblings[parent, label] += 1
         step = f"{label} {self._siblings[parent, label]}".encode()
         node = xxh64_intdigest(step, self.regions[parent].node) >> 1
-        self.regions.append(Region(node, parent, label, role))
+        self.regions.append(Region(node, parent, label, role, odds))
         return len(self.regions) - 1
 
     def _close(self, tag: str) -> None:

@@ -3,9 +3,10 @@
 The pages of a host are merged into one tree, in which a node is a path of elements. What a site's
 template puts at a node is the same from page to page, so a node is important as far as its pages
 differ: in presentation, by the entropy of its sequences of children, and in content, by the entropy
-with which its phrases spread over pages. Each page keeps its weightiest branch, less the branches
-of low importance. Links carry no weight, and markup that declares a region to be an article or
-furniture counts as prior knowledge, which is all there is for a site with a single page.
+with which its phrases spread over pages. Each page keeps its article, less the branches of low
+importance. Paragraphs have no fixed place in a template, so they are leaves that are known by their
+text. Links carry no weight. Markup that names a region as an article or as furniture sets its prior
+odds, which is all there is for a site with a single page.
 
 The tree is an aggregate over hashes, so a host of any size is spread over all tasks. Branches are
 chosen once for all pages with the same outline.
@@ -13,8 +14,9 @@ chosen once for all pages with the same outline.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,16 +24,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh64_intdigest
 
-from tallyhouse.llm.expressions import or_empty, url_host
-from tallyhouse.llm.html_regions import ARTICLE, FURNITURE, HEADLINE, MAIN, PROSE, SUSPECT, Page
+from tallyhouse.llm.expressions import let, or_empty, url_host
+from tallyhouse.llm.html_regions import HEADLINE, PROSE, Page
+from tallyhouse.llm.main_branches import kept_regions
 from tallyhouse.llm.tasks import slices_by_size
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.scratch import materialize, temporary
 
 # What an observation of a node is about.
-_STYLE, _PHRASE, _LINKS, _OUTLINE = range(4)
-
-_REGION = {"node": pa.int64(), "parent": pa.int32(), "label": pa.string(), "role": pa.int8()}
+_STYLE, _PHRASE, _LEAF, _TEXT, _LINKS, _OUTLINE = range(6)
+
+_REGION = {
+    "node": pa.int64(),
+    "parent": pa.int32(),
+    "label": pa.string(),
+    "role": pa.int8(),
+    "odds": pa.float64(),
+    "has_paragraphs": pa.bool_(),
+}
+_FIGURES = ("importance", "size", "unlinked")
+_BLOCK = pa.struct({"region": pa.int32(), "leaf": pa.int64(), "text": pa.string()})
 _OBSERVATION = pa.struct(
     {
         "kind": pa.int8(),
@@ -46,7 +58,7 @@ _PARSED = pa.schema(
         "page_id": pa.int64(),
         "url": pa.string(),
         "outline": pa.int64(),
-        "blocks": pa.list_(pa.struct({"region": pa.int32(), "text": pa.string()})),
+        "blocks": pa.list_(_BLOCK),
     }
 )
 
@@ -56,35 +68,58 @@ _PHRASE_ENDS = bytes.maketrans(b"!?:;|", b".....")
 _CONTENT_SHARE = 0.9
 # Text that never varies still weighs a little, for sites whose pages are all the same.
 _LEAST_IMPORTANCE = 0.01
-# The share of its parent's weight at which a branch takes its place as the main one.
-_DOMINANT_SHARE = 0.7
-# The share of a page's weight below which an article is taken for a teaser.
-_LEAST_MARKED_SHARE = 0.2
+# Entropies are normalised as if a node had so many more pages, since few prove no template.
+_UNSEEN_PAGES = 4
+# Leaves above this importance are not listed, and count as 1. So a node lists no more leaves than
+# two of its average pages have.
+_LISTED_IMPORTANCE = 0.5
+
+
+def _hash(data: bytes, seed: int = 0) -> int:
+    return xxh64_intdigest(data, seed) >> 1
 
 
-def _hash(data: bytes) -> int:
-    return xxh64_intdigest(data) >> 1
+def _described(page: Page) -> list[tuple]:
+    return list(map(attrgetter(*_REGION), page.regions))
 
 
 def _outline(page: Page) -> int:
-    return _hash(repr([(region.node, region.role) for region in page.regions]).encode())
+    return _hash(repr(_described(page)).encode())
 
 
 def _pages(batch: pa.RecordBatch) -> Iterator[Page]:
     return map(Page, batch["site"].to_pylist(), batch["html"].to_pylist())
 
 
-def _observations(page: Page) -> Iterator[tuple]:
-    """Each region's style, links and phrases. Digits are left out, as they vary in templates."""
-    texts = defaultdict(list)
+def _leaves(page: Page) -> Iterator[tuple[int, int, bytes]]:
+    """For each block, the node in whose running text it stands, its hash, and its content.
+
+    Digits are left out of the content, as they vary in templates.
+    """
+    nodes: list[int] = []
+    for region in page.regions:
+        nodes.append(nodes[region.parent] if region.role in (PROSE, HEADLINE) else region.node)
     for index, text in page.blocks:
-        texts[index].append(text)
+        content = text.encode().translate(_PHRASE_ENDS, b"0123456789")
+        # Figures are content where there is nothing else.
+        content = content if 2 * len(content) > len(text) else text.encode()
+        yield nodes[index], _hash(content, nodes[index]), content
+
+
+def _observations(page: Page) -> Iterator[tuple]:
+    """The page's leaves, and each region's style, phrases, and characters of text and of links."""
+    contents, sizes, leaves = defaultdict(list), Counter(), set()
+    for (index, text), (node, leaf, content) in zip(page.blocks, _leaves(page), strict=True):
+        contents[index].append(content)
+        sizes[index] += len(text)
+        leaves.add((_LEAF, node, leaf, 1, None))
+    yield from leaves
     for index, region in enumerate(page.regions):
         yield _STYLE, region.node, _hash(" ".join(region.style).encode()), 1, None
-        if region.link_chars:
-            yield _LINKS, region.node, 0, region.link_chars, None
-        content = ".".join(texts[index]).encode().translate(_PHRASE_ENDS, b"0123456789")
-        for phrase in set(map(bytes.strip, content.split(b"."))) - {b""}:
+        for kind, characters in ((_TEXT, sizes[index]), (_LINKS, region.link_chars)):
+            if characters:
+                yield kind, region.node, 0, characters, None
+        for phrase in set(map(bytes.strip, b".".join(contents[index]).split(b"."))) - {b""}:
             yield _PHRASE, region.node, _hash(phrase), len(phrase), None
 
 
@@ -93,126 +128,82 @@ def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, outlines = [], {}
         for page in _pages(batch):
             rows += _observations(page)
-            outlines[_outline(page)] = page.regions
-        for outline, regions in outlines.items():
-            described = [(each.node, each.parent, each.label, each.role) for each in regions]
-            rows.append((_OUTLINE, 0, outline, 0, described))
+            outlines[_outline(page)] = page
+        rows += ((_OUTLINE, 0, outline, 0, _described(page)) for outline, page in outlines.items())
         yield pa.RecordBatch.from_struct_array(pa.array(rows, _OBSERVATION))
 
 
+def _blocks(page: Page) -> list[tuple[int, int, str]]:
+    hashed = zip(page.blocks, _leaves(page), strict=True)
+    return [(index, leaf, text) for (index, text), (_, leaf, _) in hashed]
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices_by_size(batches, "html", _HTML_BYTES_AT_ONCE):
-        outlines, blocks = zip(*((_outline(p), p.blocks) for p in _pages(batch)), strict=True)
+        outlines, blocks = zip(*((_outline(p), _blocks(p)) for p in _pages(batch)), strict=True)
         yield pa.record_batch([batch["page_id"], batch["url"], outlines, blocks], schema=_PARSED)
 
 
-def _style_tree(observations: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``importance`` from 0 to 1, mean ``size`` and ``unlinked`` size."""
+def _sited(pages: DataFrame) -> DataFrame:
+    html = F.make_valid_utf8(or_empty("html")).alias("html")
+    return pages.select(F.col("page_id").cast("long"), "url", url_host("url").alias("site"), html)
 
-    def total(kind: int, value: Column) -> Column:
-        return F.sum(F.when(F.col("kind") == kind, value).otherwise(0))
 
-    weight = F.col("weight")
-    pages, size, links = (total(kind, weight) for kind in (_STYLE, _PHRASE, _LINKS))
+def observe_pages(pages: DataFrame) -> DataFrame:
+    """What the pages show at each node of their sites' trees, as hashes and sizes."""
+    return _sited(pages).mapInArrow(_observe, from_arrow_schema(pa.schema(_OBSERVATION)))
 
-    def variety(kind: int) -> Column:
-        """1 less the mean of log(n) / log(pages), the entropy of a feature that n pages share.
 
-        For styles, of which each page has one, this is the entropy of their distribution.
-        """
-        shared = total(kind, weight * F.log("sharing"))
-        return 1 - F.coalesce(F.try_divide(shared, total(kind, weight) * F.log(pages)), F.lit(0))
+def style_tree(observations: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``importance``, mean ``size`` and ``unlinked`` size, and ``leaves``.
 
-    importance = _CONTENT_SHARE * variety(_PHRASE) + (1 - _CONTENT_SHARE) * variety(_STYLE)
-    return (
+    A feature that n of a node's pages share has the entropy log(n) / log(pages). A node's
+    importance is 1 less the mean entropy of its phrases and styles. A leaf's is 1 less its entropy
+    times the share of pages that have it, so a passage that some articles quote stays important.
+    """
+
+    def total(kind: int, value: Column) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, value).otherwise(0))
+
+    def variety(kind: int) -> Column:
+        mean = F.try_divide(total(kind, weight * entropy), total(kind, weight))
+        return 1 - F.coalesce(mean, F.lit(0))
+
+    def bounded(importance: Column) -> Column:
+        return F.greatest(F.round(importance, 6), F.lit(_LEAST_IMPORTANCE)).alias("importance")
+
+    weight, entropy = F.col("weight"), F.log("sharing") / F.log(F.col("pages") + _UNSEEN_PAGES)
+    size, links = (total(kind, weight) / F.first("pages") for kind in (_TEXT, _LINKS))
+    of_leaf = 1 - entropy * F.col("sharing") / F.col("pages")
+    is_listed = (F.col("kind") == _LEAF) & (of_leaf < _LISTED_IMPORTANCE)
+    listed = F.when(is_listed, F.struct("feature", bounded(of_leaf)))
+    styles = observations.where(F.col("kind") == _STYLE)
+    features = (
         observations.where(F.col("kind") != _OUTLINE)
         .groupBy("node", "kind", "feature")
         .agg(F.count("*").alias("sharing"), F.sum("weight").alias("weight"))
+        .withColumn("feature", F.expr(f"if(kind = {_LEAF} AND sharing > 1, feature, NULL)"))
+        .groupBy("node", "kind", "feature", "sharing")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    return (
+        skew_join(features, styles.groupBy("node").agg(F.count("*").alias("pages")), ["node"])
         .groupBy("node")
         .agg(
-            F.greatest(F.round(importance, 6), F.lit(_LEAST_IMPORTANCE)).alias("importance"),
-            (size / pages).alias("size"),
-            (F.greatest(size - links, F.lit(0)) / pages).alias("unlinked"),
+            bounded(_CONTENT_SHARE * variety(_PHRASE) + (1 - _CONTENT_SHARE) * variety(_STYLE)),
+            size.alias("size"),
+            F.greatest(size - links, F.lit(0)).alias("unlinked"),
+            F.collect_list(listed).alias("leaves"),
         )
     )
 
 
-def _rule_out_furniture(regions: list[dict]) -> None:
-    """Mark as ``barred`` the declared furniture with all that it holds."""
-    for region in regions:
-        within = region["parent"] >= 0 and regions[region["parent"]]["in_article"]
-        region["in_article"] = within or region["role"] == ARTICLE
-        region["holds_main"] = region["role"] == MAIN or within and region["role"] == HEADLINE
-    for region in reversed(regions[1:]):
-        regions[region["parent"]]["holds_main"] |= region["holds_main"]
-    for region in regions:
-        inherited = region["parent"] >= 0 and regions[region["parent"]]["barred"]
-        suspect = region["role"] == SUSPECT and not region["holds_main"]
-        region["barred"] = inherited or suspect or region["role"] == FURNITURE
-
-
-def _weigh_branches(regions: list[dict]) -> None:
-    """Give each region the ``weight`` and ``bulk`` of its branch, and its ``peak`` importance."""
-    for region in regions:
-        weight = 0 if region["barred"] else region["importance"] * region["unlinked"]
-        bulk = 0 if region["barred"] else region["size"]
-        region.update(weight=weight, bulk=bulk, peak=weight and weight / bulk, children=[])
-    for region in reversed(regions[1:]):
-        parent = regions[region["parent"]]
-        parent["children"].append(region)
-        parent["weight"] += region["weight"]
-        parent["bulk"] += region["bulk"]
-        parent["peak"] = max(parent["peak"], region["peak"])
-
-
-def _main_branches(regions: list[dict]) -> list[dict]:
-    """The declared article, or else the smallest dominant branch, with its siblings of one kind."""
-
-    def heaviest(candidates: list[dict], least: float) -> dict | None:
-        best = max(candidates, key=lambda region: region["weight"], default=None)
-        return best if best and best["weight"] >= least else None
-
-    def declared(role: int) -> dict | None:
-        marked = [region for region in regions if region["role"] == role and not region["barred"]]
-        return heaviest(marked, _LEAST_MARKED_SHARE * regions[0]["weight"])
-
-    main = inner = declared(ARTICLE) or declared(MAIN) or regions[0]
-    while main["role"] != ARTICLE and main["weight"]:
-        if not (inner := heaviest(inner["children"], _DOMINANT_SHARE * inner["weight"])):
-            break
-        # A list or table is a part of the text around it, unless it only serves to lay out cells.
-        main = main if inner["role"] in (PROSE, HEADLINE) else inner
-    if main["label"] in ("body", "div", "td"):
-        return [main]
-    return [each for each in regions[main["parent"]]["children"] if each["label"] == main["label"]]
-
-
-def _kept_regions(regions: list[dict], threshold: float) -> list[bool]:
-    _rule_out_furniture(regions)
-    _weigh_branches(regions)
-    main = _main_branches(regions)
-    bulk, starts = sum(each["bulk"] for each in main), {each["index"] for each in main}
-    least = bulk and threshold * sum(each["weight"] for each in main) / bulk
-    kept = []
-    for region in regions:
-        is_prose = region["role"] in (PROSE, HEADLINE) or region["label"] == "td"
-        only_links = region["bulk"] and not region["weight"] and region["role"] != HEADLINE
-        matters = region["peak"] >= least or (is_prose or not region["bulk"]) and not only_links
-        inside = region["parent"] >= 0 and kept[region["parent"]]
-        kept.append(not region["barred"] and bool(region["index"] in starts or inside and matters))
-    headlines = [r for r in regions if r["role"] == HEADLINE and r["peak"] >= least > 0]
-    if not any(kept[region["index"]] for region in headlines):
-        for region in [r for r in headlines if r["index"] < min(starts)][-1:]:
-            kept[region["index"]] = True
-    return kept
-
-
 def _verdicts(observations: DataFrame, threshold: float) -> DataFrame:
-    """For each ``outline``, whether each of its regions is ``kept``."""
+    """For each ``outline``, which regions are ``kept``, and the importance of its ``leaves``."""
 
     @F.arrow_udf("array<boolean>")
     def choose(outlines: pa.Array) -> pa.Array:
-        kept = [_kept_regions(regions.as_py(), threshold) for regions in outlines]
+        kept = [kept_regions(regions.as_py(), threshold) for regions in outlines]
         return pa.array(kept, pa.list_(pa.bool_()))
 
     regions = (
@@ -221,38 +212,47 @@ def _verdicts(observations: DataFrame, threshold: float) -> DataFrame:
         .selectExpr("feature AS outline", "posexplode(regions) AS (index, region)")
         .select("outline", "index", "region.*")
     )
-    described = F.struct("index", "parent", "label", "role", "importance", "size", "unlinked")
+    branch = F.struct(*(name for name in _REGION if name != "node"), *_FIGURES).alias("branch")
     return (
-        skew_join(regions, _style_tree(observations), ["node"])
+        skew_join(regions, style_tree(observations), ["node"])
         .groupBy("outline")
-        .agg(F.sort_array(F.collect_list(described)).alias("regions"))
-        .select("outline", choose("regions").alias("kept"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("index", branch))).alias("regions"),
+            F.map_from_entries(F.flatten(F.collect_list("leaves"))).alias("leaves"),
+        )
+        .select("outline", choose("regions.branch").alias("kept"), "leaves")
     )
 
 
+def _without_notices(blocks: Column, threshold: float) -> Column:
+    """The blocks whose importance reaches ``threshold`` times that of their average character."""
+
+    def importance(block: Column) -> Column:
+        return F.coalesce(F.col("leaves")[block["leaf"]], F.lit(1.0))
+
+    def total(value: Callable[[Column], Column]) -> Column:
+        weighted = F.transform(blocks, lambda block: value(block) * F.octet_length(block["text"]))
+        return F.aggregate(weighted, F.lit(0.0), lambda so_far, each: so_far + each)
+
+    least = threshold * F.try_divide(total(importance), total(lambda _: F.lit(1)))
+    return let(least, lambda bound: F.filter(blocks, lambda block: importance(block) >= bound))
+
+
 def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Each page's ``page_id``, ``url`` and main ``text``.
 
-    A branch goes if no node in it reaches ``threshold`` times the importance of the main branch.
-    Character references are decoded, white space becomes single spaces, and the blocks are joined
-    by spaces in page order. Plain paragraphs stay or go with the element around them, so an article
-    keeps the lines that it shares with other pages.
+    A branch or paragraph goes if nothing in it reaches ``threshold`` times the importance of the
+    article. So an article loses the lines that nearly all articles of its site have, but not those
+    that it shares with some. Character references are decoded, white space becomes single spaces,
+    and the blocks are joined by spaces in page order.
 
     Pages of any length are read whole. Null or empty HTML gives an empty text, and pages without a
-    host form one site. Every row counts and gives a row, repeats and null ids too. Further columns
-    are ignored.
+    host form one site. Every row counts and gives a row, repeats and null ids too, so an empty
+    table gives an empty one. Further columns are ignored.
     """
-    sited = pages.select(
-        F.col("page_id").cast("long"),
-        "url",
-        url_host("url").alias("site"),
-        F.make_valid_utf8(or_empty("html")).alias("html"),
-    )
-    observed = sited.mapInArrow(_observe, from_arrow_schema(pa.schema(_OBSERVATION)))
-    with temporary(observed) as (observations, _):
+    with temporary(observe_pages(pages)) as (observations, _):
         verdicts = materialize(_verdicts(observations, threshold))
-    parsed = sited.mapInArrow(_parse, from_arrow_schema(_PARSED))
+    parsed = _sited(pages).mapInArrow(_parse, from_arrow_schema(_PARSED))
     kept = F.filter("blocks", lambda block: F.col("kept")[block["region"]])
-    return skew_join(parsed, verdicts, ["outline"]).select(
-        "page_id", "url", F.array_join(kept["text"], " ").alias("text")
-    )
+    text = F.array_join(let(kept, lambda blocks: _without_notices(blocks, threshold))["text"], " ")
+    return skew_join(parsed, verdicts, ["outline"]).select("page_id", "url", text.alias("text"))

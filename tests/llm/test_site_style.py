@@ -1,12 +1,14 @@
 """Main texts of made-up sites, with and without markup that gives the article away."""
 
 import html
+import math
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, site_style
 from tallyhouse.llm.html_regions import Page
 from tallyhouse.llm.inputs import PAGES
 from tallyhouse.llm.site_style import extract_main_text
@@ -46,7 +48,81 @@ def unmarked_page(n):
         f"<div class=f>Read {n} times. Thanks!</div>"
         "<p>A line that every article ends with.</div>"
     )
-    return page, f"{prose(200 + n, 4)} {prose(400 + n, 60)} A line that every article ends with."
+    return page, f"{prose(200 + n, 4)} {prose(400 + n, 60)}"
+
+
+NOTICE = "Sign up for our newsletter, which 12,000 readers get."
+
+# Layouts of a first and a longer second passage, both of which belong to the article.
+LAYOUTS = [
+    '<article class="post comments-open"><p>{0}<p>{1}</article>',
+    '<div class="content-sidebar-wrap"><div><p>{0}<p>{1}</div><div class=sidebar>{2}</div></div>',
+    "<form><div><p>{0}<p>{1}</div><input name=q><button>Search</button></form>",
+    '<article><p>{1}<section id=related-work><p>{0}</section><div class=ad-box>{2}</div></article>',
+    '<div class=post><p>{0}<div class="text"><p>{1}</div></div>',
+    "<div class=intro><h1>{0}</h1></div><div class=text><p>{1}</div>",
+    "<section><h1>{0}</h1></section><section><p>{1}</section><div id=comments><p>{2}</div>",
+    "<div class=post><div>{0}</div><div>{1}</div></div>",
+    f"<article><p>{{0}}<p>{NOTICE}<p>{{1}}</article>",
+    f"<article><p>{{0}}<p>{{1}}<div class=box><p>{NOTICE}</div></article>",
+]
+
+
+def laid_out_pages(layouts):
+    """Twenty pages per layout, in which the first passage has a varying number of paragraphs."""
+    for site, layout in enumerate(layouts):
+        for n in range(20):
+            lead = [prose(1_000 * n + part, 8) for part in range(1 + n % 4)]
+            body = layout.format("<br>".join(lead), prose(50 + n, 200), prose(80 + n, 300))
+            passages = {"{0}": " ".join(lead), "{1}": prose(50 + n, 200)}
+            text = " ".join(passages[slot] for slot in re.findall(r"{[01]}", layout))
+            page = f"<nav><a href=/>Home</a></nav>{body}<div>All rights reserved.</div>"
+            yield 100 * site + n, f"http://site{site}.test/{n}", page, text
+
+
+def test_articles_are_whole_however_they_are_named_and_divided(spark):
+    rows = list(laid_out_pages(LAYOUTS))
+    found = rows_of(extract_main_text(pages(spark, [row[:3] for row in rows])))
+    assert found == [(page_id, url, text) for page_id, url, _, text in rows]
+
+
+def test_only_the_tree_can_tell_a_notice_within_a_marked_article(spark, monkeypatch):
+    tree = site_style.style_tree
+    constant = {"importance": F.lit(1.0), "leaves": F.slice("leaves", 1, 0)}
+    monkeypatch.setattr(site_style, "style_tree", lambda seen: tree(seen).withColumns(constant))
+    rows = [row[:3] for row in laid_out_pages(LAYOUTS[-2:])]
+    assert all(NOTICE in text for *_, text in rows_of(extract_main_text(pages(spark, rows))))
+
+
+def test_an_article_that_most_pages_of_a_site_copy_is_no_template(spark):
+    parts = [[prose(max(n, 40) + 100 * part, 20) for part in range(3)] for n in range(50)]
+    layout = "<div><p>{}<ul><li>{}</ul><p>{}"
+    rows = [(n, "http://a.test/", layout.format(*parts[n])) for n in range(50)]
+    found = rows_of(extract_main_text(pages(spark, rows)))
+    assert [text for *_, text in found] == list(map(" ".join, parts))
+
+
+def test_importances_equal_those_of_a_tree_made_of_counters(spark):
+    rows = [row[:3] for row in laid_out_pages(LAYOUTS[-3:])]
+    styles, phrases = defaultdict(Counter), defaultdict(Counter)
+    for _, url, markup in rows:
+        page = Page(url.split("/")[2], markup)
+        for index, region in enumerate(page.regions):
+            text = re.sub("[0-9]", "", ".".join(text for at, text in page.blocks if at == index))
+            styles[region.node][tuple(region.style)] += 1
+            phrases[region.node].update({part.strip() for part in text.split(".")} - {""})
+
+    def variety(counts, size_of, pages):
+        weights = [(n * size_of(each), math.log(n, pages + 4)) for each, n in counts.items()]
+        return 1 - sum(w * entropy for w, entropy in weights) / max(sum(w for w, _ in weights), 1)
+
+    expected = {
+        node: 0.9 * variety(phrases[node], lambda phrase: len(phrase.encode()), seen.total())
+        + 0.1 * variety(seen, lambda _: 1, seen.total())
+        for node, seen in styles.items()
+    }
+    tree = site_style.style_tree(site_style.observe_pages(pages(spark, rows)))
+    assert dict(rows_of(tree, "node", "importance")) == pytest.approx(expected, abs=1e-6)
 
 
 def test_made_up_sites(spark):
