@@ -181,6 +181,11 @@ def _first_rejection(cascade: Sequence[Step], found: Measures) -> Column:
     return verdict
 
 
+def _once(**values: Column) -> Column:
+    """Columns from a generator. Spark would copy a projection's expressions into a later filter."""
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
+
+
 def judge_quality(
     docs: DataFrame, cascade: Sequence[Step], reported: Sequence[str] = ()
 ) -> DataFrame:
@@ -188,17 +193,16 @@ def judge_quality(
 
     Reported measures are computed for every text, the others only if the cascade gets that far.
     A null or empty text has no words, a text of any length is read whole, and a rule that gives
-    null does not reject. Repeated rows and null ids are judged like any other, and further columns
-    are ignored.
+    null does not reject. Repeated rows and null ids are judged like any other, an empty table gives
+    an empty one, and further columns are ignored.
     """
-    split = docs.select("doc_id", or_empty("text").alias("_text"), words("text").alias("_words"))
+    split = docs.select("doc_id", or_empty("text").alias("_text"), _once(_words=words("text")))
     found = measures(F.col("_text"), F.col("_words"))
     reason = _first_rejection(cascade, found | {name: F.col(name) for name in reported})
-    return (
-        split.select("*", *(found[name].alias(name) for name in reported))
-        .select("doc_id", *reported, reason.alias("rejected_by"))
-        .withColumn("kept", F.isnull("rejected_by"))
-    )
+    if reported:
+        split = split.select("*", _once(**{name: found[name] for name in reported}))
+    judged = split.select("doc_id", *reported, _once(rejected_by=reason))
+    return judged.withColumn("kept", F.isnull("rejected_by"))
 
 
 def keep_passing(docs: DataFrame, cascade: Sequence[Step]) -> DataFrame:

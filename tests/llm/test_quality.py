@@ -71,6 +71,13 @@ def test_a_rejected_text_never_reaches_later_rules(spark):
     assert rows_of(quality.keep_passing(docs, cascade)) == []
 
 
+def test_filtering_the_verdicts_computes_nothing_twice(spark, sample_inputs):
+    verdicts = queries.quality_verdicts(spark, sample_inputs)
+    plain, filtered = plan_of(verdicts), plan_of(verdicts.where("kept AND NOT base_failed"))
+    assert filtered.count("regexp_extract_all") == 1
+    assert filtered.count("xxhash64") == plain.count("xxhash64") == 1
+
+
 def test_a_rule_earns_nothing_for_what_an_earlier_one_rejects():
     twin, best, dear, idle = (Rule(name, F.lit) for name in "abcd")
     outcomes = {(True, True, False, False): 50, (False, False, True, False): 10, (False,) * 4: 40}
