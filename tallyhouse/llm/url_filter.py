@@ -22,7 +22,6 @@ from tallyhouse.sources.scratch import temporary
 
 ALLOW, BLOCK = "allow", "block"
 _GRAM_LENGTHS = (3, 4, 5)
-_LEAST_TO_VALIDATE = 40
 
 
 @dataclass(frozen=True)
@@ -79,6 +78,9 @@ def _features(host: Column, path: Column, buckets: int) -> Column:
 
 
 def _fit(examples: DataFrame, buckets: int, penalty: float) -> UrlModel:
+    blocked, allowed = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    if not (blocked and allowed) or examples.where(F.size("grams") > 0).isEmpty():
+        return UrlModel([0.0] * buckets, math.log((blocked + 1) / (allowed + 1)))
     vectorizer = CountVectorizer(inputCol="grams", outputCol="features", vocabSize=buckets)
     used = vectorizer.fit(examples)
     regression = LogisticRegression(regParam=penalty, maxIter=40, standardization=False)
@@ -88,8 +90,8 @@ def _fit(examples: DataFrame, buckets: int, penalty: float) -> UrlModel:
     return UrlModel(weights, round(fitted.intercept, 6))
 
 
-def _best_fit(examples: DataFrame, buckets: int, penalties: Sequence[float]) -> UrlModel:
-    """Of one model per penalty, that with the least squared error on a held-out fifth."""
+def _best_penalty(examples: DataFrame, buckets: int, penalties: Sequence[float]) -> float:
+    """The first of the penalties whose model has the least squared error on a held-out fifth."""
     held_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
     fits = (partial(_fit, examples.where(~held_out), buckets, penalty) for penalty in penalties)
     models = run_together(examples.sparkSession, *fits)
@@ -102,7 +104,7 @@ def _best_fit(examples: DataFrame, buckets: int, penalties: Sequence[float]) ->
 
         return sum(miss(*row) ** 2 for row in unseen)
 
-    return min(models, key=squared_error)
+    return penalties[models.index(min(models, key=squared_error))]
 
 
 def train_url_model(
@@ -113,10 +115,11 @@ def train_url_model(
 ) -> UrlModel:
     """Fit the regression to a small table of ``url`` and ``blocked`` (boolean).
 
-    The ridge penalty is the one of ``penalties`` that best predicts a held-out fifth of the urls.
-    Of a larger table, ``max_examples`` rows are picked by a hash of the url. Rows with a null are
-    ignored and repeated rows weigh more. Without examples of both kinds, the model gives every url
-    the smoothed share of blocked examples, which is one half for an empty table.
+    The ridge penalty is the one of ``penalties`` that best predicts a held-out fifth of the urls,
+    and with it the model is fitted to all. Of a larger table, ``max_examples`` rows are picked by a
+    hash of the url. Rows with a null are ignored and repeated rows weigh more. Without examples of
+    both kinds, the model gives every url the smoothed share of blocked examples, which is one half
+    for an empty table.
     """
     examples = (
         labelled.select("url", F.col("blocked").cast("double").alias("label"))
@@ -126,15 +129,8 @@ def train_url_model(
         .withColumn("grams", _features(url_host("url"), url_path("url"), buckets))
         .select("url", "label", F.col("grams").cast("array<string>"))
     )
-    kinds = {BLOCK: F.count_if(F.col("label") == 1), ALLOW: F.count_if(F.col("label") == 0)}
-    with temporary(examples, **kinds) as (stored, seen):
-        if not all(seen.values()):
-            return UrlModel([0.0], math.log((seen[BLOCK] + 1) / (seen[ALLOW] + 1)))
-        distinct = stored.groupBy("label").agg(F.count_distinct("url").alias("urls"))
-        # A handful of urls cannot spare any for validation.
-        if min(row.urls for row in distinct.collect()) < _LEAST_TO_VALIDATE:
-            return _fit(stored, buckets, penalties[0])
-        return _best_fit(stored, buckets, penalties)
+    with temporary(examples) as (stored, _):
+        return _fit(stored, buckets, _best_penalty(stored, buckets, penalties))
 
 
 def judge_urls(

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tallyhouse.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls, train_url_model
@@ -66,6 +67,30 @@ def test_the_model_is_right_about_held_out_urls(spark):
     assert sum(blocked == (verdict == BLOCK) for blocked, verdict in outcomes) >= 295
 
 
+@pytest.mark.parametrize("examples", [4, 150])
+def test_the_model_is_the_ridge_regression_on_the_n_grams_of_all_examples(spark, examples):
+    def grams(url):
+        parts = re.fullmatch("https://([^/]*)(.*)", re.sub("[0-9]+", "0", url)).groups()
+        return {
+            (number, f"^{part}$"[start : start + length])
+            for number, part in enumerate(parts)
+            for length in (3, 4, 5)
+            for start in range(len(part) + 3 - length)
+        }
+
+    rows = sorted(made_up_urls(1, examples))
+    known = sorted(set().union(*(grams(url) for url, _ in rows)))
+    features = np.array([[1, *map(grams(url).__contains__, known)] for url, _ in rows], float)
+    labels, weights = np.array([blocked for _, blocked in rows]), np.zeros(1 + len(known))
+    for _ in range(3_000):
+        expected = 1 / (1 + np.exp(-features @ weights))
+        weights -= 0.1 * ((expected - labels) @ features / examples + 0.1 * np.r_[0, weights[1:]])
+    model = train_url_model(labelled(spark, rows), buckets=1 << 18, penalties=[0.1])
+    found = rows_of(judge_urls(labelled(spark, rows), model), "url", "block_probability")
+    assert 0 < labels.sum() < examples
+    assert [probability for _, probability in found] == pytest.approx(expected, abs=0.02)
+
+
 @pytest.mark.parametrize(
     ("rows", "expected"), [([], (0.5, ALLOW)), ([("a", True)] * 2, (0.75, BLOCK))]
 )
