@@ -20,6 +20,8 @@ from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.llm.expressions import utf8
 
 _WINDOW = 64
+# Every text is read between two margins, so that a window needs only 16 of its bytes.
+_MARGIN = bytes(_WINDOW - 16)
 _LEAST_VOTES = 16
 _LEVELS = 1001
 # Windows that are almost constant or almost random occur in unrelated texts alike.
@@ -59,6 +61,11 @@ def entropy_levels(data: bytes) -> np.ndarray:
     return _LEVELS - 1 - (changes.cumsum(dtype=np.int32) >> 16)
 
 
+def with_margins(text: bytes) -> bytes:
+    """The bytes whose windows stand for a text."""
+    return _MARGIN + text + _MARGIN
+
+
 def _stretches(text: bytes) -> range:
     return range(0, len(text) - _WINDOW + 1, _WINDOWS_AT_ONCE)
 
@@ -72,7 +79,8 @@ def rank_levels(docs: DataFrame) -> list[int]:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = np.zeros(_LEVELS, np.int64)
-        for text in (value.as_py() for batch in batches for value in batch["text"]):
+        texts = (value.as_py() for batch in batches for value in batch["text"])
+        for text in map(with_margins, texts):
             for start in _stretches(text):
                 levels = entropy_levels(text[start : start + _WINDOWS_AT_ONCE + _WINDOW - 1])
                 windows += np.bincount(levels, minlength=_LEVELS)
@@ -118,14 +126,15 @@ def _digest(text: bytes, ranks: np.ndarray) -> bytes:
 def similarity_digest(text: ColumnOrName, ranks: Sequence[int]) -> Column:
     """The fingerprint of a whole text: 256 bytes per 160 features, or about 3% of a long text.
 
-    A text without features, such as a null, empty or very short one, is its own single feature.
-    It is then like its exact copies and like nothing else.
+    Short texts have windows too, as these may reach beyond a text's ends. One without any feature,
+    such as a null or empty text or a run of one letter, is its own single feature. Equal texts have
+    equal fingerprints, so repeated rows agree, and no other column is read.
     """
     table = np.array(ranks, np.int32)
 
     @F.arrow_udf("binary")
     def digests(texts: pa.Array) -> pa.Array:
-        return pa.array([_digest(each.as_py(), table) for each in texts], pa.binary())
+        return pa.array([_digest(with_margins(each.as_py()), table) for each in texts], pa.binary())
 
     return digests(utf8(text))
 
@@ -151,7 +160,8 @@ def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
 
     Each of its filters takes its best match: the shared bits beyond chance, as a share of the most
     there could be, or 0 if chance explains them. The filters weigh by their bits. Equal
-    fingerprints give 1, the order of the two does not matter, and a null gives null.
+    fingerprints give 1, the order of the two does not matter, and a null gives null. Every filter
+    meets every other, which takes seconds for two texts of 30 MB.
     """
 
     @F.arrow_udf("double")

@@ -3,9 +3,11 @@
 import math
 import random
 from collections import Counter
+from itertools import batched
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from tallyhouse.llm import similarity_digests as digests
 from tests.builders import frame
@@ -42,7 +44,7 @@ def test_running_entropy_equals_that_of_each_window():
 
 
 def test_rarer_levels_rank_better(ranks):
-    texts = [text.encode() for _, text, _ in ODD_DOCS if text and len(text.encode()) >= 64]
+    texts = [digests.with_margins((text or "").encode()) for _, text, _ in ODD_DOCS]
     seen = Counter(level for text in texts for level in digests.entropy_levels(text).tolist())
     ranked = sorted((n for n in range(1001) if ranks[n] < UNRANKED), key=ranks.__getitem__)
     assert [seen[level] for level in ranked] == sorted(seen[level] for level in range(101, 991))
@@ -62,6 +64,31 @@ def test_odd_texts_are_like_themselves_and_unlike_others(compare):
     assert max(compare([(text, prose(9, 300)) for text in ODD_TEXTS])) < 0.25
 
 
+def test_short_texts_with_one_changed_byte_are_partly_alike(compare):
+    texts = [prose(seed, 20)[:length] for seed in range(10) for length in (45, 55, 65)]
+    assert all(0.2 < each < 1 for each in compare([(text, f"{text[:-1]}#") for text in texts]))
+
+
+def test_likeness_is_the_overlap_of_chained_bloom_filters_made_of_sets(compare, ranks):
+    def chain(text):
+        data = digests.with_margins(text.encode())
+        starts = digests.feature_positions(data, np.array(ranks, np.int32))
+        hashes = dict.fromkeys(xxh64_intdigest(data[at : at + 64]) for at in starts)
+        links = batched(hashes, 160)
+        return [{each >> 11 * n & 2047 for each in link for n in range(5)} for link in links]
+
+    def overlap(one, other):
+        chance = len(one) * len(other) / 2048
+        spread = math.sqrt(chance * (1 - len(one) / 2048) * (1 - len(other) / 2048))
+        excess = len(one & other) - chance
+        return excess / (min(len(one), len(other)) - chance) if excess > 4 * spread else 0
+
+    texts = f"{prose(1, 3_000)} {prose(2, 2_000)}", f"{prose(3, 7_000)} {prose(1, 3_000)}"
+    small, large = map(chain, texts)
+    matched = sum(len(one) * max(overlap(one, other) for other in large) for one in small)
+    assert len(small) > 1 and compare([texts]) == [pytest.approx(matched / sum(map(len, small)))]
+
+
 @pytest.mark.parametrize("words", [300, 8_000])
 def test_likeness_follows_the_share_of_common_text(compare, words):
     one, two, three, four = (prose(seed, words) for seed in range(4))
