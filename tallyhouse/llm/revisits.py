@@ -1,7 +1,8 @@
 """Storing each payload of a web archive once, and finding it again for the records that revisit it.
 
 Only headers are shuffled to choose the originals, and each task reduces its own first, so a payload
-may be any share of the crawl. See :mod:`tallyhouse.llm.warc` for the columns of records.
+may be any share of the crawl. A Bloom filter of the records that must change then lets all others
+pass without a shuffle. See :mod:`tallyhouse.llm.warc` for the columns of records.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.warc import FIELDS, RESPONSE, REVISIT, record_id
+from tallyhouse.operators.key_filters import split
 from tallyhouse.operators.skew import row_numbers, skew_join
 from tallyhouse.sources.scratch import materialize, materialize_and_measure, temporary
 
@@ -31,10 +33,9 @@ def _originals(described: DataFrame) -> DataFrame:
     )
 
 
-def _number_repeats(records: DataFrame, described: DataFrame) -> DataFrame:
+def _number_repeats(records: DataFrame, repeated_ids: DataFrame) -> DataFrame:
     """Add each record's number as a ``copy`` of those with the same id, from 1."""
-    ids = described.groupBy("record_id").count().where("count > 1").select("record_id")
-    repeated, seen = materialize_and_measure(ids, ids=F.count("*"))
+    repeated, seen = materialize_and_measure(repeated_ids, ids=F.count("*"))
     if not seen["ids"]:
         return records.withColumn("copy", F.lit(1))
     single = skew_join(records, repeated, ["record_id"], "left_anti").withColumn("copy", F.lit(1))
@@ -48,17 +49,23 @@ def deduplicate(records: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
     The response with the largest ``page_id`` stays, nulls lose, and a hash of the headers breaks
     ties. Payloads under ``min_payload_bytes`` are left alone. Revisits that were given are pointed
     at the response that stays, or remain as they are if there is none. Every row gives one record
-    with a fresh and unique id, so the repeats of a row revisit it. Further columns are dropped.
+    with a fresh and unique id, so the repeats of a row revisit it. Payloads of any size are
+    compared whole, an empty table gives an empty one, and further columns are dropped.
     """
     named = records.select(*FIELDS, "http_head", "payload").withColumn(
         "record_id", record_id(*FIELDS)
     )
+    is_original = F.expr("record_id = original.record_id")
     with temporary(headers(named)) as (described, _):
         large_enough = F.col("original.payload_bytes") >= min_payload_bytes
         originals = materialize(_originals(described).where(large_enough))
-        numbered = _number_repeats(named, described)
+        repeated = described.groupBy("record_id").count().where("count > 1").select("record_id")
+        beaten = skew_join(described, originals, ["payload_digest"]).where(~is_original)
+        changing = materialize(repeated.union(beaten.select("record_id")))
+        suspects, unchanged = split(named, changing, ["record_id"])
+        numbered = _number_repeats(suspects, repeated)
     is_first = F.col("copy") == 1
-    revisits = F.isnotnull("original") & ~(is_first & F.expr("record_id = original.record_id"))
+    revisits = F.isnotnull("original") & ~(is_first & is_original)
     as_revisit = {
         "record_type": F.lit(REVISIT),
         "refers_to_id": F.col("original.record_id"),
@@ -71,7 +78,8 @@ def deduplicate(records: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
     }
     unique_id = F.when(is_first, F.col("record_id")).otherwise(record_id("record_id", "copy"))
     joined = skew_join(numbered, originals, ["payload_digest"], "left")
-    return joined.withColumns(changed | {"record_id": unique_id}).select(*named.columns)
+    rewritten = joined.withColumns(changed | {"record_id": unique_id})
+    return unchanged.union(rewritten.select(*named.columns))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

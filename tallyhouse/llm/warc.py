@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.llm.expressions import let, utf8
 from tallyhouse.llm.tasks import slices_by_size
-from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.folders import Folder, OwnFolder
 
 RESPONSE, REVISIT = "response", "revisit"
 
@@ -39,6 +39,7 @@ _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-
 _BLANK_LINE = b"\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"\nContent-Length:[ \t]*(\d+)", re.IGNORECASE)
 _BYTES_PER_ROW = 1 << 20
+_UNFINISHED = "unfinished-"
 
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
 _SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -114,7 +115,9 @@ def write_archives(
     """Write the records to a new folder of ``.warc.gz`` files, each record a gzip member.
 
     A file takes about ``megabytes_per_file`` before compression, or what its task has. Spark's text
-    writer does the writing, so the files can lie in any store and a failed task leaves none.
+    writer does the writing, so the files can lie in any store and a failed task leaves none. Until
+    all have their names, the folder holds a file that is no archive, so reading a stopped write
+    fails. An empty table gives a folder without records, and a record may be of any size.
     """
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,11 +130,17 @@ def write_archives(
             yield pa.record_batch({"members": [members[:-1]]})
 
     rows = records.select(_rendered().alias("record")).mapInArrow(compress, "members binary")
-    writer = rows.select(F.col("members").cast("string")).write
-    writer.option("maxRecordsPerFile", megabytes_per_file).text(path, "none", lineSep="\0")
     folder = Folder(records.sparkSession, path)
+    if folder.exists():
+        raise FileExistsError(path)
+    unfinished = OwnFolder.within(folder, _UNFINISHED)
+    unfinished.write_text("not-an-archive.warc.gz", "The archives of this folder are incomplete.\n")
+    writer = rows.select(F.col("members").cast("string")).write.mode("append")
+    writer.option("maxRecordsPerFile", megabytes_per_file).text(path, "none", lineSep="\0")
     for name in folder.names():
-        (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc.gz")
+        if not name.startswith(_UNFINISHED):
+            (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc.gz")
+    unfinished.discard()
 
 
 def _frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,9 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries, queries_sql, revisits, warc
-from tests.comparison import assert_matches_sql, rows_of
+from tallyhouse.sources.folders import Folder
+from tests.builders import configured
+from tests.comparison import assert_matches_sql, rows_of, shuffled_rows
 from tests.llm.corpora import ODD_TEXTS, pages
 
 DATE = "2024-05-01T00:00:00Z"
@@ -129,6 +131,29 @@ def test_foreign_archives_are_read_and_truncated_ones_refused(spark, tmp_path):
         warc.read_archives(spark, str(tmp_path)).collect()
 
 
+def test_a_write_that_stops_between_its_files_cannot_be_read(spark, tmp_path, monkeypatch):
+    move_to, folder = Folder.move_to, tmp_path / "stopped"
+
+    def move_or_stop(source, target):
+        if any(folder.glob("*.warc.gz")):
+            raise InterruptedError
+        move_to(source, target)
+
+    monkeypatch.setattr(Folder, "move_to", move_or_stop)
+    with pytest.raises(InterruptedError):
+        warc.write_archives(warc.responses(pages(spark, ROWS).repartition(3), DATE), str(folder))
+    with pytest.raises(Exception, match="unfinished-"):
+        warc.read_archives(spark, str(folder)).collect()
+
+
+def test_only_the_records_that_become_revisits_are_shuffled(spark):
+    rows = [(n, f"http://a.test/{n}", f"<p>{n % 10 if n < 1_500 else n}") for n in range(5_000)]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        records = revisits.deduplicate(warc.responses(pages(spark, rows), DATE))
+        assert shuffled_rows(records) < 2_000
+    assert records.where(F.col("record_type") == warc.REVISIT).count() == 1_490
+
+
 def test_an_empty_table_gives_empty_archives(spark, tmp_path):
     records = revisits.deduplicate(warc.responses(pages(spark, []), DATE))
     warc.write_archives(records, str(tmp_path / "none"))
