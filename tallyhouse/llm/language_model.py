@@ -28,9 +28,8 @@ _STEP_OF_ZERO = 255
 _AS_GOOD_AS_ZERO = 0.5 ** (_STEP_OF_ZERO / _STEPS_PER_HALVING)
 _LEAST_GAIN_PER_TOKEN = 1e-7
 
-_SCORES_DDL = (
-    "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double"
-)
+_SCORES_DDL = """doc_id long, training boolean, n_tokens long, n_known long, base_score double,
+    score double, unseen_score double"""
 
 
 def _estimates(
@@ -51,12 +50,19 @@ def _estimates(
     return bucket, estimates
 
 
-def _held_out_cells(block: Block, counted: Iterator[Counted], totals: Totals) -> pa.Table:
-    """How many training tokens have which estimates once their own document is deleted."""
+def _deleted_estimates(
+    block: Block, counted: Iterable[Counted], totals: Totals
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """:func:`_estimates` for training tokens once their own document is deleted from the counts."""
     document = block.per_token(np.arange(len(block.lengths), dtype=np.int32))
-    others = (ngrams.spread(counts, owners=document) for ngrams, counts in counted)
+    others = (ngrams.spread(counts, owners=document).clip(0) for ngrams, counts in counted)
     other_tokens = block.per_token(totals.tokens - block.lengths)
-    bucket, estimates = _estimates(block, others, totals.documents - 1, other_tokens)
+    return _estimates(block, others, totals.documents - 1, other_tokens)
+
+
+def _held_out_cells(block: Block, counted: Iterator[Counted], totals: Totals) -> pa.Table:
+    """How many training tokens have which of the :func:`_deleted_estimates`."""
+    bucket, estimates = _deleted_estimates(block, counted, totals)
     training = block.per_token(block.training)
     cell = bucket[training].astype(np.int64)
     for estimate in estimates:
@@ -129,11 +135,16 @@ def learn_weights(corpus: CountedCorpus) -> np.ndarray:
 def _scores(
     block: Block, counted: Iterator[Counted], totals: Totals, weights: np.ndarray
 ) -> pa.Table:
+    def log_probability(bucket: np.ndarray, estimates: list[np.ndarray]) -> np.ndarray:
+        mixed = weights[:, 0].take(bucket) / (totals.vocabulary + 1)
+        for n, estimate in enumerate(estimates, 1):
+            mixed += weights[:, n].take(bucket) * estimate
+        return block.per_document(np.log10(mixed))
+
+    counted = list(counted)
     counts = [ngrams.spread(counts) for ngrams, counts in counted]
-    bucket, estimates = _estimates(block, counts, totals.documents, totals.tokens)
-    mixed = weights[:, 0].take(bucket) / (totals.vocabulary + 1)
-    for n, estimate in enumerate(estimates, 1):
-        mixed += weights[:, n].take(bucket) * estimate
+    score = log_probability(*_estimates(block, counts, totals.documents, totals.tokens))
+    as_unseen = log_probability(*_deleted_estimates(block, counted, totals))
     add_one = (counts[0] + 1) / (totals.tokens + totals.vocabulary + 1)
     return pa.table(
         {
@@ -142,7 +153,8 @@ def _scores(
             "n_tokens": block.lengths,
             "n_known": block.per_document(np.sign(counts[0])),
             "base_score": block.per_document(np.log10(add_one)),
-            "score": block.per_document(np.log10(mixed)),
+            "score": score,
+            "unseen_score": np.where(block.training, as_unseen, score),
         }
     )
 
@@ -151,14 +163,15 @@ def score_documents(docs: DataFrame, training: Column, order: int = 3) -> DataFr
     """Score every ``text`` with a model of all n-grams of the rows for which ``training`` is true.
 
     The result has ``doc_id``, ``training``, ``n_tokens``, the ``n_known`` among them that training
-    has seen, the ``train_tokens`` of the model, the log10 probability ``score``, its
-    ``perplexity``, and for comparison the ``base_score`` of an add-one unigram model. To score one
-    corpus against another, unite them and mark the one to learn from.
+    has seen, the ``train_tokens`` of the model, the log10 probability ``score``, and for comparison
+    the ``base_score`` of an add-one unigram model. A model knows its own training texts by heart,
+    so rank a corpus by ``unseen_score`` or its ``perplexity``, for which each text is left out of
+    the counts. To score one corpus against another, unite them and mark the one to learn from.
 
     A null or empty text is only its end token, and a text of any length is read whole. A null
     ``training`` is false. With nothing to learn from, every token is the unknown one and has
-    probability 1. Every row counts and gives a row, repeats and null ids too. Further columns are
-    ignored.
+    probability 1. Every row counts and gives a row, repeats and null ids too, so an empty table
+    gives an empty one. Further columns are ignored.
     """
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"the order must be from 1 to {_MAX_ORDER}")
@@ -170,6 +183,6 @@ def score_documents(docs: DataFrame, training: Column, order: int = 3) -> DataFr
     return scores.withColumns(
         {
             "train_tokens": F.lit(totals.tokens).cast("long"),
-            "perplexity": F.pow(10.0, -F.col("score") / F.col("n_tokens")),
+            "perplexity": F.pow(10.0, -F.col("unseen_score") / F.col("n_tokens")),
         }
     )

@@ -25,7 +25,7 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.expressions import or_empty
 from tallyhouse.llm.tasks import from_binary, offsets_of, slices_by_size, to_binary
-from tallyhouse.operators.skew import shuffle_width
+from tallyhouse.operators.skew import shuffle_width, task_count
 from tallyhouse.sources.scratch import materialize_and_measure, sparing_disk
 
 _BLOCKS_DDL = (
@@ -33,6 +33,7 @@ _BLOCKS_DDL = (
 )
 _TEXT_BYTES_PER_BLOCK = 6 << 20
 _TOKENS_PER_SHARD = 1_000_000
+_TOKENS_PER_TASK = 2_000_000
 _START_OF_TEXT = np.uint64(1)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -157,7 +158,7 @@ def _answers(questions: pa.Table) -> pa.Table:
     )
 
 
-def _exchange(blocks: DataFrame, n: int, shards: int) -> tuple[DataFrame, int]:
+def _exchange(blocks: DataFrame, n: int, shards: int, tasks: int) -> tuple[DataFrame, int]:
     """The shards' answers about n-grams of one length, and how many distinct ones they learned."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,6 +167,7 @@ def _exchange(blocks: DataFrame, n: int, shards: int) -> tuple[DataFrame, int]:
 
     answers = (
         blocks.mapInArrow(ask, "block long, shard long, ngrams binary, counts binary")
+        .repartition(tasks, "shard")
         .groupBy("shard")
         .applyInArrow(_answers, "block long, shard long, totals binary, learned long")
     )
@@ -224,7 +226,10 @@ class CountedCorpus:
             # Several shards per shuffle partition even out the partitions' loads.
             least = 8 * shuffle_width(docs.sparkSession)
             self._shards = max(seen["all_tokens"] // _TOKENS_PER_SHARD, least)
-            exchanges = [_exchange(self._blocks, n, self._shards) for n in range(1, order + 1)]
+            self._tasks = task_count(docs.sparkSession, seen["all_tokens"], _TOKENS_PER_TASK)
+            exchanges = [
+                _exchange(self._blocks, n, self._shards, self._tasks) for n in range(1, order + 1)
+            ]
         answers, distinct = zip(*exchanges, strict=True)
         self._answers = reduce(DataFrame.union, answers)
         self.totals = Totals(order, seen["documents"], seen["learned_tokens"], distinct[0])
@@ -239,5 +244,8 @@ class CountedCorpus:
             block = Block(row)
             return function(block, _counted(block, answers, order, shards))
 
-        both = self._blocks.groupBy("block").cogroup(self._answers.groupBy("block"))
-        return both.applyInArrow(apply, schema)
+        blocks, answers = (
+            rows.repartition(self._tasks, "block").groupBy("block")
+            for rows in (self._blocks, self._answers)
+        )
+        return blocks.cogroup(answers).applyInArrow(apply, schema)

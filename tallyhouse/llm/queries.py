@@ -56,6 +56,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "train_tokens",
         "base_score",
         "score",
+        "unseen_score",
         "perplexity",
     )
 
@@ -66,11 +67,16 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Where each piece of these documents goes, with a checksum in place of its token ids."""
+def token_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The pieces of these documents, with their token ``ids`` and a checksum of those."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_folder)
     pieces = packing.cut_into_pieces(docs, tokenizer, END_OF_DOCUMENT)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packing_manifest(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where each piece of these documents goes, with a checksum in place of its token ids."""
+    return packing.pack_pieces(token_pieces(docs, tokenizer_folder).drop("ids"))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,6 +101,19 @@ def test_scores_equal_brute_force_however_the_rows_are_partitioned(spark, weight
     )
 
 
+def test_the_unseen_score_leaves_each_training_text_out_of_the_counts(spark, weights):
+    grams, contexts = count(TRAINING_TEXTS)
+    scored = language_model.score_documents(documents(spark, ROWS), F.col("source") == "a")
+    expected = []
+    for _, text, source in ROWS:
+        own_grams, own_contexts = count([text] * (source == "a"))
+        others = grams - own_grams, contexts - own_contexts
+        mixed = [components(event, *others, WORDS) for event in events(text)]
+        expected.append(sum(math.log10(weights[bucket] @ parts) for bucket, parts in mixed))
+    found = [score for (score,) in rows_of(scored, "unseen_score")]
+    assert found == pytest.approx(sorted(expected))
+
+
 @pytest.mark.parametrize("context", [(None, None), ("baba", "bade"), ("new", "bade"), ("a", "b")])
 def test_probabilities_sum_to_one_after_any_context(weights, context):
     grams, contexts = count(TRAINING_TEXTS)
@@ -117,7 +130,7 @@ def test_without_training_rows_every_token_is_the_unknown_one(spark, rows):
 
 def test_the_sample_has_the_stated_base_scores_and_the_model_beats_them(spark, sample_inputs):
     scored = spark.createDataFrame(queries.language_model_scores(spark, sample_inputs).toArrow())
-    stated = scored.drop("score", "perplexity")
+    stated = scored.drop("score", "unseen_score", "perplexity")
     assert_matches_sql(stated, queries_sql.ADD_ONE_SCORES, sample_inputs)
     score, base = scored.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert base < score < 0
