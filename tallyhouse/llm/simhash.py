@@ -6,8 +6,9 @@ a pair shares are tallied, and only pairs that reach 8 - d have their bits compa
 
 A list of the whole corpus would hold one fingerprint in 256. The index is therefore sharded
 without loss: such a pair has half of its matches in one half of the fingerprint, so it meets in the
-shard of those bytes. A crowded shard is cut into tiles of bounded size, and a tile reports which of
-its members are connected, never their pairs.
+shard of those bytes. A crowded shard is sharded again by the pair's other matches. What is crowded
+even then is cut into tiles of bounded size. A tile reports which of its members are connected,
+never their pairs.
 """
 
 from __future__ import annotations
@@ -23,11 +24,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.functions.columns import ColumnOrName
-from tallyhouse.llm.expressions import utf8
+from tallyhouse.llm.expressions import number_array, utf8
 from tallyhouse.llm.tasks import offsets_of, slices_by_cost
 from tallyhouse.operators.networks.connectivity import lowest_reachable
 from tallyhouse.operators.skew import skew_join
-from tallyhouse.sources.scratch import materialize, materialize_and_measure, temporary
+from tallyhouse.sources.scratch import Measured, materialize, materialize_and_measure, temporary
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -65,14 +66,48 @@ def simhash(text: ColumnOrName, shingle_words: int = SHINGLE_WORDS) -> Column:
     return fingerprints(utf8(text))
 
 
+def _mask(positions: tuple[int, ...]) -> int:
+    return int.from_bytes([255 * (at in positions) for at in range(_BYTES)], "little", signed=True)
+
+
 def _shard_masks(least_matches: int) -> list[int]:
     """Sets of positions, as masks, such that any ``least_matches`` positions include one."""
     halves = range(_BYTES // 2), range(_BYTES // 2, _BYTES)
-    return [
-        int.from_bytes([255 * (at in chosen) for at in range(_BYTES)], "little", signed=True)
-        for half in halves
-        for chosen in combinations(half, math.ceil(least_matches / 2))
-    ]
+    in_one_half = math.ceil(least_matches / 2)
+    return [_mask(chosen) for half in halves for chosen in combinations(half, in_one_half)]
+
+
+def _sharded_again(sharded: DataFrame, crowded: DataFrame, least_matches: int) -> DataFrame:
+    """Send the members of a crowded shard to one shard for each set of further matching bytes."""
+    full = number_array(map(_mask, combinations(range(_BYTES), least_matches)), "long")
+    finer = F.filter(full, lambda wider: wider.bitwiseAND(F.col("mask")) == F.col("mask"))
+    masks = F.when(F.isnull("blocks"), F.array("mask")).otherwise(finer)
+    shard = F.struct("finer", F.col("fingerprint").bitwiseAND(F.col("finer")).alias("bytes"))
+    return (
+        skew_join(sharded, crowded, ["mask", "shard"], "left")
+        .withColumn("finer", F.explode(masks))
+        .select("fingerprint", "mask", shard.alias("shard"))
+    )
+
+
+def _crowded(sharded: DataFrame, tile_size: int) -> Measured:
+    """The shards that exceed a tile, with their number of ``blocks`` of half a tile."""
+    blocks = F.ceil(2 * F.count("*") / tile_size).alias("blocks")
+    oversized = sharded.groupBy("mask", "shard").agg(blocks).where("blocks > 2")
+    return materialize_and_measure(oversized, shards=F.count("*"))
+
+
+def index_tiles(fingerprints: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+    """Groups of ``members`` that agree under a ``mask``, such that every near pair shares one."""
+    masks = number_array(_shard_masks(_BYTES - max_distance), "long")
+    sharded = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).withColumn(
+        "shard", F.col("fingerprint").bitwiseAND(F.col("mask"))
+    )
+    crowded, seen = _crowded(sharded, tile_size)
+    if seen["shards"]:
+        sharded = _sharded_again(sharded, crowded, _BYTES - max_distance)
+        crowded, _ = _crowded(sharded, tile_size)
+    return _tiles(sharded, crowded)
 
 
 def _tiles(sharded: DataFrame, crowded: DataFrame) -> DataFrame:
@@ -155,15 +190,9 @@ def link_fingerprints(
             for tiles in slices_by_cost(batch, sizes**2, tile_size**2 // 4):
                 yield _connect_tiles(tiles, max_distance)
 
-    masks = F.array(*(F.lit(mask).cast("long") for mask in _shard_masks(_BYTES - max_distance)))
-    sharded = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).withColumn(
-        "shard", F.col("fingerprint").bitwiseAND(F.col("mask"))
-    )
-    blocks = F.ceil(2 * F.count("*") / tile_size).alias("blocks")
-    oversized = sharded.groupBy("mask", "shard").agg(blocks).where("blocks > 2")
-    with temporary(oversized) as (crowded, _):
-        links = _tiles(sharded, crowded).mapInArrow(connect, "node long, neighbour long")
-        return lowest_reachable(links).selectExpr("node AS fingerprint", "neighbour AS cluster")
+    tiles = index_tiles(fingerprints, max_distance, tile_size)
+    links = tiles.mapInArrow(connect, "node long, neighbour long")
+    return lowest_reachable(links).selectExpr("node AS fingerprint", "neighbour AS cluster")
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -192,8 +221,8 @@ def near_duplicate_groups(
 
     Texts of any length are read whole and never shuffled. Those without words, nulls included,
     have the fingerprint 0 and link like any other. Every row gives one row, repeats too. A null id
-    is never the least, so ``component_id`` is null only in a group without any id. Further columns
-    are ignored.
+    is never the least, so ``component_id`` is null only in a group without any id. An empty table
+    gives an empty one, and further columns are ignored.
     """
     labelled = _with_least(_clusters(_fingerprints(docs, shingle_words), max_distance), "left")
     return labelled.selectExpr("doc_id", "fingerprint", "coalesce(least, doc_id) AS component_id")

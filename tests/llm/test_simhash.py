@@ -75,6 +75,13 @@ def test_no_link_is_lost_to_shards_or_tiles(spark, distance, tile_size):
     assert found == {bits: cluster for bits, cluster in least.items() if cluster != bits}
 
 
+def test_a_crowded_shard_is_copied_in_proportion_to_its_size(spark):
+    for size in (5_000, 20_000):
+        sharing_three_bytes = spark.range(size).selectExpr("xxhash64(id) | 16777215 AS fingerprint")
+        tiles = simhash.index_tiles(sharing_three_bytes, max_distance=3, tile_size=256)
+        assert tiles.selectExpr("sum(size(members))").first()[0] < 8 * size
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     copies = [(None, prose(1, 60), "late"), (9, prose(2, 60).replace("ba", "BA"), "early")]
     docs = documents(spark, [*ODD_DOCS, *copies])
