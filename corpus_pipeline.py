@@ -2,17 +2,18 @@
 
 Each stage takes a session, all the documents that the stage before it kept, and the input folder.
 All but the last return their input's columns unchanged, whatever further columns there are. A null
-text counts as an empty one, and an empty table passes through every stage as an empty table.
+text counts as an empty one, a text of any length is read whole, and an empty table passes through
+every stage as an empty table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.llm import mixing, quality, simhash
+from tallyhouse.llm import mixing, packing, quality, simhash
 from tallyhouse.llm.inputs import DOCUMENTS
-from tallyhouse.llm.queries import MIXTURE, packing_manifest
-from tallyhouse.sources.scratch import LoopState
+from tallyhouse.llm.queries import MIXTURE, token_pieces
+from tallyhouse.sources.scratch import LoopState, sparing_disk
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +32,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, each copy on its own, its place in a training sequence."""
-    return packing_manifest(docs)
+    """Give the token ids of every piece their place in a sequence, keeping its copies apart."""
+    same_piece = ("doc_id", "piece", "ids_crc32")
+    with sparing_disk(spark):
+        return packing.pack_pieces(
+            token_pieces(docs), copies_by=same_piece, epochs=MIXTURE.max_copies
+        )
 
 
 STAGES = [
@@ -43,9 +48,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on a folder's documents. Each result is stored as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, sequences: str | None = None) -> DataFrame:
+    """Run all stages on a folder's documents, and return every piece with its ids and its place.
+
+    Each result is stored as Parquet for the next. Given a new folder ``sequences``, the pieces are
+    also joined into one row per training sequence and written there.
+    """
     state = LoopState(DOCUMENTS.read(spark, sf_dir))
     for _, stage in STAGES:
         state.advance(stage(spark, state.rows, sf_dir))
+    if sequences is not None:
+        packing.assemble_sequences(state.rows).write.parquet(sequences)
     return state.rows

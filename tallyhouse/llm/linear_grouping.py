@@ -39,7 +39,8 @@ def plan_layouts(
 
     Pieces above ``large_share`` of the capacity are cut into ``groups`` groups of equal number and
     rounded up to each group's longest. The few rounded sizes are packed as well as possible, real
-    pieces take their places, and all other pieces go by best fit, the longest first.
+    pieces take their places, and all other pieces go by best fit, the longest first. Rounding
+    leaves some room in many sequences, so those are packed once more if that saves any.
     """
     large = {size: n for size, n in counts.items() if large_share * capacity < size < capacity}
     queues = equal_groups(large, groups)
@@ -51,7 +52,21 @@ def plan_layouts(
         for layout in _substitute(Layout(sequences, capacity), [queues[i] for i in members])
     ]
     others = Counter({size: n for size, n in counts.items() if size not in large})
-    return best_fit(layouts, sum(queues, others), capacity)
+    planned = best_fit(layouts, sum(queues, others), capacity)
+    return min(planned, _repack_loose(planned, capacity), key=sequences_of)
+
+
+def sequences_of(layouts: list[Layout]) -> int:
+    """How many sequences these layouts stand for."""
+    return sum(layout.sequences for layout in layouts)
+
+
+def _repack_loose(layouts: list[Layout], capacity: int) -> list[Layout]:
+    pieces: Counter[int] = Counter()
+    for layout in layouts:
+        for length, copies in layout.contents if layout.room else ():
+            pieces[length] += copies * layout.sequences
+    return best_fit([layout for layout in layouts if not layout.room], pieces, capacity)
 
 
 def equal_groups(counts: Mapping[int, int], groups: int) -> list[Counter[int]]:

@@ -184,8 +184,9 @@ def assign_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
     rows are partitioned.
 
     A null source is a source of its own, and a null or empty text has size 0. Rows of one source
-    with the same id and text tie and are drawn together, as if they were one document. Further
-    columns are ignored.
+    with the same id and text tie and are drawn together, as if they were one document. A text of
+    any length is counted and taken whole, an empty table gives an empty one, and further columns
+    are ignored.
     """
     units = materialize(_units(docs, mixture, F.col("doc_id")))
     return _with_copies(units, _plan(units, mixture), mixture).selectExpr(

@@ -19,12 +19,13 @@ from tallyhouse.llm.expressions import number_array, or_empty
 from tallyhouse.llm.linear_grouping import Layout, plan_layouts
 from tallyhouse.llm.tasks import offsets_of, slices_by_size, to_binary
 from tallyhouse.llm.tokenization import shared_encoder
+from tallyhouse.operators.skew import row_numbers
 from tallyhouse.sources.scratch import materialize
 
 CAPACITY = 4096
 
 _TEXT_BYTES_AT_ONCE = 2 << 20
-_PLACE_COLUMNS = ("size", "first_rank", "end_rank", "first_sequence", "copies", "first_offset")
+_PLACE_COLUMNS = ("for_kind", "first_rank", "end_rank", "first_sequence", "copies", "first_offset")
 
 
 def cut_into_pieces(
@@ -34,7 +35,8 @@ def cut_into_pieces(
 
     A row has ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids``
     as little-endian unsigned 32-bit numbers. A null or empty text gives one piece with only the
-    end id. Repeated rows and null ids give pieces like any other; further columns are ignored.
+    end id, a text of any length is encoded whole, and an empty table gives no pieces. Repeated rows
+    and null ids give pieces like any other; further columns are ignored.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
@@ -62,76 +64,102 @@ def cut_into_pieces(
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _places(spark: SparkSession, layouts: Sequence[Layout]) -> DataFrame:
-    """One row per layout and length, with the ranks of the pieces that go there."""
+def _places(spark: SparkSession, plans: Sequence[Sequence[Layout]], capacity: int) -> DataFrame:
+    """One row per layout and length, with the kind and the ranks of the pieces that go there."""
     rows, handed_out, sequence = [], {}, 0
-    for layout in layouts:
+    for epoch, layout in ((n, layout) for n, layouts in enumerate(plans) for layout in layouts):
         offset = 0
         for length, copies in layout.contents:
-            first = handed_out.get(length, 0)
-            handed_out[length] = first + copies * layout.sequences
-            rows.append((length, first, handed_out[length], sequence, copies, offset))
+            first = handed_out.get(kind := epoch * capacity + length, 0)
+            handed_out[kind] = first + copies * layout.sequences
+            rows.append((kind, first, handed_out[kind], sequence, copies, offset))
             offset += length * copies
         sequence += layout.sequences
     columns = np.array(rows, np.int64).reshape(-1, len(_PLACE_COLUMNS)).T
     return spark.createDataFrame(pa.table(dict(zip(_PLACE_COLUMNS, columns, strict=True))))
 
 
-def _ranked(pieces: DataFrame, counts: Mapping[int, int], capacity: int) -> DataFrame:
-    """Add each piece's ``rank``, from 0, among those of its length.
+def _ranked(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
+    """Add each piece's ``rank``, from 0, among those of its ``kind``: its epoch and length.
 
-    The n pieces of a length are salted into about sqrt(n) slices. Ranks are counted within a slice
+    The n pieces of a kind are salted into about sqrt(n) slices. Ranks are counted within a slice
     and moved up by the size of the earlier slices, so neither step sorts more than sqrt(n) rows.
     """
-    slices = number_array((math.isqrt(counts.get(n, 1)) for n in range(capacity + 1)), "long")
-    salt = F.pmod(F.xxhash64("serial"), slices[F.col("length").cast("int")])
+    kinds = range(max(counts, default=0) + 1)
+    slices = number_array((math.isqrt(counts.get(kind, 1)) for kind in kinds), "long")
+    salt = F.pmod(F.xxhash64("serial"), slices[F.col("kind").cast("int")])
     salted = pieces.withColumn("salt", salt)
-    up_to_here = F.sum("pieces").over(Window.partitionBy("length").orderBy("salt"))
+    up_to_here = F.sum("pieces").over(Window.partitionBy("kind").orderBy("salt"))
     earlier = (
-        salted.groupBy("length", "salt")
+        salted.groupBy("kind", "salt")
         .agg(F.count("*").alias("pieces"))
-        .select("length", "salt", (up_to_here - F.col("pieces")).alias("earlier"))
+        .select("kind", "salt", (up_to_here - F.col("pieces")).alias("earlier"))
     )
-    within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("serial"))
-    joined = salted.join(earlier, ["length", "salt"])
-    return joined.withColumn("rank", F.col("earlier") + within - 1)
+    within = F.row_number().over(Window.partitionBy("kind", "salt").orderBy("serial"))
+    return salted.join(earlier, ["kind", "salt"]).withColumn("rank", F.col("earlier") + within - 1)
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, large_share: float = 0.25, groups: int = 128
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    large_share: float = 0.25,
+    groups: int = 128,
+    copies_by: Sequence[str] = (),
+    epochs: int = 1,
 ) -> DataFrame:
     """Add to rows with a ``length`` their ``sequence_id`` and their ``offset`` in that sequence.
 
     Sequences are numbered from 0, hold at most ``capacity`` tokens and have no gaps. Pieces of
-    equal length are interchangeable, and every row gets a place of its own, repeats too. A row
-    whose length is null or outside 1 to ``capacity`` is kept with a null place. Other columns are
-    carried along, except any that already have the two added names.
+    equal length are interchangeable, and every row gets a place of its own, repeats too. Rows that
+    agree in the columns ``copies_by`` also get their number as a ``copy``, from 0, and are dealt to
+    ``epochs`` that share no sequence.
+
+    A row whose length is null or outside 1 to ``capacity`` is kept with a null place, and an empty
+    table gives an empty one. Other columns are carried along and shuffled at most once, except any
+    that already have the added names.
     """
-    length = F.col("length").cast("long")
+    length, added = F.col("length").cast("long"), ["sequence_id", "offset"]
+    added += ["copy"] if copies_by else []
     # Serial numbers are stored before they are used, so a repeated task cannot change them.
     stored = materialize(
-        pieces.drop("sequence_id", "offset").select(
+        pieces.drop(*added).select(
             F.when(length.between(1, capacity), length).alias("length"),
             F.monotonically_increasing_id().alias("serial"),
             F.struct("*").alias("row"),
         )
     )
-    fitting = stored.where(F.isnotnull("length"))
-    counts = dict(fitting.groupBy("length").count().collect())
-    places = _places(pieces.sparkSession, plan_layouts(counts, capacity, large_share, groups))
-    # There are a few places per possible length, however many pieces there are.
-    placed = _ranked(fitting, counts, capacity).join(
-        F.broadcast(places), F.expr("length = size AND rank >= first_rank AND rank < end_rank")
+    original = F.struct(*(F.col("row")[name] for name in copies_by)).alias("original")
+    fitting = stored.where(F.isnotnull("length")).select("length", "serial", original)
+    if copies_by:
+        fitting = row_numbers(fitting, ["original"], [F.asc("serial")], "number")
+    copy = F.col("number") - 1 if copies_by else F.lit(0)
+    dealt = fitting.withColumns({"copy": copy, "kind": copy % epochs * capacity + length})
+    counts = dict(dealt.groupBy("kind").count().collect())
+    by_epoch: list[dict[int, int]] = [{} for _ in range(epochs)]
+    for kind, count in counts.items():
+        by_epoch[(kind - 1) // capacity][(kind - 1) % capacity + 1] = count
+    plans = [plan_layouts(lengths, capacity, large_share, groups) for lengths in by_epoch]
+    # There are a few places per epoch and possible length, however many pieces there are.
+    places = F.broadcast(_places(pieces.sparkSession, plans, capacity))
+    placed = (
+        _ranked(dealt, counts)
+        .join(places, F.expr("kind = for_kind AND rank >= first_rank AND rank < end_rank"))
+        .selectExpr(
+            "serial",
+            "copy",
+            "first_sequence + (rank - first_rank) div copies AS sequence_id",
+            "first_offset + (rank - first_rank) % copies * length AS offset",
+        )
     )
-    return placed.selectExpr(
-        "row.*",
-        "first_sequence + (rank - first_rank) div copies AS sequence_id",
-        "first_offset + (rank - first_rank) % copies * length AS offset",
-    ).union(stored.where(F.isnull("length")).select("row.*", F.lit(None), F.lit(None)))
+    return stored.join(placed, "serial", "left").select("row.*", *added)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Each sequence's ``ids`` and ``length``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Each sequence's ``ids`` and ``length``, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    Pieces without a place are left out, so a row never holds more than a sequence. Every other
+    piece counts, repeats and null ids too. An empty table gives an empty one.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (

@@ -151,8 +151,8 @@ def count_tokens(
     The result has ``doc_id``, the edited ``text``, its ``tree`` and ``n_tokens``, the
     ``tokens_before`` the edits, and the ``reencoded_chars`` that they cost. Special tokens are not
     added. Null texts, arrays and insertions are empty, null or negative numbers are 0, and an edit
-    stops at the end of the text. Every row gives one row, repeats and null ids too, and further
-    columns are ignored.
+    stops at the end of the text. A text of any length is counted whole. Every row gives one row,
+    repeats and null ids too, so an empty table gives an empty one. Further columns are ignored.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 

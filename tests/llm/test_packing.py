@@ -92,6 +92,23 @@ def test_layouts_hold_every_piece_once(counts, large_share, groups):
     assert placed == counts
 
 
+def fewest_sequences(lengths, rooms=()):
+    """The optimum for sequences of 60 tokens, by trying every place for every piece."""
+    if not lengths:
+        return len(rooms)
+    first, *rest = lengths
+    fitting = (at for at, room in enumerate(rooms) if room >= first)
+    options = [(*rooms[:at], rooms[at] - first, *rooms[at + 1 :]) for at in fitting]
+    return min(fewest_sequences(rest, each) for each in [*options, (*rooms, 60 - first)])
+
+
+@settings(max_examples=300)
+@given(st.lists(st.integers(1, 60), max_size=8))
+def test_small_cases_need_at_most_one_sequence_more_than_the_optimum(lengths):
+    planned = linear_grouping.plan_layouts(Counter(lengths), 60, large_share=0.25, groups=8)
+    assert linear_grouping.sequences_of(planned) - fewest_sequences(lengths) in (0, 1)
+
+
 def test_groups_have_equal_numbers_and_split_a_common_length():
     groups = linear_grouping.equal_groups({9: 1, 8: 6, 5: 1}, 3)
     assert groups == [{9: 1, 8: 2}, {8: 3}, {8: 1, 5: 1}]
