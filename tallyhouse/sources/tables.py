@@ -26,6 +26,7 @@ from tallyhouse.operators.constraints import (
     key_violations,
     replace_groups,
 )
+from tallyhouse.operators.key_filters import without_keys_of
 from tallyhouse.operators.skew import task_count
 from tallyhouse.sources.buckets import Buckets
 from tallyhouse.sources.folders import Folder, OwnFolder
@@ -45,8 +46,9 @@ _MOST_REVISIONS = 32
 _INPUT_BYTES_PER_SNAPSHOT_ROW = 200
 # Stands between a table's name and a partition's, in folders that are written for another table.
 _GUEST_MARK = "~"
-# Spark's own limit, unless it is configured otherwise.
+# Spark's own limits, unless it is configured otherwise.
 _MOST_BUCKETS = 100_000
+_BROADCAST_BYTES = 10 << 20
 # A lookup reads one such row group, and of the others only Bloom filters of about ten bits a row.
 _ROWS_PER_GROUP = 200_000
 _BLOOM_FILTER_BYTES = 256 << 10
@@ -386,7 +388,10 @@ class Table:
             )
             age = F.rank().over(Window.partitionBy(*group).orderBy(F.desc("load")))
             newest = revisions.withColumn("_age", age).where("_age = 1").drop("_age")
-            rows = replace_groups(stored, newest, ["_group"], revisions)
+            if sum((self._folder.loads / path).size() for path in later) <= _BROADCAST_BYTES:
+                rows = replace_groups(stored, newest, ["_group"], revisions)
+            else:
+                rows = without_keys_of(stored, revisions, ["_group"]).unionByName(newest)
         else:
             rows = self._scan(first + later)
         return self._live(rows).selectExpr(*(spec.stored_columns if internal else spec.columns))

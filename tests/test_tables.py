@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import ConstraintViolation, MissingState, SchemaMismatch
 from tallyhouse.functions.columns import ddl
 from tallyhouse.sources import tables
-from tallyhouse.sources.tables import TableSpec, Warehouse
-from tests.builders import failing_at, frame
-from tests.comparison import local_files, rows_of
+from tallyhouse.sources.tables import REMOVED, TableSpec, Warehouse
+from tests.builders import configured, failing_at, frame
+from tests.comparison import local_files, rows_of, shuffled_rows
 
 SPEC = TableSpec(
     "things",
@@ -85,6 +85,21 @@ def test_readers_see_the_newest_revision_before_and_after_folding(warehouse, thi
     assert rows_of(table.read([2001], internal=True), "id", "note") == [(2, None), (4, 2)]
 
 
+def test_a_row_can_move_between_partitions_without_the_others_being_shuffled(
+    spark, warehouse, things, monkeypatch
+):
+    table = warehouse.table(replace(SPEC, revised_by=("id",), internal={REMOVED: "boolean"}))
+    others = [(number, 2001, "a") for number in range(10, 5_000)]
+    table.replace_table(things(*STORED, *others))
+    table.revise(things((1, 2003, "b")), removed=things(*STORED[:2]))
+    assert rows_of(table.read()) == [(1, 2003, "b"), STORED[2], *others]
+    monkeypatch.setattr(tables, "_BROADCAST_BYTES", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(table.read()) < 50
+        table.append(things((2, 2002, "b")))
+        assert rows_of(table.read()) == [(1, 2003, "b"), (2, 2002, "b"), STORED[2], *others]
+
+
 def test_a_plain_read_of_a_tables_folder_fails(spark, warehouse, things):
     warehouse.table(SPEC).stage(things(*STORED))
     for reader in (spark.read, spark.read.schema(ddl(SPEC.columns))):
