@@ -91,17 +91,10 @@ def participation_edges(
     order: Sequence[Column],
     also: Sequence[str] = (),
 ) -> DataFrame:
-    """One edge per two non-null ids that share a row, from their first row in ``order``.
-
-    The rows are grouped by the ids as text, so the edges come partitioned by their own key.
-    """
-    ends = {"_subject": subject, "_object": target}
-    named = df.where(all_present([subject.column, target.column])).withColumns(
-        {name: F.col(end.column).cast("string") for name, end in ends.items()}
-    )
-    as_text = (Endpoint(name, end.type) for name, end in ends.items())
-    kept = dedupe(named, list(ends), order)
-    return edges_from_rows(kept, *as_text, F.lit(edge_type), properties, also)
+    """One edge per two non-null ids that share a row, from their first row in ``order``."""
+    ids = [subject.column, target.column]
+    kept = dedupe(df.where(all_present(ids)), ids, order)
+    return edges_from_rows(kept, subject, target, F.lit(edge_type), properties, also)
 
 
 def cooccurrence_edges(
