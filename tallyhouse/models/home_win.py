@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present
 from tallyhouse.models.regression import fit_probability
-from tallyhouse.sources.scratch import materialize_and_measure
+from tallyhouse.sources.scratch import materialize
 
 # Form is averaged over about a season, and over about three.
 FORM_DAYS = (180, 1100)
@@ -24,9 +26,10 @@ _POINTS_PER_LOG_ODDS = 8
 def home_win_probabilities(games: DataFrame, season: int) -> DataFrame:
     """``home_win_probability`` and ``home_won`` for a season's games that have a date and teams.
 
-    The model is fitted on all games of earlier seasons. Its features are the differences between
-    the two teams' form on the day before a game. No forecast may depend on results from its own
-    date on, so a game dated within the training period gets fixed weights instead of fitted ones.
+    The model is fitted on the games of earlier seasons, up to :func:`end_of_training`. Its features
+    are the differences between the two teams' form on the day before a game. No forecast may depend
+    on results from its own date on, so a game dated within the training period gets fixed weights
+    instead of fitted ones.
     """
     home_won = F.when(F.col("home_team_wins").isin(0, 1), F.col("home_team_wins") == 1)
     fixtures = games.where(all_present(["game_date_est", "home_team_id", "visitor_team_id"]))
@@ -35,24 +38,37 @@ def home_win_probabilities(games: DataFrame, season: int) -> DataFrame:
     for side in ("home", "visitor"):
         renamed = form.withColumnsRenamed({"team_id": f"{side}_team_id", "form": f"{side}_form"})
         fixtures = fixtures.join(renamed, [f"{side}_team_id", "game_date_est"])
-    is_past = F.col("season") < season
-    fixtures, seen = materialize_and_measure(
-        fixtures, last_learned=F.max(F.when(is_past, F.col("game_date_est")))
-    )
+    fixtures = materialize(fixtures)
+    is_early = F.col("game_date_est") <= F.lit(end_of_training(fixtures, season))
+    examples = fixtures.where(is_early & (F.col("season") < season))
     edges = {
         name: F.col("home_form")[name] - F.col("visitor_form")[name]
         for name in form.schema["form"].dataType.names
     }
-    fitted = fit_probability(fixtures.where(is_past), list(edges.values()), F.col("home_won"))
+    fitted = fit_probability(examples, list(edges.values()), F.col("home_won"))
     lead = _HOME_POINTS + sum(edges[f"margin_{days}"] for days in FORM_DAYS) / len(FORM_DAYS)
     unfitted = 1 / (1 + F.exp(-lead / _POINTS_PER_LOG_ODDS))
-    would_leak = F.col("game_date_est") <= F.lit(seen["last_learned"])
-    probability = F.when(would_leak, unfitted).otherwise(fitted)
+    probability = F.when(is_early, unfitted).otherwise(fitted)
     return fixtures.where(is_scored).select(
         "game_id", probability.alias("home_win_probability"), "home_won"
     )
 
 
+def end_of_training(fixtures: DataFrame, season: int) -> date | None:
+    """The date that best parts the games of earlier seasons from those of this one.
+
+    It leaves the fewest games on the wrong side, so a mistyped date costs one example or one fitted
+    forecast, however far off it is. Results play no part. None means that it lies before all games.
+    """
+    side = F.when(F.col("season") < season, 1).when(F.col("season") == season, -1)
+    # There are no more rows than the calendar has days.
+    daily = fixtures.groupBy("game_date_est").agg(F.sum(side).alias("surplus"))
+    surplus = F.sum("surplus").over(Window.orderBy("game_date_est"))
+    cuts = daily.withColumn("surplus", surplus).where(F.col("surplus") > 0)
+    best = cuts.orderBy(F.desc("surplus"), "game_date_est").first()
+    return best["game_date_est"] if best else None
+
+
 def team_form(fixtures: DataFrame) -> DataFrame:
     """A team's ``form`` on each date that it plays: its mean result and margin on earlier dates."""
 
