@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -12,8 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.networks.connectivity import components
 from tallyhouse.operators.networks.memberships import grouped, strengths
 from tallyhouse.operators.skew import SaltedCache, skew_join
-from tallyhouse.sources.scratch import materialize_and_measure
-
+from tallyhouse.sources.scratch import Stored, materialize_and_measure
 
 # The customary modularity from which a grouping is taken to show real structure.
 _TELLING_MODULARITY = 0.3
@@ -26,6 +27,14 @@ class _Grouping:
     rows: DataFrame
     modularity: Fraction
     first_turn: float | None
+    discard: Callable[[], None]
+
+
+def _keep_better(held: _Grouping, rival: _Grouping) -> _Grouping:
+    """The rival if its modularity is higher, else the one held. The other's rows are removed."""
+    better, worse = (rival, held) if rival.modularity > held.modularity else (held, rival)
+    worse.discard()
+    return better
 
 
 def communities(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -37,7 +46,8 @@ def communities(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     Communities that have fallen apart are then split, which raises it again. So the result is at
     least as good as the guess, and each community is connected.
 
-    Modularity is compared in exact arithmetic, so every run gives the same grouping.
+    Modularity is compared in exact arithmetic, so every run gives the same grouping. A search
+    stores only its best grouping and the one on trial, however many sweeps it takes.
     """
     label = F.xxhash64(F.isnull("region"), "region", F.when(F.isnull("region"), F.col("node")))
     best, seen = materialize_and_measure(
@@ -51,7 +61,7 @@ def communities(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
             starts = [search.assess(best)]
             if starts[0].modularity < _TELLING_MODULARITY:
                 starts.append(search.assess(best.withColumn("community", F.xxhash64("node"))))
-            best = max(map(search.settle, starts), key=lambda found: found.modularity).rows
+            best = reduce(_keep_better, map(search.settle, starts)).rows
     within = memberships.join(best.select("node", "community"), "node", "left").select(
         "node", F.when(F.isnotnull("group"), F.struct("group", "community")).alias("group")
     )
@@ -77,10 +87,8 @@ class _Search:
             moves = F.col("turn") <= max(share, best.first_turn)
             moved = F.when(moves, F.col("preferred")).otherwise(F.col("community"))
             trial = self.assess(best.rows.withColumn("community", moved), next(sweeps))
-            if trial.modularity > best.modularity:
-                best, share = trial, min(1.5 * share, 1.0)
-            else:
-                share /= 2
+            best = _keep_better(best, trial)
+            share = min(1.5 * share, 1.0) if best is trial else share / 2
         return best
 
     def assess(self, grouping: DataFrame, sweep: int = 0) -> _Grouping:
@@ -103,7 +111,7 @@ class _Search:
         others = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
         gain = tie.cast("decimal(18)") * self.volume - strength * others
         turn = F.shiftrightunsigned(F.xxhash64("node", F.lit(sweep)), 11) / 2**53
-        assessed, seen = materialize_and_measure(
+        assessed = Stored(
             options.groupBy("node", "groups", "strength", "community")
             .agg(
                 F.max(F.struct(gain, is_own, "candidate"))["candidate"].alias("preferred"),
@@ -115,6 +123,7 @@ class _Search:
             expected=F.sum(strength * F.col("own_volume")),
             first_turn=F.min("turn"),
         )
+        seen = assessed.measured
         by_chance = Fraction(int(seen["expected"]), self.volume**2)
         modularity = Fraction(seen["inside"], self.volume) - by_chance
-        return _Grouping(assessed, modularity, seen["first_turn"])
+        return _Grouping(assessed.rows, modularity, seen["first_turn"], assessed.discard)

@@ -62,6 +62,18 @@ def materialize_and_measure(rows: DataFrame, /, **metrics: Column) -> Measured:
     return _store(rows, scratch_folder(rows.sparkSession, "rows"), metrics)
 
 
+class Stored:
+    """:func:`materialize_and_measure` for rows whose owner decides later whether they stay."""
+
+    def __init__(self, rows: DataFrame, /, **metrics: Column):
+        self._folder = scratch_folder(rows.sparkSession, "rows")
+        self.rows, self.measured = _store(rows, self._folder, metrics)
+
+    def discard(self) -> None:
+        """Remove the rows. No plan that reads them may run afterwards."""
+        self._folder.discard()
+
+
 @contextmanager
 def temporary(rows: DataFrame, /, **metrics: Column) -> Iterator[Measured]:
     """:func:`materialize_and_measure` for rows that are not needed after the ``with`` block."""

@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter, defaultdict
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -185,7 +186,16 @@ def test_a_misplaced_node_moves_to_its_community(spark):
     assert [label for _, label in rows_of(found)] == [0] * 5 + [5] * 5 + [20, 20, 30]
 
 
-def test_planted_communities_are_found_from_a_poor_guess(spark):
+def test_planted_communities_are_found_from_a_poor_guess_in_bounded_space(spark, monkeypatch):
+    assess, sweeps, kept = communities._Search.assess, [], []
+
+    def noting(search, *arguments):
+        grouping = assess(search, *arguments)
+        sweeps.append(Path(grouping.rows.inputFiles()[0].removeprefix("file:")))
+        kept.append(sum(file.exists() for file in sweeps))
+        return grouping
+
+    monkeypatch.setattr(communities._Search, "assess", noting)
     chance = random.Random(3)
     groups = [chance.sample(range(start, start + 8), 5) for start in (0, 8, 16, 24) * 12]
     groups += [(7, 8), (15, 16), (23, 24)]
@@ -195,6 +205,8 @@ def test_planted_communities_are_found_from_a_poor_guess(spark):
         frame(spark, "node bigint, region int", *((node, node % 2) for node in range(32))),
     )
     assert rows_of(found) == [(node, node // 8 * 8) for node in range(32)]
+    assert max(kept) <= 3 < len(sweeps)
+    assert sum(file.exists() for file in sweeps) == 1
 
 
 def test_a_team_that_is_not_in_the_header_has_no_opponent(spark):
