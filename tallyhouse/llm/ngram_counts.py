@@ -2,8 +2,14 @@
 
 A row per token would shuffle several times the size of the text. So documents travel in blocks of
 about a million tokens. A block sends each of its distinct n-grams once, with its count, to the
-shard that owns it, and the shard answers with the corpus totals in the same order. However frequent
-an n-gram is, its shard receives it once per block, and no table of counts is ever broadcast.
+shard that owns it, and the shard answers with the corpus totals in the same order. No table of
+counts is ever broadcast.
+
+Blocks and shards both grow in number with the corpus, so a block cannot write to every shard.
+Messages take a route of hops with a bounded fan-out. A relay on the way adds up one range of hashes
+for a team of senders and splits it into narrower ranges, and later hands the answers back. So a
+hop's messages grow in proportion to the corpus, every receiver holds about a block's worth of
+n-grams, and a frequent n-gram reaches it only once per sender of its team.
 
 N-grams are told apart by 64-bit hashes.
 """
@@ -12,32 +18,41 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import islice
+from functools import partial, reduce
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.expressions import or_empty
 from tallyhouse.llm.tasks import from_binary, offsets_of, slices_by_size, to_binary
 from tallyhouse.operators.skew import shuffle_width, task_count
-from tallyhouse.sources.scratch import materialize_and_measure, sparing_disk
+from tallyhouse.sources.scratch import Stored, materialize_and_measure, sparing_disk, temporary
 
 _BLOCKS_DDL = (
     "doc_ids array<long>, training array<boolean>, lengths array<int>, words binary, tokens binary"
 )
-_TEXT_BYTES_PER_BLOCK = 6 << 20
-_TOKENS_PER_SHARD = 1_000_000
+_QUESTIONS_DDL = "sender long, receiver long, ngrams binary, counts binary"
+_ANSWERS_DDL = "sender long, receiver long, totals binary"
 _TOKENS_PER_TASK = 2_000_000
 _START_OF_TEXT = np.uint64(1)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+@dataclass(frozen=True)
+class Sizes:
+    """How the counting is divided, which changes no count. Three such hops reach 10^14 tokens."""
+
+    block_bytes: int = 6 << 20
+    shard_tokens: int = 1_000_000
+    fan_out: int = 512
+
+
 class Block:
     """The tokens of some documents, one after the other."""
 
@@ -73,8 +88,8 @@ class Block:
             hashes = (context ^ context >> 32) * _ODD_MULTIPLIER + self._hashes
 
 
-def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices_by_size(batches, "text", _TEXT_BYTES_PER_BLOCK):
+def _to_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in slices_by_size(batches, "text", size):
         # Each text ends in a space, so its last part is empty. That part is the end token.
         parts = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.ascii_lower(batch["text"])))
         tokens = parts.flatten().cast(pa.binary()).dictionary_encode()
@@ -125,64 +140,113 @@ class Groups:
         return placed
 
 
-def _questions(row: pa.RecordBatch, n: int, shards: int) -> pa.RecordBatch:
-    block = Block(row)
-    ngrams = Groups(next(islice(block.ngrams(), n - 1, None)))
-    counts = ngrams.sums(block.per_token(block.training))
-    owners = ((ngrams.hashes >> 32) * np.uint64(shards) >> 32).view(np.int64)
-    bounds = np.flatnonzero(np.diff(owners, prepend=-1, append=-1))
-    return pa.record_batch(
-        {
-            "block": np.repeat(row["block"].to_numpy(), len(bounds) - 1),
-            "shard": owners[bounds[:-1]],
-            "ngrams": to_binary(ngrams.hashes, bounds),
-            "counts": to_binary(counts.astype("<i4"), bounds),
-        }
-    )
+@dataclass(frozen=True)
+class Hop:
+    """One step towards the shards, with a receiver for each range of hashes and team of senders."""
+
+    ranges: int
+    teams: int
+    count_type: str
+
+    def questions(self, sender: int, seat: int, ngrams: Groups, counts: np.ndarray) -> pa.Table:
+        """A sender's distinct n-grams and their sums, a row per range. Its seat gives its team."""
+        ranges = ((ngrams.hashes >> 32) * np.uint64(self.ranges) >> 32).view(np.int64)
+        bounds = np.flatnonzero(np.diff(ranges, prepend=-1, append=-1))
+        return pa.table(
+            {
+                "sender": np.full(len(bounds) - 1, sender),
+                "receiver": ranges[bounds[:-1]] * self.teams + seat % self.teams,
+                "ngrams": to_binary(ngrams.hashes, bounds),
+                "counts": to_binary(ngrams.sums(counts).astype(self.count_type), bounds),
+            }
+        )
+
+
+def plan_route(shards: int, fan_out: int) -> list[Hop]:
+    """The fewest hops that reach at least so many shards with ``fan_out`` messages per sender.
+
+    Each hop narrows the ranges as much as it widens the teams, so all receivers have like loads.
+    """
+    if fan_out < 2:
+        raise ValueError("the fan-out must be 2 or more")
+    hops = next(n for n in count(1) if fan_out**n >= shards)
+    width = next(n for n in count(1) if n**hops >= shards)
+    # Only a single block's counts are sure to fit into 32 bits.
+    return [
+        Hop(width**n, width ** (hops - n), "<i4" if n == 1 else "<i8") for n in range(1, hops + 1)
+    ]
+
+
+def _ask(batches: Iterator[pa.RecordBatch], n: int, hop: Hop) -> Iterator[pa.RecordBatch]:
+    for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+        block, sender = Block(row), row["block"][0].as_py()
+        ngrams = Groups(next(islice(block.ngrams(), n - 1, None)))
+        seat = xxh64_intdigest(sender.to_bytes(8))
+        yield from hop.questions(sender, seat, ngrams, block.per_token(block.training)).to_batches()
+
+
+def _pass_on(questions: pa.Table, arrival: Hop, departure: Hop) -> pa.Table:
+    relay = questions["receiver"][0].as_py()
+    ngrams = Groups(from_binary(questions["ngrams"], "<u8")[0])
+    counts = from_binary(questions["counts"], arrival.count_type)[0]
+    return departure.questions(relay, relay, ngrams, counts)
 
 
-def _answers(questions: pa.Table) -> pa.Table:
+def _answer(questions: pa.Table, arrival: Hop) -> pa.Table:
     hashes, bounds = from_binary(questions["ngrams"], "<u8")
     # The hashes of a shard agree in their first bytes.
     ngrams = Groups(hashes.byteswap())
-    totals = ngrams.sums(from_binary(questions["counts"], "<i4")[0])
+    totals = ngrams.sums(from_binary(questions["counts"], arrival.count_type)[0])
     learned = np.zeros(len(questions), np.int64)
     learned[0] = np.count_nonzero(totals)
-    return pa.table(
-        {
-            "block": questions["block"],
-            "shard": questions["shard"],
-            "totals": to_binary(ngrams.spread(totals), bounds),
-            "learned": learned,
-        }
-    )
+    return _replies(questions, ngrams.spread(totals), bounds).append_column("learned", [learned])
+
+
+def _pass_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    hashes, bounds = from_binary(questions["ngrams"], "<u8")
+    return _replies(questions, Groups(hashes).spread(_totals_in_order(answers)), bounds)
 
 
-def _exchange(blocks: DataFrame, n: int, shards: int, tasks: int) -> tuple[DataFrame, int]:
-    """The shards' answers about n-grams of one length, and how many distinct ones they learned."""
+def _replies(questions: pa.Table, totals: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    addresses = questions.select(["sender", "receiver"])
+    return addresses.append_column("totals", to_binary(totals, bounds))
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (_questions(batch.slice(at, 1), n, shards) for at in range(len(batch)))
 
-    answers = (
-        blocks.mapInArrow(ask, "block long, shard long, ngrams binary, counts binary")
-        .repartition(tasks, "shard")
-        .groupBy("shard")
-        .applyInArrow(_answers, "block long, shard long, totals binary, learned long")
-    )
-    stored, seen = materialize_and_measure(answers, learned=F.sum("learned"))
-    return stored.select("block", "shard", "totals", F.lit(n).alias("n")), seen["learned"] or 0
+def _totals_in_order(answers: pa.Table) -> np.ndarray:
+    """What one sender was told, in the ascending order of its n-grams."""
+    return from_binary(answers.sort_by("receiver")["totals"], "<i8")[0]
+
+
+def _exchange(questions: DataFrame, route: list[Hop], tasks: int) -> tuple[Stored, int]:
+    """The stored answers to a route's first questions, and how many n-grams the shards learned."""
+    arrival, *onward = route
+
+    def by(messages: DataFrame, end: str) -> GroupedData:
+        return messages.repartition(tasks, end).groupBy(end)
+
+    if not onward:
+        totals = by(questions, "receiver").applyInArrow(
+            lambda rows: _answer(rows, arrival), f"{_ANSWERS_DDL}, learned long"
+        )
+        answers = Stored(totals, learned=F.sum("learned"))
+        return answers, answers.measured["learned"] or 0
+    with temporary(questions) as (stored, _):
+        relays = by(stored, "receiver")
+        sums = relays.applyInArrow(lambda rows: _pass_on(rows, arrival, onward[0]), _QUESTIONS_DDL)
+        received, learned = _exchange(sums, onward, tasks)
+        answered = relays.cogroup(by(received.rows, "sender"))
+        answers = Stored(answered.applyInArrow(_pass_back, _ANSWERS_DDL))
+    received.discard()
+    return answers, learned
 
 
 # For one length of n-gram: a block's tokens grouped by n-gram, and each group's training count.
 Counted = tuple[Groups, np.ndarray]
 
 
-def _counted(block: Block, answers: pa.Table, order: int, shards: int) -> Iterator[Counted]:
+def _counted(block: Block, answers: pa.Table, order: int) -> Iterator[Counted]:
     for n, hashes in zip(range(1, order + 1), block.ngrams(), strict=False):
-        received = answers.filter(pc.equal(answers["n"], n)).sort_by("shard")["totals"]
-        yield Groups(hashes), from_binary(received, "<i8")[0]
+        yield Groups(hashes), _totals_in_order(answers.filter(pc.equal(answers["n"], n)))
 
 
 @dataclass(frozen=True)
@@ -201,13 +265,13 @@ class CountedCorpus:
     The tokens of a text are its words, with A to Z in lower case, and one end token.
     """
 
-    def __init__(self, docs: DataFrame, training: Column, order: int):
+    def __init__(self, docs: DataFrame, training: Column, order: int, sizes: Sizes = Sizes()):
         texts = docs.select(
             F.col("doc_id").cast("long"),
             F.coalesce(training, F.lit(False)).alias("training"),
             F.concat(or_empty("text"), F.lit(" ")).alias("text"),
         )
-        blocks = texts.mapInArrow(_to_blocks, _BLOCKS_DDL)
+        blocks = texts.mapInArrow(partial(_to_blocks, size=sizes.block_bytes), _BLOCKS_DDL)
         learned = "filter(lengths, (_, i) -> training[i])"
         with sparing_disk(docs.sparkSession):
             self._blocks, seen = materialize_and_measure(
@@ -224,25 +288,30 @@ class CountedCorpus:
                 },
             )
             # Several shards per shuffle partition even out the partitions' loads.
-            least = 8 * shuffle_width(docs.sparkSession)
-            self._shards = max(seen["all_tokens"] // _TOKENS_PER_SHARD, least)
+            least = min(8 * shuffle_width(docs.sparkSession), sizes.fan_out)
+            shards = max(seen["all_tokens"] // sizes.shard_tokens, least)
+            self.route = plan_route(shards, sizes.fan_out)
             self._tasks = task_count(docs.sparkSession, seen["all_tokens"], _TOKENS_PER_TASK)
-            exchanges = [
-                _exchange(self._blocks, n, self._shards, self._tasks) for n in range(1, order + 1)
-            ]
-        answers, distinct = zip(*exchanges, strict=True)
+            answers, distinct = zip(*map(self._count, range(1, order + 1)), strict=True)
         self._answers = reduce(DataFrame.union, answers)
         self.totals = Totals(order, seen["documents"], seen["learned_tokens"], distinct[0])
 
+    def _count(self, n: int) -> tuple[DataFrame, int]:
+        """The answers to each block about n-grams of one length, and how many were learned."""
+        questions = self._blocks.mapInArrow(partial(_ask, n=n, hop=self.route[0]), _QUESTIONS_DDL)
+        answers, learned = _exchange(questions, self.route, self._tasks)
+        columns = ("sender AS block", "receiver", "totals", f"{n} AS n")
+        return answers.rows.selectExpr(*columns), learned
+
     def map_blocks(
         self, function: Callable[[Block, Iterator[Counted]], pa.Table], schema: str
     ) -> DataFrame:
         """Apply a function to each block and its counts, which come from n = 1 upwards."""
-        order, shards = self.totals.order, self._shards
+        order = self.totals.order
 
         def apply(row: pa.Table, answers: pa.Table) -> pa.Table:
             block = Block(row)
-            return function(block, _counted(block, answers, order, shards))
+            return function(block, _counted(block, answers, order))
 
         blocks, answers = (
             rows.repartition(self._tasks, "block").groupBy("block")
