@@ -67,6 +67,26 @@ def test_the_model_is_right_about_held_out_urls(spark):
     assert sum(blocked == (verdict == BLOCK) for blocked, verdict in outcomes) >= 295
 
 
+def test_held_out_urls_that_only_contain_a_telling_word_are_allowed(spark):
+    harmless = {"crack": "nutcracker", "bets": "alphabets", "pills": "spillsway"}
+
+    def look_alikes(seed, count):
+        """Made-up urls, each with a telling word or with a harmless one that contains it."""
+        chance = random.Random(seed)
+        for _ in range(count):
+            word, blocked = chance.choice(list(harmless)), chance.random() < 0.5
+            labels = [*chance.sample(VOCABULARY, 2), word if blocked else harmless[word]]
+            yield f"https://{'-'.join(chance.sample(labels, 3))}.test/", blocked
+
+    training, held_out = set(look_alikes(1, 600)), set(look_alikes(2, 200))
+    model = train_url_model(labelled(spark, sorted(training)))
+    judged = judge_urls(labelled(spark, sorted(held_out - training)), model)
+    outcomes = rows_of(judged, "blocked", "verdict")
+    for is_blocked, right in ((True, BLOCK), (False, ALLOW)):
+        verdicts = [verdict for blocked, verdict in outcomes if blocked == is_blocked]
+        assert verdicts.count(right) >= 0.95 * len(verdicts) > 0
+
+
 @pytest.mark.parametrize("examples", [4, 150])
 def test_the_model_is_the_ridge_regression_on_the_n_grams_of_all_examples(spark, examples):
     def grams(url):
