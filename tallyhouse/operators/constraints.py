@@ -126,11 +126,6 @@ def upsert(
     return without_keys_of(target, source, keys).unionByName(incoming.drop("_stored"))
 
 
-def matching(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target's rows that have one of the source's keys. A small source spares it a shuffle."""
-    return target.join(source.select(*keys), list(keys), "left_semi")
-
-
 def replace_groups(
     target: DataFrame, source: DataFrame, keys: Sequence[str], touched: DataFrame | None = None
 ) -> DataFrame:

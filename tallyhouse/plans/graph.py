@@ -12,10 +12,10 @@ from tallyhouse.functions.columns import all_present, any_of, greatest_first
 from tallyhouse.functions.json_text import is_well_formed_json
 from tallyhouse.functions.numbers import sum_of_known
 from tallyhouse.operators import graph
-from tallyhouse.operators.constraints import is_unlisted, matching, screen
+from tallyhouse.operators.constraints import is_unlisted, screen
 from tallyhouse.operators.facts import dedupe
 from tallyhouse.operators.graph import EDGE_KEY, PARSED, VERTEX_KEY, Endpoint
-from tallyhouse.operators.key_filters import narrowed
+from tallyhouse.operators.key_filters import narrowed, with_keys_of
 from tallyhouse.plans import box_scores
 from tallyhouse.plans.box_scores import APPEARANCE_KEY
 from tallyhouse.sources.inputs import GAME_DETAILS, STAGED_EDGES
@@ -163,14 +163,14 @@ def updated_team_vertices(stored: DataFrame, teams: DataFrame) -> DataFrame:
         F.col("identifier").cast("bigint").alias("team_id"), *TEAM_PROPERTIES
     )
     new = teams.withColumnRenamed("yearfounded", "year_found")
-    return team_vertices(new.unionByName(matching(known, teams, ["team_id"])))
+    return team_vertices(new.unionByName(with_keys_of(known, teams, ["team_id"])))
 
 
 def updated_player_vertices(stored: DataFrame, additions: DataFrame) -> DataFrame:
     """The :func:`player_vertices` of further lines, with their ``stored`` totals added in."""
     new, old = (
         graph.with_properties(rows, PLAYER_PROPERTIES).alias(name)
-        for name, rows in {"new": additions, "old": matching(stored, additions, VERTEX_KEY)}.items()
+        for name, rows in {"new": additions, "old": narrowed(stored, additions, VERTEX_KEY)}.items()
     )
     combiners = {
         "player_name": F.greatest,

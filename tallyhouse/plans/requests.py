@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import times
 from tallyhouse.operators import activity, metric_arrays
+from tallyhouse.operators.key_filters import narrowed
 from tallyhouse.sources.inputs import STORED_METRICS, WEB_EVENTS
 from tallyhouse.sources.tables import Table, TableSpec
 
@@ -247,9 +248,10 @@ def restatements(arrays: DataFrame, late: DataFrame) -> DataFrame:
         F.dayofmonth("date_current").alias("slot"),
         "num_hits",
     )
-    stored = arrays.where(F.col("metric_name") == SITE_HITS)
+    key = ["user_id", "month_start"]
+    stored = narrowed(arrays.where(F.col("metric_name") == SITE_HITS), slots, key)
     old = F.coalesce(F.try_element_at("metric_array", "slot").cast("bigint"), F.lit(0))
-    return slots.join(stored, ["user_id", "month_start"], "left").select(
+    return slots.join(stored, key, "left").select(
         "user_id",
         "month_start",
         "slot",

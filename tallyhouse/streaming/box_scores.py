@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.jobs import facts as fact_jobs
 from tallyhouse.jobs.concurrency import meanwhile
-from tallyhouse.operators.constraints import matching
+from tallyhouse.operators.key_filters import with_keys_of
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.plans import facts, graph
 from tallyhouse.plans.facts import GAME_HEADERS, HEADER_COLUMNS
@@ -58,7 +58,7 @@ def upsert_facts(warehouse: Warehouse, batch: Batch) -> None:
         if not sweeping:
             retried = skew_join(retried, fresh, ["game_id"], "left_semi")
         lines = new_lines.unionByName(retried)
-        known = matching(headers.read(), lines.select("game_id").distinct(), ["game_id"])
+        known = with_keys_of(headers.read(), lines, ["game_id"])
         with (
             temporary(facts.dated_lines(lines, known.unionByName(fresh))) as (dated, _),
             meanwhile(warehouse.spark, lambda: keep_waiting(dated)),

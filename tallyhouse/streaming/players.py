@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.jobs import dimensions
 from tallyhouse.operators import cumulative
-from tallyhouse.operators.constraints import matching
+from tallyhouse.operators.key_filters import with_keys_of
 from tallyhouse.plans.players import FIRST_SEASON, PLAYERS, PLAYERS_SCD, STATISTICS
 from tallyhouse.sources.scratch import temporary
 from tallyhouse.sources.tables import TableSpec, Warehouse
@@ -45,7 +45,7 @@ def restate_players(
     streams of several versions can share it.
     """
     histories = warehouse.table(PLAYER_HISTORIES)
-    affected = matching(histories.read(), batch.rows, STATISTICS.keys)
+    affected = with_keys_of(histories.read(), batch.rows, STATISTICS.keys)
     seasons = cumulative.flatten_history(affected, STATISTICS).unionByName(batch.rows)
     merged = cumulative.cumulate_through(seasons, STATISTICS, *_EVERY_SEASON)
     with temporary(merged.drop(STATISTICS.as_of)) as (changed, _):

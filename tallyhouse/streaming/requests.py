@@ -12,7 +12,7 @@ from tallyhouse.functions.columns import all_of
 from tallyhouse.functions.times import strict_timestamp
 from tallyhouse.jobs.metrics import add_hit_arrays
 from tallyhouse.operators import activity
-from tallyhouse.operators.constraints import matching
+from tallyhouse.operators.key_filters import with_keys_of
 from tallyhouse.plans import requests
 from tallyhouse.plans.requests import ARRAY_METRICS, USERS_CUMULATED
 from tallyhouse.sources.inputs import WEB_EVENTS
@@ -100,7 +100,7 @@ def add_active_dates(warehouse: Warehouse, batch: Batch) -> None:
     with temporary(lists, latest=F.max(F.array_max("dates_active"))) as (arrived, seen):
         if seen["latest"] is not None:
             as_of = max(seen["latest"], _latest_day(table))
-            stored = matching(table.read(), arrived, table.spec.key)
+            stored = with_keys_of(table.read(), arrived, table.spec.key)
             table.revise(activity.datelist_merge(stored, arrived, as_of), as_of=str(as_of))
 
 

@@ -4,11 +4,12 @@ from datetime import date
 
 import pytest
 
+from tallyhouse.jobs import facts as fact_jobs
 from tallyhouse.jobs import graph as graph_jobs
 from tallyhouse.operators.constraints import key_violations, upsert
 from tallyhouse.operators.key_filters import narrowed, split, with_keys_of, without_keys_of
-from tallyhouse.plans import graph
-from tallyhouse.sources.inputs import GAME_DETAILS
+from tallyhouse.plans import facts, graph, requests
+from tallyhouse.sources.inputs import GAME_DETAILS, GAMES, WEB_EVENTS
 from tallyhouse.sources.scratch import materialize
 from tests.builders import configured, frame
 from tests.comparison import plan_of, rows_of, scanned_rows, shuffled_rows
@@ -64,6 +65,30 @@ def test_a_merge_of_pairs_leaves_the_other_stored_edges_out_of_its_shuffle(
     assert changes.where("action = 'updated'").count() == additions.count()
 
 
+def test_further_lines_shuffle_only_the_facts_and_vertices_that_they_touch(
+    spark, warehouse, sample_inputs
+):
+    details, games = (each.read(spark, sample_inputs) for each in (GAME_DETAILS, GAMES))
+    fact_jobs.load(warehouse, details, games)
+    batch = details.where("pmod(hash(player_id), 50) = 0")
+    lines = materialize(facts.dated_lines(batch, games))
+    rivals, stored = fact_jobs.with_defenders(warehouse, lines), warehouse.table(facts.FACTS).read()
+    assert shuffled_rows(rivals) < 3.2 * lines.count() < stored.count() / 4
+    assert not rivals.where("NOT is_new").isEmpty()
+    vertices, additions = (materialize(graph.player_vertices(rows)) for rows in (details, batch))
+    updated = graph.updated_player_vertices(vertices, additions)
+    assert shuffled_rows(updated) < 2.5 * additions.count() < vertices.count() / 4
+
+
+def test_late_hits_shuffle_only_their_own_arrays(spark, sample_inputs):
+    daily = requests.daily_hits(requests.hits(WEB_EVENTS.read(spark, sample_inputs)))
+    arrays = materialize(requests.hit_arrays(daily))
+    late = materialize(daily.where("pmod(hash(user_id, date_current), 200) = 0"))
+    changes = requests.restatements(arrays, late)
+    assert shuffled_rows(changes) < 2.2 * late.count() < arrays.count() / 4
+    assert changes.where("new_hits = 2 * old_hits").count() == late.count()
+
+
 def test_too_many_keys_are_filtered_by_their_leading_column_or_not_at_all(stored):
     batch = stored.where("pmod(owner, 10) = 0")
     by_owner, others = split(stored, batch, KEY, most_blocks=8)
