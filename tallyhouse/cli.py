@@ -23,6 +23,7 @@ from tallyhouse.jobs import (
     facts,
     graph,
     metrics,
+    nightly,
     players,
     reports,
     request_log,
@@ -88,11 +89,14 @@ LOADS = {
     "log": Job(request_log.load, [WEB_EVENTS]),
     "log-days": Job(request_log.load_days, [WEB_EVENTS], ["first_day", "day"]),
     "log-arrivals": Job(request_log.add_arrivals, [WEB_EVENTS], ["day"]),
+    "nightly-start": Job(nightly.start, [WEB_EVENTS], ["day"]),
+    "nightly": Job(nightly.run, [WEB_EVENTS], ["day"]),
     "activity": Job(activity.load_day, [WEB_EVENTS], ["day"]),
     "activity-logged": Job(activity.load_logged_day, [], ["day"]),
     "activity-catch-up": Job(activity.catch_up, [WEB_EVENTS], ["day"]),
     "activity-bootstrap": Job(activity.bootstrap, [WEB_EVENTS], ["day"]),
     "activity-backfill": Job(activity.backfill, [WEB_EVENTS]),
+    "activity-late": Job(activity.restate, [WEB_EVENTS]),
     "activity-sketches": Job(activity.load_sketches, [WEB_EVENTS]),
     "metrics": Job(metrics.load_day, [WEB_EVENTS], ["day"]),
     "metrics-logged": Job(metrics.load_logged_day, [], ["day"]),

@@ -8,6 +8,7 @@ once, in a single pass that also fills the log's quarantine. A daily load then o
 from __future__ import annotations
 
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +22,28 @@ from tallyhouse.sources.tables import Warehouse
 
 def load(warehouse: Warehouse, events: DataFrame) -> None:
     """Replace the log by all raw requests."""
-    _replace(warehouse, events, days=None)
+    _replace(warehouse, events, days=None, arrivals=None)
 
 
 def load_days(warehouse: Warehouse, events: DataFrame, first_day: date, day: date) -> None:
     """Replace a range of days of the log by their raw requests, late ones included."""
-    _replace(warehouse, requests.of_days(events, first_day, day), days_between(first_day, day))
+    days = days_between(first_day, day)
+    _replace(warehouse, requests.of_days(events, first_day, day), days, arrivals=None)
 
 
-def _replace(warehouse: Warehouse, events: DataFrame, days: list[date] | None) -> None:
+def load_received(warehouse: Warehouse, events: DataFrame, day: date) -> None:
+    """Replace the log by the requests received up to a past day, so that arrivals can follow."""
+    received = events.where(requests.received_day() <= day)
+    _replace(warehouse, received, days=None, arrivals=[], received_through=str(day))
+
+
+def _replace(
+    warehouse: Warehouse, events: DataFrame, days: list[date] | None, **progress: Any
+) -> None:
     log, rejects = warehouse.table(REQUEST_LOG), warehouse.table(REQUEST_LOG_QUARANTINE)
     drafts = log.stage_with([rejects], requests.logged(events), days)
     for table, draft in zip([rejects, log], drafts, strict=True):
-        table.publish(draft, arrivals=None)
+        table.publish(draft, **progress)
 
 
 def add_arrivals(warehouse: Warehouse, events: DataFrame, day: date) -> None:
@@ -44,16 +54,33 @@ def add_arrivals(warehouse: Warehouse, events: DataFrame, day: date) -> None:
     log, rejects = warehouse.table(REQUEST_LOG), warehouse.table(REQUEST_LOG_QUARANTINE)
     if (added := log.progress("arrivals", [])) is None:
         raise ConstraintViolation(f"it is not known which arrivals {REQUEST_LOG.name} holds")
-    if str(day) in added:
+    if str(day) in added or str(day) <= log.progress("received_through", ""):
         return
     arrived = requests.logged(events.where(requests.received_day() == day))
     drafts = log.stage_with([rejects], arrived, [day], appending=True)
+    latest = {str(day): [str(each) for each in log.changed_by(drafts[-1])]}
     for table, draft in zip([rejects, log], drafts, strict=True):
         if str(day) not in (added := table.progress("arrivals", [])):
-            table.publish(draft, arrivals=[*added, str(day)])
+            table.publish(draft, arrivals=[*added, str(day)], days_of_arrival=latest)
 
 
 def hits_on(warehouse: Warehouse, day: date) -> DataFrame:
     """The logged requests of one day that have a user. The day must have been loaded."""
-    logged = warehouse.table(REQUEST_LOG).snapshot(day)
+    return _hits(warehouse.table(REQUEST_LOG).snapshot(day))
+
+
+def hits_due(warehouse: Warehouse, day: date) -> DataFrame:
+    """The hits that can first be counted when a day ends, so that each is due on just one day.
+
+    These are its own as far as they have been received, and the earlier ones received on it. For
+    the log's latest arrivals, only the folders that they were added to are opened.
+    """
+    log = warehouse.table(REQUEST_LOG)
+    touched = log.progress("days_of_arrival", {}).get(str(day), log.partitions())
+    earlier = log.read(each for each in touched if str(each) < str(day))
+    punctual = log.snapshot(day).where(requests.received_day() <= day)
+    return _hits(punctual.union(earlier.where(requests.received_day() == day)))
+
+
+def _hits(logged: DataFrame) -> DataFrame:
     return logged.where(F.isnotnull("user_id")).withColumnRenamed("event_date", "day")

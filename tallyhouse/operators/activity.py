@@ -7,7 +7,7 @@ busiest user's row is no longer than the calendar.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from tallyhouse.functions.arrays import or_empty, sorted_union
 from tallyhouse.functions.bits import day_mask, days_set
 from tallyhouse.functions.columns import all_present
 from tallyhouse.functions.times import calendar
+from tallyhouse.operators.key_filters import narrowed
 from tallyhouse.operators.skew import step_join
 
 
@@ -63,16 +64,45 @@ def datelist_step(
     )
 
 
-def datelist_merge(stored: DataFrame, arrived: DataFrame, as_of: date) -> DataFrame:
-    """The snapshot of ``as_of`` with the days of two others, whose days may interleave."""
+def datelist_merge(
+    stored: DataFrame, arrived: DataFrame, as_of: date, hashed: bool = False
+) -> DataFrame:
+    """The snapshot of ``as_of`` with the days of two others, whose days may interleave.
+
+    For ``hashed``, see :func:`~tallyhouse.operators.skew.step_join`.
+    """
     more = arrived.select("user_id", F.col("dates_active").alias("_more"))
-    return stored.join(more, "user_id", "full").select(
+    return step_join(stored, more, ["user_id"], hashed).select(
         "user_id",
         sorted_union("dates_active", "_more").alias("dates_active"),
         F.lit(as_of).alias("date_current"),
     )
 
 
+def datelist_corrections(
+    snapshot: DataFrame, arrived: DataFrame, days: Sequence[date]
+) -> DataFrame:
+    """The rows that the ``arrived`` lists change in, or add to, the snapshots of some ``days``.
+
+    ``snapshot`` is that of the last of these days. The earlier ones hold the beginnings of its
+    lists, so they need not be read. A user's rows change from their first unknown date on, and a
+    user whose dates are all known has none.
+    """
+    stored = narrowed(snapshot, arrived, ["user_id"])
+    known = stored.select("user_id", F.col("dates_active").alias("_known"))
+    merged = arrived.join(known, "user_id", "left").select(
+        "user_id",
+        sorted_union("_known", "dates_active").alias("_dates"),
+        F.array_min(F.array_except("dates_active", or_empty("_known"))).alias("_first_unknown"),
+    )
+    snapshots = F.lit(list(days)).cast("array<date>")
+    stale = F.filter(snapshots, lambda day: day >= F.col("_first_unknown"))
+    so_far = F.filter("_dates", lambda day: day <= F.col("date_current"))
+    return merged.withColumn("date_current", F.explode(stale)).select(
+        "user_id", so_far.alias("dates_active"), "date_current"
+    )
+
+
 def datelist_backfill(snapshot: DataFrame) -> DataFrame:
     """A snapshot with all the daily ones before it, each user starting on their first day."""
     next_active = F.get("dates_active", F.col("_position") + 1)

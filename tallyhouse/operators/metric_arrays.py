@@ -108,10 +108,23 @@ def pack(daily: DataFrame, metrics: Mapping[str, str], through: Column | None =
 def add_arrays(arrays: DataFrame, increments: DataFrame) -> DataFrame:
     """Upsert by addition: matching arrays are summed slot by slot, and new keys are inserted."""
     more = increments.withColumnRenamed("metric_array", "_more")
+    return _summed(step_join(arrays, more, METRIC_KEY))
+
+
+def add_to_month(arrays: DataFrame, increments: DataFrame, metric: str, month: date) -> DataFrame:
+    """:func:`add_arrays` for one month of one metric, whose ``arrays`` lie in buckets by user.
+
+    These are neither shuffled nor sorted.
+    """
+    more = increments.select("user_id", F.col("metric_array").alias("_more"))
+    joined = step_join(arrays, more, ["user_id"], hashed=True)
+    return _summed(joined.withColumns({"month_start": F.lit(month), "metric_name": F.lit(metric)}))
+
+
+def _summed(joined: DataFrame) -> DataFrame:
     summed = F.when(F.isnull("_more"), F.col("metric_array")).otherwise(
         add_slots("metric_array", "_more")
     )
-    joined = arrays.join(more, list(METRIC_KEY), "full")
     return joined.select(*METRIC_KEY, summed.alias("metric_array"))
 
 

@@ -136,6 +136,12 @@ def days_late() -> Column:
     return F.datediff(received_day(), "day")
 
 
+def came_late() -> Column:
+    """Whether a raw request has a valid time and was received on a later day. It is never null."""
+    made = times.strict_timestamp("event_time").cast("date")
+    return F.coalesce(received_day() > made, F.lit(False))
+
+
 def hits(events: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
     """The requests that have a user and a valid time, with that time's ``day``.
 

@@ -70,6 +70,14 @@ def user_activity_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.table(USERS_CUMULATED).read()
 
 
+def user_activity_late_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all snapshots without the late requests, correct them for those, and return them."""
+    warehouse, events = Warehouse.scratch(spark), WEB_EVENTS.read(spark, folder)
+    jobs.backfill(warehouse, events.where(~requests.came_late()))
+    jobs.restate(warehouse, events.where(requests.came_late()))
+    return warehouse.table(USERS_CUMULATED).read()
+
+
 def user_active_days(spark: SparkSession, folder: str) -> DataFrame:
     """Each user with each date on which they made a request."""
     return requests.active_days(requests.hits(WEB_EVENTS.read(spark, folder)))

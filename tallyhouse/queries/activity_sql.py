@@ -41,6 +41,9 @@ GROUP BY user_id, date_current"""
 MONTH_END_DATELISTS = _datelists("SELECT DATE '2023-01-31'")
 CAUGHT_UP_DATELISTS = _datelists("SELECT DATE '2023-01-28' + unnest([0, 1, 2, 3])")
 ALL_DATELISTS = _datelists("FROM calendar")
+RESTATED_DATELISTS = _datelists("""
+    SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE
+    FROM hits WHERE received_at::DATE <= day""")
 
 _AGES = f"""
 WITH {ACTIVE}

@@ -202,11 +202,18 @@ class Table:
         """Add ``rows``, none of whose keys may be stored already."""
         self.publish(self._add(rows, self._current()), **progress)
 
-    def revise(self, rows: DataFrame, removed: DataFrame | None = None, **progress: Any) -> None:
+    def revise(
+        self,
+        rows: DataFrame,
+        removed: DataFrame | None = None,
+        staged: Publication | None = None,
+        **progress: Any,
+    ) -> None:
         """Put ``rows`` in place of the stored rows of their partition with the same ``revised_by``.
 
         Only these rows are written, and readers take the newest of each key. Once a partition has
-        gathered many revisions, they are folded into it.
+        gathered many revisions, they are folded into it. A draft that was ``staged`` for other
+        partitions is published in the same step.
 
         In a table with the internal column :data:`REMOVED`, a row for which that is true takes the
         stored rows' place without being seen itself. So do the rows of ``removed``.
@@ -214,7 +221,7 @@ class Table:
         if removed is not None:
             flag = F.lit(True).cast(self.spec.internal[REMOVED])
             rows = rows.unionByName(removed.withColumn(REMOVED, flag), allowMissingColumns=True)
-        draft = self._add(rows, self._current(), replacing=True)
+        draft = self._add(rows, staged or self._current(), replacing=True)
         self.publish(draft, **progress)
         if any(len(paths) > _MOST_REVISIONS for paths in draft.folders.values()):
             self.compact()
@@ -279,6 +286,12 @@ class Table:
                     folder.move_to(loads[name] / f"{tables[name].spec.partition_by}={value}")
             return [table._admit(loads[name], *bases[name]) for name, table in tables.items()]
 
+    def changed_by(self, draft: Publication) -> list[Partition]:
+        """The partitions of a draft whose rows are not the stored ones."""
+        stored = self._current().folders
+        names = (name for name, paths in draft.folders.items() if paths != stored.get(name, []))
+        return [self._partition(name) for name in sorted(names)]
+
     def publish(self, draft: Publication, **progress: Any) -> None:
         """Make a staged load visible. This fails if another one has been published meanwhile."""
         spec, progress = asdict(self.spec), draft.progress | progress
