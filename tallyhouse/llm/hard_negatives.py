@@ -131,15 +131,38 @@ def _unpack_key(key: bytes) -> tuple[int, int, bool, int]:
     return anchor - _BIAS, _BIAS - score, is_negative, row - _BIAS
 
 
+def first_in_windows(
+    scores: np.ndarray, are_eligible: np.ndarray, windows: Iterable[range], count: int
+) -> set[int]:
+    """The places of the ``count`` highest eligible scores within each of the windows.
+
+    If that many scores lie under every window's upper end, no lower one can be among the first of
+    any. So all scores are ranked only once, and each window then looks at the few that are left.
+    """
+    if not (bounds := {(window.start, window.stop) for window in windows if window}):
+        return set()
+    starts, stops = zip(*bounds, strict=True)
+    under_all = _first(scores, are_eligible & _within(scores, min(starts), min(stops)), count)
+    lowest = scores[under_all[-1]] if len(under_all) == count else min(starts)
+    left = np.flatnonzero(are_eligible & _within(scores, lowest, max(stops)))
+    firsts = [_first(scores[left], _within(scores[left], *each), count) for each in bounds]
+    return set(left[np.concatenate(firsts)].tolist())
+
+
+def _within(scores: np.ndarray, start: int, stop: int) -> np.ndarray:
+    return (scores >= start) & (scores < stop)
+
+
 def _keys_in_tile(shard: pa.Table, block: pa.Table, mining: Mining) -> pa.Table:
     """The keys of the positives that lie in this shard, and of its first rows in every window."""
     shard, keys = shard.sort_by("vec_id"), []
     ids, anchors = shard["vec_id"].to_numpy(), block.select(["vec_id", "positives"]).to_pylist()
     for anchor, (scores, alike) in zip(anchors, _scored(shard, block), strict=True):
-        sent = np.isin(ids, [positive["positive_id"] for positive in anchor["positives"]])
-        for window in {mining.window(positive["score"]) for positive in anchor["positives"]}:
-            inside = ~alike & (scores >= window.start) & (scores < window.stop)
-            sent[_first(scores, inside, mining.negatives)] = True
+        positive_ids = [positive["positive_id"] for positive in anchor["positives"]]
+        places = ids.searchsorted(positive_ids).clip(max=len(ids) - 1)
+        windows = (mining.window(positive["score"]) for positive in anchor["positives"])
+        negatives = first_in_windows(scores, ~alike, windows, mining.negatives)
+        sent = [*places[ids[places] == positive_ids], *negatives]
         pairs = (column[sent].tolist() for column in (scores, ~alike, ids))
         keys += map(partial(pack_key, anchor["vec_id"]), *pairs)
     return pa.table([keys], schema=_KEYS)

@@ -5,8 +5,16 @@ from itertools import count, islice
 
 import numpy as np
 import pytest
-
-from tallyhouse.llm.hard_negatives import Mining, emit_triplets, mine_hard_negatives, pack_key
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from tallyhouse.llm.hard_negatives import (
+    Mining,
+    emit_triplets,
+    first_in_windows,
+    mine_hard_negatives,
+    pack_key,
+)
 from tests.comparison import rows_of
 from tests.llm.corpora import UNUSABLE_VECTORS, embeddings
 
@@ -98,3 +106,16 @@ def test_triplets_are_emitted_before_an_anchors_keys_have_ended():
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError):
         Mining(**settings)
+
+
+@settings(max_examples=500)
+@given(
+    st.lists(st.tuples(st.integers(-2, 12), st.booleans()), min_size=1, max_size=60),
+    st.lists(st.builds(range, st.integers(-2, 8), st.integers(0, 13)), max_size=5),
+    st.integers(1, 4),
+)
+def test_one_ranking_finds_the_first_rows_of_every_window_despite_ties(rows, windows, wanted):
+    scores, are_eligible = map(np.array, zip(*rows, strict=True))
+    ranked = sorted(np.flatnonzero(are_eligible), key=lambda at: (-scores[at], at))
+    firsts = ([at for at in ranked if scores[at] in window][:wanted] for window in windows)
+    assert first_in_windows(scores, are_eligible, windows, wanted) == set().union(*firsts)
