@@ -19,6 +19,10 @@ from tallyhouse.llm.tasks import offsets_of, unfold
 WALKS_AT_ONCE = 256
 
 _BACKLINKS_AT_ONCE = 4
+# A walk follows one candidate at a time for each so many that its beam holds.
+_BEAM_PER_FOLLOWED = 16
+# So many bytes of gathered vectors stay in the processor's cache until they are scored.
+_BYTES_AT_ONCE = 1 << 18
 _FOLLOWED = 1
 # Sorts after every real candidate and needs no following.
 _NO_CANDIDATE = (np.iinfo(np.int32).max << 32) | _FOLLOWED
@@ -42,6 +46,12 @@ def _scores(candidates: np.ndarray) -> np.ndarray:
     return -_sortable((candidates >> 32).astype(np.int32)).view(np.float32)
 
 
+def _without_zeros(numbers: np.ndarray) -> np.ndarray:
+    """Each row's positive numbers, with only as many zeros as it needs to match the fullest row."""
+    ordered = np.sort(numbers)
+    return ordered[:, np.count_nonzero(ordered.max(axis=0) == 0) :]
+
+
 def _slots(layers: int, links: int) -> np.ndarray:
     """The bottom layer has room for twice the links, and for one to the next node."""
     return np.array([2 * links + 1] + [links] * (layers - 1))
@@ -91,12 +101,16 @@ class Graph:
         return _candidates(queries @ self.vectors[:1].T, np.int64(0), np.True_)
 
     def _score(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
+        scores = np.empty((*nodes.shape, 1), np.float32)
+        rows = 1 + _BYTES_AT_ONCE // max(nodes.shape[1] * self.vectors[0].nbytes, 1)
+        for part in (slice(start, start + rows) for start in range(0, len(nodes), rows)):
+            np.matmul(self.vectors.take(nodes[part], axis=0), queries[part, :, None], scores[part])
+        return scores[:, :, 0]
 
     def _walk(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> np.ndarray:
-        """Follow the links of the nearest open candidate until the ``beam`` nearest are done."""
+        """Follow the links of the nearest open candidates until the ``beam`` nearest are done."""
         found = np.full((len(queries), beam), _NO_CANDIDATE)
         unseen = np.ones(len(queries) * len(layer), bool)
         walk, place = np.nonzero(entries != _NO_CANDIDATE)
@@ -104,16 +118,22 @@ class Graph:
         unseen[walk * len(layer) + _nodes(found[walk, place])] = False
         walking, best = np.arange(len(queries)), found.copy()
         while len(walking):
-            nearest = np.arange(len(walking)), (best.astype(np.int8) & _FOLLOWED).argmin(axis=1)
-            if (is_done := best[nearest] & _FOLLOWED > 0).any():
+            are_followed = best.astype(np.int8) & _FOLLOWED
+            if (is_done := are_followed.all(axis=1)).any():
                 found[walking[is_done]] = best[is_done]
                 walking, best, queries = walking[~is_done], best[~is_done], queries[~is_done]
                 continue
-            best[nearest] |= _FOLLOWED
-            reached = layer[_nodes(best[nearest])]
-            marks = walking[:, None] * len(layer) + reached
-            arrivals = _candidates(self._score(queries, reached), reached, unseen.take(marks))
-            unseen[marks] = False
+            reached = []
+            for _ in range(max(beam // _BEAM_PER_FOLLOWED, 1)):
+                nearest = np.arange(len(walking)), are_followed.argmin(axis=1)
+                are_followed[nearest] = _FOLLOWED
+                best[nearest] |= _FOLLOWED
+                linked = layer[_nodes(best[nearest])]
+                marks = walking[:, None] * len(layer) + linked
+                reached.append((linked + 1) * unseen.take(marks))
+                unseen[marks] = False
+            fresh = _without_zeros(np.hstack(reached)) - 1
+            arrivals = _candidates(self._score(queries, fresh), fresh, fresh >= 0)
             best = np.sort(np.hstack([best, arrivals]))[:, :beam]
         return found
 

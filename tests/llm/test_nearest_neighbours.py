@@ -99,6 +99,22 @@ def test_a_walk_descends_the_layers_and_scores_few_of_the_nodes(monkeypatch):
     assert sum(scored) / 100 < len(points) / 10
 
 
+def test_a_wide_walk_takes_few_steps_and_scores_no_node_twice(monkeypatch):
+    points = np.random.default_rng(0).normal(size=(2_000, 16)).astype(np.float32)
+    graph = Graph.build(points, np.zeros(len(points), int), links=8, beam=32)
+    steps, score = [], Graph._score
+
+    def noting(self, asked, nodes):
+        steps.append(nodes[0])
+        return score(self, asked, nodes)
+
+    monkeypatch.setattr(Graph, "_score", noting)
+    [found] = graph.search(points[-1:], beam=128)
+    scored = np.concatenate(steps)
+    assert len(steps) < 128 / 4 and len(set(scored)) == len(scored) < len(points) * 0.75
+    assert len(set(found)) == 128 and set(np.argsort(-points @ points[-1])[:10]) <= set(found)
+
+
 def test_few_and_odd_rows_are_all_found_with_ties_to_the_smaller_id(spark):
     vectors = {
         -(2**63): [1, 1],
