@@ -5,5 +5,6 @@ type. A null group links nobody, but puts its node into the results. Memberships
 times, so pass them materialized.
 
 Wherever the result allows it, values travel from nodes to groups and back. That costs one row per
-membership, where listing the links would cost the square of each group's size.
+membership, where listing the links would cost the square of each group's size. Where many
+values travel, small groups are first merged into weighted links, and only crowded ones stay groups.
 """

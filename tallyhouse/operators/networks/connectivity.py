@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.networks.memberships import grouped, nodes
+from tallyhouse.operators.networks.memberships import grouped, links_and_crowds, nodes
+from tallyhouse.operators.sizing import bounded_tasks, in_batches, spread
 from tallyhouse.operators.skew import SaltedCache, skew_join, task_count
-from tallyhouse.sources.scratch import LoopState, materialize_and_measure
+from tallyhouse.sources.scratch import LoopState, materialize, materialize_and_measure
 
 # HyperLogLog with 2^11 registers has a standard error of about 2.3%.
 _REACH_REGISTER_BITS = 11
+# A task sorts one sketch of up to 2 KB for each of its links.
+_SKETCHES_PER_TASK = 100_000
 
 
 def components(memberships: DataFrame) -> DataFrame:
@@ -103,22 +106,48 @@ def hops_from(memberships: DataFrame, source: int | None) -> DataFrame:
 def estimated_reach(memberships: DataFrame, hops: int) -> DataFrame:
     """``est_reach``: about how many nodes lie within ``hops`` links of each, itself included.
 
-    Each node holds a HyperLogLog sketch of its neighbourhood, and one hop unites the sketches
-    within each group and then over each node's groups (Boldi, Rosa and Vigna, 2011).
+    Each node holds a HyperLogLog sketch of its neighbourhood, and one hop unites the sketches of
+    its neighbours (Boldi, Rosa and Vigna, 2011). Nodes that lie close together share a task, and a
+    sketch is shuffled once for all of them. A crowded group unites its members' sketches first.
     """
     if hops < 1:
         raise ValueError("hops must be at least 1")
-    members = grouped(memberships)
 
-    def passed_on(sketches: DataFrame, holder: str, receiver: str) -> DataFrame:
-        received = skew_join(members, sketches, [holder])
-        return received.groupBy(receiver).agg(F.hll_union_agg("sketch").alias("sketch"))
+    def sketch_of(column: str) -> Column:
+        return F.hll_sketch_agg(column, _REACH_REGISTER_BITS).alias("sketch")
+
+    united, listener = F.hll_union_agg("sketch").alias("sketch"), "explode(listeners) AS node"
+    with bounded_tasks(memberships):
+        links, crowds = links_and_crowds(memberships)
+        size = links.count()
+        audiences = materialize(_audiences(links, size))
+
+        def gathered(heard: DataFrame, of_crowds: DataFrame) -> DataFrame:
+            overheard = skew_join(crowds, of_crowds, ["group"]).select("node", "sketch")
+            return heard.union(overheard).groupBy("node").agg(united)
+
+        adjacent = audiences.selectExpr(listener, "neighbour").groupBy("node")
+        reached = gathered(
+            adjacent.agg(sketch_of("neighbour")), crowds.groupBy("group").agg(sketch_of("node"))
+        )
+        for _ in range(hops - 1):
+            sent = audiences.join(reached.withColumnRenamed("node", "neighbour"), "neighbour")
+            reached = gathered(
+                spread(sent, ["batch"], size, _SKETCHES_PER_TASK).selectExpr(listener, "sketch"),
+                skew_join(crowds, reached, ["node"]).groupBy("group").agg(united),
+            )
+        return materialize(reached.selectExpr("node", "hll_sketch_estimate(sketch) AS est_reach"))
 
-    rosters = members.groupBy("group").agg(
-        F.hll_sketch_agg("node", _REACH_REGISTER_BITS).alias("sketch")
-    )
-    reached = passed_on(rosters, "group", "node")
-    for _ in range(hops - 1):
-        reached = passed_on(passed_on(reached, "node", "group"), "group", "node")
-    estimates = reached.select("node", F.hll_sketch_estimate("sketch").alias("est_reach"))
-    return nodes(memberships).join(estimates, "node", "left").fillna(1, "est_reach")
+
+def _audiences(links: DataFrame, size: int) -> DataFrame:
+    """Per ``batch`` of close nodes and ``neighbour``, the ``listeners`` that are linked to it.
+
+    Nodes are close if two steps to the smallest neighbour lead them to the same node.
+    """
+    steps = links.groupBy("node").agg(F.min("neighbour").alias("via"), F.count("*").alias("size"))
+    steps = materialize(steps)
+    homes = skew_join(steps, steps.selectExpr("node AS via", "via AS home"), ["via"])
+    homed = skew_join(links, homes.select("node", "home"), ["node"])
+    batched = in_batches(homed, homes, ["node", "neighbour"], _SKETCHES_PER_TASK)
+    placed = spread(batched, ["batch"], size, _SKETCHES_PER_TASK)
+    return placed.groupBy("batch", "neighbour").agg(F.collect_list("node").alias("listeners"))

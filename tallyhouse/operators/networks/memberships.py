@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.pairs import event_pairs
 from tallyhouse.operators.skew import skew_join
+from tallyhouse.sources.scratch import materialize, materialize_and_measure
+
+# The links of a group with more members than this are never listed.
+_MOST_LINKED_MEMBERS = 32
 
 
 def nodes(memberships: DataFrame) -> DataFrame:
@@ -30,6 +34,39 @@ def both_ways(one_way: DataFrame) -> DataFrame:
     return one_way.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
 
 
+def links_and_crowds(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored links that small groups make, and the memberships of the other groups.
+
+    Nodes that meet again and again have one link each way, from a ``node`` to its ``neighbour``,
+    whose ``weight`` is their number of small groups. Every node has one of weight 0 to itself.
+    """
+    members = grouped(memberships)
+    too_large = members.groupBy("group").count().where(F.col("count") > _MOST_LINKED_MEMBERS)
+    crowded, seen = materialize_and_measure(too_large.select("group"), groups=F.count("*"))
+    crowds = members.limit(0)
+    if seen["groups"]:
+        crowds = materialize(skew_join(members, crowded, ["group"], "left_semi"))
+        members = skew_join(members, crowded, ["group"], "left_anti")
+    roster = F.sort_array(F.collect_list("node")).alias("roster")
+    # Groups with the same smallest node share most links, which are added up before the shuffle.
+    one_way = (
+        members.repartition("group")
+        .groupBy("group")
+        .agg(roster)
+        .selectExpr("roster", "roster[0] AS smallest")
+        .hint("rebalance", "smallest")
+        .selectExpr("roster", "posexplode(roster) AS (smaller, node)")
+        .selectExpr("node", "explode(slice(roster, 1, smaller)) AS neighbour")
+        .groupBy("node", "neighbour")
+        .count()
+    )
+    weighted = one_way.selectExpr(
+        "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)", "count AS weight"
+    )
+    loops = nodes(memberships).selectExpr("node", "node AS neighbour", "0L AS weight")
+    return materialize(weighted.union(loops)), crowds
+
+
 def degrees(one_way: DataFrame) -> DataFrame:
     """The ``degree`` of each linked node."""
     return both_ways(one_way).groupBy("node").agg(F.count("*").alias("degree"))

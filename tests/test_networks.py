@@ -24,8 +24,8 @@ from tallyhouse.plans import box_scores, graph
 from tallyhouse.queries import networks
 from tallyhouse.queries.graph_sql import APPEARANCES
 from tallyhouse.sources.inputs import GAME_DETAILS, GAMES
-from tests.builders import frame
-from tests.comparison import duckdb_over, rows_of
+from tests.builders import configured, frame
+from tests.comparison import duckdb_over, plan_of, rows_of, shuffled_rows
 
 
 def weights_of(memberships):
@@ -289,3 +289,20 @@ def test_embeddings_foresee_who_becomes_teammates_in_a_held_out_season(spark, sa
     strangers = np.sort(similarities[False])
     assert len(similarities[True]) > 100
     assert np.searchsorted(strangers, similarities[True]).mean() / len(strangers) > 0.7
+
+
+def test_a_sketch_is_shuffled_once_for_nodes_that_meet_again_and_again(spark, written):
+    members = spark.range(6_000).selectExpr("id % 60 AS node", "id DIV 10 AS group")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = connectivity.estimated_reach(members, 3)
+        assert rows_of(found) == [(node, 10) for node in range(60)]
+        sketching = [rows for rows in (*written, found) if "hll_" in plan_of(rows)]
+        assert 0 < sum(map(shuffled_rows, sketching)) <= 10 * 60
+
+
+def test_reach_passes_through_crowded_groups_and_split_batches(memberships, shapes, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.networks.memberships._MOST_LINKED_MEMBERS", 3)
+    monkeypatch.setattr(connectivity, "_SKETCHES_PER_TASK", 30)
+    weights = weights_of(shapes)
+    exact = {node: sum(n <= 3 for n in distances(weights, node).values()) for node in weights}
+    assert dict(rows_of(connectivity.estimated_reach(memberships, 3))) == exact
