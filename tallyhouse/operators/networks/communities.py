@@ -11,8 +11,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.networks.connectivity import components
-from tallyhouse.operators.networks.memberships import grouped, strengths
+from tallyhouse.operators.networks.connectivity import group_stars, lowest_reachable
+from tallyhouse.operators.networks.memberships import links_and_crowds, strengths
+from tallyhouse.operators.sizing import bounded_tasks
 from tallyhouse.operators.skew import SaltedCache, skew_join
 from tallyhouse.sources.scratch import Stored, materialize_and_measure
 
@@ -50,30 +51,45 @@ def communities(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     stores only its best grouping and the one on trial, however many sweeps it takes.
     """
     label = F.xxhash64(F.isnull("region"), "region", F.when(F.isnull("region"), F.col("node")))
-    best, seen = materialize_and_measure(
-        strengths(memberships).join(seeds, "node", "left").withColumn("community", label),
-        volume=F.sum("strength"),
-    )
-    members = grouped(memberships)
-    if seen["volume"]:
-        with SaltedCache(members, "node") as by_node, SaltedCache(members, "group") as by_group:
-            search = _Search(by_node, by_group, seen["volume"])
-            starts = [search.assess(best)]
-            if starts[0].modularity < _TELLING_MODULARITY:
-                starts.append(search.assess(best.withColumn("community", F.xxhash64("node"))))
-            best = reduce(_keep_better, map(search.settle, starts)).rows
-    within = memberships.join(best.select("node", "community"), "node", "left").select(
-        "node", F.when(F.isnotnull("group"), F.struct("group", "community")).alias("group")
-    )
-    return components(within).selectExpr("node", "component_id AS community_id")
+    with bounded_tasks(memberships):
+        links, crowds = links_and_crowds(memberships)
+        totals = (
+            links.selectExpr("node", "0L AS groups", "weight AS strength")
+            .union(strengths(crowds))
+            .groupBy("node")
+            .agg(F.sum("groups").alias("crowds"), F.sum("strength").alias("strength"))
+        )
+        best, seen = materialize_and_measure(
+            totals.join(seeds, "node", "left").withColumn("community", label),
+            volume=F.sum("strength"),
+        )
+        if seen["volume"]:
+            with SaltedCache(links, "node") as by_node:
+                search = _Search(by_node, crowds, seen["volume"])
+                starts = [search.assess(best)]
+                if starts[0].modularity < _TELLING_MODULARITY:
+                    starts.append(search.assess(best.withColumn("community", F.xxhash64("node"))))
+                best = reduce(_keep_better, map(search.settle, starts)).rows
+        return _connected_parts(best.select("node", "community"), links, crowds)
+
+
+def _connected_parts(labels: DataFrame, links: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Each node's ``community_id``: the smallest node that it reaches within its community."""
+    downward = skew_join(links.where("node > neighbour"), labels, ["node"])
+    others = labels.withColumnRenamed("node", "neighbour")
+    inner = skew_join(downward, others, ["neighbour", "community"], "left_semi")
+    within = skew_join(crowds, labels, ["node"]).withColumn("group", F.struct("group", "community"))
+    lowest = lowest_reachable(inner.select("node", "neighbour").union(group_stars(within)))
+    parts = labels.join(lowest, "node", "left")
+    return parts.selectExpr("node", "coalesce(neighbour, node) AS community_id")
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The memberships, cached by either end, and the total strength of all nodes."""
+    """The cached links, the memberships of crowded groups, and the total strength of all nodes."""
 
-    by_node: SaltedCache
-    by_group: SaltedCache
+    links: SaltedCache
+    crowds: DataFrame
     volume: int
 
     def settle(self, best: _Grouping) -> _Grouping:
@@ -86,44 +102,76 @@ class _Search:
         while best.first_turn is not None:
             moves = F.col("turn") <= max(share, best.first_turn)
             moved = F.when(moves, F.col("preferred")).otherwise(F.col("community"))
-            trial = self.assess(best.rows.withColumn("community", moved), next(sweeps))
+            rows = best.rows.withColumns({"community": moved, "has_moved": moves})
+            trial = self.assess(rows, next(sweeps))
             best = _keep_better(best, trial)
             share = min(1.5 * share, 1.0) if best is trial else share / 2
         return best
 
     def assess(self, grouping: DataFrame, sweep: int = 0) -> _Grouping:
-        """The grouping with each node's ``preferred`` community, and its modularity."""
-        presence = (
-            self.by_node.join(grouping.selectExpr("node", "community AS candidate"))
-            .groupBy("group", "candidate")
-            .agg(F.count("*").alias("members"))
-        )
-        met = self.by_group.join(presence).groupBy("node", "candidate")
-        ties = met.agg(F.sum("members").alias("met"))
+        """The grouping with each node's ``preferred`` community, and its modularity.
+
+        After a sweep, only the nodes that may prefer another community weigh their options again.
+        """
         volumes = grouping.groupBy(F.col("community").alias("candidate")).agg(
             F.sum("strength").alias("volume")
         )
-        options = skew_join(skew_join(ties, volumes, ["candidate"]), grouping, ["node"])
+        totals = volumes.selectExpr("sum(volume::decimal(18) * volume)", "max(volume)")
+        squares, largest = totals.first()
+        asked = self.undecided(grouping, largest) if sweep else None
+        offers = skew_join(self.ties(grouping, asked), volumes, ["candidate"])
 
         strength = F.col("strength").cast("decimal(18)")
         is_own = F.col("candidate") == F.col("community")
-        tie = F.col("met") - F.when(is_own, F.col("groups")).otherwise(0)
+        tie = F.col("met") - F.when(is_own, F.col("crowds")).otherwise(0)
         others = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
         gain = tie.cast("decimal(18)") * self.volume - strength * others
         turn = F.shiftrightunsigned(F.xxhash64("node", F.lit(sweep)), 11) / 2**53
-        assessed = Stored(
-            options.groupBy("node", "groups", "strength", "community")
+        choices = (
+            skew_join(offers, grouping, ["node"])
+            .groupBy("node", "crowds", "strength", "community")
             .agg(
                 F.max(F.struct(gain, is_own, "candidate"))["candidate"].alias("preferred"),
                 F.max(F.when(is_own, tie)).alias("own_tie"),
-                F.max(F.when(is_own, F.col("volume"))).alias("own_volume"),
+                F.max(F.when(~is_own, tie)).alias("rival_tie"),
             )
-            .withColumn("turn", F.when(F.col("preferred") != F.col("community"), turn)),
+        )
+        if asked is not None:
+            staying = grouping.join(asked, "node", "left_anti")
+            staying = staying.withColumn("preferred", F.col("community"))
+            choices = choices.union(staying.select(*choices.columns))
+        assessed = Stored(
+            choices.withColumn("turn", F.when(F.col("preferred") != F.col("community"), turn)),
             inside=F.sum("own_tie"),
-            expected=F.sum(strength * F.col("own_volume")),
             first_turn=F.min("turn"),
         )
         seen = assessed.measured
-        by_chance = Fraction(int(seen["expected"]), self.volume**2)
-        modularity = Fraction(seen["inside"], self.volume) - by_chance
+        modularity = Fraction(seen["inside"], self.volume) - Fraction(int(squares), self.volume**2)
         return _Grouping(assessed.rows, modularity, seen["first_turn"], assessed.discard)
+
+    def undecided(self, grouping: DataFrame, largest: int) -> DataFrame:
+        """The nodes whose ties may have changed, or are so close that volumes could decide.
+
+        A community's volume takes at most a node's strength times the ``largest`` volume off its
+        gain. So every other node is certain to prefer its own community.
+        """
+        lead = (F.col("own_tie") - F.col("rival_tie")).cast("decimal(18)") * self.volume
+        torn = grouping.where(lead < F.col("strength").cast("decimal(18)") * largest)
+        stirred = self.links.join(grouping.where("has_moved").select("node")).select("neighbour")
+        return torn.select("node").union(stirred).union(self.crowds.select("node")).distinct()
+
+    def ties(self, grouping: DataFrame, asked: DataFrame | None) -> DataFrame:
+        """How often all nodes, or those ``asked``, ``met`` members of each ``candidate`` community.
+
+        A node meets itself once in each of its crowded groups.
+        """
+        labels = grouping.selectExpr("node", "community AS candidate")
+        if asked is None:
+            linked = self.links.join(labels).withColumn("node", F.col("neighbour"))
+        else:
+            others = labels.withColumnRenamed("node", "neighbour")
+            linked = skew_join(self.links.join(asked), others, ["neighbour"])
+        presence = skew_join(self.crowds, labels, ["node"]).groupBy("group", "candidate").count()
+        in_crowds = skew_join(self.crowds, presence, ["group"]).select("node", "candidate", "count")
+        met = linked.select("node", "candidate", "weight").union(in_crowds)
+        return met.groupBy("node", "candidate").agg(F.sum("weight").alias("met"))

@@ -23,9 +23,7 @@ def components(memberships: DataFrame) -> DataFrame:
 
     Each group is first replaced by a star around its smallest member.
     """
-    members = grouped(memberships)
-    hubs = members.groupBy("group").agg(F.min("node").alias("neighbour"))
-    stars = lowest_reachable(skew_join(members, hubs, ["group"]).where("node != neighbour"))
+    stars = lowest_reachable(group_stars(grouped(memberships)))
     labelled = (
         nodes(memberships)
         .join(stars, "node", "left")
@@ -38,6 +36,13 @@ def components(memberships: DataFrame) -> DataFrame:
     return sized.select("node", "component_id", "component_size")
 
 
+def group_stars(members: DataFrame) -> DataFrame:
+    """A link from each other ``node`` of a group to its smallest member, the ``neighbour``."""
+    hubs = members.groupBy("group").agg(F.min("node").alias("neighbour"))
+    spokes = skew_join(members, hubs, ["group"]).where("node != neighbour")
+    return spokes.select("node", "neighbour")
+
+
 def lowest_reachable(downward: DataFrame) -> DataFrame:
     """From links of a ``node`` to a lower ``neighbour``, one link to the lowest that it can reach.
 

@@ -306,3 +306,19 @@ def test_reach_passes_through_crowded_groups_and_split_batches(memberships, shap
     weights = weights_of(shapes)
     exact = {node: sum(n <= 3 for n in distances(weights, node).values()) for node in weights}
     assert dict(rows_of(connectivity.estimated_reach(memberships, 3))) == exact
+
+
+def test_a_sweep_asks_only_the_nodes_around_a_move(spark, monkeypatch):
+    undecided, asked = communities._Search.undecided, []
+
+    def noting(search, *arguments):
+        nodes = undecided(search, *arguments)
+        asked.append(rows_of(nodes))
+        return nodes
+
+    monkeypatch.setattr(communities._Search, "undecided", noting)
+    members = spark.range(540).selectExpr("id AS node", "least(id DIV 5, 100) AS group")
+    seeds = members.selectExpr("node", "if(node IN (3, 520), 7, group) AS region")
+    found = communities.communities(members, seeds)
+    assert rows_of(found) == [(node, min(node // 5 * 5, 500)) for node in range(540)]
+    assert asked == [[(node,) for node in (*range(5), *range(500, 540))]]
