@@ -10,7 +10,7 @@ from tallyhouse.functions.columns import ddl
 from tallyhouse.sources import tables
 from tallyhouse.sources.tables import REMOVED, TableSpec, Warehouse
 from tests.builders import configured, failing_at, frame
-from tests.comparison import local_files, rows_of, shuffled_rows
+from tests.comparison import local_files, plan_of, rows_of, shuffled_rows
 
 SPEC = TableSpec(
     "things",
@@ -192,3 +192,13 @@ def test_one_pass_feeds_two_tables_or_neither(spark, warehouse, table):
         each.publish(draft)
     assert rows_of(notes.read()) == [("kept", None)]
     assert rows_of(table.read()) == [(3, 2002, None), (7, 2001, "b")]
+
+
+def test_a_partitions_only_revision_is_read_without_ranking_it(spark, warehouse):
+    table = warehouse.table(TableSpec("scores", {"id": "int", "pts": "int"}, revised_by=("id",)))
+    table.replace_table(frame(spark, "id int, pts int", (1, 10), (2, 20)))
+    table.revise(frame(spark, "id int, pts int", (2, 21), (3, 30)))
+    assert "Window" not in plan_of(table.read())
+    assert rows_of(table.read()) == [(1, 10), (2, 21), (3, 30)]
+    table.revise(frame(spark, "id int, pts int", (2, 22)))
+    assert rows_of(table.read()) == [(1, 10), (2, 22), (3, 30)]
