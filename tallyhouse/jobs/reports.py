@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import MissingState
 from tallyhouse.jobs.concurrency import run_together
 from tallyhouse.operators import activity, cumulative
+from tallyhouse.operators.sizing import bounded_tasks
 from tallyhouse.plans import reports
 from tallyhouse.plans.facts import FACTS
 from tallyhouse.plans.graph import EDGES, PAIR_EDGE_TYPES, VERTICES, parsed
@@ -63,7 +64,8 @@ class StoredReports:
             rows = self.compute(name)
             target.table(TableSpec(name, dict(rows.dtypes))).replace_table(rows)
 
-        run_together(target.spark, *(partial(store, name) for name in REPORTS))
+        with bounded_tasks(self._table(FACTS).read(), self._table(EDGES).read()):
+            run_together(target.spark, *(partial(store, name) for name in REPORTS))
 
     def _players_and_edges(self, *edge_types: str) -> list[DataFrame]:
         return [parsed(self._table(VERTICES), ["player"]), parsed(self._table(EDGES), edge_types)]

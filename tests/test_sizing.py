@@ -1,12 +1,46 @@
 """Jobs cut their work into more tasks as their input grows, and give the same rows."""
 
+from datetime import date
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tallyhouse.jobs.build import Delivery, build_from
+from tallyhouse.jobs.reports import StoredReports
 from tallyhouse.operators import sizing
+from tallyhouse.operators.skew import shuffle_width
+from tallyhouse.sources.tables import Warehouse
 from tests.builders import configured
 
 WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+SEASON, DAY = 2022, date(2023, 1, 31)
+
+
+@pytest.fixture(scope="module")
+def inputs(spark, awkward_inputs):
+    return Delivery.read(spark, awkward_inputs)
+
+
+@pytest.fixture(scope="module")
+def built(spark, inputs):
+    warehouse = Warehouse.scratch(spark)
+    build_from(warehouse, inputs, SEASON, DAY)
+    return warehouse
+
+
+@pytest.fixture
+def widths(monkeypatch):
+    """The shuffle width in force at each write, or 0 for the session's own, with tiny tasks."""
+    seen, begin = [], DataFrameWriter.__init__
+
+    def noting(writer, rows):
+        seen.append(int(rows.sparkSession.conf.get(WIDTH, None) or 0))
+        begin(writer, rows)
+
+    monkeypatch.setattr(sizing, "WIDE_ROWS_PER_TASK", 5)
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting)
+    return seen
 
 
 def test_overlapping_blocks_give_the_session_its_settings_back(spark, monkeypatch):
@@ -28,3 +62,8 @@ def test_only_an_oversized_home_is_cut_into_several_batches(spark):
     batches = sizing.in_batches(rows, rows, ["id"], 100)
     assert batches.where("id < 50").select("batch").distinct().count() == 1
     assert max(size for _, size in batches.groupBy("batch").count().collect()) < 150
+
+
+def test_reports_size_their_shuffles_by_the_stored_rows(built, inputs, warehouse, widths):
+    StoredReports(built, SEASON, DAY, inputs.teams).publish(warehouse)
+    assert min(widths) > shuffle_width(built.spark)
