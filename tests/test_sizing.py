@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyhouse.jobs.audit import audit
 from tallyhouse.jobs.build import Delivery, build_from
 from tallyhouse.jobs.reports import StoredReports
 from tallyhouse.operators import sizing
@@ -67,3 +68,8 @@ def test_only_an_oversized_home_is_cut_into_several_batches(spark):
 def test_reports_size_their_shuffles_by_the_stored_rows(built, inputs, warehouse, widths):
     StoredReports(built, SEASON, DAY, inputs.teams).publish(warehouse)
     assert min(widths) > shuffle_width(built.spark)
+
+
+def test_the_audit_sizes_its_shuffles_by_the_stored_rows(built, warehouse, widths):
+    audit(built, warehouse)
+    assert widths[0] > shuffle_width(built.spark)
