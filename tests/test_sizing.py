@@ -10,8 +10,10 @@ from tallyhouse.jobs.build import Delivery, build_from
 from tallyhouse.jobs.reports import StoredReports
 from tallyhouse.operators import sizing
 from tallyhouse.operators.skew import shuffle_width
+from tallyhouse.plans.graph import EDGES
 from tallyhouse.sources.tables import Warehouse
 from tests.builders import configured
+from tests.comparison import local_files
 
 WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -73,3 +75,10 @@ def test_reports_size_their_shuffles_by_the_stored_rows(built, inputs, warehouse
 def test_the_audit_sizes_its_shuffles_by_the_stored_rows(built, warehouse, widths):
     audit(built, warehouse)
     assert widths[0] > shuffle_width(built.spark)
+
+
+def test_the_build_sizes_its_shuffles_and_compresses_its_tables(inputs, warehouse, widths):
+    build_from(warehouse, inputs, SEASON, DAY)
+    *loads, _journal = widths
+    assert min(loads) > shuffle_width(warehouse.spark)
+    assert {file.suffixes[-2] for file in local_files(warehouse.table(EDGES).read())} == {".zstd"}
