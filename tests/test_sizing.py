@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyhouse.jobs.advance import advance
 from tallyhouse.jobs.audit import audit
 from tallyhouse.jobs.build import Delivery, build_from
 from tallyhouse.jobs.reports import StoredReports
@@ -82,3 +83,9 @@ def test_the_build_sizes_its_shuffles_and_compresses_its_tables(inputs, warehous
     *loads, _journal = widths
     assert min(loads) > shuffle_width(warehouse.spark)
     assert {file.suffixes[-2] for file in local_files(warehouse.table(EDGES).read())} == {".zstd"}
+
+
+def test_an_advance_sizes_its_shuffles_by_the_stored_rows(built, inputs, widths):
+    advance(built, Delivery(*(rows.limit(0) for rows in inputs)), name="nothing new")
+    *loads, _journal = widths
+    assert min(loads) > shuffle_width(built.spark)
