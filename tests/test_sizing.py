@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyhouse.jobs import graph as graph_jobs
 from tallyhouse.jobs.advance import advance
 from tallyhouse.jobs.audit import audit
 from tallyhouse.jobs.build import Delivery, build_from
@@ -89,3 +90,8 @@ def test_an_advance_sizes_its_shuffles_by_the_stored_rows(built, inputs, widths)
     advance(built, Delivery(*(rows.limit(0) for rows in inputs)), name="nothing new")
     *loads, _journal = widths
     assert min(loads) > shuffle_width(built.spark)
+
+
+def test_edges_to_games_are_sorted_in_more_tasks_as_the_lines_grow(inputs, warehouse, widths):
+    graph_jobs.load_plays_in_edges(warehouse, inputs.details)
+    assert min(widths) * sizing.WIDE_ROWS_PER_TASK >= inputs.details.count()
