@@ -10,11 +10,13 @@ from tallyhouse.jobs.advance import advance
 from tallyhouse.jobs.audit import audit
 from tallyhouse.jobs.build import Delivery, build_from
 from tallyhouse.jobs.reports import StoredReports
-from tallyhouse.operators import sizing
+from tallyhouse.operators import cumulative, sizing
 from tallyhouse.operators.skew import shuffle_width
 from tallyhouse.plans.graph import EDGES
+from tallyhouse.queries import players
+from tallyhouse.sources import tables
 from tallyhouse.sources.tables import Warehouse
-from tests.builders import configured
+from tests.builders import configured, request, write_inputs
 from tests.comparison import local_files
 
 WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -95,3 +97,19 @@ def test_an_advance_sizes_its_shuffles_by_the_stored_rows(built, inputs, widths)
 def test_edges_to_games_are_sorted_in_more_tasks_as_the_lines_grow(inputs, warehouse, widths):
     graph_jobs.load_plays_in_edges(warehouse, inputs.details)
     assert min(widths) * sizing.WIDE_ROWS_PER_TASK >= inputs.details.count()
+
+
+@pytest.fixture
+def debuts(tmp_path, monkeypatch):
+    """An input folder of 100 players with three snapshots each, which fill six tasks."""
+    monkeypatch.setattr(cumulative, "_SNAPSHOT_ROWS_PER_TASK", 500)
+    seasons = [{"player_name": f"player {number}", "season": 2020} for number in range(100)]
+    events = [request(user, "2023-01-30 12:00:00") for user in range(50)]
+    return write_inputs(tmp_path / "debuts", {"player_seasons": seasons, "web_events": events})
+
+
+def test_snapshots_unfold_in_many_tasks_and_are_checked_there(spark, debuts, monkeypatch):
+    monkeypatch.delattr(tables, "key_violations")
+    stored = players.players_backfill_load(spark, debuts)
+    assert stored.count() == 300
+    assert len(stored.inputFiles()) == 3 * 6
