@@ -17,7 +17,7 @@ from tallyhouse.queries import players
 from tallyhouse.sources import tables
 from tallyhouse.sources.tables import Warehouse
 from tests.builders import configured, request, write_inputs
-from tests.comparison import local_files
+from tests.comparison import local_files, rows_of
 
 WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -113,3 +113,9 @@ def test_snapshots_unfold_in_many_tasks_and_are_checked_there(spark, debuts, mon
     stored = players.players_backfill_load(spark, debuts)
     assert stored.count() == 300
     assert len(stored.inputFiles()) == 3 * 6
+
+
+def test_one_snapshot_is_whole_although_many_tasks_wrote_it(spark, debuts):
+    snapshot = players.players_snapshot_at(spark, debuts, 2021)
+    assert rows_of(snapshot, "player_name") == sorted((f"player {n}",) for n in range(100))
+    assert snapshot.selectExpr("input_file_name()").distinct().count() == 6
