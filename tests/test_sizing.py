@@ -14,6 +14,7 @@ from tallyhouse.operators import cumulative, sizing
 from tallyhouse.operators.skew import shuffle_width
 from tallyhouse.plans.graph import EDGES
 from tallyhouse.queries import players
+from tallyhouse.queries.warehouse import stored_entity_lookup
 from tallyhouse.sources import tables
 from tallyhouse.sources.tables import Warehouse
 from tests.builders import configured, request, write_inputs
@@ -119,3 +120,9 @@ def test_one_snapshot_is_whole_although_many_tasks_wrote_it(spark, debuts):
     snapshot = players.players_snapshot_at(spark, debuts, 2021)
     assert rows_of(snapshot, "player_name") == sorted((f"player {n}",) for n in range(100))
     assert snapshot.selectExpr("input_file_name()").distinct().count() == 6
+
+
+def test_both_tables_of_a_lookup_are_stored_in_bounded_tasks(spark, debuts, widths):
+    found = stored_entity_lookup(spark, debuts, season=2020).where("is_active")
+    assert rows_of(found, "entity_id", "period") == [("49", "2023-01-30"), ("player 0", "2020")]
+    assert min(widths) > shuffle_width(spark)
