@@ -10,7 +10,8 @@ from tallyhouse.jobs.advance import advance
 from tallyhouse.jobs.audit import audit
 from tallyhouse.jobs.build import Delivery, build_from
 from tallyhouse.jobs.reports import StoredReports
-from tallyhouse.operators import cumulative, sizing
+from tallyhouse.operators import cumulative, pairs, sizing
+from tallyhouse.operators import graph as graph_operators
 from tallyhouse.operators.skew import shuffle_width
 from tallyhouse.plans.graph import EDGES
 from tallyhouse.queries import players
@@ -126,3 +127,24 @@ def test_both_tables_of_a_lookup_are_stored_in_bounded_tasks(spark, debuts, widt
     found = stored_entity_lookup(spark, debuts, season=2020).where("is_active")
     assert rows_of(found, "entity_id", "period") == [("49", "2023-01-30"), ("player 0", "2020")]
     assert min(widths) > shuffle_width(spark)
+
+
+@pytest.fixture
+def league(tmp_path, monkeypatch):
+    """An input folder of 20 games among the same ten players, whose 900 pairs fill nine tasks."""
+    for module in (pairs, graph_operators):
+        monkeypatch.setattr(module, "PAIRS_PER_TASK", 100)
+    lines = [
+        {"game_id": game, "player_id": player, "player_name": f"player {player}", "pts": player}
+        for game in range(20)
+        for player in range(10)
+    ]
+    return write_inputs(tmp_path / "league", {"game_details": lines})
+
+
+def test_pairs_are_made_in_many_tasks_although_one_player_is_in_every_game(spark, league):
+    members = spark.range(1_000).selectExpr("id DIV 10 AS game", "id % 10 AS player")
+    made = pairs.event_pairs(members, ["game"], "player")
+    per_task = made.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(size for _, size in per_task) == 4_500
+    assert max(size for _, size in per_task) < 4_500 / 4
