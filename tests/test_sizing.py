@@ -148,3 +148,8 @@ def test_pairs_are_made_in_many_tasks_although_one_player_is_in_every_game(spark
     per_task = made.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert sum(size for _, size in per_task) == 4_500
     assert max(size for _, size in per_task) < 4_500 / 4
+
+
+def test_edges_to_teams_size_their_shuffles_by_the_lines(inputs, warehouse, widths):
+    graph_jobs.load_plays_on_edges(warehouse, inputs.details, inputs.games)
+    assert min(widths) > shuffle_width(warehouse.spark)
