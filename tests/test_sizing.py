@@ -153,3 +153,8 @@ def test_pairs_are_made_in_many_tasks_although_one_player_is_in_every_game(spark
 def test_edges_to_teams_size_their_shuffles_by_the_lines(inputs, warehouse, widths):
     graph_jobs.load_plays_on_edges(warehouse, inputs.details, inputs.games)
     assert min(widths) > shuffle_width(warehouse.spark)
+
+
+def test_every_load_of_the_graph_sizes_its_shuffles_by_the_lines(inputs, warehouse, widths):
+    graph_jobs.load(warehouse, inputs.games, inputs.teams, inputs.details)
+    assert min(widths) > shuffle_width(warehouse.spark)
