@@ -9,9 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio_or_dividend
+from tallyhouse.operators.sizing import bounded_tasks, in_batches, spread
 from tallyhouse.operators.skew import skew_join
 from tallyhouse.sources.scratch import materialize
 
+# A task sorts one vector for each of its memberships.
+_VECTORS_PER_TASK = 150_000
+
 
 def embeddings(
     memberships: DataFrame, dimensions: int = 64, hop_weights: Sequence[float] = (1.0, 1.0, 1.0)
@@ -23,20 +27,60 @@ def embeddings(
     that of their nodes, once per entry of ``hop_weights``, and the hops are blended by those
     weights. The dot product of two embeddings then approximates how alike random walks from the
     two nodes are. No model is held in one place, and the cost is linear in the memberships.
+
+    Nodes with similar groups share a task. A group's vector is shuffled once for all of them, and
+    theirs are added up before they are shuffled back.
     """
     # A null group becomes one of the node's own, so that even an unlinked node gets a vector.
     own_group = F.when(F.isnull("group"), F.col("node").cast("string"))
     members = memberships.withColumn("group", F.xxhash64("group", own_group))
     signs = _vector("if(xxhash64(group, {axis}) < 0, -1d, 1d)", dimensions)
     mean = _vector("sum(vector[{axis}] * weight) / sum(weight)", dimensions).alias("vector")
-    received, hops = members.withColumn("vector", signs), []
-    for weight in hop_weights:
-        vectors = materialize(_unit_length(received.groupBy("node").agg(mean)))
-        hops.append(vectors.withColumn("weight", F.lit(weight)))
-        centres = members.join(vectors, "node").groupBy("group").agg(mean)
-        received = skew_join(members, centres, ["group"])
-    blended = _unit_length(reduce(DataFrame.union, hops).groupBy("node").agg(mean))
-    return blended.select("node", F.col("vector").cast("array<float>").alias("embedding"))
+    with bounded_tasks(memberships):
+        size = memberships.count()
+        audiences = materialize(_audiences(members, size))
+        sent, hops = audiences, []
+        for weight in hop_weights:
+            placed = spread(sent, ["batch"], size, _VECTORS_PER_TASK)
+            if not hops:
+                placed = placed.withColumn("vector", signs)
+            received = placed.select("batch", "group", "vector", F.inline("listeners"))
+            means = received.groupBy("batch", "node").agg(mean, _listed("group", "groups"))
+            vectors = materialize(_unit_length(means))
+            hops.append(vectors.select("node", "vector", F.lit(weight).alias("weight")))
+            centres = vectors.select("vector", F.inline("groups")).groupBy("group").agg(mean)
+            sent = audiences.join(centres, "group")
+        blended = _unit_length(reduce(DataFrame.union, hops).groupBy("node").agg(mean))
+        return materialize(blended.selectExpr("node", "vector::array<float> AS embedding"))
+
+
+def _listed(column: str, name: str) -> Column:
+    return F.collect_list(F.struct(column, "weight")).alias(name)
+
+
+def _audiences(members: DataFrame, size: int) -> DataFrame:
+    """Per ``batch`` of close nodes and ``group``, its members there as weighted ``listeners``.
+
+    A node's home is the smallest group that has a member in common with its heaviest group.
+    """
+    careers = materialize(
+        members.groupBy("node").agg(
+            _listed("group", "groups"),
+            F.count("*").alias("size"),
+            F.min("group").alias("smallest"),
+            F.max_by("group", F.struct("weight", "group")).alias("heaviest"),
+        )
+    )
+    offers = careers.selectExpr("explode(groups.group) AS heaviest", "smallest")
+    homes = materialize(offers.groupBy("heaviest").agg(F.min("smallest").alias("home")))
+    homed = skew_join(careers, homes, ["heaviest"])
+    batched = in_batches(homed, homed, ["node"], _VECTORS_PER_TASK)
+    return (
+        spread(batched, ["batch"], size, _VECTORS_PER_TASK)
+        .select("batch", "node", F.inline("groups"))
+        .groupBy("batch", "group")
+        .agg(_listed("node", "listeners"))
+    )
 
 
 def _vector(element: str, dimensions: int) -> Column:

@@ -322,3 +322,13 @@ def test_a_sweep_asks_only_the_nodes_around_a_move(spark, monkeypatch):
     found = communities.communities(members, seeds)
     assert rows_of(found) == [(node, min(node // 5 * 5, 500)) for node in range(540)]
     assert asked == [[(node,) for node in (*range(5), *range(500, 540))]]
+
+
+def test_a_groups_vector_is_shuffled_once_for_its_close_members(spark, written):
+    members = spark.range(4_000).selectExpr("id % 100 AS node", "id DIV 50 AS group", "1d weight")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        vectors = dict(rows_of(embeddings.embeddings(members, dimensions=8)))
+        last_hop = [rows for rows in written if "vector" in rows.columns][-1]
+        assert shuffled_rows(last_hop) <= 4 * 80
+    assert vectors[0] == pytest.approx(vectors[49])
+    assert vectors[0] != pytest.approx(vectors[50])
