@@ -260,7 +260,9 @@ def neighbor_report(
         *SUBJECT, label, ratio_or_dividend("_above", "_below").alias("ratio")
     )
     leading = edges.where(F.col("object_type") == object_type)
-    matched = _with_texts(leading, {name: name for name in edge_props}).join(subjects, [*SUBJECT])
+    unpacked = _with_texts(leading, {name: name for name in edge_props})
+    # Edges far outnumber their subjects, so they stream past those and are never sorted.
+    matched = unpacked.join(subjects.hint("shuffle_hash"), [*SUBJECT])
     return matched.select(
         "subject_identifier", "object_identifier", "edge_type", label, "ratio", *edge_props
     )

@@ -14,12 +14,12 @@ from tallyhouse.operators import cumulative, pairs, sizing
 from tallyhouse.operators import graph as graph_operators
 from tallyhouse.operators.skew import shuffle_width
 from tallyhouse.plans.graph import EDGES
-from tallyhouse.queries import players
+from tallyhouse.queries import graph, players
 from tallyhouse.queries.warehouse import stored_entity_lookup
 from tallyhouse.sources import tables
 from tallyhouse.sources.tables import Warehouse
 from tests.builders import configured, request, write_inputs
-from tests.comparison import local_files, rows_of
+from tests.comparison import local_files, plan_of, rows_of
 
 WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -158,3 +158,10 @@ def test_edges_to_teams_size_their_shuffles_by_the_lines(inputs, warehouse, widt
 def test_every_load_of_the_graph_sizes_its_shuffles_by_the_lines(inputs, warehouse, widths):
     graph_jobs.load(warehouse, inputs.games, inputs.teams, inputs.details)
     assert min(widths) > shuffle_width(warehouse.spark)
+
+
+def test_the_neighbor_report_does_not_sort_its_edges(spark, league):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = graph.player_neighbor_report(spark, league)
+        assert "ShuffledHashJoin [subject_identifier" in plan_of(report)
+        assert rows_of(report, "num_games") == [("20",)] * 45
