@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.jobs import dimensions
 from tallyhouse.operators.graph import with_properties
+from tallyhouse.operators.sizing import bounded_tasks
 from tallyhouse.plans.facts import FACTS
 from tallyhouse.plans.graph import PLAYER_PROPERTIES, VERTICES
 from tallyhouse.plans.players import LATEST_SEASON, PLAYERS_SCD
@@ -83,7 +84,8 @@ def stream_fact_load(
     spark: SparkSession, folder: str, batch_bytes: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The fact table, kept from lines and headers that repeat, correct and overtake each other."""
-    warehouse = _run(spark, folder, batch_bytes, box_scores.fact_table, GAME_DETAILS, GAMES)
+    with bounded_tasks(GAME_DETAILS.read_arrived(spark, folder)):
+        warehouse = _run(spark, folder, batch_bytes, box_scores.fact_table, GAME_DETAILS, GAMES)
     return warehouse.table(FACTS).read()
 
 

@@ -14,9 +14,10 @@ from tallyhouse.operators import cumulative, pairs, sizing
 from tallyhouse.operators import graph as graph_operators
 from tallyhouse.operators.skew import shuffle_width
 from tallyhouse.plans.graph import EDGES
-from tallyhouse.queries import graph, players
+from tallyhouse.queries import graph, players, streams
 from tallyhouse.queries.warehouse import stored_entity_lookup
 from tallyhouse.sources import tables
+from tallyhouse.sources.folders import OwnFolder
 from tallyhouse.sources.tables import Warehouse
 from tests.builders import configured, request, write_inputs
 from tests.comparison import local_files, plan_of, rows_of
@@ -165,3 +166,11 @@ def test_the_neighbor_report_does_not_sort_its_edges(spark, league):
         report = graph.player_neighbor_report(spark, league)
         assert "ShuffledHashJoin [subject_identifier" in plan_of(report)
         assert rows_of(report, "num_games") == [("20",)] * 45
+
+
+def test_streamed_lines_are_shuffled_once_to_be_ranked(spark, league, widths, written, monkeypatch):
+    monkeypatch.setattr(OwnFolder, "discard", lambda folder: None)
+    streams.stream_fact_load(spark, league)
+    assert min(widths) > shuffle_width(spark)
+    [winners] = [rows for rows in written if "is_new" in rows.columns]
+    assert "Join" not in plan_of(winners).partition("Window")[0]
