@@ -18,6 +18,7 @@ from tallyhouse.queries import graph, players, streams
 from tallyhouse.queries.warehouse import stored_entity_lookup
 from tallyhouse.sources import tables
 from tallyhouse.sources.folders import OwnFolder
+from tallyhouse.sources.inputs import GAME_DETAILS
 from tallyhouse.sources.tables import Warehouse
 from tests.builders import configured, request, write_inputs
 from tests.comparison import local_files, plan_of, rows_of
@@ -174,3 +175,12 @@ def test_streamed_lines_are_shuffled_once_to_be_ranked(spark, league, widths, wr
     assert min(widths) > shuffle_width(spark)
     [winners] = [rows for rows in written if "is_new" in rows.columns]
     assert "Join" not in plan_of(winners).partition("Window")[0]
+
+
+def test_merging_a_season_sizes_its_shuffles_by_the_stored_edges(spark, league, warehouse, widths):
+    details = GAME_DETAILS.read(spark, league)
+    games = spark.range(20).selectExpr("id AS game_id", "int(2021 + id % 2) AS season")
+    graph_jobs.load_pair_edges_through(warehouse, details, games, 2021)
+    widths.clear()
+    graph_jobs.merge_pair_season(warehouse, details, games, 2022)
+    assert min(widths) > shuffle_width(spark)
