@@ -184,3 +184,13 @@ def test_merging_a_season_sizes_its_shuffles_by_the_stored_edges(spark, league,
     widths.clear()
     graph_jobs.merge_pair_season(warehouse, details, games, 2022)
     assert min(widths) > shuffle_width(spark)
+
+
+def test_pairs_are_added_up_in_more_tasks_as_they_grow(spark, league):
+    totals = graph.named_player_pairs(spark, league)
+    assert totals.rdd.getNumPartitions() == 9
+    assert rows_of(totals) == sorted(
+        (str(one), str(other), "play_against", 20, 20 * one, 20 * other)
+        for one in range(10)
+        for other in range(one)
+    )
