@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.jobs import graph as jobs
 from tallyhouse.operators import graph as operators
 from tallyhouse.operators.graph import with_properties
+from tallyhouse.operators.sizing import bounded_tasks
 from tallyhouse.plans import box_scores, graph, reports
 from tallyhouse.plans.graph import EDGES, VERTICES
 from tallyhouse.sources.inputs import GAME_DETAILS, GAMES, STAGED_EDGES, TEAMS
@@ -118,7 +119,10 @@ def player_neighbor_report(spark: SparkSession, folder: str) -> DataFrame:
 def player_top_rivals(spark: SparkSession, folder: str, rivals: int = 3) -> DataFrame:
     """Each player's most frequent opponents, with both sides' points in those games."""
     pairs = graph.player_pairs(GAME_DETAILS.read(spark, folder))
-    return operators.top_partners(materialize(pairs.where("NOT same_group")), rivals).selectExpr(
+    opponents = materialize(pairs.where("NOT same_group"))
+    with bounded_tasks(opponents):
+        ranked = materialize(operators.top_partners(opponents, rivals))
+    return ranked.selectExpr(
         "subject_id AS player_id",
         "partner_rank AS rival_rank",
         "object_id AS rival_id",

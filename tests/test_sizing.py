@@ -194,3 +194,9 @@ def test_pairs_are_added_up_in_more_tasks_as_they_grow(spark, league):
         for one in range(10)
         for other in range(one)
     )
+
+
+def test_rivals_are_ranked_in_more_tasks_as_the_pairs_grow(spark, league, widths):
+    rivals = graph.player_top_rivals(spark, league).where("player_id = 1")
+    assert rows_of(rivals, "rival_rank", "rival_id") == [(1, 0), (2, 2), (3, 3)]
+    assert widths[-1] == 9
