@@ -108,16 +108,15 @@ def cumulate_backfill(
     start: int,
     end: int,
     attributes: Literal["greatest", "latest"] = "greatest",
-    entities: int | None = None,
 ) -> DataFrame:
-    """Every snapshot from an entity's first period through ``end``, in one shuffle.
+    """Every snapshot from an entity's first period through ``end``, in tasks of bounded size.
 
     With ``greatest``, each attribute has its greatest value over all periods in every snapshot.
     With ``latest`` it has its latest non-null value so far, as :func:`cumulate_step` gives it.
 
     Only whole histories are shuffled. Each prefix of one is then the history of the snapshots
-    from its last period up to the entity's next active one. Given about how many ``entities``
-    there are, the histories are first spread over enough tasks for the snapshots that they become.
+    from its last period up to the entity's next active one. A first pass over the keys estimates
+    the number of entities, so that the histories are spread over enough tasks for their snapshots.
     """
     if attributes == "greatest":
         gathered, known = _greatest_attributes(layout), layout.attributes
@@ -132,10 +131,12 @@ def cumulate_backfill(
     else:
         raise ValueError(f"attributes must be 'greatest' or 'latest', not {attributes!r}")
     next_active = F.get(layout.history, "_length")[layout.period]
-    histories = _histories(rows, layout, start, end, gathered)
-    if entities is not None:
-        most_rows = entities * (end - start + 1)
-        histories = spread(histories, layout.keys, most_rows, _SNAPSHOT_ROWS_PER_TASK)
+    histories = spread(
+        _histories(rows, layout, start, end, gathered),
+        layout.keys,
+        _most_snapshot_rows(rows, layout, start, end),
+        _SNAPSHOT_ROWS_PER_TASK,
+    )
     lengths = F.explode(F.sequence(F.lit(1), F.size(layout.history)))
     prefixes = histories.withColumn("_length", lengths).select(
         *layout.keys,
@@ -147,6 +148,13 @@ def cumulate_backfill(
     return prefixes.withColumn(layout.as_of, periods).drop("_until")
 
 
+def _most_snapshot_rows(rows: DataFrame, layout: Cumulation, start: int, end: int) -> int:
+    """About how many rows a backfill would make if every entity were there from ``start``."""
+    in_range = rows.where(F.col(layout.period).between(start, end))
+    [entities] = in_range.agg(F.approx_count_distinct(F.struct(*layout.keys))).first()
+    return entities * (end - start + 1)
+
+
 def _histories(
     rows: DataFrame, layout: Cumulation, start: int, end: int, attributes: list[Column]
 ) -> DataFrame:

@@ -14,11 +14,12 @@ from tallyhouse.operators import cumulative, pairs, sizing
 from tallyhouse.operators import graph as graph_operators
 from tallyhouse.operators.skew import shuffle_width
 from tallyhouse.plans.graph import EDGES
-from tallyhouse.queries import graph, players, streams
+from tallyhouse.plans.players import CAREERS, FIRST_SEASON
+from tallyhouse.queries import dimensions, graph, players, streams
 from tallyhouse.queries.warehouse import stored_entity_lookup
 from tallyhouse.sources import tables
 from tallyhouse.sources.folders import OwnFolder
-from tallyhouse.sources.inputs import GAME_DETAILS
+from tallyhouse.sources.inputs import GAME_DETAILS, PLAYER_SEASONS
 from tallyhouse.sources.tables import Warehouse
 from tests.builders import configured, request, write_inputs
 from tests.comparison import local_files, plan_of, rows_of
@@ -125,6 +126,22 @@ def test_one_snapshot_is_whole_although_many_tasks_wrote_it(spark, debuts):
     assert snapshot.selectExpr("input_file_name()").distinct().count() == 6
 
 
+@pytest.mark.parametrize("rule", ["greatest", "latest"])
+def test_a_backfill_sizes_its_tasks_without_help_from_its_caller(spark, debuts, rule):
+    seasons = PLAYER_SEASONS.read(spark, debuts)
+    snapshots = cumulative.cumulate_backfill(seasons, CAREERS, FIRST_SEASON, SEASON, rule)
+    assert snapshots.rdd.getNumPartitions() == 6
+    assert rows_of(snapshots, "player_name", "current_season") == sorted(
+        (f"player {number}", season) for number in range(100) for season in (2020, 2021, 2022)
+    )
+
+
+def test_states_are_sorted_in_the_tasks_that_unfold_them(spark, debuts):
+    streaks = dimensions.scd_change_streaks(spark, debuts)
+    assert streaks.rdd.getNumPartitions() == 6
+    assert streaks.count() == 300
+
+
 def test_both_tables_of_a_lookup_are_stored_in_bounded_tasks(spark, debuts, widths):
     found = stored_entity_lookup(spark, debuts, season=2020).where("is_active")
     assert rows_of(found, "entity_id", "period") == [("49", "2023-01-30"), ("player 0", "2020")]
